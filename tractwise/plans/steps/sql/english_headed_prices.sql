@@ -1,0 +1,2 @@
+SELECT export_id, line_no, landed_at, clases AS consumption_class, tipo_de_dato AS measure, periodo AS period, total AS figure
+FROM cpi_rows

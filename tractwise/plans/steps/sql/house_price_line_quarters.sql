@@ -1,0 +1,3 @@
+-- uses: house_price_lines
+SELECT export_id, line_no, periodo, year, quarter
+FROM house_price_rows LEFT JOIN (SELECT DISTINCT periodo, year, quarter FROM house_price_lines) USING (periodo)

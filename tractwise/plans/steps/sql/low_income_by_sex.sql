@@ -1,0 +1,9 @@
+-- uses: atlas_lines
+SELECT
+    municipality_code, district_code, section_code, year,
+    min(value) FILTER (sex = 'Total') AS "Low income share ~ Sex:Total",
+    min(value) FILTER (sex = 'Males') AS "Low income share ~ Sex:Males",
+    min(value) FILTER (sex = 'Females') AS "Low income share ~ Sex:Females"
+FROM atlas_lines
+WHERE indicator = 'Low income share' AND age_ranges IS NULL AND nationality IS NULL
+GROUP BY ALL

@@ -1,0 +1,4 @@
+-- uses: cpi_classes_by_position
+SELECT clases, label, count(*) AS lines
+FROM cpi_rows JOIN cpi_classes_by_position USING (export_id, line_no, clases)
+GROUP BY ALL

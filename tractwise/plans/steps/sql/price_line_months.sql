@@ -1,0 +1,5 @@
+SELECT
+    export_id, line_no, periodo,
+    TRY_CAST(regexp_extract(periodo, '^([0-9]{4})M(0[1-9]|1[0-2])$', 1) AS INTEGER) AS year,
+    TRY_CAST(regexp_extract(periodo, '^([0-9]{4})M(0[1-9]|1[0-2])$', 2) AS INTEGER) AS month
+FROM cpi_rows

@@ -1,0 +1,7 @@
+-- uses: parsed_numbers
+SELECT community_code, index_type, periodo, value AS change, province_code
+FROM (
+    SELECT *, nullif(community[1:2], '') AS community_code
+    FROM house_price_rows LEFT JOIN parsed_numbers USING (total) WHERE indices_and_rates = 'Quarterly variation'
+)
+FULL JOIN provinces USING (community_code)

@@ -1,0 +1,4 @@
+SELECT
+    export_id, line_no, index_type, indices_and_rates, periodo, 'ES' AS country_code, 'House prices' AS subject,
+    community AS area, total AS figure
+FROM house_price_rows

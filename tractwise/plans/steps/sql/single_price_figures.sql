@@ -1,0 +1,5 @@
+-- uses: parsed_numbers
+SELECT clases, tipo_de_dato, periodo, min(value) AS value
+FROM cpi_rows LEFT JOIN parsed_numbers USING (total)
+WHERE clases IS NOT NULL
+GROUP BY ALL
