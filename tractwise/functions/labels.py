@@ -21,6 +21,11 @@ def cut(text: Column, first: int, last: int | None = None) -> Column:
     return non_empty(F.substr(text, F.lit(first), length))
 
 
+def reaches(text: Column, position: int) -> Column:
+    """True if the text has a character at ``position``, counting from 1; false for shorter text and for null."""
+    return (F.substring(text, position, 1) != "").eqNullSafe(True)
+
+
 def look_up(key: Column, mapping: Mapping[str, object]) -> Column:
     """Return what a short mapping holds for the whole value of ``key``, or null."""
     found = F.when(F.lit(False), None)

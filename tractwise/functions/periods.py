@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,15 +11,17 @@ from tractwise.functions.labels import look_up
 from tractwise.vocabulary import LOCAL_ZONE, QUARTERS
 
 _MONTH = r"\A[0-9]{4}M(?:0[1-9]|1[0-2])\z"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_HOUR = 3600
 
 
 def _year_if(period: Column, pattern: str) -> Column:
     return F.when(period.rlike(pattern), F.substring(period, 1, 4).try_cast("int"))
 
 
-def parse_year(period: Column) -> Column:
-    """Read a period of exactly four digits. A provisional ``2021 (p)`` is not a year."""
-    return _year_if(period, r"\A[0-9]{4}\z")
+def is_year(period: Column) -> Column:
+    """True for a period of exactly four digits. A provisional ``2021 (p)`` is not a year."""
+    return period.rlike(r"\A[0-9]{4}\z")
 
 
 def parse_quarter(period: Column) -> tuple[Column, Column]:
@@ -37,14 +41,32 @@ def parse_local_time(text: Column) -> Column:
     return F.when(well_formed, text.try_cast("timestamp_ntz"))
 
 
+def _epoch_seconds(wall_time: Column) -> Column:
+    return (wall_time - F.expr(_EPOCH)).cast("bigint")
+
+
+def wall_time_at(epoch_seconds: Column) -> Column:
+    """The wall time so many seconds after 1970. Unlike a cast, this does not depend on the session's time zone."""
+    return F.expr(_EPOCH) + epoch_seconds.cast("interval second")
+
+
+def _shifted(epoch_seconds: Column, convert: Callable[[Column, str], Column], zone: str) -> Column:
+    # These conversions look the zone up once per query, whereas convert_timezone does so twice for every row.
+    return F.unix_seconds(convert(F.timestamp_seconds(epoch_seconds), zone))
+
+
 def to_local(utc: Column, zone: str = LOCAL_ZONE) -> Column:
-    """Convert a UTC wall time to the wall time of ``zone``."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    """Convert a UTC wall time of whole seconds to the wall time of ``zone``."""
+    return wall_time_at(_shifted(_epoch_seconds(utc), F.from_utc_timestamp, zone))
 
 
 def to_utc(local: Column, zone: str = LOCAL_ZONE) -> Column:
-    """Convert a wall time of ``zone`` to UTC. Hours skipped or repeated by a clock change count as standard time."""
-    earlier = F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
-    later = earlier + F.expr("INTERVAL 1 HOUR")
+    """Convert a wall time of whole seconds from ``zone`` to UTC.
+
+    An hour that a clock change skips or repeats counts as standard time.
+    """
+    seconds = _epoch_seconds(local)
+    earlier = _shifted(seconds, F.to_utc_timestamp, zone)
     # Spark reads a repeated hour as summer time; only then does the next hour show the same wall time.
-    return F.when(to_local(later, zone) == local, later).otherwise(earlier)
+    is_repeated = _shifted(earlier + _HOUR, F.from_utc_timestamp, zone) == seconds
+    return wall_time_at(earlier + F.when(is_repeated, _HOUR).otherwise(0))

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.columns import ColumnFunction, column
+from tractwise.functions.columns import ColumnFunction, column, once, quoted
 from tractwise.functions.labels import age_band, cut, recode
 from tractwise.functions.numbers import parse_count, parse_decimal_point, parse_number, zero_pad
 from tractwise.functions.periods import parse_local_time, parse_month, parse_quarter, to_utc
@@ -20,6 +20,15 @@ def transform_columns(df: DataFrame, functions: Mapping[str, ColumnFunction]) ->
     return df.withColumns({name: function(column(name)) for name, function in functions.items()})
 
 
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for values that later steps filter on.
+
+    Spark would copy each expression into every such filter, and parse the same cell many times over.
+    """
+    computed = df.select("*", once(F.struct(*(value.alias(name) for name, value in columns.items()))).alias("_costly"))
+    return computed.withColumns({name: F.expr(f"_costly.{quoted(name)}") for name in columns}).drop("_costly")
+
+
 def clean_decimals(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Turn Spanish-style figures into doubles. Withheld and junk figures become null."""
     return transform_columns(df, dict.fromkeys(cols, parse_number))
@@ -63,12 +72,13 @@ def slice_codes(df: DataFrame, slices: Mapping[str, tuple[str, int, int | None]]
 
 def decode_location(df: DataFrame, col: str) -> DataFrame:
     """Add the four place codes of a label of any level, each only if the label's leading digits reach that far."""
-    digits = F.col("_digits")
+    longest = max(last for _, last in CODE_SPANS.values())
+    digits = F.regexp_extract(F.substring(column(col), 1, longest), r"\A[0-9]*+", 0)
     codes = {
-        name: F.when(F.octet_length(digits) >= last, F.substring(digits, first, last - first + 1))
+        name: F.when(F.octet_length("_digits") >= last, F.substring("_digits", first, last - first + 1))
         for name, (first, last) in CODE_SPANS.items()
     }
-    return df.withColumn("_digits", F.regexp_extract(column(col), r"\A[0-9]*+", 0)).withColumns(codes).drop("_digits")
+    return df.select("*", once(digits).alias("_digits")).withColumns(codes).drop("_digits")
 
 
 def recode_labels(df: DataFrame, mappings: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -85,7 +95,7 @@ def normalise_age_bands(df: DataFrame, col: str) -> DataFrame:
 def split_quarters(df: DataFrame, col: str) -> DataFrame:
     """Add ``year`` and ``quarter`` from periods such as ``2023QIV``; null where they cannot be read."""
     year, quarter = parse_quarter(column(col))
-    return df.withColumns({"year": year, "quarter": quarter})
+    return with_costly_columns(df, {"year": year, "quarter": quarter})
 
 
 def split_months(df: DataFrame, col: str, strict: bool = False) -> DataFrame:
@@ -93,7 +103,7 @@ def split_months(df: DataFrame, col: str, strict: bool = False) -> DataFrame:
     parts = dict(zip(("year", "month"), parse_month(column(col))))
     if strict:
         parts = {name: _or_fail(column(col), part, "a month") for name, part in parts.items()}
-    return df.withColumns(parts)
+    return with_costly_columns(df, parts)
 
 
 def local_to_utc(df: DataFrame, col: str, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -1,50 +1,62 @@
-"""Graph searches as repeated joins. Each pass is stored in the shared folder, so plans stay short."""
+"""Graph searches over a table of edges.
+
+The edges are stored in order of their source, so that related nodes, such as the pages of one site or the sections of
+one town, mostly share a block. Each pass does all it can within every block and then merges the blocks' findings by
+node. How the edges fall into blocks affects the number of passes, never the result.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.operators import kernels
 from tractwise.runtime import broadcast_if_small, scratch_table
 
+BLOCK_EDGES = 250_000
+
+
+def _stored_in_order(edges: DataFrame) -> DataFrame:
+    return scratch_table(edges.repartitionByRange("source", "target").sortWithinPartitions("source", "target"))
+
 
-def _nearest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("node").agg(F.min(F.struct("depth", "root")).alias("best")).select("node", "best.*")
+def _per_block(df: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str, block_edges: int) -> DataFrame:
+    return df.mapInArrow(partial(kernels.in_blocks, kernel, block_edges), schema)
 
 
-def nearest_roots(edges: DataFrame, roots: DataFrame, steps_per_pass: int = 4) -> DataFrame:
-    """Search breadth-first from all roots at once, to any depth.
+def nearest_roots(edges: DataFrame, roots: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """Search from all roots at once, to any depth.
 
     Args:
-        edges: Directed edges ``source`` and ``target``.
+        edges: Directed edges between text ids, ``source`` and ``target``.
         roots: The ``node`` of each root.
-        steps_per_pass: Steps taken before the result is stored. The steps of a pass share one shuffle of the edges.
+        block_edges: The most edges that a task holds at a time.
 
     Returns:
         Each reachable ``node``, its least ``depth``, and the smallest ``root`` that reaches it in so many steps.
     """
-    edges = scratch_table(edges.select("source", "target").distinct())
-    frontier = reached = scratch_table(roots.select("node", F.lit(0).alias("depth"), F.col("node").alias("root")))
-    depth = 0
-    while not frontier.isEmpty():
-        paths = reached
-        for _ in range(steps_per_pass):
-            depth += 1
-            arrivals = frontier.join(edges, F.col("node") == F.col("source")).groupBy(F.col("target").alias("node"))
-            frontier = arrivals.agg(F.lit(depth).alias("depth"), F.min("root").alias("root"))
-            paths = paths.union(frontier)
-        reached = scratch_table(_nearest(paths))
-        frontier = reached.filter(F.col("depth") == depth)
+    edges = _stored_in_order(edges.select("source", "target").distinct())
+    improved = reached = roots.select("node", F.lit(0).alias("depth"), F.col("node").alias("root"))
+    while not improved.isEmpty():
+        seeded = edges.join(broadcast_if_small(improved.withColumnRenamed("node", "source")), "source", "left")
+        found = _per_block(seeded, kernels.search_block, "node string, depth int, root string", block_edges)
+        # False sorts first, so a path that is merely as good as the known one does not count as new.
+        paths = reached.withColumn("is_new", F.lit(False)).union(found.withColumn("is_new", F.lit(True)))
+        best = paths.groupBy("node").agg(F.min(F.struct("depth", "root", "is_new")).alias("path"))
+        stored = scratch_table(best.select("node", "path.*"))
+        reached, improved = stored.drop("is_new"), stored.filter("is_new").drop("is_new")
     return reached
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first among itself and its neighbours in an order shuffled by ``seed``."""
-    ends = F.array("source", "target")
-    candidates = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
-    candidates = candidates.select("node", F.explode("ends").alias("candidate"))
-    rank = F.struct(F.xxhash64(F.lit(seed), "candidate"), "candidate")
-    return candidates.groupBy("node").agg(F.min_by("candidate", rank).alias("leader"))
+def _leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+    """For each node, the first, in an order shuffled by ``seed``, of the nodes that some block connects it to."""
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
+    proposals = _per_block(ranked, kernels.contract_block, "node string, leader string, rank bigint", block_edges)
+    return proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
 def _follow(df: DataFrame, col: str, leaders: DataFrame) -> DataFrame:
@@ -53,28 +65,27 @@ def _follow(df: DataFrame, col: str, leaders: DataFrame) -> DataFrame:
     return led.withColumn(col, F.coalesce("_leader", col)).drop("_node", "_leader")
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-    return scratch_table(ordered.filter(F.col("source") != F.col("target")).distinct())
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return _stored_in_order(edges.select("source", "target").filter(F.col("source") != F.col("target")).distinct())
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Label each ``node`` that has an edge to another with ``component``, some node of its connected component.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every
-    pass merges each node into a pseudo-randomly chosen neighbour. The graph shrinks by a constant factor per pass, so
-    even a long chain takes logarithmically many, and no neighbourhood is ever gathered in one task.
+    pass merges each node into a pseudo-randomly chosen one that it is connected to. The graph shrinks by a constant
+    factor per pass, so even a long chain scattered over all blocks takes only logarithmically many.
     """
-    edges = _simple_edges(edges)
+    edges = _without_loops(edges)
     passes = []
     while not edges.isEmpty():
-        leaders = scratch_table(_leaders(edges, seed=len(passes)))
+        leaders = scratch_table(_leaders(edges, len(passes), block_edges))
         passes.append(leaders)
         lookup = broadcast_if_small(leaders)
-        edges = _simple_edges(_follow(_follow(edges, "source", lookup), "target", lookup))
+        edges = _without_loops(_follow(_follow(edges, "source", lookup), "target", lookup))
 
     # Going backwards joins each pass to a smaller table than itself.
-    components = edges.toDF("node", "leader")
+    components = passes.pop() if passes else edges
     for leaders in reversed(passes):
         components = _follow(leaders, "leader", components)
     return components.toDF("node", "component")

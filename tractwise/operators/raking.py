@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.operators.kernels import rake_table
 from tractwise.operators.reshape import find_labels
-from tractwise.runtime import MAX_BROADCAST_CELLS, materialize, scratch_table
+from tractwise.runtime import broadcast_if_small, materialize, scratch_table
 
-_SWEEPS_PER_CHECKPOINT = 5
+MAX_CELLS_PER_TASK = 250_000
 
 
-def rake(cells: DataFrame, sweeps: int) -> DataFrame:
+def rake(cells: DataFrame, sweeps: int, max_cells_per_task: int = MAX_CELLS_PER_TASK) -> DataFrame:
     """Scale the cells of each table alternately to their row targets and their column targets.
 
-    A cell's estimate is always its seed times a factor for its row times a factor for its column. With a row's seeds
-    side by side, its factor follows from the column factors without a shuffle, so only the column factors, one short
-    array per table, pass from sweep to sweep. A table of any number of rows is summed by many tasks.
+    A table of up to ``max_cells_per_task`` cells does all its sweeps within one task. A larger one is spread over many
+    tasks, with one pass per sweep. Both ways give the same estimates.
 
     Args:
         cells: One row per ``table``, ``row`` and ``column``, with positive ``seed``, ``row_target`` and
-            ``column_target``. There must be few enough distinct columns to lay them side by side.
+            ``column_target``.
         sweeps: How often to fit first the rows and then the columns; at least once.
 
     Returns:
@@ -28,42 +28,51 @@ def rake(cells: DataFrame, sweeps: int) -> DataFrame:
     """
     if sweeps < 1:
         raise ValueError("Raking takes at least one sweep.")
-    cells = scratch_table(cells)
-    labels = find_labels(cells, "column")
-    if not labels:
-        return cells.select("table", "row", "column", "seed", F.col("seed").cast("double").alias("estimate"))
+    cells = materialize(cells)
+    large = materialize(cells.groupBy("table").count().filter(F.col("count") > max_cells_per_task).select("table"))
+    if large.isEmpty():
+        return _rake_within_tasks(cells, sweeps)
+    large = broadcast_if_small(large)
+    return _rake_within_tasks(cells.join(large, "table", "left_anti"), sweeps).union(
+        _rake_across_tasks(cells.join(large, "table", "left_semi"), sweeps)
+    )
+
+
+def _rake_within_tasks(cells: DataFrame, sweeps: int) -> DataFrame:
+    schema = cells.select("table", "row", "column", "seed", F.lit(None).cast("double").alias("estimate")).schema
+    return cells.groupBy("table").applyInArrow(lambda table: rake_table(table, sweeps), schema)
+
 
-    def per_column(template: str) -> list[str]:
-        return [template.format(slot=slot) for slot in range(len(labels))]
+def _rake_across_tasks(cells: DataFrame, sweeps: int) -> DataFrame:
+    """Rake tables of any number of rows, and few enough columns to lay them side by side.
 
-    def array_of(template: str, name: str) -> Column:
-        return F.expr(f"array({', '.join(per_column(template))}) AS {name}")
+    An estimate is always its seed times a factor for its row times a factor for its column. With a row's seeds in one
+    array, its factor follows from the column factors without a shuffle, so only those, one short array per table, pass
+    from sweep to sweep.
+    """
+    labels = find_labels(cells, "column")
+
+    def per_column(template: str, separator: str = ", ") -> str:
+        return separator.join(template.format(slot=slot) for slot in range(len(labels)))
 
     slotted = cells.withColumn("slot", F.array_position(F.lit(labels), F.col("column")) - 1)
     rows = scratch_table(
         slotted.groupBy("table", "row", "row_target").agg(
-            array_of("min(seed) FILTER (WHERE slot = {slot})", "seeds"),
-            array_of("min(column_target) FILTER (WHERE slot = {slot})", "targets"),
+            F.expr(f"array({per_column('min(seed) FILTER (WHERE slot = {slot})')}) AS seeds"),
+            F.expr(f"array({per_column('min(column_target) FILTER (WHERE slot = {slot})')}) AS targets"),
         )
     )
-    tables_are_few = rows.select("table").distinct().count() * len(labels) <= MAX_BROADCAST_CELLS
-    row_factor = F.expr(f"row_target / ({' + '.join(per_column('coalesce(seeds[{slot}] * factors[{slot}], 0)'))})")
-    column_factors = array_of("min(targets[{slot}]) / sum(seeds[{slot}] * row_factor)", "factors")
-
-    def attach(df: DataFrame, factors: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(factors) if tables_are_few else factors, "table")
-
-    fitted = rows.withColumn("factors", F.lit([1.0] * len(labels))).withColumn("row_factor", row_factor)
-    for sweep in range(1, sweeps + 1):
-        factors = fitted.groupBy("table").agg(column_factors)
-        # A shuffled join splits the partition of a hot table only if the factors come from storage.
-        if (sweeps - sweep) % _SWEEPS_PER_CHECKPOINT == 1 or not tables_are_few:
-            factors = materialize(factors)
-        if sweep < sweeps:
-            fitted = attach(rows, factors).withColumn("row_factor", row_factor)
-
-    scaled = attach(fitted.drop("factors"), factors).select("*", F.posexplode("seeds").alias("slot", "seed"))
-    return scaled.filter(F.isnotnull("seed")).select(
+    row_factor = F.expr(f"row_target / ({per_column('coalesce(seeds[{slot}] * factors[{slot}], 0)', ' + ')})")
+    column_factors = F.expr(f"array({per_column('min(targets[{slot}]) / sum(seeds[{slot}] * row_factor)')})")
+
+    scaled = rows.withColumn("factors", F.lit([1.0] * len(labels)))
+    for _ in range(sweeps):
+        fitted = scaled.withColumn("row_factor", row_factor).drop("factors")
+        factors = broadcast_if_small(scratch_table(fitted.groupBy("table").agg(column_factors.alias("factors"))))
+        scaled = rows.join(factors, "table")
+
+    estimates = fitted.join(factors, "table").select("*", F.posexplode("seeds").alias("slot", "seed"))
+    return estimates.filter(F.isnotnull("seed")).select(
         "table",
         "row",
         F.get(F.lit(labels), "slot").alias("column"),

@@ -28,25 +28,22 @@ def low_sections(atlas_rows: DataFrame) -> DataFrame:
     return compared.filter(F.col("net_income") < F.col("town_income")).select(*town_year, section_id())
 
 
-def _touching(outlined: DataFrame) -> DataFrame:
-    """Edges that connect the nodes which share a point in a year.
+def contiguous_areas(sections: DataFrame, geography: DataFrame) -> DataFrame:
+    """Group each year's ``sections`` that are in the geography into areas connected by shared outline points.
 
-    Each is tied to the first node at that point, not to all the others, so a crowded point gives few edges.
+    Points are nodes of the graph just as sections are, so a point shared by many sections costs one edge for each of
+    them, not one for each pair.
     """
-    corner = ["municipality_code", "year", "point"]
-    corners = outlined.withColumn("point", F.explode("points")).select(*corner, "node")
-    shared = corners.groupBy(corner).agg(F.min("node").alias("target"), F.count("*").alias("nodes"))
-    anchors = lookup_side(shared.filter(F.col("nodes") > 1).drop("nodes"))
-    return corners.join(anchors, corner).select(F.col("node").alias("source"), "target")
 
+    def node(kind: str, name: str) -> Column:
+        return F.concat_ws("/", F.col("year").cast("string"), "municipality_code", F.lit(kind), name)
 
-def contiguous_areas(sections: DataFrame, geography: DataFrame) -> DataFrame:
-    """Group each year's ``sections`` that are in the geography into areas connected by shared outline points."""
     outlines = geography.select(section_id(), outline_points(F.col("geometry_etrs89")).alias("points"))
-    node = F.concat_ws("/", F.col("year").cast("string"), "section_id")
-    outlined = materialize(sections.join(outlines, "section_id").withColumn("node", node))
-    nodes = outlined.select("node", "section_id", "year").distinct()
-    labelled = nodes.join(connected_components(_touching(outlined)), "node", "left")
+    outlined = materialize(sections.join(outlines, "section_id").withColumn("node", node("section", "section_id")))
+    corners = outlined.withColumn("point", F.explode("points"))
+    components = connected_components(corners.select(F.col("node").alias("source"), node("point", "point").alias("target")))
+
+    labelled = outlined.select("node", "section_id", "year").distinct().join(components, "node", "left")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     areas = members.groupBy("component").agg(F.min("section_id").alias("area_id"), F.count("*").alias("area_sections"))
     return members.join(lookup_side(areas), "component").select("section_id", "year", "area_id", "area_sections")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.labels import non_empty
+from tractwise.functions.labels import reaches
 from tractwise.functions.numbers import parse_number
-from tractwise.functions.periods import parse_year
+from tractwise.functions.periods import is_year
 from tractwise.functions.places import CODE_SPANS, PLACE_YEAR, level
 from tractwise.operators.cleaning import recode_labels, slice_codes
 from tractwise.operators.levels import level_tables
@@ -66,28 +68,33 @@ _HEADLINE_INDICATORS = {
 }
 
 
-def _parse(atlas_rows: DataFrame) -> DataFrame:
-    return slice_codes(atlas_rows, _SLICES).withColumn("year", parse_year(F.col("periodo")))
-
-
-def _defect() -> Column:
-    return (
-        F.when(F.isnull("municipality_code"), "no_municipality")
-        .when(F.isnull("year"), "no_year")
-        .when(non_empty(F.trim("indicator")).isNull(), "no_indicator")
-        .when(F.isnull("district_code") & F.isnotnull("section_code"), "section_without_district")
-    )
+def _requirements() -> dict[str, Column]:
+    """What a line needs to be usable, by the reason given if it lacks it. They test raw cells, next to the scan."""
+    has_district = reaches(F.col("distritos"), CODE_SPANS["district_code"][0])
+    has_section = reaches(F.col("secciones"), CODE_SPANS["section_code"][0])
+    return {
+        "no_municipality": F.col("municipalities") != "",
+        "no_year": is_year(F.col("periodo")),
+        "no_indicator": F.trim("indicator") != "",
+        "section_without_district": has_district | ~has_section,
+    }
 
 
 def usable_lines(atlas_rows: DataFrame) -> DataFrame:
     """The lines that name a place, a year and an indicator, with codes, ``year`` and the figure as ``value``."""
-    usable = _parse(atlas_rows).filter(_defect().isNull())
-    return usable.withColumns({"indicator": F.trim("indicator"), "value": parse_number(F.col("total"))})
+    return slice_codes(atlas_rows.filter(reduce(and_, _requirements().values())), _SLICES).withColumns(
+        {
+            "year": F.col("periodo").try_cast("int"),
+            "indicator": F.trim("indicator"),
+            "value": parse_number(F.col("total")),
+        }
+    )
 
 
 def unusable_lines(atlas_rows: DataFrame) -> DataFrame:
     """Footnotes, provisional periods and lines with missing labels, as they landed and with the reason."""
-    return _parse(atlas_rows).select(*atlas_rows.columns, _defect().alias("reason")).filter(F.isnotnull("reason"))
+    reason = F.coalesce(*(F.when(~test.eqNullSafe(True), name) for name, test in _requirements().items()))
+    return atlas_rows.withColumn("reason", reason).filter(F.isnotnull("reason"))
 
 
 def name_lines(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tractwise.functions.columns import ColumnFunction, all_present, column
 from tractwise.functions.numbers import parse_code, parse_digits
 from tractwise.functions.periods import parse_local_time, to_utc
 from tractwise.operators.aggregation import Aggregate, append_aggregates
-from tractwise.operators.cleaning import transform_columns
+from tractwise.operators.cleaning import transform_columns, with_costly_columns
 from tractwise.operators.joins import decode_dimensions
 from tractwise.operators.projection import move_to_front, project_columns, rename_and_concat
 from tractwise.plans.datasets.dataset import Dataset
@@ -117,7 +117,8 @@ AREAS_AND_AGE_GROUPS = RegisterSpec(
 
 def detail_rows(records: DataFrame, dictionary: DataFrame | None, spec: RegisterSpec) -> DataFrame:
     """One harmonised row per accepted record. The dictionary is only needed if the specification decodes fields."""
-    accepted = transform_columns(records, spec.parsers).filter(all_present(spec.parsers))
+    parsed = with_costly_columns(records, {name: parse(column(name)) for name, parse in spec.parsers.items()})
+    accepted = parsed.filter(all_present(spec.parsers))
     decoded = decode_dimensions(accepted, dictionary, spec.decode) if spec.decode else accepted
     table = transform_columns(rename_and_concat(decoded, spec.columns, spec.separator), spec.functions)
     return move_to_front(project_columns(table, spec.labels), list(spec.labels))

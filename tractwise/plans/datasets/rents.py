@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.columns import all_present
 from tractwise.functions.numbers import parse_number
-from tractwise.functions.periods import parse_year
+from tractwise.functions.periods import is_year
 from tractwise.functions.places import CODE_SPANS, DISTRICT
 from tractwise.operators.aggregation import rollup_mean
 from tractwise.operators.cleaning import slice_codes
@@ -26,10 +25,10 @@ _VALUE_HEADER = "Household rental index"
 
 def rent_lines(rent_rows: DataFrame) -> DataFrame:
     """The index lines of districts, with codes, ``year`` and ``rental_index``. Rates and the nation are left out."""
-    indices = filter_measure(rent_rows, "tipo_de_dato", "Índice")
+    indices = filter_measure(rent_rows, "tipo_de_dato", "Índice").filter(is_year(F.col("periodo")))
     coded = slice_codes(indices, {code: ("distritos", *CODE_SPANS[code]) for code in _CODES})
-    parsed = coded.withColumns({"year": parse_year(F.col("periodo")), "rental_index": parse_number(F.col("total"))})
-    return parsed.filter(all_present(["district_code", "year"]))
+    districts = coded.filter(F.isnotnull("district_code"))
+    return districts.withColumns({"year": F.col("periodo").try_cast("int"), "rental_index": parse_number(F.col("total"))})
 
 
 def rent_table(rent_rows: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractwise.operators.aggregation import dedupe_observations, fingerprint
 from tractwise.plans.datasets.atlas import CELL, usable_lines
 from tractwise.plans.maintenance.batches import pending_months
-from tractwise.runtime import concurrently
+from tractwise.runtime import concurrently, lookup_side, scratch_table
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
 from tractwise.sources.tables import read_table
@@ -50,10 +50,22 @@ def newest_figures(lines: DataFrame) -> DataFrame:
     return newest.select("*", "newest.*").select(*_VERSIONED_CELL)
 
 
+def _cell_hash() -> Column:
+    """A short stand-in for a cell's nine key columns. A collision only makes a cell be compared needlessly."""
+    return F.xxhash64(*CELL).alias("hash")
+
+
 def merge_revisions(table: StoredTable, atlas_rows: DataFrame, batch: str | None = None) -> None:
     """Merge landed lines into a table of cells, rewriting only their provinces. Order and repeats do not matter."""
-    updates = usable_lines(atlas_rows).select(*_VERSIONED_CELL)
-    table.merge(updates, "province_code", lambda stored, new: newest_figures(stored.union(new)), batch)
+
+    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        # Most stored cells are not mentioned, and pass through without being sorted.
+        mentioned = lookup_side(updates.select(_cell_hash()).distinct())
+        hashed = stored.select("*", _cell_hash())
+        contested, others = (hashed.join(mentioned, "hash", how).drop("hash") for how in ("left_semi", "left_anti"))
+        return others.union(newest_figures(contested.union(updates)))
+
+    table.merge(scratch_table(usable_lines(atlas_rows).select(*_VERSIONED_CELL)), "province_code", combine, batch)
 
 
 def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,8 +74,9 @@ def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     A stopped run leaves the last merged month readable, and the next run continues from there.
     """
     table = JobFolder(spark, "atlas_revision_upsert", output_dir).table
-    for batch, rows in pending_months(read_table(spark, input_dir, "atlas_rows"), "landed_at", table):
-        merge_revisions(table, rows, batch)
+    atlas_rows = read_table(spark, input_dir, "atlas_rows")
+    for batch, in_month in pending_months(atlas_rows, "landed_at", table).items():
+        merge_revisions(table, atlas_rows.filter(in_month), batch)
     return table.read().drop("province_code")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.runtime import collect_bounded
@@ -11,8 +11,8 @@ from tractwise.sources.store import StoredTable
 _MAX_MONTHS = 10_000
 
 
-def pending_months(rows: DataFrame, time_col: str, table: StoredTable) -> list[tuple[str | None, DataFrame]]:
-    """The name and rows of each calendar month that ``table`` has not merged, oldest first.
+def pending_months(rows: DataFrame, time_col: str, table: StoredTable) -> dict[str, Column]:
+    """The calendar months that ``table`` has not merged, oldest first, each with the test for its rows.
 
     A batch is named by its month and row count, so a month that has grown since it was merged is due again. If there
     are neither rows nor a table, one empty batch is due, to create the table.
@@ -20,13 +20,11 @@ def pending_months(rows: DataFrame, time_col: str, table: StoredTable) -> list[t
     month = F.trunc(F.col(time_col).cast("date"), "month")
     months = sorted(collect_bounded(rows.groupBy(month).count(), _MAX_MONTHS, "months"))
     if not months and not table.is_complete():
-        return [(None, rows)]
-    merged = table.merged_batches()
-    batches = []
+        return {"no rows": F.lit(True)}
+    batches = {}
     for first_day, count in months:
-        name = f"{first_day:%Y-%m} ({count} rows)"
-        if name not in merged:
-            # Plain bounds on the column let the scan skip the files of other months.
-            start, end = (F.add_months(F.lit(first_day), offset).cast("timestamp_ntz") for offset in (0, 1))
-            batches.append((name, rows.filter((F.col(time_col) >= start) & (F.col(time_col) < end))))
-    return batches
+        # Plain bounds on the column let the scan skip the files of other months.
+        start, end = (F.add_months(F.lit(first_day), offset).cast("timestamp_ntz") for offset in (0, 1))
+        batches[f"{first_day:%Y-%m} ({count} rows)"] = (F.col(time_col) >= start) & (F.col(time_col) < end)
+    merged = table.merged_batches()
+    return {name: test for name, test in batches.items() if name not in merged}

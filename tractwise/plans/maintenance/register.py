@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.json_arrays import opens_object
@@ -38,13 +42,15 @@ def quarantine_fetches(table: StoredTable, fetches: DataFrame) -> None:
     table.merge(invalid, "month", lambda stored, new: upsert(stored, new, ["doc_id"]))
 
 
-def merge_fetches(folder: JobFolder, resource_docs: DataFrame, batch: str | None = None) -> None:
-    """Apply landed fetches to the job's table of pages and their ``records``, and quarantine the invalid ones."""
+def merge_fetches(folder: JobFolder, resource_docs: DataFrame, batches: Mapping[str, Column]) -> None:
+    """Quarantine the invalid fetches of the ``batches``, then apply each batch in turn to the table of pages."""
     # Geography pages, which are bare arrays, are valid but do not belong in this table.
-    marked = resource_docs.withColumn("is_register", opens_object(F.col("body")))
-    fetches = scratch_table(datastore_fetches(marked, REGISTER_FIELDS))
+    due = resource_docs.filter(reduce(or_, batches.values())).withColumn("is_register", opens_object(F.col("body")))
+    fetches = scratch_table(datastore_fetches(due, REGISTER_FIELDS))
     quarantine_fetches(folder.quarantine("invalid_fetches"), fetches.drop("is_register"))
-    merge_pages(folder.table, valid_fetches(fetches).filter("is_register").drop("is_register"), batch)
+    pages = valid_fetches(fetches).filter("is_register").drop("is_register")
+    for batch, in_batch in batches.items():
+        merge_pages(folder.table, pages.filter(in_batch), batch)
 
 
 def register_page_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,8 +59,9 @@ def register_page_merge(spark: SparkSession, input_dir: str, output_dir: str | N
     A stopped run leaves the last merged month readable, and the next run continues from there.
     """
     folder = JobFolder(spark, "register_page_merge", output_dir)
-    for batch, docs in pending_months(read_table(spark, input_dir, "resource_docs"), "fetched_at", folder.table):
-        merge_fetches(folder, docs, batch)
+    docs = read_table(spark, input_dir, "resource_docs")
+    if batches := pending_months(docs, "fetched_at", folder.table):
+        merge_fetches(folder, docs, batches)
     people = F.aggregate(
         "records.Valor", F.lit(0).cast("bigint"), lambda total, text: total + F.zeroifnull(parse_digits(text))
     )

@@ -14,6 +14,14 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# Inputs that fit one machine compress to a few megabytes, which Spark would otherwise leave to a single core.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -21,10 +29,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start a session on this machine if ``local_cores`` is given, else wherever ``spark-submit`` points."""
     builder = SparkSession.builder.appName("tractwise").config(map=_SETTINGS)
     if local_cores is not None:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.sql.files.openCostInBytes", "256k")
-            .config("spark.ui.showConsoleProgress", "false")
-        )
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.delimited import first_line, split_lines
 from tractwise.functions.labels import first_match
+from tractwise.functions.periods import wall_time_at
 from tractwise.runtime import broadcast_if_small, literal_table, materialize
 
 
@@ -86,7 +87,7 @@ class FolderFiles:
             F.count("*").alias("lines"), F.min("_id").alias("first_id"), F.min_by("line", "_id").alias("first_line")
         )
         lines_before = F.sum("lines").over(Window.partitionBy("_uri").orderBy("_split")) - F.col("lines")
-        modified_utc = F.timestamp_add("SECOND", F.unix_seconds("_modified"), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+        modified_utc = wall_time_at(F.unix_seconds("_modified"))
         return (
             splits.withColumn("_shift", lines_before + 1 - F.col("first_id"))
             .groupBy(_comparable_path(F.col("_uri")), modified_utc.alias("landed_at"))
