@@ -23,6 +23,10 @@ def _used_by(name: str) -> list[str]:
     return list(dict.fromkeys(needed for used in direct for needed in (*_used_by(used), used)))
 
 
+def statement_names() -> set[str]:
+    return set(_sources())
+
+
 def statement(name: str) -> str:
     """The self-contained SQL of the file ``<name>.sql``."""
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_sources()[step]})" for step in (*_used_by(name), name))
