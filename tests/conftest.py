@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -10,6 +12,7 @@ from tests.awkward_tables import AWKWARD_TABLES
 from tests.landed import write_tables
 from tractwise import build_session
 from tractwise.runtime import literal_table
+from tractwise.sources.store import StoredTable, Version
 
 # Each example starts Spark jobs, so there are few of them and each holds many rows.
 settings.register_profile(
@@ -63,3 +66,23 @@ def many_partitions(configure) -> None:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **AWKWARD_TABLES)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch: pytest.MonkeyPatch):
+    """A context in which a job dies after writing its rows for the n-th time, just before committing them."""
+
+    @contextmanager
+    def stopping(target: StoredTable, nth: int) -> Iterator[None]:
+        commit, attempts = StoredTable.commit, itertools.count(1)
+
+        def commit_or_stop(table: StoredTable, version: Version) -> None:
+            if table.path == target.path and next(attempts) == nth:
+                raise RuntimeError("stopped by the test")
+            commit(table, version)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(StoredTable, "commit", commit_or_stop)
+            yield
+
+    return stopping

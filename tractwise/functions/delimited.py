@@ -34,9 +34,16 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(plain)
 
 
-def has_fields(line: Column, separator: str, expected: Column) -> Column:
-    """True if the line has the expected number of fields and leaves no quote open."""
-    unquoted = F.regexp_replace(line, '"[^"]*+"', "") if separator == "," else line
-    separators = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(separator)))
-    fits = separators + 1 == expected
-    return fits & ~unquoted.contains('"') if separator == "," else fits
+def _outside_quotes(line: Column, separator: str) -> Column:
+    return F.regexp_replace(line, '"[^"]*+"', "") if separator == "," else line
+
+
+def field_count(line: Column, separator: str) -> Column:
+    """The number of fields in a line, found without splitting it."""
+    bare = _outside_quotes(line, separator)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(separator))) + 1
+
+
+def has_open_quote(line: Column, separator: str) -> Column:
+    """True for a comma-separated line that leaves a quote unclosed."""
+    return _outside_quotes(line, separator).contains('"') if separator == "," else F.lit(False)

@@ -65,7 +65,8 @@ def section_typology(
     that_year = read_table(spark, input_dir, "atlas_rows").filter(F.col("periodo") == f"{year:04d}")
     complete = atlas_figures(that_year, FEATURES).filter(is_section() & all_present(FEATURES))
     scored = _standardise(materialize(complete.select(section_id(), *FEATURES)))
-    if scored.isEmpty():
+    # K-means needs at least two different points.
+    if scored.filter(F.greatest(*map(F.abs, _SCORES)) > 0).isEmpty():
         members = scored.withColumn("cluster", F.lit(0))
     else:
         members = _best_model(scored, clusters).transform(scored)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import once, quoted
-from tractwise.functions.delimited import has_fields, split_fields
+from tractwise.functions.delimited import field_count, has_open_quote, split_fields
 from tractwise.functions.labels import non_empty
 from tractwise.runtime import collect_bounded
 from tractwise.sources.text_files import FolderFiles, TextFiles
@@ -79,7 +79,8 @@ def body_lines(files: TextFiles, heads: DataFrame, separator: str) -> DataFrame:
     """The non-empty lines after each header, with ``intact`` telling whether their fields match it."""
     lines = files.lines(heads.withColumn("header_fields", F.size("header")))
     body = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    return body.withColumn("intact", has_fields(F.col("line"), separator, F.col("header_fields")))
+    fits = field_count(F.col("line"), separator) == F.col("header_fields")
+    return body.withColumn("intact", fits & ~has_open_quote(F.col("line"), separator))
 
 
 def _locate_columns(heads: DataFrame, export_format: ExportFormat) -> DataFrame:
@@ -128,8 +129,7 @@ def load_exports(files: TextFiles, export_format: ExportFormat) -> LoadedExports
 
 def broken_lines(lines: DataFrame, separator: str) -> DataFrame:
     """Those of :func:`body_lines` that do not match their header, with the reason."""
-    open_quote = F.lit(separator == ",") & (F.regexp_count("line", F.lit('"')) % 2 == 1)
-    reason = F.when(open_quote, "unclosed_quote").otherwise("wrong_field_count")
+    reason = F.when(has_open_quote(F.col("line"), separator), "unclosed_quote").otherwise("wrong_field_count")
     return lines.filter(~F.col("intact")).select("export_id", "line_no", "line", reason.alias("reason"))
 
 
@@ -137,15 +137,16 @@ def read_exports_strictly(files: FolderFiles, export_format: ExportFormat, keep:
     """Read every non-empty line of a folder as text cells, after the file columns named in ``keep``.
 
     Nothing is left out: an unfit header raises :class:`UnfitExportError`, and a line with more fields than its header
-    fails the job. A line with fewer, such as a footnote, has nulls in its last columns.
+    or an unclosed quote fails the job. A line with fewer fields, such as a footnote, has nulls in its last columns.
     """
     heads = inspect_headers(files, export_format)
     if unfit := heads.filter(F.isnotnull("problem")).select("path", "problem", "header").first():
         raise UnfitExportError(f"Refused {unfit.path}: {unfit.problem} in {unfit.header}.")
     lines = body_lines(files, _locate_columns(heads, export_format), export_format.separator)
-    overlong = F.size(split_fields(F.col("line"), export_format.separator)) > F.col("header_fields")
-    refusal = F.raise_error(F.format_string("Line %d of %s has more fields than its header.", "line_no", "path"))
-    checked = lines.withColumn("line", F.when(~F.col("intact") & overlong, refusal).otherwise(F.col("line")))
+    line, separator = F.col("line"), export_format.separator
+    ambiguous = (field_count(line, separator) > F.col("header_fields")) | has_open_quote(line, separator)
+    refusal = F.raise_error(F.format_string("Line %d of %s does not fit its header.", "line_no", "path"))
+    checked = lines.withColumn("line", F.when(ambiguous, refusal).otherwise(line))
     return _read_cells(checked, export_format, keep)
 
 

@@ -24,7 +24,13 @@ from tractwise.sources.filesystem import Location
 MAX_PARTITIONS = 100_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_TEXT = {"header": True, "escape": '"', "lineSep": "\n"}
+_TEXT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _TEXT_WRITE = {**_TEXT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no cell holds, an empty cell reads as null and a quoted empty cell as empty text.
 _TEXT_READ = {**_TEXT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\x00null\x00"}
@@ -46,6 +52,7 @@ class Version:
 
     fmt: str
     schema: dict
+    partition_by: list[str]
     # The folder of each value of the first partition column. An unpartitioned table has one, under "".
     folders: dict[str, str]
     # The names of the batches merged so far.
@@ -104,7 +111,7 @@ class StoredTable:
         if partition_by:
             children = [child for child in Location(self.spark, target).children() if "=" in child]
             folders = {unquote(child.partition("=")[2]): f"{name}/{child}" for child in children}
-        return Version(fmt, df.schema.toNullable().jsonValue(), folders)
+        return Version(fmt, df.schema.toNullable().jsonValue(), list(partition_by), folders)
 
     def commit(self, version: Version) -> None:
         """Make a staged version the current one."""
@@ -121,6 +128,8 @@ class StoredTable:
     ) -> None:
         """Make ``df`` the content of the partitions ``values``. The files of other partitions are not touched."""
         current = self._current() if self.is_complete() else None
+        if current and current.partition_by != [partition_column]:
+            raise ValueError(f"{self.path} is not in folders by {partition_column!r} alone.")
         if current and df.dtypes != self.read_version(current, ()).dtypes:
             raise ValueError(f"The new rows do not have the columns and types of {self.path}.")
         staged = self.stage(df, current.fmt if current else "parquet", [partition_column])
