@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tests.landed import atlas, day, fetch, record, records, write_tables
@@ -26,17 +25,17 @@ def test_revisions_merge_in_any_order_and_more_than_once(spark, awkward_dir, tmp
     rows, cells = read_table(spark, awkward_dir, "atlas_rows"), StoredTable(spark, tmp_path)
     for months in ([12], [9, 11], [10, 12]):
         merge_revisions(cells, rows.filter(F.month("landed_at").isin(months)))
-    assert_matches_sql(cells.read().drop("province_code"), duckdb_over(awkward_dir), statement("atlas_revision_upsert"))
+    assert_matches_sql(cells.read(), duckdb_over(awkward_dir), statement("atlas_revision_upsert"))
 
 
 def test_a_stopped_merge_keeps_the_last_state_and_resumes(spark, tmp_path, stop_at_commit):
-    lines = [atlas("08019", "1"), atlas("28079", "2"), atlas("08019", "..", export_id=2, landed_at=day(10))]
+    lines = [atlas("08019", "1"), atlas("28079", "2", 2015), atlas("08019", "..", export_id=2, landed_at=day(10))]
     landed = write_tables(tmp_path / "in", atlas_rows=lines)
     cells = JobFolder(spark, "atlas_revision_upsert", tmp_path).table
     with stop_at_commit(cells, 2):
         atlas_revision_upsert(spark, landed, tmp_path)
     assert_rows(cells.read().select("municipality_code", "value"), [("08019", 1.0), ("28079", 2.0)])
-    september = cells.read(["28"]).inputFiles()
+    september = cells.read([2015]).inputFiles()
 
     resumed = atlas_revision_upsert(spark, landed, tmp_path)
     assert_rows(resumed.select("municipality_code", "value"), [("08019", None), ("28079", 2.0)])
@@ -44,7 +43,7 @@ def test_a_stopped_merge_keeps_the_last_state_and_resumes(spark, tmp_path, stop_
     write_tables(tmp_path / "in", atlas_rows=[*lines, atlas("08019", "3", export_id=3, landed_at=day(10, 20))])
     grown = atlas_revision_upsert(spark, landed, tmp_path)
     assert_rows(grown.select("municipality_code", "value"), [("08019", 3.0), ("28079", 2.0)])
-    assert cells.read(["28"]).inputFiles() == september
+    assert september and cells.read([2015]).inputFiles() == september
 
 
 def test_adding_an_edition_twice_rewrites_only_its_year(spark, awkward_dir, tmp_path):

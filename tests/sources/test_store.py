@@ -64,7 +64,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table, tmp_path)
     stored.replace(table("p int, k int, v int", [(1, 1, 1), (2, 2, 2), (2, 3, 3)]), partition_by=["p"])
     untouched = stored.read([1]).inputFiles()
     updates = table("p int, k int, v int", [(2, 2, 9), (3, 4, 4)])
-    assert sorted(stored.merge(updates, "p", lambda old, new: upsert(old, new, ["k"]), "first")) == [2, 3]
+    assert sorted(stored.merge(updates, "p", lambda old, new: upsert(old, new, ["k"]), "first")) == ["2", "3"]
     assert_rows(stored.read(), [(1, 1, 1), (2, 2, 9), (2, 3, 3), (3, 4, 4)])
     assert stored.read([1]).inputFiles() == untouched
     assert stored.merged_batches() == ["first"]

@@ -97,6 +97,11 @@ def unusable_lines(atlas_rows: DataFrame) -> DataFrame:
     return atlas_rows.withColumn("reason", reason).filter(F.isnotnull("reason"))
 
 
+def cell_hash() -> Column:
+    """A short stand-in for the nine columns of a cell, for narrowing down lines before comparing those columns."""
+    return F.xxhash64(*CELL).alias("cell_hash")
+
+
 def name_lines(lines: DataFrame) -> DataFrame:
     """Add each line's column ``name``. Only the total over both sexes goes unmentioned."""
     english = recode_labels(lines, {"nationality": ATLAS_NATIONALITIES, "age_ranges": ATLAS_AGES})

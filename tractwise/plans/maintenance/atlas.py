@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractwise.operators.aggregation import dedupe_observations, fingerprint
-from tractwise.plans.datasets.atlas import CELL, usable_lines
+from tractwise.plans.datasets.atlas import CELL, cell_hash, usable_lines
 from tractwise.plans.maintenance.batches import pending_months
 from tractwise.runtime import concurrently, lookup_side, scratch_table
 from tractwise.sources.outputs import JobFolder
@@ -16,7 +16,7 @@ from tractwise.sources.store import StoredTable
 from tractwise.sources.tables import read_table
 
 _FOLDERS = ("province_code", "year")
-_VERSIONED_CELL = ("province_code", *CELL, "value", "export_id", "landed_at")
+_VERSIONED_CELL = (*CELL, "value", "export_id", "landed_at")
 
 
 def atlas_publish_partitioned(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,26 +46,23 @@ def newest_figures(lines: DataFrame) -> DataFrame:
     """Per cell, the figure of its latest landing and export: the smallest given there, or null for a withdrawal."""
     # Null sorts first, so the greatest negated value is the smallest figure, and null only if there is no other.
     version = F.struct("landed_at", "export_id", (-F.col("value")).alias("negated"), "value")
-    newest = lines.groupBy("province_code", *CELL).agg(F.max(version).alias("newest"))
+    newest = lines.groupBy(*CELL).agg(F.max(version).alias("newest"))
     return newest.select("*", "newest.*").select(*_VERSIONED_CELL)
 
 
-def _cell_hash() -> Column:
-    """A short stand-in for a cell's nine key columns. A collision only makes a cell be compared needlessly."""
-    return F.xxhash64(*CELL).alias("hash")
+def _revise(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Revisions are few, so the stored cells that no line mentions are carried over without sorting or grouping."""
+    mentioned = lookup_side(lines.select(cell_hash()).distinct())
+    hashed = stored.select("*", cell_hash())
+    contested, others = (hashed.join(mentioned, "cell_hash", how).drop("cell_hash") for how in ("semi", "anti"))
+    return others.union(newest_figures(contested.union(lines)))
 
 
 def merge_revisions(table: StoredTable, atlas_rows: DataFrame, batch: str | None = None) -> None:
-    """Merge landed lines into a table of cells, rewriting only their provinces. Order and repeats do not matter."""
-
-    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        # Most stored cells are not mentioned, and pass through without being sorted.
-        mentioned = lookup_side(updates.select(_cell_hash()).distinct())
-        hashed = stored.select("*", _cell_hash())
-        contested, others = (hashed.join(mentioned, "hash", how).drop("hash") for how in ("left_semi", "left_anti"))
-        return others.union(newest_figures(contested.union(updates)))
-
-    table.merge(scratch_table(usable_lines(atlas_rows).select(*_VERSIONED_CELL)), "province_code", combine, batch)
+    """Merge landed lines into a table of cells, rewriting only the years they concern. Order and repeats do not matter."""
+    lines = usable_lines(atlas_rows).select(*_VERSIONED_CELL)
+    updates = scratch_table(lines) if table.is_complete() else newest_figures(lines)
+    table.merge(updates, "year", _revise, batch)
 
 
 def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +74,7 @@ def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     atlas_rows = read_table(spark, input_dir, "atlas_rows")
     for batch, in_month in pending_months(atlas_rows, "landed_at", table).items():
         merge_revisions(table, atlas_rows.filter(in_month), batch)
-    return table.read().drop("province_code")
+    return table.read()
 
 
 def value_history(lines: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tractwise.sources.store import StoredTable
 from tractwise.sources.tables import read_table
 
 
-def merge_pages(table: StoredTable, pages: DataFrame, batch: str | None = None) -> list[object]:
+def merge_pages(table: StoredTable, pages: DataFrame, batch: str | None = None) -> list[str]:
     """Store each page unless a higher ``doc_id`` is stored for it, and return the provinces that were rewritten.
 
     A page is one row with its content nested, so replacing it removes all its old content, and an emptied page still

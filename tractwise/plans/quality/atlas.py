@@ -12,7 +12,7 @@ from tractwise.functions.places import PLACE_YEAR, level
 from tractwise.operators.joins import join_null_safe
 from tractwise.operators.ordering import number_rows
 from tractwise.operators.reshape import labelled_columns, unpivot_indicators
-from tractwise.plans.datasets.atlas import CELL, NAMED_PLACE_YEAR, atlas_tables, usable_lines, wide_atlas
+from tractwise.plans.datasets.atlas import CELL, NAMED_PLACE_YEAR, atlas_tables, cell_hash, usable_lines, wide_atlas
 from tractwise.plans.datasets.dataset import KEY_NAMES, LEVELS
 from tractwise.runtime import literal_table, lookup_side, materialize
 from tractwise.sources.tables import read_table
@@ -24,15 +24,17 @@ def atlas_cell_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     A figure on one line and none on another is a disagreement too. A line delivered twice counts once.
     """
     lines = usable_lines(read_table(spark, input_dir, "atlas_rows")).select(*CELL, "export_id", "line_no", "value")
-    cells = lines.distinct().groupBy(*CELL).agg(
-        F.count("*").alias("lines"),
-        F.count_distinct("export_id").alias("exports"),
+    extremes = [
         F.count_if(F.isnull("value")).alias("missing_lines"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-    )
-    partly_missing = (F.col("missing_lines") > 0) & F.isnotnull("min_value")
-    return cells.filter((F.col("min_value") < F.col("max_value")) | partly_missing)
+    ]
+    disagree = (F.col("min_value") < F.col("max_value")) | ((F.col("missing_lines") > 0) & F.isnotnull("min_value"))
+    # Counting distinct lines and exports takes three shuffles, so one narrow shuffle first rules out most cells.
+    suspects = lines.groupBy(cell_hash()).agg(*extremes).filter(disagree).select("cell_hash")
+    suspect_lines = lines.select("*", cell_hash()).join(lookup_side(suspects), "cell_hash", "semi").distinct()
+    counts = [F.count("*").alias("lines"), F.count_distinct("export_id").alias("exports")]
+    return suspect_lines.groupBy(*CELL).agg(*counts, *extremes).filter(disagree)
 
 
 def atlas_join_losses(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -58,6 +58,9 @@ class Version:
     # The names of the batches merged so far.
     batches: Sequence[str] = ()
 
+    def including(self, batch: str | None) -> Version:
+        return dataclasses.replace(self, batches=sorted({*self.batches, batch} - {None}))
+
 
 def _partition_key(value: object) -> str:
     return _NULL_PARTITION if value is None else str(value)
@@ -138,8 +141,7 @@ class StoredTable:
             raise ValueError(f"Rows for partitions {sorted(strays)} are not among those being replaced.")
         previous = current or dataclasses.replace(staged, folders={})
         kept = {key: folder for key, folder in previous.folders.items() if key not in replaced}
-        batches = sorted({*previous.batches, batch} - {None})
-        self.commit(dataclasses.replace(previous, folders=kept | staged.folders, batches=batches))
+        self.commit(dataclasses.replace(previous, folders=kept | staged.folders).including(batch))
 
     def merge(
         self,
@@ -147,15 +149,18 @@ class StoredTable:
         partition_column: str,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: str | None = None,
-    ) -> list[object]:
-        """Rewrite the partitions that ``updates`` touches as ``combine(stored, updates)``, and return their values.
+    ) -> list[str]:
+        """Rewrite the partitions that ``updates`` touches as ``combine(stored, updates)``, and return them.
 
-        ``updates`` is read twice, so it should be stored or cheap to compute.
+        The first updates become the table as they are. Later ones are read twice, so they should be cheap to compute.
         """
+        if not self.is_complete():
+            first = self.stage(updates, partition_by=[partition_column])
+            self.commit(first.including(batch))
+            return list(first.folders)
         found = collect_bounded(updates.select(quoted(partition_column)).distinct(), MAX_PARTITIONS, "partitions")
-        touched = [row[0] for row in found]
-        stored = self.read(touched) if self.is_complete() else updates.limit(0)
-        self.replace_partitions(combine(stored, updates), partition_column, touched, batch)
+        touched = [_partition_key(row[0]) for row in found]
+        self.replace_partitions(combine(self.read(touched), updates), partition_column, touched, batch)
         return touched
 
     def data_folders(self) -> list[str]:

@@ -51,6 +51,6 @@ def start_stream(
     return writer.foreachBatch(process).trigger(**timing).start()
 
 
-def upsert_into(table: StoredTable, updates: DataFrame, keys: Sequence[str], partition_column: str) -> list[object]:
+def upsert_into(table: StoredTable, updates: DataFrame, keys: Sequence[str], partition_column: str) -> list[str]:
     """Insert or replace rows by key, and return the partitions that were rewritten."""
     return table.merge(updates, partition_column, lambda stored, new: upsert(stored, new, keys))
