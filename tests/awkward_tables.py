@@ -62,7 +62,7 @@ _ATLAS = [
     atlas(A, "2,5", table_no=2, indicator="Tamaño medio del hogar"),
     atlas(A, "9", table_no=2, indicator="TAMAÑO MEDIO DEL HOGAR"),
     atlas(A, "8,5", table_no=2, indicator="Low income share", sex="Total", age_ranges="65 and over"),
-    atlas(A, "9,5", table_no=2, indicator="Low income share", sex="Males", nationality="Extranjera", age_ranges="Total"),
+    atlas(A, "9", table_no=2, indicator="Low income share", sex="Males", nationality="Extranjera", age_ranges="Total"),
     atlas(A, "6", table_no=2, indicator="Low income share", sex="Total"),
     atlas(A, "5", table_no=2, indicator="Low income share"),
     atlas(A, "..", table_no=2, indicator="Never given"),
@@ -189,7 +189,9 @@ _FILES = [
     export_file(22, "indicators", "cpro,cmun,dist\n08,019,01\n"),
     export_file(23, "indicators", "<html><body>\nService busy\n"),
     export_file(31, "electricity", f"Total;Percentil;Secciones\n1.200;Percentil 10;{A} x\n1.100,5;Percentil 10;{A}\n"),
-    export_file(32, "electricity", f"Secciones;Percentil;Total;Periodo\n{B};Percentil 99;5;2021\n08019;Percentil 10;5;\n"),
+    export_file(
+        32, "electricity", f"Secciones;Percentil;Total;Periodo\n{B};Percentil 99;5;2021\n08019;Percentil 10;5;\n"
+    ),
     export_file(41, "other", "a;b\n1;2\n3\n"),
 ]
 
@@ -203,7 +205,8 @@ _PAGES = [
         html="""<!-- <a href="Export?t=90&L"> --><script>x='<a href="Export?t=91&L">'</script>
         <A HREF='dlgExport.htm?t=1&amp;L=1'>a</A><a class="x" href=Export?t=77&L=1>b</a><a data-href="Export?t=92&L">
         <a title="a>b" href = "Export?tpx=11&amp;L=0"><abbr href="Export?t=93&L"><img alt="<a href='Export?t=94&L'>">
-        <a title=" href='Export?t=95&L'" href="helpExport.htm"><a href="Export?t=a_1&L"><a href="?nota=1"><!-- <a href=x>""",
+        <a title=" href='Export?t=95&L'" href="helpExport.htm"><a href="Export?t=a_1&L"><a href="?nota=1">
+        <!-- <a href=x>""",
     ),
     page(5, f"{SITE}?capsel=2"),
     page(6, f"{SITE}?padre=10358", "?capsel=2", "?capsel=20", "?nota=1"),

@@ -21,7 +21,8 @@ def test_gini_equals_its_definition_over_all_pairs(spark, tmp_path):
     sections = [(generator.randrange(8, 40) * 1000, generator.randrange(1, 2000)) for _ in range(90)]
     lines = []
     for number, (income, people) in enumerate(sections):
-        lines += [atlas(f"0801901{number:03d}", str(income)), atlas(f"0801901{number:03d}", str(people), indicator="Residents")]
+        place = f"0801901{number:03d}"
+        lines += [atlas(place, str(income)), atlas(place, str(people), indicator="Residents")]
     residents, earned = sum(people for _, people in sections), sum(income * people for income, people in sections)
     differences = sum(r1 * r2 * abs(x1 - x2) for x1, r1 in sections for x2, r2 in sections)
     found = income_inequality(spark, write_tables(tmp_path, atlas_rows=lines))
@@ -31,7 +32,8 @@ def test_gini_equals_its_definition_over_all_pairs(spark, tmp_path):
 def test_gaps_are_filled_by_the_first_rule_that_applies(spark, tmp_path):
     own = {2015: "..", 2016: "10", 2019: "40", 2021: ".."}
     lines = [atlas("0801901001", total, year) for year, total in own.items()]
-    lines += [atlas("0801901", "7", 2017), atlas("0801901", "8", 2020), atlas("08019", "9", 2020), atlas("08019", "6", 2021)]
+    lines += [atlas("0801901", "7", 2017), atlas("0801901", "8", 2020)]
+    lines += [atlas("08019", "9", 2020), atlas("08019", "6", 2021)]
     filled = income_gap_fill(spark, write_tables(tmp_path, atlas_rows=lines)).drop("section_id")
     sources = ["none", "published", "interpolated", "interpolated", "published", "district", "municipality"]
     assert_rows(filled, zip(range(2015, 2022), [None, 10.0, 20.0, 30.0, 40.0, 8.0, 6.0], sources))

@@ -96,7 +96,11 @@ def exports(tmp_path_factory) -> str:
         root,
         catalog_docs=[catalog(1, "08019", dataset("d1", REGISTER, resource("r1"))), catalog(2, "08019", body="{")],
         resource_docs=[fetch(1, people), fetch(2, None)],
-        register_dictionary=[label("SEXE", "1", "Female"), label("SEXE", "1", "Woman"), label("EDAT_1", "30", "30 years")],
+        register_dictionary=[
+            label("SEXE", "1", "Female"),
+            label("SEXE", "1", "Woman"),
+            label("EDAT_1", "30", "30 years"),
+        ],
     )
 
 
@@ -117,7 +121,8 @@ def test_income_atlas(spark, load, output):
     levels = load("income_atlas", municipality_code="08019")
     keys = {"Municipality name": "Barcelona", "Year": 2021}
     shares = {"Low income ~ Age:>64": 9.5, "Low income ~ Sex:Males ~ Age:>64": 8.5}
-    assert as_dicts(levels["Municipality"]) == [TOWN | keys | shares | {"Net income": 18120, "Tamaño medio del hogar": 2.4}]
+    means = {"Net income": 18120, "Tamaño medio del hogar": 2.4}
+    assert as_dicts(levels["Municipality"]) == [TOWN | keys | shares | means]
     assert as_dicts(levels["Districts"]) == [DISTRICT | keys | {"Net income": 12340, "Low income ~ Age:>64": 14}]
     assert as_dicts(levels["Sections"]) == [DISTRICT | keys | {"Section code": "001", "Net income": 11000}]
     assert all("=08/" in file for file in levels["Sections"].inputFiles())
@@ -146,7 +151,8 @@ def test_population_census(spark, load, output):
     assert_rows(districts, [("01", 2021, 2000, 30), ("02", 2021, 1000, 0), ("01", 2022, 1250, 0)])
     assert levels["Sections"].columns == [*DISTRICT, "Section code", "Year", "Population", girls]
     folder = JobFolder(spark, "population_census", output)
-    assert_rows(folder.report("name_changes").read(), [(2022, "Population ~ Age:>99", "extra"), (2022, girls, "missing")])
+    changes = [(2022, "Population ~ Age:>99", "extra"), (2022, girls, "missing")]
+    assert_rows(folder.report("name_changes").read(), changes)
     assert_rows(folder.report("repeated_figures").read().select("section_code", "max_value"), [("002", 850)])
 
 

@@ -36,7 +36,7 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, generated):
     for indicator, year, _, value in query(generated, "section_indicator_values").fetchall():
         values[indicator, year].append(value)
     rows = approx_indicator_quantiles(spark, generated).collect()
-    assert {(row.indicator, row.year): row.sections for row in rows} == {key: len(group) for key, group in values.items()}
+    assert sorted(row[:3] for row in rows) == sorted((*key, len(group)) for key, group in values.items())
     for indicator, year, sections, *estimates in rows:
         group = np.array(values[indicator, year])
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates, strict=True):
@@ -80,8 +80,10 @@ def test_income_model_beats_the_mean_and_never_sees_test_incomes(spark, generate
     assert_rows(report, [(len(test), error, baseline, error / baseline)])
 
     is_test = F.substring("secciones", 1, 10).try_cast("bigint") % 7 == 0
-    falsified = F.when(is_test, "999.999").otherwise(F.col("total"))
-    read_table(spark, generated, "atlas_rows").withColumn("total", falsified).write.parquet(f"{tmp_path}/atlas_rows.parquet")
+    falsified = read_table(spark, generated, "atlas_rows").withColumn(
+        "total", F.when(is_test, "999.999").otherwise(F.col("total"))
+    )
+    falsified.write.parquet(f"{tmp_path}/atlas_rows.parquet")
     read_table(spark, generated, "census_rows").repartition(3).write.parquet(f"{tmp_path}/census_rows.parquet")
     predictions = ["section_id", "year", "predicted"]
     assert_rows(income_estimate_model(spark, str(tmp_path)).select(predictions), scored.select(predictions).collect())
@@ -101,7 +103,8 @@ def test_typology_is_tight_and_repeatable(spark, generated, tmp_path, configure)
     assert (distances**2).sum() <= 0.35 * scores.size
 
     profiles = JobFolder(spark, "section_typology", tmp_path).table.read().select("cluster", "sections", *FEATURES)
-    assert_rows(profiles, [(int(number), len(group), *group.mean()) for number, group in features.groupby(found.cluster)])
+    clusters = features.groupby(found.cluster)
+    assert_rows(profiles, [(int(number), len(members), *members.mean()) for number, members in clusters])
     configure("spark.sql.shuffle.partitions", 13)
     assert_rows(section_typology(spark, generated), typed.collect())
 
@@ -125,7 +128,8 @@ def test_rent_forecast_beats_no_change_without_seeing_the_year(spark, tmp_path,
     report = JobFolder(spark, "rent_index_forecast", tmp_path / "out").report("errors").read()
     assert_rows(report, [(len(rows), error, baseline, error / baseline)])
 
-    read_table(spark, data_dir(scale), "rent_rows").filter("periodo < '2023'").write.parquet(f"{tmp_path}/rent_rows.parquet")
+    earlier_years = read_table(spark, data_dir(scale), "rent_rows").filter("periodo < '2023'")
+    earlier_years.write.parquet(f"{tmp_path}/rent_rows.parquet")
     assert_rows(rent_index_forecast(spark, str(tmp_path)).drop("actual"), forecasts.drop("actual").collect())
 
 
@@ -135,6 +139,8 @@ def test_smoothing_follows_a_trend_and_averages_noise():
     assert abs(smoothed_next([0, 1, -1, 1, -1, 1])) < 0.2
 
 
-@pytest.mark.parametrize("job", [income_estimate_model, section_typology, rent_index_forecast, approx_indicator_quantiles])
+@pytest.mark.parametrize(
+    "job", [income_estimate_model, section_typology, rent_index_forecast, approx_indicator_quantiles]
+)
 def test_no_input_gives_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))).isEmpty()

@@ -1,10 +1,17 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.landed import atlas, day, fetch, record, records, write_tables
 from tests.support import assert_matches_sql, assert_rows, duckdb_over
 from tractwise.duckdb_sql import statement
+from tractwise.plans.datasets.atlas import usable_lines
 from tractwise.plans.loads.records import page_records
-from tractwise.plans.maintenance.atlas import atlas_publish_partitioned, atlas_revision_upsert, merge_revisions
+from tractwise.plans.maintenance.atlas import (
+    atlas_publish_partitioned,
+    atlas_revision_upsert,
+    merge_revisions,
+    value_history,
+)
 from tractwise.plans.maintenance.census import census_add_edition
 from tractwise.plans.maintenance.register import register_page_merge
 from tractwise.sources.outputs import JobFolder
@@ -46,6 +53,12 @@ def test_a_stopped_merge_keeps_the_last_state_and_resumes(spark, tmp_path, stop_
     assert september and cells.read([2015]).inputFiles() == september
 
 
+@pytest.mark.parametrize("max_window_rows", [0, 3])
+def test_crowded_cells_get_the_same_history(spark, awkward_dir, many_partitions, max_window_rows):
+    history = value_history(usable_lines(read_table(spark, awkward_dir, "atlas_rows")), max_window_rows)
+    assert_matches_sql(history, duckdb_over(awkward_dir), statement("atlas_value_history"))
+
+
 def test_adding_an_edition_twice_rewrites_only_its_year(spark, awkward_dir, tmp_path):
     first = census_add_edition(spark, awkward_dir, tmp_path).collect()
     census = JobFolder(spark, "population_census", tmp_path).table

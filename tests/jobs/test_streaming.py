@@ -37,7 +37,8 @@ def test_a_stream_that_stops_midway_loses_and_doubles_nothing(spark, awkward_dir
 
 def test_a_total_disappears_with_its_last_record(spark, tmp_path):
     def totals_after(doc_id: int, *items: dict):
-        write_file(tmp_path / "resource_docs.parquet" / f"{doc_id}.parquet", "resource_docs", [fetch(doc_id, records(*items))])
+        file = tmp_path / "resource_docs.parquet" / f"{doc_id}.parquet"
+        write_file(file, "resource_docs", [fetch(doc_id, records(*items))])
         return stream_register_totals(spark, str(tmp_path), tmp_path / "out").select("district_code", "people")
 
     assert_rows(totals_after(1, record("5", "1"), record("7", "2")), [("01", 5), ("02", 7)])

@@ -11,7 +11,7 @@ def test_the_smallest_figure_is_kept(table):
 
 
 def test_a_redelivered_line_is_no_repeated_figure(table):
-    rows = [("copy", 1, 1, 5), ("copy", 1, 1, 5), ("same", 1, 2, 5), ("same", 2, 2, None), ("two", 1, 3, 5), ("two", 1, 4, 6)]
+    rows = [("copy", 1, 1, 5)] * 2 + [("same", 1, 2, 5), ("same", 2, 2, None), ("two", 1, 3, 5), ("two", 1, 4, 6)]
     repeated = aggregation.repeated_figures(table("k string, export_id int, line_no int, v int", rows), ["k"], "v")
     assert_rows(repeated, [("same", 2, 5, 5, False), ("two", 2, 5, 6, True)])
 
@@ -19,7 +19,8 @@ def test_a_redelivered_line_is_no_repeated_figure(table):
 def test_sums_are_appended_only_for_parents_without_a_row(table):
     rows = [("a", "1", 1), ("a", "2", 2), ("b", "1", None), ("c", "1", 3), ("c", None, 9), (None, "1", 4)]
     df = table("parent string, child string, `people ~ a.b` bigint", rows)
-    assert_rows(aggregation.rollup_sum(df, ["parent"], "child", ["people ~ a.b"]), [*rows, ("a", None, 3), ("b", None, 0)])
+    rolled = aggregation.rollup_sum(df, ["parent"], "child", ["people ~ a.b"])
+    assert_rows(rolled, [*rows, ("a", None, 3), ("b", None, 0)])
 
 
 def test_means_skip_nulls(table):

@@ -27,7 +27,8 @@ def check(table):
 
 def test_spanish_figures(check):
     numbers = {"1.234,5": 1234.5, "12.340": 12340.0, " -0,7 ": -0.7, "+3": 3.0, "999999999999999": 999999999999999.0}
-    junk = [".", "..", "n.d.", "nan", "1d", "1e3", "", None, "1,", ",5", "1,2,3", "0,1234567", "1" * 16, "7\n", "\t7", "٧"]
+    junk = [".", "..", "n.d.", "nan", "1d", "1e3", "", None]
+    junk += ["1,", ",5", "1,2,3", "0,1234567", "1" * 16, "7\n", "\t7", "\N{ARABIC-INDIC DIGIT SEVEN}"]
     check(lambda df: cleaning.clean_decimals(df, ["cell"]), numbers | dict.fromkeys(junk))
 
 
@@ -116,11 +117,12 @@ def test_clock_changes_count_as_standard_time(check):
 def test_every_half_hour_of_a_year_converts_like_the_zone_database(check):
     madrid = ZoneInfo("Europe/Madrid")
     times = [datetime(2022, 1, 1) + timedelta(minutes=30 * step) for step in range(365 * 48)]
-    # Of the two readings of a doubtful hour, standard time is the later instant.
-    cases = {
-        time.isoformat(): max(time.replace(tzinfo=madrid, fold=fold).astimezone(UTC) for fold in (0, 1)) for time in times
-    }
-    check(lambda df: cleaning.local_to_utc(df, "cell"), {text: utc.replace(tzinfo=None) for text, utc in cases.items()})
+    cases = {}
+    for time in times:
+        # Of the two readings of a doubtful hour, standard time is the later instant.
+        utc = max(time.replace(tzinfo=madrid, fold=fold).astimezone(UTC) for fold in (0, 1))
+        cases[time.isoformat()] = utc.replace(tzinfo=None)
+    check(lambda df: cleaning.local_to_utc(df, "cell"), cases)
 
 
 def test_a_pandas_udf_can_transform_a_column(check):

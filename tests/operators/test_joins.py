@@ -9,7 +9,7 @@ def test_null_keys_match_and_the_first_table_keeps_its_gaps(table):
 
 
 def test_an_empty_join_stays_empty(table):
-    first, empty, last = (table(f"k int, {name} int", rows) for name, rows in (("a", [(1, 1)]), ("b", []), ("c", [(1, 1)])))
+    first, empty, last = table("k int, a int", [(1, 1)]), table("k int, b int", []), table("k int, c int", [(1, 1)])
     assert_rows(joins.merge_indicators([first, empty, last], ["k"]), [])
 
 
@@ -26,7 +26,8 @@ def test_expanding_keeps_the_unmatched_of_both_sides(table):
 
 
 def test_decoding_never_doubles_or_loses_a_row(table):
-    entries = [("sex", "1", "Woman"), ("sex", "1", "Female"), ("age", "1", "1 year"), ("age", "9", None), ("age", None, "?")]
+    entries = [("sex", "1", "Woman"), ("sex", "1", "Female")]
+    entries += [("age", "1", "1 year"), ("age", "9", None), ("age", None, "?")]
     dictionary = table("field string, code string, label string", entries)
     coded = table("sex string, age string", [("1", "1"), ("2", "9"), (None, None)])
     decoded = joins.decode_dimensions(coded, dictionary, ["sex", "age"], "field", "code", "label")

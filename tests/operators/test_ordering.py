@@ -11,7 +11,7 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 def test_missing_figures_sort_last(table):
     df = table("v int, tie int", [(None, 1), (2, 2), (2, 1), (-1, 9)])
-    assert list(map(tuple, ordering.sort_nulls_last(df, "v", ["tie"]).collect())) == [(-1, 9), (2, 1), (2, 2), (None, 1)]
+    assert ordering.sort_nulls_last(df, "v", ["tie"]).collect() == [(-1, 9), (2, 1), (2, 2), (None, 1)]
 
 
 def test_pick_match(table):
@@ -48,8 +48,8 @@ def test_a_flood_of_equal_rows_is_numbered_by_many_tasks(spark):
 def test_running_sums_carry_over_the_slices_of_a_hot_group(table):
     generator = random.Random(2)
     rows = [("hot" if key % 2 else f"group {key % 40}", key, generator.randrange(-5, 50)) for key in range(600)]
-    expected = [
-        (group, key, weight, sum(w for g, k, w in rows if g == group and k < key), sum(w for g, _, w in rows if g == group))
-        for group, key, weight in rows
-    ]
+    expected = []
+    for group, key, weight in rows:
+        weights = {k: w for g, k, w in rows if g == group}
+        expected.append((group, key, weight, sum(w for k, w in weights.items() if k < key), sum(weights.values())))
     assert_rows(ordering.sum_before(table("g string, k int, w bigint", rows), ["g"], "k", "w"), expected)

@@ -14,11 +14,13 @@ from tractwise.operators.table_sets import TableSet
 def test_only_whole_totals_of_the_given_subgroups_are_elided(table):
     df = table("what string, sex string, age string", [(" Low ", "Total", "Total"), ("Low", "Totally", None)])
     named = reshape.name_indicators(df, ["what"], {"Sex": "sex", "Age": "age"})
-    assert_rows(reshape.elide_totals(named, "name", ["Sex"]).select("name"), [["Low ~ Age:Total"], ["Low ~ Sex:Totally"]])
+    names = reshape.elide_totals(named, "name", ["Sex"]).select("name")
+    assert_rows(names, [["Low ~ Age:Total"], ["Low ~ Sex:Totally"]])
 
 
 def test_only_combinations_that_occur_become_columns(table):
-    df = table("place string, what string, sex string, v int", [(None, "a", "F", 1), (None, "b", None, 2), ("p", "a", "F", None)])
+    rows = [(None, "a", "F", 1), (None, "b", None, 2), ("p", "a", "F", None)]
+    df = table("place string, what string, sex string, v int", rows)
     wide = reshape.pivot_indicators(df, ["place"], "v", {"Sex": "sex"})
     assert wide.columns == ["place", "a ~ Sex:F", "b"]
     assert_rows(wide, [(None, 1, 2), ("p", None, None)])

@@ -42,5 +42,6 @@ def test_invalid_fetches_keep_their_body(table):
 
 
 def test_no_filter_parses_a_body_again(spark, awkward_dir):
-    plan = plan_of(scan_datastore(read_table(spark, awkward_dir, "resource_docs"), "body", ["Valor"]).filter("Valor > '1'"))
+    records = scan_datastore(read_table(spark, awkward_dir, "resource_docs"), "body", ["Valor"])
+    plan = plan_of(records.filter("Valor > '1'"))
     assert sum("from_json" in step or "JsonToStructs" in step for step in plan.splitlines()) == 1

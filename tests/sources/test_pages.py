@@ -49,7 +49,8 @@ def test_made_up_pages(table, pages):
 
 
 def test_generated_pages(spark):
-    assert_links_match_the_standard_parser(read_table(spark, data_dir("sf0.1"), "index_pages").select("page_id", "html"))
+    pages = read_table(spark, data_dir("sf0.1"), "index_pages")
+    assert_links_match_the_standard_parser(pages.select("page_id", "html"))
 
 
 def test_very_long_and_cut_off_markup(table):

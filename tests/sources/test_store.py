@@ -21,7 +21,8 @@ def test_types_and_leading_zeros_survive(table, tmp_path, fmt):
         ("a/b=%41", 2022, None, None, None, None, None),
         (None, None, "1e3", 1e-300, -1, False, None),
     ]
-    df = table("province string, year int, `Code ~ a.b` string, x double, n bigint, flag boolean, t timestamp_ntz", rows)
+    schema = "province string, year int, `Code ~ a.b` string, x double, n bigint, flag boolean, t timestamp_ntz"
+    df = table(schema, rows)
     published = publish_table(df, tmp_path, fmt, ["province", "year"])
     assert published.dtypes == df.dtypes
     assert_rows(published, rows)
@@ -84,8 +85,9 @@ def test_rows_must_fit_the_partitions_and_columns_being_replaced(spark, table, t
 
 def test_a_failed_report_leaves_the_job_unfinished(spark, tmp_path):
     folder = JobFolder(spark, "job", tmp_path)
+    failing = spark.range(1).select(F.raise_error("made to fail").cast("int"))
     with pytest.raises(Exception, match="made to fail"):
-        folder.publish(spark.range(3), reports={"bad": spark.range(1).select(F.raise_error("made to fail").cast("int"))})
+        folder.publish(spark.range(3), reports={"bad": failing})
     assert not folder.table.is_complete()
 
 

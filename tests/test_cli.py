@@ -13,13 +13,14 @@ def shared_session(spark, monkeypatch):
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
-    described = dict(line.strip().split(": ", 1) for line in capsys.readouterr().out.splitlines() if line.startswith(" "))
+    lines = capsys.readouterr().out.splitlines()
+    described = dict(line.strip().split(": ", 1) for line in lines if line.startswith(" "))
     assert described.keys() == JOBS.keys()
 
 
 def test_build_says_what_it_reused(awkward_dir, tmp_path, capsys):
-    for reused in ("false", "true"):
-        cli.main(["build", "--input", awkward_dir, "--output", str(tmp_path), "rental_price_index"])
+    for options, reused in (([], "false"), ([], "true"), (["--rebuild"], "false")):
+        cli.main(["build", "--input", awkward_dir, "--output", str(tmp_path), *options, "rental_price_index"])
         (summary,) = (line for line in capsys.readouterr().out.splitlines() if "rental_price_index" in line)
         assert reused in summary
 

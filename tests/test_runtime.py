@@ -8,9 +8,10 @@ from tractwise import runtime
 
 def test_only_a_small_table_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows, lookup = spark.range(100), spark.range(10)
-    assert "BroadcastHashJoin" in plan_of(rows.join(runtime.broadcast_if_small(lookup, max_cells=10), "id"))
-    assert "BroadcastHashJoin" not in plan_of(rows.join(runtime.broadcast_if_small(lookup, max_cells=9), "id"))
+    for length, is_broadcast in ((1, True), (100, False)):
+        texts = spark.range(10).selectExpr("id", f"repeat('x', {length}) AS text")
+        joined = spark.range(99).join(runtime.broadcast_if_small(texts, max_bytes=500), "id")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
 def test_collecting_too_much_is_an_error_not_a_cut(spark):

@@ -21,7 +21,7 @@ def _list(_arguments: argparse.Namespace) -> None:
 
 def _build(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.local)
-    reused = build_datasets(spark, arguments.input, arguments.output, arguments.datasets or None)
+    reused = build_datasets(spark, arguments.input, arguments.output, arguments.datasets or None, arguments.rebuild)
     summarise_datasets(spark, arguments.output, reused).show(truncate=False)
 
 
@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = commands.add_parser("build", parents=[folders], help="build the datasets that are not stored yet")
     build.add_argument("datasets", nargs="*", metavar="DATASET", help=f"any of {', '.join(DATASETS)}; all by default")
+    build.add_argument("--rebuild", action="store_true", help="build stored datasets anew from the present input")
     build.set_defaults(command=_build)
 
     run = commands.add_parser("run", parents=[folders], help="run one job and print the folder of its result")

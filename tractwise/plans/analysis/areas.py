@@ -40,8 +40,8 @@ def contiguous_areas(sections: DataFrame, geography: DataFrame) -> DataFrame:
 
     outlines = geography.select(section_id(), outline_points(F.col("geometry_etrs89")).alias("points"))
     outlined = materialize(sections.join(outlines, "section_id").withColumn("node", node("section", "section_id")))
-    corners = outlined.withColumn("point", F.explode("points"))
-    components = connected_components(corners.select(F.col("node").alias("source"), node("point", "point").alias("target")))
+    edges = outlined.withColumn("point", F.explode("points")).select("node", node("point", "point"))
+    components = connected_components(edges.toDF("source", "target"))
 
     labelled = outlined.select("node", "section_id", "year").distinct().join(components, "node", "left")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))

@@ -51,14 +51,15 @@ def section_income_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
         return lookup_side(income_standings(sections, group).select(*group, "net_income", *columns))
 
     rank = F.col("higher") + 1
+    country, town = ["year"], ["municipality_code", "year"]
     national, municipal = concurrently(
         spark,
         [
-            partial(ranks, ["year"], rank.alias("national_rank"), _band(10).alias("national_decile")),
-            partial(ranks, ["municipality_code", "year"], rank.alias("municipal_rank")),
+            partial(ranks, country, rank.alias("national_rank"), _band(10).alias("national_decile")),
+            partial(ranks, town, rank.alias("municipal_rank")),
         ],
     )
-    ranked = sections.join(national, ["year", "net_income"]).join(municipal, ["municipality_code", "year", "net_income"])
+    ranked = sections.join(national, [*country, "net_income"]).join(municipal, [*town, "net_income"])
     return ranked.select(section_id(), "year", "net_income", "national_rank", "municipal_rank", "national_decile")
 
 

@@ -81,7 +81,7 @@ def section_profile(spark: SparkSession, input_dir: str, output_dir: str | None
     counts = section_counts(read_table(spark, input_dir, "census_rows"), "population", "foreign_nationals")
     earnings = materialize(incomes(read_table(spark, input_dir, "atlas_rows")))
     district_year = [*DISTRICT, "year"]
-    district_incomes = earnings.filter(is_district()).select(*district_year, F.col("net_income").alias("district_income"))
+    district_incomes = earnings.filter(is_district()).selectExpr(*district_year, "net_income AS district_income")
     districts = district_incomes.join(district_rents(read_table(spark, input_dir, "rent_rows")), district_year, "full")
     joined = (
         counts.filter(F.isnotnull("population"))
@@ -98,7 +98,7 @@ def section_profile(spark: SparkSession, input_dir: str, output_dir: str | None
         "district_income",
         "rental_index",
     )
-    return JobFolder(spark, "section_profile", output_dir).publish(profile, partition_by=["year"])
+    return JobFolder(spark, "section_profile", output_dir).publish(profile, partition_by=["year"], rebalance=False)
 
 
 def neighborhood_income(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ def real_income(spark: SparkSession, input_dir: str) -> DataFrame:
     """Deflate every place's income by consumer prices, and compare it with that of the previous calendar year."""
     prices = general_price_index(read_table(spark, input_dir, "cpi_rows"), "year")
     priced = incomes(read_table(spark, input_dir, "atlas_rows")).join(prices, "year", "left")
-    real = priced.select(level(), *PLACE_YEAR, "net_income", "price_index", _deflated("net_income").alias("real_income"))
+    real = priced.select(
+        level(), *PLACE_YEAR, "net_income", "price_index", _deflated("net_income").alias("real_income")
+    )
     return real.withColumn("real_ratio", F.try_divide("real_income", previous_year("real_income")))
 
 

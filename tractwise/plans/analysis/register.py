@@ -19,7 +19,9 @@ def register_census_gap(spark: SparkSession, input_dir: str) -> DataFrame:
     district_year = [*DISTRICT, "year"]
     local_day = to_local(F.col("date_start")).cast("date")
     new_year = neighborhood_rows(spark, input_dir).filter(F.dayofyear(local_day) == 1)
-    register = new_year.groupBy(*DISTRICT, F.year(local_day).alias("year")).agg(F.sum("people").alias("register_people"))
+    register = new_year.groupBy(*DISTRICT, F.year(local_day).alias("year")).agg(
+        F.sum("people").alias("register_people")
+    )
     sections = section_counts(read_table(spark, input_dir, "census_rows"), "population")
     census = sections.groupBy(district_year).agg(F.sum("population").alias("census_people"))
     return register.join(census, district_year, "left").withColumns(

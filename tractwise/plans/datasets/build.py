@@ -30,15 +30,18 @@ def _dataset(name: str) -> Dataset:
 
 
 def build_datasets(
-    spark: SparkSession, input_dir: str, output_dir: str, names: Iterable[str] | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, names: Iterable[str] | None = None, rebuild: bool = False
 ) -> dict[str, bool]:
     """Build the named datasets (all by default) side by side, each into its own folder below ``output_dir``.
 
-    Complete datasets are skipped, so a stopped run can simply be started again. Returns whether each one was reused.
+    Complete datasets are skipped, so a stopped run can simply be started again. With ``rebuild`` they are built anew,
+    and stay readable as they were until that has succeeded. Returns whether each one was reused.
     """
-    wanted = [_dataset(name) for name in dict.fromkeys(DATASETS if names is None else names)]
-    reused = {dataset.name: dataset.is_stored(spark, output_dir) for dataset in wanted}
-    concurrently(spark, [partial(dataset.stored, spark, input_dir, output_dir) for dataset in wanted])
+    wanted = DATASETS.values() if names is None else map(_dataset, names)
+    folders = {dataset.name: JobFolder(spark, dataset.name, output_dir) for dataset in wanted}
+    reused = {name: not rebuild and folder.table.is_complete() for name, folder in folders.items()}
+    due = [partial(DATASETS[name].build, spark, input_dir, folders[name]) for name in folders if not reused[name]]
+    concurrently(spark, due)
     return reused
 
 

@@ -157,7 +157,8 @@ def _build(spark: SparkSession, input_dir: str, folder: JobFolder, strict: bool
         refuse_missing_names(changes)
         refuse_repeated_counts(repeated)
     reports = {"repeated_figures": repeated, "name_changes": name_change_table(spark, changes)}
-    folder.publish(wide_census(tables, column_names(names, KEY_NAMES)), "tsv", [YEAR_FOLDER], reports=reports)
+    wide = wide_census(tables, column_names(names, KEY_NAMES))
+    folder.publish(wide, "tsv", [YEAR_FOLDER], rebalance=False, reports=reports)
 
 
 def _rows(table: StoredTable) -> DataFrame:

@@ -41,9 +41,6 @@ class Dataset:
     levels: Callable[[StoredTable], dict[str, DataFrame]]
     rows: Callable[[StoredTable], DataFrame]
 
-    def is_stored(self, spark: SparkSession, output_dir: str) -> bool:
-        return JobFolder(spark, self.name, output_dir).table.is_complete()
-
     def stored(self, spark: SparkSession, input_dir: str, output_dir: str | None, **options: object) -> StoredTable:
         """The stored table, built first with ``options`` if it is missing or was left half written."""
         folder = JobFolder(spark, self.name, output_dir)

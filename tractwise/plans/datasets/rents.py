@@ -27,8 +27,9 @@ def rent_lines(rent_rows: DataFrame) -> DataFrame:
     """The index lines of districts, with codes, ``year`` and ``rental_index``. Rates and the nation are left out."""
     indices = filter_measure(rent_rows, "tipo_de_dato", "Índice").filter(is_year(F.col("periodo")))
     coded = slice_codes(indices, {code: ("distritos", *CODE_SPANS[code]) for code in _CODES})
-    districts = coded.filter(F.isnotnull("district_code"))
-    return districts.withColumns({"year": F.col("periodo").try_cast("int"), "rental_index": parse_number(F.col("total"))})
+    return coded.filter(F.isnotnull("district_code")).withColumns(
+        {"year": F.col("periodo").try_cast("int"), "rental_index": parse_number(F.col("total"))}
+    )
 
 
 def rent_table(rent_rows: DataFrame) -> DataFrame:

@@ -110,8 +110,8 @@ def resource_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     counts = ["fetches", "failed_fetches", "pages", "open_pages"]
     status = F.when(F.col("fetches") == 0, "missing").when(F.col("open_pages") > 0, "retry").otherwise("done")
-    backlog = manifest.join(resources, _RESOURCE, "left").fillna(0, counts)
-    return backlog.select("municipality_code", "kind", "resource_id", *counts, "first_open_page", status.alias("status"))
+    backlog = manifest.join(resources, _RESOURCE, "left").fillna(0, counts).withColumn("status", status)
+    return backlog.select("municipality_code", "kind", "resource_id", *counts, "first_open_page", "status")
 
 
 def _successive_fetches(fetches: DataFrame) -> DataFrame:

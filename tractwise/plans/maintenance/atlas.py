@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractwise.operators.aggregation import dedupe_observations, fingerprint
+from tractwise.operators.joins import join_null_safe
+from tractwise.operators.ordering import number_rows
 from tractwise.plans.datasets.atlas import CELL, cell_hash, usable_lines
 from tractwise.plans.maintenance.batches import pending_months
 from tractwise.runtime import concurrently, lookup_side, scratch_table
@@ -17,6 +19,8 @@ from tractwise.sources.tables import read_table
 
 _FOLDERS = ("province_code", "year")
 _VERSIONED_CELL = (*CELL, "value", "export_id", "landed_at")
+_HISTORY = (*CELL, "version", "value", "valid_from", "valid_to")
+_MAX_WINDOW_ROWS = 10_000
 
 
 def atlas_publish_partitioned(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,7 +35,7 @@ def atlas_publish_partitioned(spark: SparkSession, input_dir: str, output_dir: s
 
     parquet_version = parquet.stage(cells, "parquet", _FOLDERS)
     parquet_rows = parquet.read_version(parquet_version)
-    text_version = text.stage(parquet_rows, "tsv", _FOLDERS, clustered=True)
+    text_version = text.stage(parquet_rows, "tsv", _FOLDERS, rebalance=False)
     text_rows = text.read_version(text_version)
 
     expected, found = concurrently(spark, [partial(fingerprint, parquet_rows), partial(fingerprint, text_rows)])
@@ -50,19 +54,23 @@ def newest_figures(lines: DataFrame) -> DataFrame:
     return newest.select("*", "newest.*").select(*_VERSIONED_CELL)
 
 
+def _split_cells(rows: DataFrame, hashes: DataFrame) -> list[DataFrame]:
+    """The rows whose cell is among ``hashes``, and the others."""
+    hashed = rows.select("*", cell_hash())
+    return [hashed.join(hashes, "cell_hash", how).drop("cell_hash") for how in ("semi", "anti")]
+
+
 def _revise(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Revisions are few, so the stored cells that no line mentions are carried over without sorting or grouping."""
-    mentioned = lookup_side(lines.select(cell_hash()).distinct())
-    hashed = stored.select("*", cell_hash())
-    contested, others = (hashed.join(mentioned, "cell_hash", how).drop("cell_hash") for how in ("semi", "anti"))
+    contested, others = _split_cells(stored, lookup_side(lines.select(cell_hash()).distinct()))
     return others.union(newest_figures(contested.union(lines)))
 
 
 def merge_revisions(table: StoredTable, atlas_rows: DataFrame, batch: str | None = None) -> None:
-    """Merge landed lines into a table of cells, rewriting only the years they concern. Order and repeats do not matter."""
+    """Merge landed lines into a table of cells, rewriting only their years. Order and repeats do not matter."""
     lines = usable_lines(atlas_rows).select(*_VERSIONED_CELL)
     updates = scratch_table(lines) if table.is_complete() else newest_figures(lines)
-    table.merge(updates, "year", _revise, batch)
+    table.merge(updates, "year", _revise, batch, rebalance=False)
 
 
 def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,22 +85,42 @@ def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     return table.read()
 
 
-def value_history(lines: DataFrame) -> DataFrame:
+def _history_by_window(landings: DataFrame) -> DataFrame:
+    in_time = Window.partitionBy(*CELL).orderBy("valid_from")
+    is_change = (F.row_number().over(in_time) == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(in_time))
+    changes = landings.withColumn("is_change", is_change).filter("is_change")
+    validity = {"version": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
+    return changes.withColumns(validity).select(*_HISTORY)
+
+
+def _history_by_joins(landings: DataFrame) -> DataFrame:
+    """The same history without a window per cell: rows are numbered in slices, and joined to their neighbours."""
+
+    def shifted(numbered: DataFrame, steps: int, *columns: str | Column) -> DataFrame:
+        return numbered.select(*CELL, (F.col("position") + steps).alias("position"), *columns)
+
+    order, spot = [*CELL, "valid_from"], [*CELL, "position"]
+    timeline = number_rows(landings, order, "position")
+    differing = join_null_safe(timeline, shifted(timeline, 1, "value"), [*spot, "value"], "anti")
+    changes = number_rows(differing.drop("position"), order, "position")
+    closed = join_null_safe(changes, shifted(changes, -1, F.col("valid_from").alias("valid_to")), spot, "left")
+    starts = lookup_side(changes.groupBy(*CELL).agg(F.min("position").alias("start")))
+    version = (F.col("position") - F.col("start") + 1).cast("int")
+    return join_null_safe(closed, starts, CELL).withColumn("version", version).select(*_HISTORY)
+
+
+def value_history(lines: DataFrame, max_window_rows: int = _MAX_WINDOW_ROWS) -> DataFrame:
     """One row per cell and change of its figure, with ``version``, ``valid_from`` and ``valid_to``.
 
-    The lines are first reduced to one per cell and landing time, so the window sees a cell's landings, not its copies.
+    A cell's landings are compared in a window, which runs in one task, unless there may be more than
+    ``max_window_rows`` of them.
     """
     landings = dedupe_observations(lines.select(*CELL, F.col("landed_at").alias("valid_from"), "value"), "value")
-    in_time = Window.partitionBy(*CELL).orderBy("valid_from")
-    is_change = (F.row_number().over(in_time) == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(in_time))
-    changes = landings.withColumn("is_change", is_change).filter("is_change")
-    return changes.select(
-        *CELL,
-        F.row_number().over(in_time).alias("version"),
-        "value",
-        "valid_from",
-        F.lead("valid_from").over(in_time).alias("valid_to"),
-    )
+    crowded = lookup_side(lines.groupBy(cell_hash()).count().filter(F.col("count") > max_window_rows).drop("count"))
+    if crowded.isEmpty():
+        return _history_by_window(landings)
+    in_crowded_cells, others = _split_cells(landings, crowded)
+    return _history_by_window(others).union(_history_by_joins(in_crowded_cells))
 
 
 def atlas_value_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def add_edition(table: StoredTable, lines: DataFrame, year: int) -> list[NameCha
     """
     columns = labelled_columns(table.read(partitions=[]), [*HEADERS, YEAR_FOLDER])
     tables = census_tables(lines.filter(F.isnotnull("municipality_code")).withColumn("year", F.lit(year)))
-    table.replace_partitions(wide_census(tables, columns), YEAR_FOLDER, [year])
+    table.replace_partitions(wide_census(tables, columns), YEAR_FOLDER, [year], rebalance=False)
     return name_changes({year: tables.names()}, columns)
 
 

@@ -44,8 +44,9 @@ def census_composition(census_rows: DataFrame) -> DataFrame:
         "born_abroad": F.col("lugar_nacimiento") == "Extranjero",
         "born_locally": F.col("relacion_nacimiento") == "Mismo municipio",
     }
-    population = F.min(F.when((F.col("sexo") == BOTH_SEXES) & (F.col("edad") == TOTAL), F.col("value")))
-    shares = (F.try_divide(F.sum(F.when(test, F.col("value"))), population).alias(name) for name, test in groups.items())
+    people = F.col("value")
+    population = F.min(F.when((F.col("sexo") == BOTH_SEXES) & (F.col("edad") == TOTAL), people))
+    shares = (F.try_divide(F.sum(F.when(test, people)), population).alias(name) for name, test in groups.items())
     sections = dedupe_observations(lines, "value").groupBy(*PLACE_YEAR).agg(population.alias("population"), *shares)
     return sections.filter(F.col("population") > 0).withColumn("log_population", F.log("population"))
 

@@ -79,10 +79,11 @@ def census_locations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def population_lines_by_level(spark: SparkSession, input_dir: str) -> DataFrame:
     """Assign every published population total to one of the five levels, from the nation down to sections."""
-    totals = read_table(spark, input_dir, "census_rows").filter((F.col("sexo") == BOTH_SEXES) & (F.col("edad") == TOTAL))
-    lines = census_lines(totals).filter(F.isnotnull("province_code") | (F.col("location") == "Total Nacional"))
-    levels = split_levels(lines.select("year", F.col("value").alias("population"), "province_code", *PLACE), _ALL_LEVELS)
-    return union_tagged(levels, "level")
+    is_total = (F.col("sexo") == BOTH_SEXES) & (F.col("edad") == TOTAL)
+    is_place = F.isnotnull("province_code") | (F.col("location") == "Total Nacional")
+    lines = census_lines(read_table(spark, input_dir, "census_rows")).filter(is_total & is_place)
+    totals = lines.select("year", F.col("value").alias("population"), "province_code", *PLACE)
+    return union_tagged(split_levels(totals, _ALL_LEVELS), "level")
 
 
 def first_edition_lines(spark: SparkSession, input_dir: str) -> DataFrame:

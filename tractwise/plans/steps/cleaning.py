@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import parse_digits
 from tractwise.functions.places import CODE_SPANS, DISTRICT

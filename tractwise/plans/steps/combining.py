@@ -32,7 +32,8 @@ def incomes_with_households(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def provincial_house_price_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Copy the published quarterly changes of house prices from each community to its provinces."""
-    changes = filter_measure(read_table(spark, input_dir, "house_price_rows"), "indices_and_rates", "Quarterly variation")
+    house_prices = read_table(spark, input_dir, "house_price_rows")
+    changes = filter_measure(house_prices, "indices_and_rates", "Quarterly variation")
     coded = slice_codes(clean_decimals(changes, ["total"]), {"community_code": ("community", 1, 2)})
     lines = coded.select("community_code", "index_type", "periodo", F.col("total").alias("change"))
     provinces = read_table(spark, input_dir, "provinces").select("community_code", "province_code")

@@ -56,9 +56,10 @@ def census_download_links(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def published_district_rents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the district rent figures as comma-separated text in folders by province, and read them back."""
-    rents = rent_lines(read_table(spark, input_dir, "rent_rows"))
+    lines = rent_lines(read_table(spark, input_dir, "rent_rows"))
+    rents = lines.select("province_code", *DISTRICT, "year", "rental_index")
     path = JobFolder(spark, "published_district_rents", output_dir).table.path
-    return publish_table(rents.select("province_code", *DISTRICT, "year", "rental_index"), path, "csv", ["province_code"])
+    return publish_table(rents, path, "csv", ["province_code"])
 
 
 def atlas_lines_per_province(spark: SparkSession, input_dir: str) -> DataFrame:

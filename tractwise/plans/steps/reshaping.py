@@ -53,7 +53,8 @@ def populations_with_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 def low_income_by_sex(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set the low income shares of men and women side by side for every place and year."""
     lines = indicator_lines(read_table(spark, input_dir, "atlas_rows"), {"share": "Low income share"})
-    by_sex = lines.filter(F.isnull("age_ranges") & F.isnull("nationality")).select(*PLACE_YEAR, "indicator", "sex", "value")
+    all_ages_and_nationalities = lines.filter(F.isnull("age_ranges") & F.isnull("nationality"))
+    by_sex = all_ages_and_nationalities.select(*PLACE_YEAR, "indicator", "sex", "value")
     labels = [f"Low income share ~ Sex:{sex}" for sex in ("Total", "Males", "Females")]
     return reshape.pivot_indicators(by_sex, PLACE_YEAR, "value", {"Sex": "sex"}, labels, strict=False)
 

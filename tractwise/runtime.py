@@ -13,12 +13,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
+
+from tractwise.functions.columns import quoted
 
 T = TypeVar("T")
 
-# About 50 MB of codes and numbers.
-MAX_BROADCAST_CELLS = 3_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,12 +58,19 @@ def scratch_table(df: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
-    """Count a stored table of short values and mark it for broadcast only if it is small.
+def _size_in_bytes(df: DataFrame) -> int:
+    """A word for each row and each cell, plus the length of every cell that is not a number."""
+    texts = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, NumericType)]
+    parts = [str(8 * (len(df.columns) + 1)), *(f"coalesce(octet_length(CAST({name} AS string)), 0)" for name in texts)]
+    return df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table that is cheap to read, and mark it for broadcast only if it is small.
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    return F.broadcast(df) if df.count() * len(df.columns) <= max_cells else df
+    return F.broadcast(df) if _size_in_bytes(df) <= max_bytes else df
 
 
 def lookup_side(df: DataFrame) -> DataFrame:

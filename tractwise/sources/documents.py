@@ -90,24 +90,15 @@ def unnest_records(fetches: DataFrame, position: str = "record_pos") -> DataFram
 
 def unnest_resources(catalogs: DataFrame) -> DataFrame:
     """One row per resource of each parsed catalogue. A dataset without resources has one with null ``resource_pos``."""
-    datasets = unnest_records(catalogs, "dataset_pos")
-    listed = datasets.select("*", F.posexplode_outer("record.resources").alias("resource_pos", "resource"))
-    is_object = F.col("resource").startswith("{")
-    parsed = listed.withColumns(
-        {
-            "resource_pos": F.when(is_object, F.col("resource_pos")),
-            "resource": F.when(is_object, F.from_json("resource", _RESOURCE_TYPE)),
-        }
+    datasets = unnest_records(catalogs, "dataset_pos").withColumns(
+        {"dataset_id": F.col("record.id"), "title_en": F.col("record.title_translated.en")}
     )
-    return parsed.withColumns(
-        {
-            "dataset_id": F.col("record.id"),
-            "title_en": F.col("record.title_translated.en"),
-            "resource_id": F.col("resource.id"),
-            "resource_name": F.col("resource.name"),
-            "resource_format": F.col("resource.format"),
-        }
-    ).drop("record", "resource")
+    listed = datasets.select("*", F.posexplode_outer("record.resources").alias("resource_pos", "text")).drop("record")
+    is_object = F.col("text").startswith("{")
+    parsed = listed.withColumn("resource", F.when(is_object, F.from_json("text", _RESOURCE_TYPE)))
+    fields = {f"resource_{name}": F.col("resource")[name] for name in ("id", "name", "format")}
+    fields["resource_pos"] = F.when(is_object, F.col("resource_pos"))
+    return parsed.withColumns(fields).drop("text", "resource")
 
 
 def scan_json_records(docs: DataFrame, col: str, schema: str, path: Sequence[str] = ()) -> DataFrame:

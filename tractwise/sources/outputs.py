@@ -43,6 +43,7 @@ class JobFolder:
         fmt: str = "parquet",
         partition_by: Sequence[str] = (),
         *,
+        rebalance: bool = True,
         quarantine: NamedTables = None,
         reports: NamedTables = None,
     ) -> DataFrame:
@@ -50,7 +51,7 @@ class JobFolder:
 
         The table is committed last, so a complete table proves that the whole job finished.
         """
-        stage = partial(self.table.stage, table, fmt, partition_by)
+        stage = partial(self.table.stage, table, fmt, partition_by, rebalance=rebalance)
         version, *_ = concurrently(self.spark, [stage, *self._side_writes(quarantine, reports)])
         self.table.commit(version)
         return self.table.read_version(version)

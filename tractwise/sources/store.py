@@ -23,6 +23,8 @@ from tractwise.sources.filesystem import Location
 
 MAX_PARTITIONS = 100_000
 
+# A stored text file may hold line breaks within its cells, so one task has to read it whole.
+_ROWS_PER_FILE = 2_000_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TEXT = {
     "header": True,
@@ -63,7 +65,7 @@ class Version:
 
 
 def _partition_key(value: object) -> str:
-    return _NULL_PARTITION if value is None else str(value)
+    return _NULL_PARTITION if value in (None, "") else str(value)
 
 
 class StoredTable:
@@ -96,20 +98,26 @@ class StoredTable:
         return rows.selectExpr(*map(quoted, schema.names))
 
     def stage(
-        self, df: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = (), *, clustered: bool = False
+        self,
+        df: DataFrame,
+        fmt: str = "parquet",
+        partition_by: Sequence[str] = (),
+        *,
+        rebalance: bool = True,
+        rows_per_file: int = _ROWS_PER_FILE,
     ) -> Version:
         """Write rows without showing them to readers yet.
 
-        Unless the rows are ``clustered`` by the partition columns already, they are rebalanced first, so that a small
-        partition gets one file and a hot one is written by many tasks.
+        With ``rebalance`` the rows are shuffled first, so that a small partition gets one file and a hot one is split
+        among many tasks. That shuffle is not worth it for a handful of partitions, or for rows grouped by them already.
         """
         if fmt not in _WRITE_OPTIONS:
             raise ValueError(f"Unknown format {fmt!r}; choose from {sorted(_WRITE_OPTIONS)}.")
-        if partition_by and not clustered:
+        if partition_by and rebalance:
             df = df.hint("rebalance", *map(column, partition_by))
         name = f"write_id={uuid.uuid4()}"
         target = f"{self.path}/data/{name}"
-        df.write.save(target, partitionBy=list(partition_by), **_WRITE_OPTIONS[fmt])
+        df.write.save(target, partitionBy=list(partition_by), maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS[fmt])
         folders = {"": name}
         if partition_by:
             children = [child for child in Location(self.spark, target).children() if "=" in child]
@@ -127,7 +135,13 @@ class StoredTable:
         self.commit(self.stage(df, fmt, partition_by))
 
     def replace_partitions(
-        self, df: DataFrame, partition_column: str, values: Iterable[object], batch: str | None = None
+        self,
+        df: DataFrame,
+        partition_column: str,
+        values: Iterable[object],
+        batch: str | None = None,
+        *,
+        rebalance: bool = True,
     ) -> None:
         """Make ``df`` the content of the partitions ``values``. The files of other partitions are not touched."""
         current = self._current() if self.is_complete() else None
@@ -135,7 +149,7 @@ class StoredTable:
             raise ValueError(f"{self.path} is not in folders by {partition_column!r} alone.")
         if current and df.dtypes != self.read_version(current, ()).dtypes:
             raise ValueError(f"The new rows do not have the columns and types of {self.path}.")
-        staged = self.stage(df, current.fmt if current else "parquet", [partition_column])
+        staged = self.stage(df, current.fmt if current else "parquet", [partition_column], rebalance=rebalance)
         replaced = set(map(_partition_key, values))
         if strays := staged.folders.keys() - replaced:
             raise ValueError(f"Rows for partitions {sorted(strays)} are not among those being replaced.")
@@ -149,18 +163,21 @@ class StoredTable:
         partition_column: str,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: str | None = None,
+        *,
+        rebalance: bool = True,
     ) -> list[str]:
         """Rewrite the partitions that ``updates`` touches as ``combine(stored, updates)``, and return them.
 
         The first updates become the table as they are. Later ones are read twice, so they should be cheap to compute.
         """
         if not self.is_complete():
-            first = self.stage(updates, partition_by=[partition_column])
+            first = self.stage(updates, partition_by=[partition_column], rebalance=rebalance)
             self.commit(first.including(batch))
             return list(first.folders)
         found = collect_bounded(updates.select(quoted(partition_column)).distinct(), MAX_PARTITIONS, "partitions")
         touched = [_partition_key(row[0]) for row in found]
-        self.replace_partitions(combine(self.read(touched), updates), partition_column, touched, batch)
+        merged = combine(self.read(touched), updates)
+        self.replace_partitions(merged, partition_column, touched, batch, rebalance=rebalance)
         return touched
 
     def data_folders(self) -> list[str]:

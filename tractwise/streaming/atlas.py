@@ -23,9 +23,11 @@ def follow_atlas_income(atlas_rows: DataFrame, folder: JobFolder, trigger: str |
     """Start upserting the place-years that each batch changes into the job's table."""
     place_years = indicator_lines(atlas_rows, _INDICATORS).groupBy(*PLACE_YEAR)
     changed = place_years.agg(*indicator_columns(_INDICATORS), F.max("landed_at").alias("last_landed_at"))
-    return start_stream(
-        changed.select(level(), "*"), folder, lambda batch: upsert_into(folder.table, batch, PLACE_YEAR, "year"), trigger
-    )
+
+    def apply_batch(batch: DataFrame) -> None:
+        upsert_into(folder.table, batch.select(level(), "*"), PLACE_YEAR, "year")
+
+    return start_stream(changed, folder, apply_batch, trigger)
 
 
 def stream_atlas_income(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

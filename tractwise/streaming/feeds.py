@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,13 @@ from tractwise.sources.store import StoredTable
 from tractwise.sources.tables import SCHEMAS, read_table, table_path
 
 
+def _split_for_replay(replay: StoredTable, rows: DataFrame, files: int) -> str:
+    """Copy ``rows`` into at least so many files, unless an earlier run has, and return their folder."""
+    if not replay.is_complete():
+        replay.commit(replay.stage(rows, rows_per_file=math.ceil(rows.count() / files)))
+    return replay.data_folders()[0]
+
+
 def table_stream(folder: JobFolder, input_dir: str, name: str, batches: int = 3) -> DataFrame:
     """Read an input table as a stream that takes its present content in about so many batches.
 
@@ -24,13 +32,9 @@ def table_stream(folder: JobFolder, input_dir: str, name: str, batches: int = 3)
     spark = folder.spark
     path = table_path(input_dir, name)
     if not Location(spark, path).is_folder():
-        replay = folder.side_table(f"replay/{name}")
-        if not replay.is_complete():
-            rows = read_table(spark, input_dir, name)
-            replay.replace(rows.repartition(batches, rows.columns[0]))
-        (path,) = replay.data_folders()
+        path = _split_for_replay(folder.side_table(f"replay/{name}"), read_table(spark, input_dir, name), batches)
     files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
-    files_per_batch = max(1, files // batches)
+    files_per_batch = max(1, math.ceil(files / batches))
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

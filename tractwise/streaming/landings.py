@@ -15,34 +15,35 @@ from tractwise.runtime import concurrently
 from tractwise.sources.outputs import JobFolder
 from tractwise.streaming.feeds import start_stream, table_stream, upsert_into
 
-_DAY = ("month", "source", "table_no", "window_start")
+_DAY = ("week", "source", "table_no", "window_start")
 _BLOCK = (*_DAY, "export_id", "block")
 
 
 def _deliveries(rows: DataFrame, parse: ColumnFunction) -> DataFrame:
+    """Each delivered line as one ``bit`` in a ``block`` of 64 line numbers."""
     day = F.col("landed_at").cast("date")
     return rows.select(
-        F.trunc(day, "month").alias("month"),
+        F.trunc(day, "week").alias("week"),
         "table_no",
         day.cast("timestamp_ntz").alias("window_start"),
         "export_id",
-        F.bitmap_bucket_number("line_no").alias("block"),
-        F.bitmap_bit_position("line_no").alias("bit"),
+        F.shiftright("line_no", 6).alias("block"),
+        F.expr("shiftleft(1L, CAST(line_no & 63 AS int)) AS bit"),
         parse(F.col("total")).isNull().alias("is_missing"),
     )
 
 
 def _distinct(bit: Column) -> Column:
-    return F.bitmap_count(F.bitmap_construct_agg(bit))
+    return F.zeroifnull(F.bit_count(F.bit_or(bit)))
 
 
 def follow_landings(
     atlas_rows: DataFrame, census_rows: DataFrame, folder: JobFolder, trigger: str | None = None
 ) -> StreamingQuery:
-    """Start counting deliveries and distinct lines, and renewing the daily figures of the months that a batch touches.
+    """Start counting deliveries and distinct lines, and renewing the daily figures of the weeks that a batch touches.
 
-    To recognise a line that is delivered again, each block of an export's line numbers keeps a bitmap. The counts are
-    exact at one bit of state per line.
+    To recognise a line that is delivered again, each block of an export's line numbers keeps a bitmap, so exact counts
+    take one row of state per 64 lines.
     """
     deliveries = union_tagged(
         {"atlas": _deliveries(atlas_rows, parse_number), "census": _deliveries(census_rows, parse_count)}, "source"
@@ -55,9 +56,9 @@ def follow_landings(
     blocks = folder.side_table("blocks")
 
     def apply_batch(changed: DataFrame) -> None:
-        months = upsert_into(blocks, changed, _BLOCK, "month")
-        days = blocks.read(months).groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in counts))
-        folder.table.replace_partitions(days, "month", months)
+        weeks = upsert_into(blocks, changed, _BLOCK, "week")
+        days = blocks.read(weeks).groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in counts))
+        folder.table.replace_partitions(days, "week", weeks)
 
     per_block = deliveries.groupBy(*_BLOCK).agg(*(count.alias(name) for name, count in counts.items()))
     return start_stream(per_block, folder, apply_batch, trigger)
@@ -68,4 +69,4 @@ def stream_landing_windows(spark: SparkSession, input_dir: str, output_dir: str
     folder = JobFolder(spark, "stream_landing_windows", output_dir)
     feeds = [partial(table_stream, folder, input_dir, name) for name in ("atlas_rows", "census_rows")]
     follow_landings(*concurrently(spark, feeds), folder).awaitTermination()
-    return folder.table.read().drop("month")
+    return folder.table.read().drop("week")

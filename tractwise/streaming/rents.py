@@ -37,7 +37,7 @@ def follow_rent_means(rent_rows: DataFrame, folder: JobFolder, trigger: str | No
 
 
 def stream_rent_means(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each municipality's mean rent index up to date. A later figure, even a withheld one, replaces the earlier."""
+    """Keep each municipality's mean rent index up to date. A later figure replaces the earlier, even if withheld."""
     folder = JobFolder(spark, "stream_rent_means", output_dir)
     follow_rent_means(table_stream(folder, input_dir, "rent_rows"), folder).awaitTermination()
     return folder.table.read()
