@@ -48,12 +48,14 @@ def configure(spark: SparkSession):
     before = {}
 
     def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

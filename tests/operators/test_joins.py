@@ -1,5 +1,22 @@
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import assert_rows
 from tractwise.operators import joins
+from tractwise.runtime import BROADCAST_LIMIT_SETTING
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, configure, many_partitions, how):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    key = "CASE WHEN id % 3 = 0 THEN 6 WHEN id % 3 = 1 THEN 7 WHEN id > 9 THEN id END AS key"
+    rows = spark.range(6000, numPartitions=40).selectExpr("id", key)
+    lookup = spark.range(0, 6000, 2).selectExpr("id AS key", "-id AS found")
+    joined = joins.join_lookup(rows, lookup, ["key"], how)
+    assert_rows(joined, rows.join(lookup, "key", how).collect())
+    per_task = joined.filter("key IN (6, 7)").withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+    assert max(row["count"] for row in per_task.collect()) < 700
 
 
 def test_null_keys_match_and_the_first_table_keeps_its_gaps(table):

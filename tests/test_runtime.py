@@ -8,9 +8,10 @@ from tractwise import runtime
 
 def test_only_a_small_table_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(runtime.BROADCAST_LIMIT_SETTING, 500)
     for length, is_broadcast in ((1, True), (100, False)):
         texts = spark.range(10).selectExpr("id", f"repeat('x', {length}) AS text")
-        joined = spark.range(99).join(runtime.broadcast_if_small(texts, max_bytes=500), "id")
+        joined = spark.range(99).join(runtime.broadcast_if_small(texts), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 

@@ -45,9 +45,19 @@ from tractwise.plans.discovery.portals import (
     portal_download_manifest,
     resource_backlog,
 )
-from tractwise.plans.loads.files import census_files_load, electricity_use_load, section_indicators_load
+from tractwise.plans.loads.files import (
+    census_files_load,
+    electricity_use_load,
+    section_indicators_load,
+    section_living_conditions,
+)
 from tractwise.plans.loads.records import datastore_records
-from tractwise.plans.maintenance.atlas import atlas_publish_partitioned, atlas_revision_upsert, atlas_value_history
+from tractwise.plans.maintenance.atlas import (
+    atlas_as_of,
+    atlas_publish_partitioned,
+    atlas_revision_upsert,
+    atlas_value_history,
+)
 from tractwise.plans.maintenance.census import census_add_edition
 from tractwise.plans.maintenance.register import register_page_merge
 from tractwise.plans.models.income import income_estimate_model
@@ -66,14 +76,14 @@ from tractwise.plans.quality.prices import cpi_classes_by_position, cpi_rate_che
 from tractwise.plans.quality.register import register_record_check
 from tractwise.plans.steps.arranging import (
     census_locations,
-    english_headed_prices,
+    english_headed_atlas,
     english_headed_rents,
     first_edition_lines,
     indicator_place_keys,
     population_lines_by_level,
     regional_atlas_lines,
     rent_variation_lines,
-    self_describing_house_prices,
+    self_describing_rents,
 )
 from tractwise.plans.steps.cleaning import (
     atlas_line_figures,
@@ -81,29 +91,29 @@ from tractwise.plans.steps.cleaning import (
     census_line_counts,
     census_line_places,
     census_line_subgroups,
-    house_price_line_quarters,
     numeric_unemployment_cells,
-    price_line_months,
     register_record_age_groups,
     register_record_codes,
     register_record_counts,
     register_record_times,
     rent_line_places,
+    rents_with_year_end_consumer_prices,
+    rents_with_year_end_house_prices,
 )
 from tractwise.plans.steps.combining import (
     all_census_lines,
+    community_populations_by_province,
     incomes_and_rents,
     incomes_with_households,
-    positional_class_glossary,
-    provincial_house_price_changes,
+    positional_age_glossary,
     register_labels_in_use,
     section_populations_with_neighborhoods,
 )
 from tractwise.plans.steps.ordering import (
     census_menu_years,
-    cpi_class_order,
     latest_page_fetches,
     links_below_menu_start,
+    municipality_label_order,
     rents_in_order,
 )
 from tractwise.plans.steps.reading import (
@@ -117,6 +127,7 @@ from tractwise.plans.steps.reading import (
     published_district_rents,
 )
 from tractwise.plans.steps.reshaping import (
+    all_landed_registers,
     atlas_line_full_names,
     atlas_short_names,
     incomes_with_district_means,
@@ -124,7 +135,7 @@ from tractwise.plans.steps.reshaping import (
     populations_with_district_sums,
     populations_with_totals,
     rents_by_year,
-    single_price_figures,
+    single_rent_figures,
 )
 from tractwise.streaming.atlas import stream_atlas_income
 from tractwise.streaming.landings import stream_landing_windows
@@ -163,6 +174,7 @@ JOB_GROUPS = {
         census_files_load,
         section_indicators_load,
         electricity_use_load,
+        section_living_conditions,
     ],
     "maintenance": [
         atlas_publish_partitioned,
@@ -170,6 +182,7 @@ JOB_GROUPS = {
         atlas_value_history,
         census_add_edition,
         register_page_merge,
+        atlas_as_of,
     ],
     "quality": [
         export_file_check,
@@ -230,23 +243,23 @@ JOB_GROUPS = {
         rent_variation_lines,
         regional_atlas_lines,
         english_headed_rents,
-        english_headed_prices,
-        self_describing_house_prices,
+        english_headed_atlas,
+        self_describing_rents,
         census_locations,
         population_lines_by_level,
         first_edition_lines,
         json_geography_resources,
         indicator_place_keys,
         incomes_with_households,
-        provincial_house_price_changes,
+        community_populations_by_province,
         section_populations_with_neighborhoods,
         register_labels_in_use,
-        positional_class_glossary,
-        single_price_figures,
+        positional_age_glossary,
+        single_rent_figures,
         populations_with_district_sums,
         incomes_with_district_means,
         populations_with_totals,
-        cpi_class_order,
+        municipality_label_order,
         low_income_by_sex,
         rents_by_year,
         atlas_line_full_names,
@@ -264,12 +277,13 @@ JOB_GROUPS = {
         numeric_unemployment_cells,
         census_line_subgroups,
         census_line_age_bands,
-        house_price_line_quarters,
-        price_line_months,
+        rents_with_year_end_house_prices,
+        rents_with_year_end_consumer_prices,
         register_record_codes,
         register_record_counts,
         register_record_times,
         register_record_age_groups,
+        all_landed_registers,
     ],
 }
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.operators import kernels
-from tractwise.runtime import broadcast_if_small, scratch_table
+from tractwise.operators.joins import join_lookup
+from tractwise.runtime import scratch_table
 
 BLOCK_EDGES = 250_000
 
@@ -42,7 +43,7 @@ def nearest_roots(edges: DataFrame, roots: DataFrame, block_edges: int = BLOCK_E
     edges = _stored_in_order(edges.select("source", "target").distinct())
     improved = reached = roots.select("node", F.lit(0).alias("depth"), F.col("node").alias("root"))
     while not improved.isEmpty():
-        seeded = edges.join(broadcast_if_small(improved.withColumnRenamed("node", "source")), "source", "left")
+        seeded = join_lookup(edges, improved.withColumnRenamed("node", "source"), ["source"], "left")
         found = _per_block(seeded, kernels.search_block, "node string, depth int, root string", block_edges)
         # False sorts first, so a path that is merely as good as the known one does not count as new.
         paths = reached.withColumn("is_new", F.lit(False)).union(found.withColumn("is_new", F.lit(True)))
@@ -61,8 +62,8 @@ def _leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
 
 def _follow(df: DataFrame, col: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``col`` by their leaders, where they have one."""
-    led = df.join(leaders.toDF("_node", "_leader"), F.col(col) == F.col("_node"), "left")
-    return led.withColumn(col, F.coalesce("_leader", col)).drop("_node", "_leader")
+    led = join_lookup(df, leaders.toDF(col, "_leader"), [col], "left")
+    return led.withColumn(col, F.coalesce("_leader", col)).select(df.columns)
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -81,8 +82,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     while not edges.isEmpty():
         leaders = scratch_table(_leaders(edges, len(passes), block_edges))
         passes.append(leaders)
-        lookup = broadcast_if_small(leaders)
-        edges = _without_loops(_follow(_follow(edges, "source", lookup), "target", lookup))
+        edges = _without_loops(_follow(_follow(edges, "source", leaders), "target", leaders))
 
     # Going backwards joins each pass to a smaller table than itself.
     components = passes.pop() if passes else edges

@@ -4,13 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import column, quoted
 from tractwise.functions.places import PLACE
 from tractwise.operators.ordering import distinct_in_order
-from tractwise.runtime import broadcast_if_small
+from tractwise.runtime import broadcast_if_small, is_small, scratch_table
+
+# A key is hot if it holds more than one part in this many of the rows, so there are fewer hot keys than this.
+_FAIR_SHARES = 2_000
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner, left, semi or anti join of many ``rows``, any share of which may have one key, to a stored ``lookup``.
+
+    A small lookup is broadcast. Otherwise the keys are counted in a first pass over ``rows``; a hot key's rows are then
+    dealt out to several tasks, each of which gets a copy of that key's lookup rows.
+    """
+    keys = list(keys)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    counts = scratch_table(rows.groupBy(keys).agg(F.count("*").alias("_rows")))
+    fair_share = max(1, counts.agg(F.zeroifnull(F.sum("_rows"))).first()[0] / _FAIR_SHARES)
+    hot = counts.select(*keys, F.ceil(F.col("_rows") / fair_share).alias("_salts")).filter(F.col("_salts") > 1)
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.spark_partition_id() % salts)
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

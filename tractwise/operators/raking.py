@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.operators.joins import join_lookup
 from tractwise.operators.kernels import rake_table
 from tractwise.operators.reshape import find_labels
-from tractwise.runtime import broadcast_if_small, materialize, scratch_table
+from tractwise.runtime import materialize, scratch_table
 
 MAX_CELLS_PER_TASK = 250_000
 
@@ -32,10 +33,8 @@ def rake(cells: DataFrame, sweeps: int, max_cells_per_task: int = MAX_CELLS_PER_
     large = materialize(cells.groupBy("table").count().filter(F.col("count") > max_cells_per_task).select("table"))
     if large.isEmpty():
         return _rake_within_tasks(cells, sweeps)
-    large = broadcast_if_small(large)
-    return _rake_within_tasks(cells.join(large, "table", "left_anti"), sweeps).union(
-        _rake_across_tasks(cells.join(large, "table", "left_semi"), sweeps)
-    )
+    in_large_tables, others = (join_lookup(cells, large, ["table"], how) for how in ("semi", "anti"))
+    return _rake_within_tasks(others, sweeps).union(_rake_across_tasks(in_large_tables, sweeps))
 
 
 def _rake_within_tasks(cells: DataFrame, sweeps: int) -> DataFrame:
@@ -68,10 +67,10 @@ def _rake_across_tasks(cells: DataFrame, sweeps: int) -> DataFrame:
     scaled = rows.withColumn("factors", F.lit([1.0] * len(labels)))
     for _ in range(sweeps):
         fitted = scaled.withColumn("row_factor", row_factor).drop("factors")
-        factors = broadcast_if_small(scratch_table(fitted.groupBy("table").agg(column_factors.alias("factors"))))
-        scaled = rows.join(factors, "table")
+        factors = scratch_table(fitted.groupBy("table").agg(column_factors.alias("factors")))
+        scaled = join_lookup(rows, factors, ["table"])
 
-    estimates = fitted.join(factors, "table").select("*", F.posexplode("seeds").alias("slot", "seed"))
+    estimates = join_lookup(fitted, factors, ["table"]).select("*", F.posexplode("seeds").alias("slot", "seed"))
     return estimates.filter(F.isnotnull("seed")).select(
         "table",
         "row",

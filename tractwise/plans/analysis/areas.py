@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.places import is_municipality, is_section, section_id
 from tractwise.operators.graphs import connected_components
+from tractwise.operators.joins import join_lookup
 from tractwise.plans.analysis.figures import incomes
 from tractwise.plans.datasets.geography import read_geography
-from tractwise.runtime import broadcast_if_small, concurrently, lookup_side, materialize
+from tractwise.runtime import concurrently, materialize
 from tractwise.sources.tables import read_table
 
 
@@ -24,7 +25,7 @@ def low_sections(atlas_rows: DataFrame) -> DataFrame:
     earnings = materialize(incomes(atlas_rows))
     town_year = ["municipality_code", "year"]
     towns = earnings.filter(is_municipality()).select(*town_year, F.col("net_income").alias("town_income"))
-    compared = earnings.filter(is_section()).join(broadcast_if_small(towns), town_year)
+    compared = join_lookup(earnings.filter(is_section()), towns, town_year)
     return compared.filter(F.col("net_income") < F.col("town_income")).select(*town_year, section_id())
 
 
@@ -46,7 +47,8 @@ def contiguous_areas(sections: DataFrame, geography: DataFrame) -> DataFrame:
     labelled = outlined.select("node", "section_id", "year").distinct().join(components, "node", "left")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     areas = members.groupBy("component").agg(F.min("section_id").alias("area_id"), F.count("*").alias("area_sections"))
-    return members.join(lookup_side(areas), "component").select("section_id", "year", "area_id", "area_sections")
+    described = join_lookup(members, materialize(areas), ["component"])
+    return described.select("section_id", "year", "area_id", "area_sections")
 
 
 def low_income_areas(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tractwise.plans.datasets.atlas import NET_INCOME, usable_lines
 from tractwise.plans.datasets.census import census_lines
 from tractwise.plans.datasets.consumer_prices import index_lines
 from tractwise.plans.datasets.rents import rent_lines
-from tractwise.vocabulary import TOTAL
+from tractwise.vocabulary import GENERAL_INDEX, TOTAL
 
 BOTH_SEXES = "Ambos sexos"
 
@@ -81,7 +81,7 @@ def general_price_index(cpi_rows: DataFrame, *period: str) -> DataFrame:
 
     Years have four digits, so the result is always small enough to be broadcast, and is marked so.
     """
-    general = index_lines(cpi_rows).filter((F.col("clases") == "Índice general") & F.isnotnull("month"))
+    general = index_lines(cpi_rows).filter((F.col("clases") == GENERAL_INDEX) & F.isnotnull("month"))
     months = general.groupBy("year", "month").agg(F.min("value").alias("value")).filter(F.col("value") > 0)
     quarters = months.withColumn("quarter", F.ceil(F.col("month") / 3).cast("int"))
     return F.broadcast(quarters.groupBy(*period).agg(exact_mean(F.col("value")).alias("price_index")))

@@ -20,10 +20,11 @@ from tractwise.functions.places import (
     province_code,
     section_id,
 )
+from tractwise.operators.joins import join_lookup
 from tractwise.operators.ordering import sum_before
 from tractwise.plans.analysis.figures import atlas_figures, indicator_columns, section_incomes
 from tractwise.plans.datasets.atlas import NET_INCOME, usable_lines
-from tractwise.runtime import broadcast_if_small, concurrently, lookup_side, materialize
+from tractwise.runtime import concurrently, materialize
 from tractwise.sources.tables import read_table
 
 
@@ -48,7 +49,7 @@ def section_income_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     sections = materialize(section_incomes(read_table(spark, input_dir, "atlas_rows")))
 
     def ranks(group: list[str], *columns: Column) -> DataFrame:
-        return lookup_side(income_standings(sections, group).select(*group, "net_income", *columns))
+        return materialize(income_standings(sections, group).select(*group, "net_income", *columns))
 
     rank = F.col("higher") + 1
     country, town = ["year"], ["municipality_code", "year"]
@@ -59,7 +60,7 @@ def section_income_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
             partial(ranks, town, rank.alias("municipal_rank")),
         ],
     )
-    ranked = sections.join(national, [*country, "net_income"]).join(municipal, [*town, "net_income"])
+    ranked = join_lookup(join_lookup(sections, national, [*country, "net_income"]), municipal, [*town, "net_income"])
     return ranked.select(section_id(), "year", "net_income", "national_rank", "municipal_rank", "national_decile")
 
 
@@ -67,7 +68,7 @@ def income_quintile_moves(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count, per province, the sections that move from each national income fifth to each other in the next year."""
     sections = materialize(section_incomes(read_table(spark, input_dir, "atlas_rows")))
     quintiles = income_standings(sections, ["year"]).select("year", "net_income", _band(5).alias("to_quintile"))
-    placed = sections.join(lookup_side(quintiles), ["year", "net_income"])
+    placed = join_lookup(sections, materialize(quintiles), ["year", "net_income"])
     moves = placed.withColumn("from_quintile", previous_year("to_quintile")).filter(F.isnotnull("from_quintile"))
     counts = moves.groupBy(province_code(), "year", "from_quintile", "to_quintile").agg(F.count("*").alias("sections"))
     same_origin = Window.partitionBy("province_code", "year", "from_quintile")
@@ -135,7 +136,7 @@ def income_gap_fill(spark: SparkSession, input_dir: str) -> DataFrame:
         ("municipality", is_municipality(), ["municipality_code", "year"]),
     ):
         parents = places.filter(test & F.isnotnull("income")).select(*keys, F.col("income").alias(source))
-        series = series.join(broadcast_if_small(parents), keys, "left")
+        series = join_lookup(series, parents, keys, "left")
     sources = ("published", "interpolated", "district", "municipality")
     source = F.coalesce(*(F.when(F.isnotnull(name), name) for name in sources), F.lit("none"))
     return series.select(section_id(), "year", F.coalesce(*sources).alias("net_income"), source.alias("source"))

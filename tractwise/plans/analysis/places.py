@@ -16,17 +16,18 @@ from tractwise.functions.places import (
     province_code,
     section_id,
 )
+from tractwise.operators.joins import join_lookup
 from tractwise.plans.analysis.figures import district_rents, incomes, inhabited_sections, section_counts
 from tractwise.plans.datasets.atlas import usable_lines
 from tractwise.plans.datasets.geography import read_geography
-from tractwise.runtime import broadcast_if_small, lookup_side, materialize
+from tractwise.runtime import materialize
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.tables import read_table
 from tractwise.vocabulary import COUNTRY_CODE
 
 
 def _with_province(places: DataFrame, provinces: DataFrame) -> DataFrame:
-    return places.select("*", province_code()).join(broadcast_if_small(provinces), "province_code", "left")
+    return join_lookup(places.select("*", province_code()), provinces, ["province_code"], "left")
 
 
 def _inhabited(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def place_directory(spark: SparkSession, input_dir: str) -> DataFrame:
         F.max("year").alias("last_year"),
         F.count_distinct("year").cast("int").alias("years"),
     )
-    named = places.join(lookup_side(_usual_names(mentions)), "municipality_code", "left").fillna(0, ["spellings"])
+    names = materialize(_usual_names(mentions))
+    named = join_lookup(places, names, ["municipality_code"], "left").fillna(0, ["spellings"])
     return _with_province(named, read_table(spark, input_dir, "provinces")).select(
         level(),
         *PLACE,
@@ -83,11 +85,8 @@ def section_profile(spark: SparkSession, input_dir: str, output_dir: str | None
     district_year = [*DISTRICT, "year"]
     district_incomes = earnings.filter(is_district()).selectExpr(*district_year, "net_income AS district_income")
     districts = district_incomes.join(district_rents(read_table(spark, input_dir, "rent_rows")), district_year, "full")
-    joined = (
-        counts.filter(F.isnotnull("population"))
-        .join(earnings.filter(is_section()), list(PLACE_YEAR), "left")
-        .join(lookup_side(districts), district_year, "left")
-    )
+    sections = counts.filter(F.isnotnull("population")).join(earnings.filter(is_section()), list(PLACE_YEAR), "left")
+    joined = join_lookup(sections, materialize(districts), district_year, "left")
     profile = _with_province(joined, read_table(spark, input_dir, "provinces")).select(
         section_id(),
         "year",

@@ -9,10 +9,11 @@ from tractwise.functions.columns import all_present
 from tractwise.functions.labels import first_match, recode
 from tractwise.functions.places import PLACE, is_municipality, is_section, section_id
 from tractwise.operators.aggregation import dedupe_observations
+from tractwise.operators.joins import join_lookup
 from tractwise.operators.raking import rake
 from tractwise.plans.analysis.figures import BOTH_SEXES, section_counts
 from tractwise.plans.datasets.census import census_lines, municipal_lines
-from tractwise.runtime import broadcast_if_small, collect_bounded, lookup_side, materialize
+from tractwise.runtime import collect_bounded, materialize
 from tractwise.sources.tables import read_table
 from tractwise.vocabulary import CENSUS_SEXES, TOTAL
 
@@ -86,7 +87,7 @@ def foreign_segregation(spark: SparkSession, input_dir: str) -> DataFrame:
     totals = sections.groupBy(town_year).agg(F.sum(foreign).alias("all_foreign"), F.sum(spanish).alias("all_spanish"))
     gap = F.abs(F.try_divide(foreign, "all_foreign") - F.try_divide(spanish, "all_spanish"))
     return (
-        sections.join(lookup_side(totals), town_year)
+        join_lookup(sections, materialize(totals), town_year)
         .groupBy(town_year)
         .agg(
             F.count("*").alias("sections"),
@@ -125,6 +126,6 @@ def census_age_raking(spark: SparkSession, input_dir: str, sweeps: int = 20) ->
         F.col("first").alias("seed"),
         section_total.alias("row_target"),
     )
-    cells = seeds.join(broadcast_if_small(band_totals), ["table", "column"])
+    cells = join_lookup(seeds, band_totals, ["table", "column"])
     fitted = rake(cells.filter(all_present(["seed", "row_target", "column_target"])), sweeps)
     return fitted.drop("table").toDF("section_id", "edad", "base_count", "estimate")

@@ -15,9 +15,7 @@ from tractwise.plans.datasets.dataset import HEADERS, Dataset, with_headers, wit
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
 from tractwise.sources.tables import read_table
-from tractwise.vocabulary import COUNTRY_CODE
-
-INDEX = "Índice"
+from tractwise.vocabulary import COUNTRY_CODE, INDEX
 
 _COLUMN_PREFIX = "CPI 2015 base ~ Class:"
 

@@ -17,7 +17,7 @@ from tractwise.plans.datasets.dataset import LEVELS, Dataset, with_headers, with
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
 from tractwise.sources.tables import read_table
-from tractwise.vocabulary import COUNTRY_CODE
+from tractwise.vocabulary import COUNTRY_CODE, INDEX
 
 _CODES = ("province_code", *DISTRICT)
 _VALUE_HEADER = "Household rental index"
@@ -25,7 +25,7 @@ _VALUE_HEADER = "Household rental index"
 
 def rent_lines(rent_rows: DataFrame) -> DataFrame:
     """The index lines of districts, with codes, ``year`` and ``rental_index``. Rates and the nation are left out."""
-    indices = filter_measure(rent_rows, "tipo_de_dato", "Índice").filter(is_year(F.col("periodo")))
+    indices = filter_measure(rent_rows, "tipo_de_dato", INDEX).filter(is_year(F.col("periodo")))
     coded = slice_codes(indices, {code: ("distritos", *CODE_SPANS[code]) for code in _CODES})
     return coded.filter(F.isnotnull("district_code")).withColumns(
         {"year": F.col("periodo").try_cast("int"), "rental_index": parse_number(F.col("total"))}

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.operators.joins import join_lookup
 from tractwise.operators.ordering import number_rows, pick_match
 from tractwise.operators.projection import select_resources
 from tractwise.operators.stacking import union_tagged
-from tractwise.runtime import lookup_side, materialize, scratch_table
+from tractwise.runtime import materialize, scratch_table
 from tractwise.sources.documents import (
     PAGE,
     catalog_fetches,
@@ -47,7 +48,7 @@ def geography_resources(catalog: DataFrame, title: str = GEOGRAPHY_TITLE) -> Dat
 
 def fetches_of(resource_docs: DataFrame, resources: DataFrame) -> DataFrame:
     """The fetches of the given resources, each once however often a catalogue lists the resource."""
-    return resource_docs.join(lookup_side(resources.select(_RESOURCE)), _RESOURCE, "left_semi")
+    return join_lookup(resource_docs, materialize(resources.select(_RESOURCE)), _RESOURCE, "semi")
 
 
 def download_manifest(catalog: DataFrame, portal_url: str = PORTAL_URL) -> DataFrame:

@@ -6,6 +6,8 @@ Each job reads its files from the table ``export_files`` or, in its absence, fro
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tractwise.operators.cleaning import clean_decimals, transform_columns
 from tractwise.operators.projection import rename_columns
 from tractwise.operators.reshape import pivot_series
 from tractwise.plans.datasets.census import SUBGROUPS, locate_lines, translate_subgroups
+from tractwise.runtime import concurrently
 from tractwise.sources import formats
 from tractwise.sources.exports import LoadedExports, load_exports
 from tractwise.sources.outputs import JobFolder
@@ -57,3 +60,13 @@ def electricity_use_load(spark: SparkSession, input_dir: str, output_dir: str |
     sections = clean_decimals(located.filter(F.isnotnull("section_id")), ["total"])
     wide = pivot_series(sections, ["section_id"], "percentil", "total", labels=list(_PERCENTILES))
     return rename_columns(wide, _PERCENTILES)
+
+
+def section_living_conditions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine the 2021 census indicators and household electricity use into one row per section found in either."""
+    loads = [partial(load, spark, input_dir, output_dir) for load in (section_indicators_load, electricity_use_load)]
+    lines, electricity = concurrently(spark, loads)
+    smallest = (F.min(name).alias(name) for name in formats.INDICATOR_MEASURES)
+    indicators = lines.filter(F.isnotnull("section_id")).groupBy("section_id").agg(*smallest)
+    in_kwh = rename_columns(electricity, {name: f"kwh_{name}" for name in _PERCENTILES.values()})
+    return indicators.join(in_kwh, "section_id", "full")

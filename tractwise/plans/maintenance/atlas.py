@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractwise.operators.aggregation import dedupe_observations, fingerprint
-from tractwise.operators.joins import join_null_safe
+from tractwise.operators.joins import join_lookup, join_null_safe
 from tractwise.operators.ordering import number_rows
 from tractwise.plans.datasets.atlas import CELL, cell_hash, usable_lines
 from tractwise.plans.maintenance.batches import pending_months
-from tractwise.runtime import concurrently, lookup_side, scratch_table
+from tractwise.runtime import broadcast_if_small, concurrently, materialize, scratch_table
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
 from tractwise.sources.tables import read_table
@@ -46,23 +46,27 @@ def atlas_publish_partitioned(spark: SparkSession, input_dir: str, output_dir: s
     return text_rows
 
 
-def newest_figures(lines: DataFrame) -> DataFrame:
-    """Per cell, the figure of its latest landing and export: the smallest given there, or null for a withdrawal."""
+def _version() -> Column:
+    """Orders a cell's lines so that the greatest is in force: the smallest figure of the latest landing and export."""
     # Null sorts first, so the greatest negated value is the smallest figure, and null only if there is no other.
-    version = F.struct("landed_at", "export_id", (-F.col("value")).alias("negated"), "value")
-    newest = lines.groupBy(*CELL).agg(F.max(version).alias("newest"))
+    return F.struct("landed_at", "export_id", (-F.col("value")).alias("negated"), "value")
+
+
+def newest_figures(lines: DataFrame) -> DataFrame:
+    """Per cell, the figure in force with its ``export_id`` and ``landed_at``. It is null after a withdrawal."""
+    newest = lines.groupBy(*CELL).agg(F.max(_version()).alias("newest"))
     return newest.select("*", "newest.*").select(*_VERSIONED_CELL)
 
 
 def _split_cells(rows: DataFrame, hashes: DataFrame) -> list[DataFrame]:
     """The rows whose cell is among ``hashes``, and the others."""
     hashed = rows.select("*", cell_hash())
-    return [hashed.join(hashes, "cell_hash", how).drop("cell_hash") for how in ("semi", "anti")]
+    return [join_lookup(hashed, hashes, ["cell_hash"], how).drop("cell_hash") for how in ("semi", "anti")]
 
 
 def _revise(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Revisions are few, so the stored cells that no line mentions are carried over without sorting or grouping."""
-    contested, others = _split_cells(stored, lookup_side(lines.select(cell_hash()).distinct()))
+    contested, others = _split_cells(stored, materialize(lines.select(cell_hash()).distinct()))
     return others.union(newest_figures(contested.union(lines)))
 
 
@@ -85,6 +89,15 @@ def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     return table.read()
 
 
+def atlas_as_of(spark: SparkSession, input_dir: str, cutoff: str = "2024-11-01") -> DataFrame:
+    """Reproduce the atlas as it was known before a UTC date or time, beside today's figure for each of its cells."""
+    lines = usable_lines(read_table(spark, input_dir, "atlas_rows"))
+    known_then = F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")
+    cells = lines.groupBy(*CELL).agg(F.max(F.when(known_then, _version())).alias("old"), F.max(_version()).alias("new"))
+    figures = ["old.value AS value", "new.value AS current_value", "NOT old.value <=> new.value AS revised"]
+    return cells.filter(F.isnotnull("old")).selectExpr(*CELL, *figures)
+
+
 def _history_by_window(landings: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*CELL).orderBy("valid_from")
     is_change = (F.row_number().over(in_time) == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(in_time))
@@ -104,7 +117,7 @@ def _history_by_joins(landings: DataFrame) -> DataFrame:
     differing = join_null_safe(timeline, shifted(timeline, 1, "value"), [*spot, "value"], "anti")
     changes = number_rows(differing.drop("position"), order, "position")
     closed = join_null_safe(changes, shifted(changes, -1, F.col("valid_from").alias("valid_to")), spot, "left")
-    starts = lookup_side(changes.groupBy(*CELL).agg(F.min("position").alias("start")))
+    starts = broadcast_if_small(changes.groupBy(*CELL).agg(F.min("position").alias("start")))
     version = (F.col("position") - F.col("start") + 1).cast("int")
     return join_null_safe(closed, starts, CELL).withColumn("version", version).select(*_HISTORY)
 
@@ -116,7 +129,7 @@ def value_history(lines: DataFrame, max_window_rows: int = _MAX_WINDOW_ROWS) ->
     ``max_window_rows`` of them.
     """
     landings = dedupe_observations(lines.select(*CELL, F.col("landed_at").alias("valid_from"), "value"), "value")
-    crowded = lookup_side(lines.groupBy(cell_hash()).count().filter(F.col("count") > max_window_rows).drop("count"))
+    crowded = materialize(lines.groupBy(cell_hash()).count().filter(F.col("count") > max_window_rows).drop("count"))
     if crowded.isEmpty():
         return _history_by_window(landings)
     in_crowded_cells, others = _split_cells(landings, crowded)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.places import DISTRICT, PLACE_YEAR, is_section, section_id
 from tractwise.operators.aggregation import dedupe_observations
+from tractwise.operators.joins import join_lookup
 from tractwise.plans.analysis.figures import BOTH_SEXES, section_incomes
 from tractwise.plans.analysis.population import band_start
 from tractwise.plans.datasets.census import SUBGROUPS, census_lines
 from tractwise.plans.models.evaluation import error_report
-from tractwise.runtime import broadcast_if_small, literal_table, materialize
+from tractwise.runtime import literal_table, materialize
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.tables import read_table
 from tractwise.vocabulary import TOTAL
@@ -81,7 +82,7 @@ def fit_income_model(training: DataFrame, folder: JobFolder) -> None:
     for name, keys in _AREAS.items():
         effects = folder.side_table(f"model/{name}")
         effects.replace(residuals.groupBy(keys).agg((F.sum("residual") / (F.count("*") + _PRIOR_FIGURES)).alias(name)))
-        explained = residuals.join(broadcast_if_small(effects.read()), keys)
+        explained = join_lookup(residuals, effects.read(), keys)
         residuals = explained.withColumn("residual", F.col("residual") - F.col(name))
 
 
@@ -93,7 +94,7 @@ def predict_income(sections: DataFrame, folder: JobFolder) -> DataFrame:
     regression = folder.side_table("model/regression").read().first()
     estimate = _regression_estimate(regression)
     for name, keys in _AREAS.items():
-        sections = sections.join(broadcast_if_small(folder.side_table(f"model/{name}").read()), keys, "left")
+        sections = join_lookup(sections, folder.side_table(f"model/{name}").read(), keys, "left")
         estimate += F.zeroifnull(name)
     bounded = F.greatest(F.lit(regression.lowest), F.least(F.lit(regression.highest), estimate))
     # Six significant digits are plenty, and do not depend on the order in which Spark happened to add things up.

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import parse_number
 from tractwise.functions.places import PLACE_YEAR, level
-from tractwise.operators.joins import join_null_safe
+from tractwise.operators.joins import join_lookup
 from tractwise.operators.ordering import number_rows
 from tractwise.operators.reshape import labelled_columns, unpivot_indicators
 from tractwise.plans.datasets.atlas import CELL, NAMED_PLACE_YEAR, atlas_tables, cell_hash, usable_lines, wide_atlas
 from tractwise.plans.datasets.dataset import KEY_NAMES, LEVELS
-from tractwise.runtime import literal_table, lookup_side, materialize
+from tractwise.runtime import literal_table, materialize
 from tractwise.sources.tables import read_table
 
 
@@ -32,7 +32,7 @@ def atlas_cell_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     disagree = (F.col("min_value") < F.col("max_value")) | ((F.col("missing_lines") > 0) & F.isnotnull("min_value"))
     # Counting distinct lines and exports takes three shuffles, so one narrow shuffle first rules out most cells.
     suspects = lines.groupBy(cell_hash()).agg(*extremes).filter(disagree).select("cell_hash")
-    suspect_lines = lines.select("*", cell_hash()).join(lookup_side(suspects), "cell_hash", "semi").distinct()
+    suspect_lines = join_lookup(lines.select("*", cell_hash()), materialize(suspects), ["cell_hash"], "semi").distinct()
     counts = [F.count("*").alias("lines"), F.count_distinct("export_id").alias("exports")]
     return suspect_lines.groupBy(*CELL).agg(*counts, *extremes).filter(disagree)
 
@@ -44,15 +44,15 @@ def atlas_join_losses(spark: SparkSession, input_dir: str) -> DataFrame:
     the lines apart, and otherwise ``absent``.
     """
     joined = atlas_tables(read_table(spark, input_dir, "atlas_rows")).outer_join(NAMED_PLACE_YEAR, {})
-    spellings = materialize(joined)
-    # A table lacks the codes altogether if it is missing for as many spellings as there are.
-    counted = spellings.select(*PLACE_YEAR, F.explode(F.array_append("missing_tables", None)).alias("table_no"))
-    tallies = counted.groupBy(*PLACE_YEAR, "table_no").count()
-    all_spellings = F.max(F.when(F.isnull("table_no"), F.col("count")))
-    most_missed = F.max(F.when(F.isnotnull("table_no"), F.col("count")))
-    cause = F.when(most_missed == all_spellings, "absent").when(most_missed.isNotNull(), "name_differs")
-    causes = tallies.groupBy(*PLACE_YEAR).agg(cause.alias("cause")).filter(F.isnotnull("cause"))
-    lost = join_null_safe(spellings.filter(F.size("missing_tables") > 0), lookup_side(causes), PLACE_YEAR)
+    spellings = materialize(joined.withColumn("codes", F.struct(*PLACE_YEAR)))
+    # Each spelling votes for the tables that lack it, and once for null. A table with all votes lacks the codes.
+    votes = spellings.select("codes", F.explode(F.array_append("missing_tables", None)).alias("table_no"))
+    all_votes = F.max(F.when(F.isnull("table_no"), F.col("count")))
+    most_votes = F.max(F.when(F.isnotnull("table_no"), F.col("count")))
+    cause = F.when(most_votes == all_votes, "absent").when(most_votes < all_votes, "name_differs")
+    causes = votes.groupBy("codes", "table_no").count().groupBy("codes").agg(cause.alias("cause"))
+    incomplete = spellings.filter(F.size("missing_tables") > 0)
+    lost = join_lookup(incomplete, materialize(causes.filter(F.isnotnull("cause"))), ["codes"])
     missing = F.array_join(F.col("missing_tables").cast("array<string>"), ",")
     return lost.select(level(), *NAMED_PLACE_YEAR, missing.alias("missing_tables"), "cause")
 

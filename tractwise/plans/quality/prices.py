@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tractwise.operators.joins import translate_by_position
 from tractwise.operators.ordering import number_rows
 from tractwise.operators.reshape import pivot_series
-from tractwise.plans.datasets.consumer_prices import INDEX, class_code, index_lines, price_lines
+from tractwise.plans.datasets.consumer_prices import class_code, index_lines, price_lines
 from tractwise.sources.tables import read_table
+from tractwise.vocabulary import INDEX
 
 # The published rate for each lag in months.
 _RATES = {1: "Variación mensual", 12: "Variación anual"}

@@ -55,19 +55,20 @@ def english_headed_rents(spark: SparkSession, input_dir: str) -> DataFrame:
     return rename_columns(lines, {"export_id": "export_id", "line_no": "line_no", **headers}, strict=True)
 
 
-def english_headed_prices(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the consumer price lines English headers by the position of their columns."""
-    headers = ["export_id", "line_no", "landed_at", "consumption_class", "measure", "period", "figure"]
-    return rename_by_position(read_table(spark, input_dir, "cpi_rows"), headers)
+def english_headed_atlas(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give the atlas lines English headers by the position of their columns."""
+    origin = ["export_id", "line_no", "landed_at", "table_no"]
+    cells = ["municipality", "district", "section", "indicator", "sex", "age", "nationality", "period", "figure"]
+    return rename_by_position(read_table(spark, input_dir, "atlas_rows"), [*origin, *cells])
 
 
-def self_describing_house_prices(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Mark each house price line with its country and subject, so that it can be stacked with other countries' data."""
+def self_describing_rents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mark each rent line with its country and subject, so that it can be stacked with other sources."""
     return project_columns(
-        read_table(spark, input_dir, "house_price_rows"),
-        constants={"country_code": COUNTRY_CODE, "subject": "House prices"},
-        copies={"area": "community", "figure": "total"},
-        drop=["landed_at", "national_total", "community", "total"],
+        read_table(spark, input_dir, "rent_rows"),
+        constants={"country_code": COUNTRY_CODE, "subject": "Rents"},
+        copies={"area": "distritos", "figure": "total"},
+        drop=["landed_at", "total_nacional", "distritos", "total"],
     )
 
 

@@ -1,19 +1,21 @@
-"""Jobs that show, line by line, what the cleaning operators make of the raw cells."""
+"""Jobs that show what the cleaning operators make of the raw cells."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import parse_digits
 from tractwise.functions.places import CODE_SPANS, DISTRICT
 from tractwise.operators import cleaning
+from tractwise.plans.analysis.figures import district_rents
 from tractwise.plans.datasets.register import broad_age_group
 from tractwise.plans.loads.files import load_dataset_files
 from tractwise.plans.loads.records import current_records
 from tractwise.plans.steps.arranging import census_locations
 from tractwise.sources.documents import datastore_fetches
 from tractwise.sources.tables import read_table
-from tractwise.vocabulary import CENSUS_NATIONALITIES, CENSUS_SEXES
+from tractwise.vocabulary import CENSUS_NATIONALITIES, CENSUS_SEXES, GENERAL_INDEX, INDEX
 
 
 def _cells(spark: SparkSession, input_dir: str, table: str, *columns: str) -> DataFrame:
@@ -63,14 +65,24 @@ def census_line_age_bands(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.normalise_age_bands(_cells(spark, input_dir, "census_rows", "edad"), "edad")
 
 
-def house_price_line_quarters(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split the period of every house price line into year and quarter."""
-    return cleaning.split_quarters(_cells(spark, input_dir, "house_price_rows", "periodo"), "periodo")
+def _rents_beside(spark: SparkSession, input_dir: str, prices: DataFrame, name: str) -> DataFrame:
+    yearly = cleaning.clean_decimals(prices, ["total"]).groupBy("year").agg(F.min("total").alias(name))
+    # At most one row per four-digit year.
+    return district_rents(read_table(spark, input_dir, "rent_rows")).join(F.broadcast(yearly), "year", "left")
 
 
-def price_line_months(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split the period of every consumer price line into year and month."""
-    return cleaning.split_months(_cells(spark, input_dir, "cpi_rows", "periodo"), "periodo")
+def rents_with_year_end_house_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Set each district's yearly rent index beside the national house price index of the fourth quarter."""
+    national = F.isnull("community") & (F.col("index_type") == "General") & (F.col("indices_and_rates") == "Index")
+    quarters = cleaning.split_quarters(read_table(spark, input_dir, "house_price_rows").filter(national), "periodo")
+    return _rents_beside(spark, input_dir, quarters.filter(F.col("quarter") == 4), "house_price_index")
+
+
+def rents_with_year_end_consumer_prices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Set each district's yearly rent index beside December's general consumer price index."""
+    general = (F.col("clases") == GENERAL_INDEX) & (F.col("tipo_de_dato") == INDEX)
+    months = cleaning.split_months(read_table(spark, input_dir, "cpi_rows").filter(general), "periodo")
+    return _rents_beside(spark, input_dir, months.filter(F.col("month") == 12), "consumer_price_index")
 
 
 def register_record_codes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.numbers import parse_digits
-from tractwise.functions.places import PLACE_YEAR
+from tractwise.functions.places import PLACE_YEAR, province_code
 from tractwise.operators import joins
-from tractwise.operators.cleaning import clean_decimals, slice_codes
-from tractwise.operators.ordering import number_rows
-from tractwise.operators.projection import filter_measure
 from tractwise.operators.stacking import union_aligned, union_all_columns
 from tractwise.plans.analysis.figures import atlas_figures, district_rents, incomes, section_counts
 from tractwise.plans.datasets.atlas import NET_INCOME
-from tractwise.plans.datasets.consumer_prices import index_lines
 from tractwise.plans.datasets.geography import read_geography
 from tractwise.plans.loads.files import load_dataset_files
 from tractwise.plans.loads.records import current_records
+from tractwise.runtime import literal_table, materialize
 from tractwise.sources.documents import datastore_fetches
 from tractwise.sources.tables import read_table
+from tractwise.vocabulary import TOTAL
 
 
 def incomes_with_households(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,14 +28,13 @@ def incomes_with_households(spark: SparkSession, input_dir: str) -> DataFrame:
     return joins.merge_indicators([earnings, households], PLACE_YEAR)
 
 
-def provincial_house_price_changes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Copy the published quarterly changes of house prices from each community to its provinces."""
-    house_prices = read_table(spark, input_dir, "house_price_rows")
-    changes = filter_measure(house_prices, "indices_and_rates", "Quarterly variation")
-    coded = slice_codes(clean_decimals(changes, ["total"]), {"community_code": ("community", 1, 2)})
-    lines = coded.select("community_code", "index_type", "periodo", F.col("total").alias("change"))
+def community_populations_by_province(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each province the yearly population of its whole community, the area that its house prices refer to."""
     provinces = read_table(spark, input_dir, "provinces").select("community_code", "province_code")
-    return joins.expand_to_provinces(lines, provinces)
+    sections = section_counts(read_table(spark, input_dir, "census_rows"), "population").select("*", province_code())
+    placed = joins.join_lookup(sections.filter(F.isnotnull("population")), provinces, ["province_code"], "left")
+    communities = placed.groupBy("community_code", "year").agg(F.sum("population").alias("community_population"))
+    return joins.expand_to_provinces(materialize(communities), provinces)
 
 
 def section_populations_with_neighborhoods(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,12 +54,13 @@ def register_labels_in_use(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def positional_class_glossary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Pair each Spanish consumption class with the English label at the same position, and count its index lines."""
-    lines = index_lines(read_table(spark, input_dir, "cpi_rows"))
-    labels = number_rows(read_table(spark, input_dir, "cpi_classes"), ["class_pos"], "position", start=0)
-    translated = joins.translate_by_position(lines, "clases", labels, ["export_id", "line_no"])
-    return translated.groupBy("clases", "label").agg(F.count("*").alias("lines"))
+def positional_age_glossary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pair the census age labels with the English bands by order of appearance, to see if that order can be trusted."""
+    bands = [TOTAL, *(f"{age}-{age + 4}" for age in range(0, 100, 5)), ">99"]
+    labels = literal_table(spark, enumerate(bands), "position bigint, label string")
+    lines = read_table(spark, input_dir, "census_rows").filter(F.isnotnull("edad"))
+    translated = joins.translate_by_position(lines, "edad", labels, ["export_id", "line_no"])
+    return translated.groupBy("edad", "label").agg(F.count("*").alias("lines"))
 
 
 def incomes_and_rents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.operators.ordering import distinct_in_order, pick_match, rows_after_marker, sort_nulls_last
-from tractwise.plans.datasets.consumer_prices import index_lines
 from tractwise.plans.datasets.rents import rent_lines
 from tractwise.plans.discovery.menus import MENU_LINK, census_menus, census_year_pages
 from tractwise.sources.pages import current_pages, extract_links
 from tractwise.sources.tables import read_table
 
 
-def cpi_class_order(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Number the consumption classes in the order in which the index lines first mention them."""
-    return distinct_in_order(index_lines(read_table(spark, input_dir, "cpi_rows")), "clases", ["export_id", "line_no"])
+def municipality_label_order(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Number the municipality labels of the atlas, in every spelling, in the order in which they first appear."""
+    labelled = read_table(spark, input_dir, "atlas_rows").filter(F.isnotnull("municipalities"))
+    return distinct_in_order(labelled, "municipalities", ["export_id", "line_no"])
 
 
 def links_below_menu_start(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tractwise.operators import aggregation, reshape
 from tractwise.operators.aggregation import Aggregate
 from tractwise.plans.analysis.figures import indicator_lines, section_counts, section_incomes
 from tractwise.plans.datasets.atlas import usable_lines
-from tractwise.plans.datasets.consumer_prices import price_lines
+from tractwise.plans.datasets.register import POPULATION, register_custom_spec
 from tractwise.plans.datasets.rents import rent_lines
 from tractwise.runtime import materialize
 from tractwise.sources.tables import read_table
@@ -23,10 +25,10 @@ def _populations(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(counts.filter(F.isnotnull("population")))
 
 
-def single_price_figures(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Reduce the consumer price lines to one figure, the smallest, per class, measure and period."""
-    lines = price_lines(read_table(spark, input_dir, "cpi_rows"))
-    return aggregation.dedupe_observations(lines.select("clases", "tipo_de_dato", "periodo", "value"), "value")
+def single_rent_figures(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reduce the rent lines to one figure, the smallest, per district and year."""
+    lines = rent_lines(read_table(spark, input_dir, "rent_rows"))
+    return aggregation.dedupe_observations(lines.select(*DISTRICT, "year", "rental_index"), "rental_index")
 
 
 def populations_with_district_sums(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,6 +52,11 @@ def populations_with_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     return aggregation.append_aggregates(_populations(spark, input_dir), totals)
 
 
+def all_landed_registers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Harmonise and total every landed register page, including resources that no catalogue lists any more."""
+    return register_custom_spec(spark, input_dir, replace(POPULATION, title=None))
+
+
 def low_income_by_sex(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set the low income shares of men and women side by side for every place and year."""
     lines = indicator_lines(read_table(spark, input_dir, "atlas_rows"), {"share": "Low income share"})

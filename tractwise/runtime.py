@@ -19,7 +19,8 @@ from tractwise.functions.columns import quoted
 
 T = TypeVar("T")
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.tractwise.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,28 +59,21 @@ def scratch_table(df: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    """A word for each row and each cell, plus the length of every cell that is not a number."""
-    texts = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, NumericType)]
-    parts = [str(8 * (len(df.columns) + 1)), *(f"coalesce(octet_length(CAST({name} AS string)), 0)" for name in texts)]
-    return df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a table that is cheap to read, and mark it for broadcast only if it is small.
+def is_small(df: DataFrame) -> bool:
+    """Measure a table that is cheap to read, and tell whether it may be broadcast.
 
-    A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
+    Its size is taken as a word per row and cell, plus the length of every cell that is not a number. The limit is the
+    session's ``spark.tractwise.maxBroadcastBytes``, 64 MiB unless set.
     """
-    return F.broadcast(df) if _size_in_bytes(df) <= max_bytes else df
-
+    texts = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, NumericType)]
+    parts = [str(8 * (len(df.columns) + 1)), *(f"coalesce(octet_length(CAST({name} AS string)), 0)" for name in texts)]
+    size = df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
+    return size <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
-def lookup_side(df: DataFrame) -> DataFrame:
-    """Prepare a computed table for joining to many rows that may share one key.
 
-    Spark cannot split a hot partition while one side of the join is still an aggregate on the join key, so the table
-    is stored first even where it turns out too large to broadcast.
-    """
-    return broadcast_if_small(materialize(df))
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a table for broadcast only if it :func:`is_small`. A larger one is joined by shuffle."""
+    return F.broadcast(df) if is_small(df) else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

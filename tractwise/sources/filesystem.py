@@ -30,6 +30,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def last_child(self, pattern: str) -> str | None:
+        """The greatest name in the folder that matches a glob pattern. Cheaper than :meth:`children` for many."""
+        matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

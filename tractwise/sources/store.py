@@ -77,7 +77,7 @@ class StoredTable:
 
     def is_complete(self) -> bool:
         """Whether a write has ever finished."""
-        return bool(self._version_names())
+        return self._current_number() > 0
 
     def merged_batches(self) -> Sequence[str]:
         """The names of the batches that the current version includes."""
@@ -126,9 +126,7 @@ class StoredTable:
 
     def commit(self, version: Version) -> None:
         """Make a staged version the current one."""
-        names = self._version_names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._version_file(f"{number:010d}.json").create_text(json.dumps(dataclasses.asdict(version)))
+        self._version_file(self._current_number() + 1).create_text(json.dumps(dataclasses.asdict(version)))
 
     def replace(self, df: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
         """Make ``df`` the whole table."""
@@ -190,17 +188,18 @@ class StoredTable:
         written = Location(self.spark, f"{self.path}/data").children()
         return [f"{self.path}/data/{name}" for name in written if name not in in_use]
 
-    def _version_names(self) -> list[str]:
-        return [name for name in Location(self.spark, f"{self.path}/versions").children() if name.endswith(".json")]
+    def _current_number(self) -> int:
+        name = Location(self.spark, f"{self.path}/versions").last_child("*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
-    def _version_file(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/versions/{name}")
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/versions/{number:010d}.json")
 
     def _current(self) -> Version:
-        names = self._version_names()
-        if not names:
+        number = self._current_number()
+        if number == 0:
             raise FileNotFoundError(f"No complete table is stored at {self.path}.")
-        return Version(**json.loads(self._version_file(names[-1]).read_text()))
+        return Version(**json.loads(self._version_file(number).read_text()))
 
 
 def publish_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.delimited import first_line, split_lines
 from tractwise.functions.labels import first_match
 from tractwise.functions.periods import wall_time_at
-from tractwise.runtime import broadcast_if_small, literal_table, materialize
+from tractwise.runtime import broadcast_if_small, literal_table, materialize, scratch_table
 
 
 class TextFiles(Protocol):
@@ -60,13 +60,15 @@ class FolderFiles:
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
         paths = [paths] if isinstance(paths, str) else list(paths)
         text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        # The ids are consecutive within a split, and equal in every scan of the same listing of files.
-        self._lines = text.select(
-            F.col("_metadata.file_path").alias("_uri"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.col("_metadata.file_modification_time").alias("_modified"),
-            F.monotonically_increasing_id().alias("_id"),
-            F.col("value").alias("line"),
+        # The ids count up within each split. Splits change with the number of executors, so the scan is stored.
+        self._lines = scratch_table(
+            text.select(
+                F.col("_metadata.file_path").alias("_uri"),
+                F.col("_metadata.file_block_start").alias("_split"),
+                wall_time_at(F.unix_seconds("_metadata.file_modification_time")).alias("_modified"),
+                F.monotonically_increasing_id().alias("_id"),
+                F.col("value").alias("line"),
+            )
         )
         listed = literal_table(spark, ([uri] for uri in text.inputFiles()), "uri string")
         # A file of no bytes has no split, but still gets a row.
@@ -87,10 +89,9 @@ class FolderFiles:
             F.count("*").alias("lines"), F.min("_id").alias("first_id"), F.min_by("line", "_id").alias("first_line")
         )
         lines_before = F.sum("lines").over(Window.partitionBy("_uri").orderBy("_split")) - F.col("lines")
-        modified_utc = wall_time_at(F.unix_seconds("_modified"))
         return (
             splits.withColumn("_shift", lines_before + 1 - F.col("first_id"))
-            .groupBy(_comparable_path(F.col("_uri")), modified_utc.alias("landed_at"))
+            .groupBy(_comparable_path(F.col("_uri")), F.col("_modified").alias("landed_at"))
             .agg(
                 F.min_by("first_line", "_split").alias("header_line"),
                 F.collect_list(F.struct("_uri", "_split", "_shift")).alias("_splits"),

@@ -23,6 +23,10 @@ KEY_HEADERS = {
     "month": "Month",
 }
 
+# In the price exports: an index as opposed to its rates of change, and the class of all consumption.
+INDEX = "Índice"
+GENERAL_INDEX = "Índice general"
+
 # Suffixes of quarterly periods.
 QUARTERS = {"QI": 1, "QII": 2, "QIII": 3, "QIV": 4}
 
