@@ -17,6 +17,14 @@ _SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Streaming state grows with the number of places, and would not fit the executors' heaps.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Inputs that fit one machine compress to a few megabytes, which Spark would otherwise leave to a single core.
 _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
@@ -28,7 +36,9 @@ _LOCAL_SETTINGS = {
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine if ``local_cores`` is given, else wherever ``spark-submit`` points."""
     builder = SparkSession.builder.appName("tractwise").config(map=_SETTINGS)
-    if local_cores is not None:
+    if local_cores is None:
+        builder = builder.config(map=_CLUSTER_SETTINGS)
+    else:
         builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

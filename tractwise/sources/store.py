@@ -23,8 +23,6 @@ from tractwise.sources.filesystem import Location
 
 MAX_PARTITIONS = 100_000
 
-# A stored text file may hold line breaks within its cells, so one task has to read it whole.
-_ROWS_PER_FILE = 2_000_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TEXT = {
     "header": True,
@@ -33,7 +31,13 @@ _TEXT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_TEXT_WRITE = {**_TEXT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_TEXT_WRITE = {
+    **_TEXT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    # Cells may hold line breaks, so one task has to read a file whole.
+    "maxRecordsPerFile": 1_000_000,
+}
 # With a null marker that no cell holds, an empty cell reads as null and a quoted empty cell as empty text.
 _TEXT_READ = {**_TEXT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\x00null\x00"}
 _WRITE_OPTIONS = {
@@ -104,7 +108,7 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         *,
         rebalance: bool = True,
-        rows_per_file: int = _ROWS_PER_FILE,
+        **writer_options: object,
     ) -> Version:
         """Write rows without showing them to readers yet.
 
@@ -117,7 +121,7 @@ class StoredTable:
             df = df.hint("rebalance", *map(column, partition_by))
         name = f"write_id={uuid.uuid4()}"
         target = f"{self.path}/data/{name}"
-        df.write.save(target, partitionBy=list(partition_by), maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS[fmt])
+        df.write.save(target, partitionBy=list(partition_by), **(_WRITE_OPTIONS[fmt] | writer_options))
         folders = {"": name}
         if partition_by:
             children = [child for child in Location(self.spark, target).children() if "=" in child]

@@ -19,7 +19,7 @@ from tractwise.sources.tables import SCHEMAS, read_table, table_path
 def _split_for_replay(replay: StoredTable, rows: DataFrame, files: int) -> str:
     """Copy ``rows`` into at least so many files, unless an earlier run has, and return their folder."""
     if not replay.is_complete():
-        replay.commit(replay.stage(rows, rows_per_file=math.ceil(rows.count() / files)))
+        replay.commit(replay.stage(rows, maxRecordsPerFile=math.ceil(rows.count() / files)))
     return replay.data_folders()[0]
 
 
