@@ -24,9 +24,11 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        local_cores=4,
+        local_cores=8,
         settings={
             "spark.driver.memory": "6g",
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's time zone, so the tests run in a far-off one.
             "spark.sql.session.timeZone": "America/Los_Angeles",

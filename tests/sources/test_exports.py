@@ -80,6 +80,10 @@ def test_a_folder_of_files_loads_like_the_table_of_files(spark, awkward_dir, fol
         assert_rows(found, expected.collect())
 
 
+def test_a_folder_of_files_is_checked_like_the_table_of_files(spark, awkward_dir, folder_of_files):
+    assert_rows(export_file_check(spark, folder_of_files), export_file_check(spark, awkward_dir).collect())
+
+
 def test_the_quarantine_says_why(spark, awkward_dir, tmp_path):
     census_files_load(spark, awkward_dir, tmp_path)
     refused = JobFolder(spark, "census_files_load", tmp_path).quarantine("refused_files").read()

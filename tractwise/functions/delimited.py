@@ -47,3 +47,9 @@ def field_count(line: Column, separator: str) -> Column:
 def has_open_quote(line: Column, separator: str) -> Column:
     """True for a comma-separated line that leaves a quote unclosed."""
     return _outside_quotes(line, separator).contains('"') if separator == "," else F.lit(False)
+
+
+def line_fault(line: Column, separator: str, header_fields: Column) -> Column:
+    """Why a line does not match its header, or null if it does."""
+    miscounted = field_count(line, separator) != header_fields
+    return F.when(has_open_quote(line, separator), "unclosed_quote").when(miscounted, "wrong_field_count")

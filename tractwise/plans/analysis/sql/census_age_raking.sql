@@ -9,8 +9,10 @@ WITH RECURSIVE figures AS (
         m.people AS band_target, CAST(b.people AS DOUBLE) AS estimate
     FROM figures b
     JOIN figures s ON s.section_id = b.section_id AND s.edad = 'Total'
-    JOIN figures m ON m.level = 'Municipality' AND m.municipality_code = b.municipality_code AND m.edad = b.edad AND m.year = s.year
-    WHERE b.edad <> 'Total' AND b.year = (SELECT min(year) FROM census_lines) AND s.year = (SELECT max(year) FROM census_lines)
+    JOIN figures m ON m.level = 'Municipality' AND m.municipality_code = b.municipality_code AND m.edad = b.edad
+        AND m.year = s.year
+    WHERE b.edad <> 'Total' AND b.year = (SELECT min(year) FROM census_lines)
+        AND s.year = (SELECT max(year) FROM census_lines)
     UNION ALL
     SELECT
         step + 1, municipality_code, section_id, edad, base_count, section_target, band_target,

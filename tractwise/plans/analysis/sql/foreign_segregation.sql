@@ -1,7 +1,8 @@
 -- uses: section_counts
 SELECT
     municipality_code, year, count(*) AS sections, CAST(sum(foreign_nationals) AS BIGINT) AS foreign_nationals,
-    CAST(sum(spanish_nationals) AS BIGINT) AS spanish_nationals, sum(abs(foreign_share - spanish_share)) / 2 AS dissimilarity
+    CAST(sum(spanish_nationals) AS BIGINT) AS spanish_nationals,
+    sum(abs(foreign_share - spanish_share)) / 2 AS dissimilarity
 FROM (
     SELECT
         *,

@@ -1,6 +1,7 @@
 -- uses: atlas_lines, incomes
 WITH series AS (
-    SELECT section_id, municipality_code, district_code, CAST(unnest(range(min(year), max(year) + 1)) AS INTEGER) AS year
+    SELECT section_id, municipality_code, district_code,
+        CAST(unnest(range(min(year), max(year) + 1)) AS INTEGER) AS year
     FROM atlas_lines WHERE level = 'Sections' GROUP BY section_id, municipality_code, district_code
 ), candidates AS (
     SELECT
@@ -17,5 +18,6 @@ WITH series AS (
 SELECT
     section_id, year, coalesce(published, interpolated, district, municipality) AS net_income,
     CASE WHEN published IS NOT NULL THEN 'published' WHEN interpolated IS NOT NULL THEN 'interpolated'
-        WHEN district IS NOT NULL THEN 'district' WHEN municipality IS NOT NULL THEN 'municipality' ELSE 'none' END AS source
+        WHEN district IS NOT NULL THEN 'district' WHEN municipality IS NOT NULL THEN 'municipality' ELSE 'none' END
+            AS source
 FROM candidates

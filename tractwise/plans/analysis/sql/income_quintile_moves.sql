@@ -2,7 +2,8 @@
 WITH placed AS (
     SELECT
         province_code, section_id, year,
-        CAST(1 + 5 * (rank() OVER (PARTITION BY year ORDER BY net_income) - 1) // count(*) OVER (PARTITION BY year) AS INTEGER)
+        CAST(1 + 5 * (rank() OVER (PARTITION BY year ORDER BY net_income) - 1) // count(*) OVER (PARTITION BY year)
+            AS INTEGER)
             AS quintile
     FROM incomes WHERE level = 'Sections'
 )

@@ -1,6 +1,7 @@
 -- uses: inhabited_sections, section_geography
 SELECT
-    municipality_code, district_code, neighborhood_code, year, count(*) AS sections, CAST(sum(population) AS BIGINT) AS population,
+    municipality_code, district_code, neighborhood_code, year, count(*) AS sections,
+    CAST(sum(population) AS BIGINT) AS population,
     CAST(coalesce(sum(population) FILTER (net_income IS NOT NULL), 0) AS BIGINT) AS covered_population,
     sum(population * net_income) / sum(population) FILTER (net_income IS NOT NULL) AS net_income
 FROM inhabited_sections

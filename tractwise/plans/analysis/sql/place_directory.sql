@@ -1,6 +1,7 @@
 -- uses: atlas_lines
 WITH names AS (
-    SELECT municipality_code, first(municipality_name ORDER BY lines DESC, municipality_name) AS usual_name, count(*) AS spellings
+    SELECT municipality_code, first(municipality_name ORDER BY lines DESC, municipality_name) AS usual_name,
+        count(*) AS spellings
     FROM (
         SELECT municipality_code, municipality_name, count(*) AS lines
         FROM atlas_lines WHERE municipality_name IS NOT NULL GROUP BY ALL

@@ -4,7 +4,8 @@ WITH deflated AS (
         level, municipality_code, district_code, section_code, year, net_income, price_index,
         100 * net_income / price_index AS real_income
     FROM incomes
-    LEFT JOIN (SELECT year, CAST(sum(price) AS DOUBLE) / count(*) AS price_index FROM general_prices GROUP BY year) USING (year)
+    LEFT JOIN (SELECT year, CAST(sum(price) AS DOUBLE) / count(*) AS price_index FROM general_prices GROUP BY year)
+        USING (year)
 )
 SELECT n.*, n.real_income / nullif(p.real_income, 0) AS real_ratio
 FROM deflated n

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +158,7 @@ def _build(spark: SparkSession, input_dir: str, folder: JobFolder, strict: bool
         refuse_missing_names(changes)
         refuse_repeated_counts(repeated)
     reports = {"repeated_figures": repeated, "name_changes": name_change_table(spark, changes)}
-    wide = wide_census(tables, column_names(names, KEY_NAMES))
+    wide = partial(wide_census, tables, column_names(names, KEY_NAMES))
     folder.publish(wide, "tsv", [YEAR_FOLDER], rebalance=False, reports=reports)
 
 

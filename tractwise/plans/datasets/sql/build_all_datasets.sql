@@ -1,5 +1,6 @@
 -- uses: income_atlas, population_census, house_price_index, rental_price_index, consumer_price_index, register_harmonise
-SELECT 'income_atlas' AS dataset, count(*) AS result_rows, min(year) AS first_year, max(year) AS last_year, true AS reused
+SELECT 'income_atlas' AS dataset, count(*) AS result_rows, min(year) AS first_year, max(year) AS last_year,
+    true AS reused
 FROM income_atlas
 UNION ALL SELECT 'population_census', count(*), min(year), max(year), true FROM population_census
 UNION ALL SELECT 'house_price_index', count(*), min(year), max(year), true FROM house_price_index

@@ -23,7 +23,8 @@ FROM (
         nullif(regexp_extract(location, '^[0-9]{7}([0-9]{3})', 1), '') AS section_code,
         CASE sexo WHEN 'Hombre' THEN 'Males' WHEN 'Mujer' THEN 'Females' WHEN 'Ambos sexos' THEN 'Total'
             ELSE sexo END AS sex,
-        replace(replace(replace(replace(replace(edad, 'De ', ''), ' años', ''), ' a ', '-'), ' y más', ''), '100', '>99')
+        replace(replace(replace(replace(replace(edad, 'De ', ''), ' años', ''), ' a ', '-'), ' y más', ''), '100',
+            '>99')
             AS age,
         CASE nacionalidad WHEN 'Española' THEN 'Spanish' WHEN 'Extranjera' THEN 'Foreign'
             ELSE nacionalidad END AS nationality,
@@ -32,7 +33,8 @@ FROM (
         CASE relacion_nacimiento
             WHEN 'Mismo municipio' THEN 'Born in the same municipality'
             WHEN 'Distinto municipio de la misma provincia' THEN 'Born in a municipality of the same province'
-            WHEN 'Distinta provincia de la misma comunidad' THEN 'Born in a municipality of the same autonomous community'
+            WHEN 'Distinta provincia de la misma comunidad'
+                THEN 'Born in a municipality of the same autonomous community'
             WHEN 'Distinta comunidad' THEN 'Born in a municipality of another autonomous community'
             WHEN 'Nacido en el extranjero' THEN 'Born in another country'
             ELSE relacion_nacimiento END AS detailed_birthplace,

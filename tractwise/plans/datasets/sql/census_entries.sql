@@ -7,12 +7,15 @@ WITH lines AS (
     SELECT DISTINCT name FROM lines WHERE NOT from_file AND year = (SELECT min(year) FROM lines WHERE NOT from_file)
 ), kept AS (
     SELECT from_file, year, place, level, province_code, municipality_code, district_code, section_code
-    FROM lines JOIN (SELECT from_file, year, count(DISTINCT table_no) AS needed FROM lines GROUP BY ALL) USING (from_file, year)
+    FROM lines JOIN (SELECT from_file, year, count(DISTINCT table_no) AS needed FROM lines GROUP BY ALL)
+        USING (from_file, year)
     GROUP BY ALL HAVING count(DISTINCT table_no) = min(needed)
 ), published AS (
-    SELECT from_file, level, province_code, municipality_code, district_code, section_code, year, name, min(value) AS value
+    SELECT from_file, level, province_code, municipality_code, district_code, section_code, year, name,
+        min(value) AS value
     FROM lines
-    JOIN (SELECT from_file, year, name, min(table_no) AS table_no FROM lines GROUP BY ALL) USING (from_file, year, name, table_no)
+    JOIN (SELECT from_file, year, name, min(table_no) AS table_no FROM lines GROUP BY ALL)
+        USING (from_file, year, name, table_no)
     SEMI JOIN names USING (name)
     SEMI JOIN kept USING (from_file, year, place)
     GROUP BY ALL

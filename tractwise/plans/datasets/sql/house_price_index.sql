@@ -1,5 +1,6 @@
 -- uses: house_price_lines
-SELECT community_code, community_name, province_code, province_name, year, quarter, whole_market, first_hand_market, second_hand_market
+SELECT community_code, community_name, province_code, province_name, year, quarter, whole_market, first_hand_market,
+    second_hand_market
 FROM (
     SELECT
         community_code, year, quarter,

@@ -1,5 +1,6 @@
 -- Every figure of the atlas and the price indices that reads as a Spanish-style number.
-SELECT total, CAST(replace(plain, ',', '.') AS DECIMAL(22, 6)) AS exact, CAST(replace(plain, ',', '.') AS DOUBLE) + 0 AS value
+SELECT total, CAST(replace(plain, ',', '.') AS DECIMAL(22, 6)) AS exact,
+    CAST(replace(plain, ',', '.') AS DOUBLE) + 0 AS value
 FROM (
     SELECT total, replace(trim(total, ' '), '.', '') AS plain
     FROM (

@@ -6,4 +6,5 @@ WITH details AS (
 )
 SELECT * FROM details
 UNION ALL BY NAME
-SELECT municipality_code, district_code, sex, age, date_start, CAST(sum(people) AS BIGINT) AS people FROM details GROUP BY ALL
+SELECT municipality_code, district_code, sex, age, date_start, CAST(sum(people) AS BIGINT) AS people FROM details
+GROUP BY ALL

@@ -9,8 +9,10 @@ WITH resources AS (
 SELECT
     municipality_code, doc_id, previous_doc_id, resource_id,
     CASE WHEN o.listed_in IS NULL THEN 'added' WHEN n.listed_in IS NULL THEN 'removed' ELSE 'changed' END AS change,
-    o.resource_name AS old_name, o.resource_format AS old_format, n.resource_name AS new_name, n.resource_format AS new_format
+    o.resource_name AS old_name, o.resource_format AS old_format, n.resource_name AS new_name,
+    n.resource_format AS new_format
 FROM (SELECT * FROM pairs JOIN resources ON listed_in = previous_doc_id) o
-FULL JOIN (SELECT * FROM pairs JOIN resources ON listed_in = doc_id) n USING (municipality_code, doc_id, previous_doc_id, resource_id)
+FULL JOIN (SELECT * FROM pairs JOIN resources ON listed_in = doc_id) n
+    USING (municipality_code, doc_id, previous_doc_id, resource_id)
 WHERE o.listed_in IS NULL OR n.listed_in IS NULL
     OR o.resource_name IS DISTINCT FROM n.resource_name OR o.resource_format IS DISTINCT FROM n.resource_format

@@ -12,5 +12,6 @@ WITH linked AS (
 )
 SELECT
     dataset, export_id, coalesce(links, 0) AS links,
-    CASE WHEN landed.export_id IS NULL THEN 'missing' WHEN linked.export_id IS NULL THEN 'unlisted' ELSE 'landed' END AS status
+    CASE WHEN landed.export_id IS NULL THEN 'missing' WHEN linked.export_id IS NULL THEN 'unlisted' ELSE 'landed' END
+        AS status
 FROM linked FULL JOIN landed USING (dataset, export_id)

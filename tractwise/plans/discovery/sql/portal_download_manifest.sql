@@ -10,7 +10,9 @@ WHERE title_en = 'Population by sex and age'
 UNION ALL
 SELECT
     municipality_code, 'geography', dataset_id, resource_id,
-    'https://portal.example/' || municipality_code || '/dataset/' || dataset_id || '/resource/' || resource_id || '/download'
+    'https://portal.example/' || municipality_code || '/dataset/' || dataset_id
+        || '/resource/' || resource_id || '/download'
 FROM candidates
-WHERE title_en = 'Administrative units of the city' AND resource_format = 'JSON' AND contains(resource_name, 'SeccionsCensals')
+WHERE title_en = 'Administrative units of the city' AND resource_format = 'JSON'
+    AND contains(resource_name, 'SeccionsCensals')
 QUALIFY resource_pos = min(resource_pos) OVER (PARTITION BY municipality_code)

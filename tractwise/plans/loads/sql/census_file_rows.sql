@@ -14,5 +14,6 @@ SELECT
     min(cell) FILTER (header = 'Relación entre lugar de nacimiento y lugar de residencia') AS relacion_nacimiento,
     min(cell) FILTER (header = 'Total') AS total
 FROM file_cells
-WHERE export_id IN (SELECT export_id FROM export_file_check WHERE dataset = 'census' AND status IN ('ok', 'broken_lines'))
+WHERE export_id IN (SELECT export_id FROM export_file_check
+    WHERE dataset = 'census' AND status IN ('ok', 'broken_lines'))
 GROUP BY ALL

@@ -19,7 +19,8 @@ SELECT
 FROM (
     SELECT
         *,
-        CASE WHEN regexp_full_match(plain, '[+-]?[0-9]{1,15}(,[0-9]{1,6})?') THEN CAST(replace(plain, ',', '.') AS DOUBLE) END AS value
+        CASE WHEN regexp_full_match(plain, '[+-]?[0-9]{1,15}(,[0-9]{1,6})?')
+            THEN CAST(replace(plain, ',', '.') AS DOUBLE) END AS value
     FROM lines
 )
 WHERE regexp_matches(section, '^[0-9]{10}')

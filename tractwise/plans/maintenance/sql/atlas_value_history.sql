@@ -1,7 +1,8 @@
 -- uses: atlas_lines
 WITH landings AS (
     SELECT
-        struct_pack(table_no, municipality_code, district_code, section_code, year, indicator, sex, age_ranges, nationality) AS cell,
+        struct_pack(table_no, municipality_code, district_code, section_code, year, indicator, sex, age_ranges,
+            nationality) AS cell,
         landed_at, min(value) AS value
     FROM atlas_lines GROUP BY ALL
 ), changes AS (

@@ -2,64 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.delimited import split_fields
-from tractwise.functions.labels import non_empty
+from tractwise.functions.delimited import line_fault, split_fields
+from tractwise.functions.labels import look_up, non_empty
 from tractwise.operators.cleaning import flag_numeric
-from tractwise.operators.stacking import union_all_columns
 from tractwise.runtime import materialize
-from tractwise.sources.exports import ExportFormat, body_lines, broken_lines, inspect_headers
+from tractwise.sources.exports import ExportFormat, body_lines, inspect_headers, is_body_line
 from tractwise.sources.formats import FILE_FORMATS, INDICATORS
 from tractwise.sources.outputs import JobFolder
-from tractwise.sources.tables import read_files, read_table
-from tractwise.sources.text_files import LandedFiles, TextFiles
+from tractwise.sources.tables import read_files
+from tractwise.sources.text_files import TextFiles
 
+_FILE = ("export_id", "dataset", "problem", "unknown_header", "header_fields")
 
-def check_files(files: TextFiles, export_format: ExportFormat) -> tuple[DataFrame, DataFrame]:
-    """One row per file with its ``status`` and line counts, and the broken lines. Any unknown header is a fault."""
-    heads = inspect_headers(files, replace(export_format, allow_unknown=False))
-    has_header = F.col("header_line") != ""
-    lines = body_lines(files, heads.filter(has_header), export_format.separator)
-    counts = lines.groupBy("export_id").agg(
-        F.count_if("intact").alias("data_lines"), F.count_if(~F.col("intact")).alias("broken_lines")
-    )
-    counted = heads.join(counts, "export_id", "left").fillna(0, ["data_lines", "broken_lines"])
-    verdicts = counted.withColumns(
+
+def _per_format(build: Callable[[ExportFormat], Column]) -> Column:
+    """Apply to each row the format of its ``dataset``, allowing no unknown header. An unknown dataset knows none."""
+    known = {name: build(replace(export_format, allow_unknown=False)) for name, export_format in FILE_FORMATS.items()}
+    return look_up(F.col("dataset"), known).otherwise(build(ExportFormat(columns={})))
+
+
+def _findings(files: TextFiles) -> DataFrame:
+    """In one scan of all files: a row for each ``broken`` line, and one per file that counts its other ``lines``."""
+    header_line, header = F.col("header_line"), F.col("header")
+    split = files.heads.withColumn("header", _per_format(lambda fmt: split_fields(header_line, fmt.separator)))
+    heads = split.withColumns(
         {
-            "status": F.coalesce("problem", F.when(F.col("broken_lines") > 0, "broken_lines").otherwise("ok")),
-            "unknown_header": non_empty(F.get(export_format.unknown_headers(F.col("header")), 0)),
-            "header_fields": F.when(has_header, F.size("header")).otherwise(0),
+            "problem": _per_format(lambda fmt: fmt.header_problem(header)),
+            "unknown_header": non_empty(F.get(_per_format(lambda fmt: fmt.unknown_headers(header)), 0)),
+            "header_fields": F.when(header_line != "", F.size(header)).otherwise(0),
         }
     )
-    return verdicts, broken_lines(lines, export_format.separator)
-
-
-def _formats_by_dataset() -> list[tuple[Column, ExportFormat]]:
-    """Which files have which format. No header is known for a dataset that is not."""
-    known = [(F.col("dataset") == name, export_format) for name, export_format in FILE_FORMATS.items()]
-    return [*known, (~F.col("dataset").isin(*FILE_FORMATS), ExportFormat(columns={}))]
+    fault = _per_format(lambda fmt: line_fault(F.col("line"), fmt.separator, F.col("header_fields")))
+    lines = files.lines(heads).withColumn("reason", F.when(is_body_line(), fault))
+    broken = F.when(F.isnotnull("reason"), F.struct("line_no", "line", "reason"))
+    return lines.groupBy(*_FILE, broken.alias("broken")).agg(F.count_if(is_body_line()).alias("lines"))
 
 
 def export_file_check(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every landed file's header and lines. Unfit files and broken lines go to the quarantine with the reason."""
-    files = read_table(spark, input_dir, "export_files")
-    verdicts, broken = zip(*(check_files(LandedFiles(files.filter(test)), fmt) for test, fmt in _formats_by_dataset()))
-    columns = ["export_id", "dataset", "status", "unknown_header", "header_fields", "data_lines", "broken_lines"]
-    checked = materialize(union_all_columns(verdict.select(*columns, "header_line") for verdict in verdicts))
-    unfit = checked.filter(F.col("status") != "ok").withColumnRenamed("status", "reason")
-    folder = JobFolder(spark, "export_file_check", output_dir)
-    folder.record(quarantine={"unfit_files": unfit, "broken_lines": union_all_columns(broken)})
-    return checked.select(columns)
+    findings = materialize(_findings(read_files(spark, input_dir)))
+    files = findings.groupBy(*_FILE).agg(
+        (F.sum("lines") - F.count("broken")).alias("data_lines"), F.count("broken").alias("broken_lines")
+    )
+    status = F.coalesce("problem", F.when(F.col("broken_lines") > 0, "broken_lines").otherwise("ok"))
+    checked = files.withColumn("problem", status).withColumnRenamed("problem", "status")
+    JobFolder(spark, "export_file_check", output_dir).record(
+        quarantine={
+            "unfit_files": checked.filter(F.col("status") != "ok").withColumnRenamed("status", "reason"),
+            "broken_lines": findings.filter(F.isnotnull("broken")).select("export_id", "broken.*"),
+        }
+    )
+    return checked
 
 
 def numeric_cell_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the empty, numeric and other cells under each header of the indicator files, to learn the column types."""
     files = read_files(spark, input_dir, "indicators")
-    lines = body_lines(files, inspect_headers(files, INDICATORS), INDICATORS.separator).filter("intact")
+    lines = body_lines(files, inspect_headers(files, INDICATORS), INDICATORS.separator).filter(F.isnull("fault"))
     fields = lines.select("header", split_fields(F.col("line"), INDICATORS.separator).alias("cell"))
     cells = fields.select(F.inline(F.arrays_zip("header", "cell"))).filter(F.col("header") != "")
     text = F.when(~F.col("is_numeric"), non_empty(F.col("cell")))

@@ -1,6 +1,7 @@
 -- uses: census_lines
 WITH names AS (
-    SELECT year, name, min(table_no) AS table_no, count(DISTINCT concat(municipality_code, district_code, section_code)) AS places
+    SELECT year, name, min(table_no) AS table_no,
+        count(DISTINCT concat(municipality_code, district_code, section_code)) AS places
     FROM census_lines WHERE municipality_code IS NOT NULL GROUP BY ALL
 ), expected AS (
     SELECT unnest((SELECT list(DISTINCT year) FROM names)) AS year, name, table_no, places

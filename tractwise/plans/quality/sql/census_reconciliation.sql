@@ -7,10 +7,12 @@ WITH figures AS (
 )
 SELECT
     *, published - section_sum AS difference,
-    CASE WHEN published IS NULL THEN 'unpublished' WHEN published = section_sum THEN 'equal' ELSE 'differs' END AS status
+    CASE WHEN published IS NULL THEN 'unpublished' WHEN published = section_sum THEN 'equal' ELSE 'differs' END
+        AS status
 FROM (
     SELECT
-        * EXCLUDE (section_id, value), min(value) FILTER (section_id IS NULL) AS published, count(section_id) AS sections,
+        * EXCLUDE (section_id, value), min(value) FILTER (section_id IS NULL) AS published,
+        count(section_id) AS sections,
         CAST(coalesce(sum(value) FILTER (section_id IS NOT NULL), 0) AS BIGINT) AS section_sum
     FROM figures GROUP BY ALL
 )

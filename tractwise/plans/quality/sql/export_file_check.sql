@@ -4,7 +4,8 @@ WITH heads AS (
         export_id, dataset, line = '' AS is_empty, fields AS header,
         CASE dataset
             WHEN 'census' THEN ['Sección censal', 'Total Nacional', 'Provincias', 'Municipios', 'Secciones', 'Sexo',
-                'Edad (grupos quinquenales)', 'Nacionalidad (española/extranjera)', 'Lugar de nacimiento (España/extranjero)',
+                'Edad (grupos quinquenales)', 'Nacionalidad (española/extranjera)',
+                'Lugar de nacimiento (España/extranjero)',
                 'Relación entre lugar de nacimiento y lugar de residencia', 'Total']
             WHEN 'indicators' THEN ['cpro', 'cmun', 'dist', 'secc', 'nombre', 'personas', 'edad_media', 'pct_titulados',
                 'pct_paro', 'viviendas', 'pct_alquiler']
@@ -17,7 +18,8 @@ WITH heads AS (
             ELSE true END AS has_required
     FROM file_lines WHERE line_no = 1
 ), counts AS (
-    SELECT export_id, count(*) FILTER (intact) AS good, count(*) FILTER (NOT intact) AS broken FROM file_body_lines GROUP BY ALL
+    SELECT export_id, count(*) FILTER (intact) AS good, count(*) FILTER (NOT intact) AS broken FROM file_body_lines
+    GROUP BY ALL
 )
 SELECT
     export_id, dataset,

@@ -6,10 +6,12 @@ FROM (
         CASE
             WHEN value IS NULL THEN 'missing'
             WHEN field IN ('SEXE', 'EDAT_1') THEN CASE WHEN NOT EXISTS (
-                SELECT 1 FROM register_dictionary WHERE desc_dimensio = field AND codi_dimensio = value AND desc_valor_en IS NOT NULL
+                SELECT 1 FROM register_dictionary
+                WHERE desc_dimensio = field AND codi_dimensio = value AND desc_valor_en IS NOT NULL
             ) THEN 'unknown_code' END
             WHEN field = 'Data_Referencia' THEN
-                CASE WHEN strftime(TRY_CAST(value AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S') IS DISTINCT FROM value THEN 'bad_time' END
+                CASE WHEN strftime(TRY_CAST(value AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S') IS DISTINCT FROM value
+                    THEN 'bad_time' END
             WHEN NOT regexp_full_match(value, '[0-9]{1,9}') THEN 'not_integer'
         END AS problem
     FROM (

@@ -1 +1,2 @@
-SELECT url, page_id, fetched_at, html IS NULL AS failed FROM index_pages QUALIFY page_id = max(page_id) OVER (PARTITION BY url)
+SELECT url, page_id, fetched_at, html IS NULL AS failed FROM index_pages
+QUALIFY page_id = max(page_id) OVER (PARTITION BY url)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import once, quoted
-from tractwise.functions.delimited import field_count, has_open_quote, split_fields
+from tractwise.functions.delimited import field_count, has_open_quote, line_fault, split_fields
 from tractwise.functions.labels import non_empty
 from tractwise.runtime import collect_bounded
 from tractwise.sources.text_files import FolderFiles, TextFiles
@@ -75,12 +75,15 @@ def inspect_headers(files: TextFiles, export_format: ExportFormat) -> DataFrame:
     return split.withColumn("problem", export_format.header_problem(F.col("header")))
 
 
+def is_body_line() -> Column:
+    """True for a non-empty line after a header."""
+    return (F.col("header_line") != "") & (F.col("line_no") > 1) & (F.col("line") != "")
+
+
 def body_lines(files: TextFiles, heads: DataFrame, separator: str) -> DataFrame:
-    """The non-empty lines after each header, with ``intact`` telling whether their fields match it."""
-    lines = files.lines(heads.withColumn("header_fields", F.size("header")))
-    body = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    fits = field_count(F.col("line"), separator) == F.col("header_fields")
-    return body.withColumn("intact", fits & ~has_open_quote(F.col("line"), separator))
+    """The body lines of inspected files, each with its ``fault``, which is null if it matches the header."""
+    lines = files.lines(heads.withColumn("header_fields", F.size("header"))).filter(is_body_line())
+    return lines.withColumn("fault", line_fault(F.col("line"), separator, F.col("header_fields")))
 
 
 def _locate_columns(heads: DataFrame, export_format: ExportFormat) -> DataFrame:
@@ -119,20 +122,12 @@ def load_exports(files: TextFiles, export_format: ExportFormat) -> LoadedExports
     accepted = _locate_columns(heads.filter(F.isnull("problem")), export_format)
     lines = body_lines(files, accepted, export_format.separator)
     return LoadedExports(
-        rows=_read_cells(lines.filter("intact"), export_format, ["export_id", "line_no", "table_no"]),
-        refused_files=heads.filter(F.isnotnull("problem")).select(
-            "export_id", "header_line", F.col("problem").alias("reason")
-        ),
-        broken_lines=broken_lines(lines, export_format.separator),
+        rows=_read_cells(lines.filter(F.isnull("fault")), export_format, ["export_id", "line_no", "table_no"]),
+        refused_files=heads.filter(F.isnotnull("problem")).selectExpr("export_id", "header_line", "problem AS reason"),
+        broken_lines=lines.filter(F.isnotnull("fault")).selectExpr("export_id", "line_no", "line", "fault AS reason"),
     )
 
 
-def broken_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """Those of :func:`body_lines` that do not match their header, with the reason."""
-    reason = F.when(has_open_quote(F.col("line"), separator), "unclosed_quote").otherwise("wrong_field_count")
-    return lines.filter(~F.col("intact")).select("export_id", "line_no", "line", reason.alias("reason"))
-
-
 def read_exports_strictly(files: FolderFiles, export_format: ExportFormat, keep: Sequence[str] = ()) -> DataFrame:
     """Read every non-empty line of a folder as text cells, after the file columns named in ``keep``.
 

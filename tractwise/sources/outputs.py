@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.runtime import concurrently, scratch_path
-from tractwise.sources.store import StoredTable
+from tractwise.sources.store import StoredTable, Version
 
 NamedTables = Mapping[str, DataFrame] | None
 
@@ -39,7 +39,7 @@ class JobFolder:
 
     def publish(
         self,
-        table: DataFrame,
+        table: DataFrame | Callable[[], DataFrame],
         fmt: str = "parquet",
         partition_by: Sequence[str] = (),
         *,
@@ -49,9 +49,14 @@ class JobFolder:
     ) -> DataFrame:
         """Store the job's table with its side tables, and return it as read back.
 
-        The table is committed last, so a complete table proves that the whole job finished.
+        The table is committed last, so a complete table proves that the whole job finished. If it takes Spark
+        jobs just to plan the table, pass a function that does so, and the side tables are written meanwhile.
         """
-        stage = partial(self.table.stage, table, fmt, partition_by, rebalance=rebalance)
+
+        def stage() -> Version:
+            rows = table if isinstance(table, DataFrame) else table()
+            return self.table.stage(rows, fmt, partition_by, rebalance=rebalance)
+
         version, *_ = concurrently(self.spark, [stage, *self._side_writes(quarantine, reports)])
         self.table.commit(version)
         return self.table.read_version(version)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tractwise.functions.labels import first_match
 from tractwise.sources import lookups
 from tractwise.sources.exports import read_exports_strictly
 from tractwise.sources.filesystem import Location
@@ -75,8 +76,10 @@ def read_export_folder(spark: SparkSession, path: str, name: str) -> DataFrame:
     return rows.select(StructType.fromDDL(SCHEMAS[name]).names)
 
 
-def read_files(spark: SparkSession, input_dir: str, dataset: str) -> TextFiles:
-    """The whole files of a dataset: from the table ``export_files``, or else the folder ``export_files/<dataset>``."""
+def read_files(spark: SparkSession, input_dir: str, dataset: str | None = None) -> TextFiles:
+    """The whole files of one dataset or all: from the table ``export_files``, or else ``export_files/<dataset>/``."""
     if Location(spark, table_path(input_dir, "export_files")).exists():
-        return LandedFiles(read_table(spark, input_dir, "export_files").filter(F.col("dataset") == dataset))
-    return FolderFiles(spark, f"{input_dir}/export_files/{dataset}")
+        files = read_table(spark, input_dir, "export_files")
+        return LandedFiles(files if dataset is None else files.filter(F.col("dataset") == dataset))
+    dataset_folder = first_match(F.col("path"), ".*/export_files/([^/]+)/")
+    return FolderFiles(spark, f"{input_dir}/export_files/{dataset or ''}", {"dataset": dataset_folder})

@@ -7,7 +7,7 @@ then attached to the file's lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +26,10 @@ class TextFiles(Protocol):
     """One row per file with ``export_id``, ``table_no``, ``landed_at`` and ``header_line``."""
 
     def lines(self, heads: DataFrame) -> DataFrame:
-        """Given ``heads``, filtered or with more columns, return its rows once per ``line_no`` and ``line``."""
+        """Given ``heads``, filtered or with more columns, return its rows once per ``line_no`` and ``line``.
+
+        An empty file has one empty line.
+        """
 
 
 class LandedFiles:
@@ -54,10 +57,11 @@ class FolderFiles:
     """UTF-8 files below one or more paths. Large files are read in splits, by many tasks.
 
     Folders named ``table_no=<n>`` and ``edition=<n>`` give their files those numbers (1 and 0 otherwise). A file named
-    by digits, such as ``30824.tsv``, has them as its ``export_id``; any other gets a hash of its path.
+    by digits, such as ``30824.tsv``, has them as its ``export_id``; any other gets a hash of its path. ``extra``
+    derives further columns from the ``path``.
     """
 
-    def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
+    def __init__(self, spark: SparkSession, paths: str | Sequence[str], extra: Mapping[str, Column] | None = None):
         paths = [paths] if isinstance(paths, str) else list(paths)
         text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         # The ids count up within each split. Splits change with the number of executors, so the scan is stored.
@@ -80,6 +84,7 @@ class FolderFiles:
                 "table_no": _folder_number("table_no", 1),
                 "edition": _folder_number("edition", 0),
                 "header_line": first_line(F.col("header_line")),
+                **(extra or {}),
             }
         )
 
@@ -100,8 +105,10 @@ class FolderFiles:
 
     def lines(self, heads: DataFrame) -> DataFrame:
         splits = broadcast_if_small(heads.select("*", F.inline("_splits")).drop("_splits"))
-        return (
+        lines = (
             self._lines.join(splits, ["_uri", "_split"])
             .withColumns({"line_no": F.col("_id") + F.col("_shift"), "line": F.regexp_replace("line", r"\r\z", "")})
             .drop("_uri", "_split", "_modified", "_id", "_shift")
         )
+        empty_files = heads.filter(F.isnull("_splits")).drop("_splits")
+        return lines.unionByName(empty_files.withColumns({"line_no": F.lit(1), "line": F.lit("")}))

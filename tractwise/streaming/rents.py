@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.functions.numbers import exact_mean
 from tractwise.functions.places import DISTRICT
+from tractwise.operators.joins import join_lookup
 from tractwise.plans.datasets.rents import rent_lines
 from tractwise.sources.outputs import JobFolder
 from tractwise.streaming.feeds import start_stream, table_stream, upsert_into
 
 _DISTRICT_YEAR = (*DISTRICT, "year")
+_TOWN_YEAR = ("municipality_code", "year")
 
 
 def _municipal_means(districts: DataFrame) -> DataFrame:
-    return districts.groupBy("municipality_code", "year").agg(
+    return districts.groupBy(*_TOWN_YEAR).agg(
         F.count("*").alias("districts"),
         F.count("rental_index").alias("reporting"),
         exact_mean(F.col("rental_index")).alias("rental_index"),
@@ -24,14 +26,15 @@ def _municipal_means(districts: DataFrame) -> DataFrame:
 
 
 def follow_rent_means(rent_rows: DataFrame, folder: JobFolder, trigger: str | None = None) -> StreamingQuery:
-    """Start tracking each district-year's latest figure, and renewing the means of the years that a batch touches."""
+    """Start tracking each district-year's latest figure, and upserting the means that a batch changes."""
     latest = F.max(F.struct("landed_at", "export_id", "line_no", "rental_index"))
     in_force = rent_lines(rent_rows).groupBy(*_DISTRICT_YEAR).agg(latest["rental_index"].alias("rental_index"))
     districts = folder.side_table("districts")
 
     def apply_batch(changed: DataFrame) -> None:
         years = upsert_into(districts, changed, _DISTRICT_YEAR, "year")
-        folder.table.replace_partitions(_municipal_means(districts.read(years)), "year", years)
+        affected = join_lookup(districts.read(years), changed.select(*_TOWN_YEAR).distinct(), _TOWN_YEAR, "semi")
+        upsert_into(folder.table, _municipal_means(affected), _TOWN_YEAR, "year")
 
     return start_stream(in_force, folder, apply_batch, trigger)
 
