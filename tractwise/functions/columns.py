@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts. Unlike ``F.lit``, it is typed even if empty and is one expression however long."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")

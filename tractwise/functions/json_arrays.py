@@ -32,7 +32,13 @@ def _strict_array(body: Column, path: Sequence[str], element_type: str) -> Colum
             found = found[key]
         return F.when(result["corrupt"].isNull() & result["closed"] & (F.size(result["documents"]) == 1), found)
 
-    return bind(parsed, content)
+    # A body that opens wrongly is turned down without being parsed.
+    return F.when(opens_object(body) == bool(path), bind(parsed, content))
+
+
+def has_array_at(body: Column, path: Sequence[str]) -> Column:
+    """True if the body is well-formed JSON with an array at ``path``."""
+    return _strict_array(body, path, "string").isNotNull()
 
 
 def records_at(body: Column, path: Sequence[str], record_type: str) -> Column:
@@ -45,5 +51,4 @@ def records_at(body: Column, path: Sequence[str], record_type: str) -> Column:
         _strict_array(body, path, "string"),
         lambda element: F.when(element.startswith("{"), F.from_json(element, record_type)),
     )
-    opens_right = opens_object(body) if path else ~opens_object(body)
-    return F.when(opens_right, F.coalesce(_strict_array(body, path, record_type), one_by_one))
+    return F.coalesce(_strict_array(body, path, record_type), one_by_one)

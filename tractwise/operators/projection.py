@@ -102,7 +102,7 @@ def select_resources(
     Only resources with an id count, optionally narrowed by format and by a part of their name. Later datasets of the
     same title are ignored even if the first has nothing to offer. The window spans one catalogue document.
     """
-    first_position = F.min("dataset_pos").over(Window.partitionBy("doc_id"))
+    first_position = F.min("dataset_pos").over(Window.partitionBy("municipality_code", "doc_id"))
     titled = catalog.filter(F.col("title_en") == title).withColumn("_first", first_position)
     chosen = titled.filter((F.col("dataset_pos") == F.col("_first")) & F.isnotnull("resource_id")).drop("_first")
     if fmt is not None:

@@ -9,7 +9,7 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.columns import column, quoted
+from tractwise.functions.columns import column, quoted, text_array
 from tractwise.runtime import collect_bounded, literal_table
 from tractwise.vocabulary import NAME_SEPARATOR, TOTAL
 
@@ -151,5 +151,5 @@ def unpivot_indicators(wide: DataFrame, keys: Collection[str], dtype: str, keep_
     entries = wide.select(*present_keys, F.posexplode(values).alias("_slot", "value"))
     if not keep_nulls:
         entries = entries.filter(F.isnotnull("value"))
-    name = F.get(F.lit(list(names)).cast("array<string>"), "_slot")
+    name = F.get(text_array(names), "_slot")
     return entries.select(*present_keys, name.alias("name"), "value")

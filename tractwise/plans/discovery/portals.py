@@ -13,8 +13,8 @@ from tractwise.runtime import materialize, scratch_table
 from tractwise.sources.documents import (
     PAGE,
     catalog_fetches,
-    checked_fetches,
     current_fetches,
+    datastore_fetches,
     invalid_fetches,
     unnest_resources,
     valid_fetches,
@@ -43,7 +43,7 @@ def register_resources(catalog: DataFrame, title: str = REGISTER_TITLE) -> DataF
 def geography_resources(catalog: DataFrame, title: str = GEOGRAPHY_TITLE) -> DataFrame:
     """Each portal's first JSON resource of census sections."""
     candidates = select_resources(catalog, title, fmt="JSON", name_contains="SeccionsCensals")
-    return pick_match(candidates, ["doc_id"], ["resource_pos"])
+    return pick_match(candidates, ["municipality_code"], ["resource_pos"])
 
 
 def fetches_of(resource_docs: DataFrame, resources: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def portal_download_manifest(
 def resource_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which wanted resources never landed, and which have pages without any valid fetch."""
     manifest = download_manifest(current_catalog(read_table(spark, input_dir, "catalog_docs")))
-    fetches = checked_fetches(read_table(spark, input_dir, "resource_docs"))
+    fetches = datastore_fetches(read_table(spark, input_dir, "resource_docs"), ["_id"])
     pages = fetches.groupBy(*PAGE).agg(F.count("*").alias("fetches"), F.count_if(F.isnull("records")).alias("failed"))
     is_open = F.col("failed") == F.col("fetches")
     resources = pages.groupBy(_RESOURCE).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import column, once, quoted
-from tractwise.functions.json_arrays import records_at
+from tractwise.functions.json_arrays import has_array_at, records_at
 from tractwise.operators.ordering import pick_match
 
 PAGE = ("municipality_code", "resource_id", "page_no")
@@ -24,7 +24,6 @@ _DATASET_TYPE = "struct<id: string, title_translated: struct<en: string>, resour
 _RESOURCE_TYPE = "struct<id: string, name: string, format: string>"
 # A map keeps the fields in written order, whatever a portal calls them.
 _GEOGRAPHY_TYPE = "map<string, string>"
-_UNREAD_TYPE = "struct<unread: string>"
 
 
 def _text_record(fields: Sequence[str]) -> str:
@@ -38,7 +37,7 @@ def _with_records(docs: DataFrame, records: Column, col: str = "body") -> DataFr
 
 def _resource_fetches(docs: DataFrame, path: Sequence[str], record_type: str, other_path: Sequence[str]) -> DataFrame:
     # A page of the other kind is valid too. It has no records, but it does replace earlier fetches of the page.
-    other_kind = F.when(records_at(F.col("body"), other_path, _UNREAD_TYPE).isNotNull(), F.array())
+    other_kind = F.when(has_array_at(F.col("body"), other_path), F.array())
     return _with_records(docs, F.coalesce(records_at(F.col("body"), path, record_type), other_kind))
 
 
@@ -57,11 +56,6 @@ def geography_fetches(docs: DataFrame) -> DataFrame:
     return _resource_fetches(docs, (), _GEOGRAPHY_TYPE, _DATASTORE_PATH)
 
 
-def checked_fetches(docs: DataFrame) -> DataFrame:
-    """Parse resource pages only to tell valid from invalid ones, reading no field."""
-    return _resource_fetches(docs, _DATASTORE_PATH, _UNREAD_TYPE, ())
-
-
 def valid_fetches(fetches: DataFrame) -> DataFrame:
     """The valid fetches, with their records."""
     return fetches.filter(F.isnotnull("records")).drop("body")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.columns import once, quoted
+from tractwise.functions.columns import once, quoted, text_array
 from tractwise.functions.delimited import field_count, has_open_quote, line_fault, split_fields
 from tractwise.functions.labels import non_empty
 from tractwise.runtime import collect_bounded
@@ -42,7 +42,7 @@ class ExportFormat:
 
     def unknown_headers(self, header: Column) -> Column:
         """The names in ``header`` that are not known, from left to right."""
-        return F.array_except(header, F.lit(list(self.columns)).cast("array<string>"))
+        return F.array_except(header, text_array(self.columns))
 
     def header_problem(self, header: Column) -> Column:
         """The first reason to refuse a file with this header, or null if there is none."""
@@ -52,7 +52,7 @@ class ExportFormat:
             problem = problem.when(F.size(self.unknown_headers(header)) > 0, "unknown_header")
         problem = problem.when(F.size(F.array_distinct(names)) < F.size(names), "repeated_header")
         for alternatives in self.required:
-            problem = problem.when(~F.arrays_overlap(header, F.lit(list(alternatives))), "missing_header")
+            problem = problem.when(~F.arrays_overlap(header, text_array(alternatives)), "missing_header")
         return problem
 
 
@@ -94,7 +94,7 @@ def _locate_columns(heads: DataFrame, export_format: ExportFormat) -> DataFrame:
 
     return heads.withColumns(
         {
-            "_known": positions(F.lit(list(export_format.columns)).cast("array<string>")),
+            "_known": positions(text_array(export_format.columns)),
             "_unknown": positions(export_format.unknown_headers(F.col("header"))),
         }
     )

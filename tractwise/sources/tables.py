@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tractwise.functions.labels import first_match
+from tractwise.runtime import scratch_table
 from tractwise.sources import lookups
 from tractwise.sources.exports import read_exports_strictly
 from tractwise.sources.filesystem import Location
@@ -71,9 +72,12 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def read_export_folder(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a folder of tab-separated exports as the table of export lines ``name``. Unfit files are an error."""
+    """Read a folder of tab-separated exports as the table of export lines ``name``. Unfit files are an error.
+
+    The lines are split once and kept as Parquet, since jobs scan them several times and for a few columns each.
+    """
     rows = read_exports_strictly(FolderFiles(spark, path), LINE_FORMATS[name], _FILE_COLUMNS)
-    return rows.select(StructType.fromDDL(SCHEMAS[name]).names)
+    return scratch_table(rows.select(StructType.fromDDL(SCHEMAS[name]).names))
 
 
 def read_files(spark: SparkSession, input_dir: str, dataset: str | None = None) -> TextFiles:

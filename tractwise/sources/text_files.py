@@ -71,7 +71,7 @@ class FolderFiles:
                 F.col("_metadata.file_block_start").alias("_split"),
                 wall_time_at(F.unix_seconds("_metadata.file_modification_time")).alias("_modified"),
                 F.monotonically_increasing_id().alias("_id"),
-                F.col("value").alias("line"),
+                F.regexp_replace("value", r"\r\z", "").alias("line"),
             )
         )
         listed = literal_table(spark, ([uri] for uri in text.inputFiles()), "uri string")
@@ -107,7 +107,7 @@ class FolderFiles:
         splits = broadcast_if_small(heads.select("*", F.inline("_splits")).drop("_splits"))
         lines = (
             self._lines.join(splits, ["_uri", "_split"])
-            .withColumns({"line_no": F.col("_id") + F.col("_shift"), "line": F.regexp_replace("line", r"\r\z", "")})
+            .withColumn("line_no", F.col("_id") + F.col("_shift"))
             .drop("_uri", "_split", "_modified", "_id", "_shift")
         )
         empty_files = heads.filter(F.isnull("_splits")).drop("_splits")
