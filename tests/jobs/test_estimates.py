@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.landed import NET, atlas, write_tables
+from tests.landed import NET, atlas, census, rent, write_tables
 from tests.support import assert_rows, data_dir, duckdb_over
 from tractwise.duckdb_sql import statement
 from tractwise.plans.analysis.sketches import (
@@ -31,11 +31,12 @@ def query(input_dir: str, name: str):
     return duckdb_over(input_dir).sql(statement(name))
 
 
-def test_quantiles_are_within_half_a_percent_of_their_rank(spark, generated):
-    values = defaultdict(list)
-    for indicator, year, _, value in query(generated, "section_indicator_values").fetchall():
+@pytest.mark.parametrize("tables", ["generated", "awkward_dir"])
+def test_quantiles_are_within_half_a_percent_of_their_rank(spark, request, tables):
+    input_dir, values = request.getfixturevalue(tables), defaultdict(list)
+    for indicator, year, _, value in query(input_dir, "section_indicator_values").fetchall():
         values[indicator, year].append(value)
-    rows = approx_indicator_quantiles(spark, generated).collect()
+    rows = approx_indicator_quantiles(spark, input_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted((*key, len(group)) for key, group in values.items())
     for indicator, year, sections, *estimates in rows:
         group = np.array(values[indicator, year])
@@ -89,6 +90,19 @@ def test_income_model_beats_the_mean_and_never_sees_test_incomes(spark, generate
     assert_rows(income_estimate_model(spark, str(tmp_path)).select(predictions), scored.select(predictions).collect())
 
 
+def test_income_model_copes_with_few_and_awkward_rows(spark, awkward_dir):
+    scored = income_estimate_model(spark, awkward_dir)
+    inhabited = query(awkward_dir, "inhabited_sections").select("section_id, year, net_income").fetchall()
+    assert_rows(scored.filter("predicted BETWEEN 1 AND 1e6").select("section_id", "year", "net_income"), inhabited)
+
+
+def test_a_single_training_income_is_predicted_everywhere(spark, tmp_path):
+    sections = ["0801901001", "0801901002"]
+    tables = {"atlas_rows": [atlas(sections[0], "9.000")], "census_rows": [census(place, "50") for place in sections]}
+    scored = income_estimate_model(spark, write_tables(tmp_path, **tables))
+    assert_rows(scored.select("role", F.bround("predicted")), [("train", 9000.0), ("withheld", 9000.0)])
+
+
 def test_typology_is_tight_and_repeatable(spark, generated, tmp_path, configure):
     lines = query(generated, "atlas_lines").filter("year = 2023 AND level = 'Sections'").df()
     features = lines.pivot_table("value", "section_id", "indicator", "min")[list(FEATURES.values())].dropna()
@@ -133,6 +147,14 @@ def test_rent_forecast_beats_no_change_without_seeing_the_year(spark, tmp_path,
     assert_rows(rent_index_forecast(spark, str(tmp_path)).drop("actual"), forecasts.drop("actual").collect())
 
 
+def test_steady_growth_is_forecast_despite_gaps_and_repeats(spark, tmp_path):
+    series = {2018: "7", 2020: "100", 2021: "110", 2022: "121"}
+    steady = [rent("0801901", total, year) for year, total in series.items()]
+    others = [rent("0801902", "..", 2021), rent("0801902", "200"), rent("0801903", "0"), rent("0801904", "90", 2021)]
+    forecasts = rent_index_forecast(spark, write_tables(tmp_path, rent_rows=steady * 2 + others))
+    assert_rows(forecasts.select("district_code", F.bround("forecast", 2)), [("01", 133.1), ("02", 220.0)])
+
+
 def test_smoothing_follows_a_trend_and_averages_noise():
     assert smoothed_next([]) == 0
     assert smoothed_next([1, 2, 3, 4]) == 4

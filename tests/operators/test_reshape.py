@@ -54,6 +54,15 @@ def test_relabelling_finds_a_column_by_its_exact_label(table):
         reshape.relabel(wide, ["k"], {"x": "X"})
 
 
+def test_a_very_wide_table_set_still_needs_every_table(table):
+    rows = [("P", 1, place, f"n{number}", number + copy) for place in "ab" for number in range(200) for copy in (0, 1)]
+    lines = table("scope string, table_no int, place string, name string, value int", [*rows, ("P", 2, "a", "n7", -1)])
+    tables = TableSet(lines, "scope", ["name"], lambda df: df)
+    wide = tables.inner_join(["place"], reshape.column_names(tables.names()))
+    expected = [("P", "a", f"n{number}", number) for number in range(200)]
+    assert_rows(reshape.unpivot_indicators(wide, ["scope", "place"], "int"), expected)
+
+
 LINES = st.tuples(
     st.sampled_from("PQ"),
     st.integers(1, 3),

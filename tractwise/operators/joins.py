@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.columns import column, quoted
 from tractwise.functions.places import PLACE
 from tractwise.operators.ordering import distinct_in_order
-from tractwise.runtime import broadcast_if_small, is_small, scratch_table
+from tractwise.runtime import broadcast_if_small, is_small, materialize, scratch_table
 
 # A key is hot if it holds more than one part in this many of the rows, so there are fewer hot keys than this.
 _FAIR_SHARES = 2_000
@@ -67,7 +67,7 @@ def expand_to_provinces(df: DataFrame, dimension: DataFrame, key: str = "communi
     Spark cannot broadcast in a full outer join, and a shuffle on nineteen keys would be lopsided, so the two halves
     are built separately. ``df`` is read twice.
     """
-    with_rows = df.join(broadcast_if_small(dimension), key, "left")
+    with_rows = join_lookup(df, dimension, [key], "left")
     without_rows = dimension.join(df.select(quoted(key)).distinct(), key, "left_anti")
     return with_rows.unionByName(without_rows, allowMissingColumns=True)
 
@@ -93,10 +93,8 @@ def decode_dimensions(
     Of several labels for one code the smallest counts, so no row is ever doubled. A code without a label stays.
     """
     entries = dictionary.filter(column(name_col).isin(list(columns)))
-    labels = entries.groupBy(column(name_col).alias("_field"), column(code_col).alias("_code")).agg(
-        F.min(quoted(label_col)).alias("_label")
-    )
-    labels = broadcast_if_small(labels)
+    codes = entries.groupBy(column(name_col).alias("_field"), column(code_col).alias("_code"))
+    labels = broadcast_if_small(materialize(codes.agg(F.min(quoted(label_col)).alias("_label"))))
     for name in columns:
         known = labels.filter(F.col("_field") == name).drop("_field")
         decoded = df.join(known, column(name) == F.col("_code"), "left")
@@ -111,5 +109,5 @@ def translate_by_position(df: DataFrame, col: str, labels: DataFrame, order_by:
     the list keep their own text as label.
     """
     values = distinct_in_order(df.filter(column(col).isNotNull()), col, order_by)
-    translations = broadcast_if_small(values.join(labels.select("position", "label"), "position", "left"))
-    return df.join(translations, col, "left").withColumn("label", F.coalesce("label", quoted(col)))
+    translations = materialize(values.join(labels.select("position", "label"), "position", "left"))
+    return join_lookup(df, translations, [col], "left").withColumn("label", F.coalesce("label", quoted(col)))

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import column, quoted, text_array
+from tractwise.operators.aggregation import dedupe_observations
 from tractwise.runtime import collect_bounded, literal_table
 from tractwise.vocabulary import NAME_SEPARATOR, TOTAL
 
 MAX_COLUMNS = 10_000
 
-# Up to this width, testing every row against every label costs less than the second shuffle of Spark's pivot.
-_SINGLE_PASS_COLUMNS = 150
+# One aggregate per column beats a second shuffle while Spark still compiles the stage, which it does up to 100 fields.
+_SINGLE_PASS_COLUMNS = 85
 
 
 def name_indicators(df: DataFrame, dims: Sequence[str], subgroups: Mapping[str, str], out: str = "name") -> DataFrame:
@@ -98,6 +99,31 @@ def _refuse_repeats(df: DataFrame, keys: Sequence[str], col: str, value: str) ->
     return cells.withColumn(value, F.when(F.col("_rows") > 1, refusal).otherwise(column(value)))
 
 
+def spread_slots(
+    df: DataFrame, keys: Sequence[str], value: str, columns: Mapping[str, str], *summaries: Column
+) -> DataFrame:
+    """One row per ``keys``, whose n-th column holds the smallest ``value`` of the rows with ``_slot`` n.
+
+    ``columns`` maps labels to column names, in slot order. ``summaries`` are further aggregates of the other columns of
+    ``df``, which must not depend on how often a row is repeated.
+    """
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"Found more than {MAX_COLUMNS:,} column labels.")
+    key_columns, figure = list(map(quoted, keys)), quoted(value)
+
+    def cells(expression: Callable[[int], str]) -> list[Column]:
+        return [labelled(F.expr(expression(slot)), *naming) for slot, naming in enumerate(columns.items())]
+
+    if len(columns) <= _SINGLE_PASS_COLUMNS:
+        smallest = cells(lambda slot: f"min({figure}) FILTER (WHERE _slot = {slot})")
+        return df.groupBy(key_columns).agg(F.count("*").alias("_rows"), *summaries, *smallest).drop("_rows")
+
+    # Once repeats are gone, a row's map has at most one entry per column.
+    entries = F.expr(f"map_from_entries(collect_list(struct(_slot, {figure})) FILTER (WHERE _slot IS NOT NULL))")
+    sparse = dedupe_observations(df, value).groupBy(key_columns).agg(*summaries, entries.alias("_cells"))
+    return sparse.select("*", *cells(lambda slot: f"_cells[{slot}]")).drop("_cells")
+
+
 def pivot_series(
     df: DataFrame,
     keys: Sequence[str],
@@ -112,19 +138,13 @@ def pivot_series(
     Passing ``labels`` fixes the columns and saves the scan that finds them. Of several figures for one cell the
     smallest is kept, unless ``strict`` makes that an error.
     """
-    labels = find_labels(df, col) if labels is None else list(labels)
+    labels = find_labels(df, col) if labels is None else list(dict.fromkeys(labels))
     if strict:
         df = _refuse_repeats(df, keys, col, value)
     slots = literal_table(df.sparkSession, enumerate(labels), "_slot int, _label string")
-    groups = df.join(F.broadcast(slots), column(col) == F.col("_label"), "left").groupBy(*map(quoted, keys))
-    if len(labels) > _SINGLE_PASS_COLUMNS:
-        wide = groups.pivot("_slot", list(range(len(labels)))).agg(F.min(quoted(value)))
-    else:
-        cells = (f"min({quoted(value)}) FILTER (WHERE _slot = {slot}) AS `{slot}`" for slot in range(len(labels)))
-        wide = groups.agg(F.count("*"), *map(F.expr, cells))
-    names = column_names((prefix + label for label in labels), keys)
-    values = [labelled(F.expr(f"`{slot}`"), label, name) for slot, (label, name) in enumerate(names.items())]
-    return wide.select(*map(quoted, keys), *values)
+    slotted = df.join(F.broadcast(slots), column(col) == F.col("_label"), "left")
+    columns = column_names((prefix + label for label in labels), keys)
+    return spread_slots(slotted.select(*map(quoted, [*keys, value]), "_slot"), keys, value, columns)
 
 
 def pivot_indicators(

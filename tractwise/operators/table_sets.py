@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tractwise.operators.joins import join_null_safe
-from tractwise.operators.reshape import MAX_COLUMNS, labelled
+from tractwise.operators.reshape import MAX_COLUMNS, spread_slots
 from tractwise.runtime import collect_bounded, literal_table
 
 # Room for the widest possible table in each of about fifty provinces.
@@ -70,13 +70,11 @@ class TableSet:
         owns the name; other tables never fill its gaps.
         """
         numbers = sorted(set().union(*self.tables.values()))
-        seen = ", ".join(f"max(table_no) FILTER (WHERE table_no = {number})" for number in numbers)
-        values = [
-            labelled(F.expr(f"min(value) FILTER (WHERE _slot = {slot})"), label, name)
-            for slot, (label, name) in enumerate(columns.items())
-        ]
+        sightings = ", ".join(f"max(table_no) FILTER (WHERE table_no = {number})" for number in numbers)
+        seen = F.expr(f"CAST(array({sightings}) AS array<int>) AS _seen")
         slotted = join_null_safe(self._lines, F.broadcast(self._slots(list(columns))), self._entry, "left")
-        wide = slotted.groupBy(self._scope, *keys).agg(F.expr(f"CAST(array({seen}) AS array<int>) AS _seen"), *values)
+        place = [self._scope, *keys]
+        wide = spread_slots(slotted.select(*place, "table_no", "_slot", "value"), place, "value", columns, seen)
         return (
             wide.join(F.broadcast(self._expected_tables()), self._scope)
             .withColumn("missing_tables", F.array_except("_expected", "_seen"))

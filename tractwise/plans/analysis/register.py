@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractwise.functions.labels import first_match
 from tractwise.functions.numbers import weighted_mean
 from tractwise.functions.periods import to_local
 from tractwise.functions.places import DISTRICT
+from tractwise.operators.cleaning import with_costly_columns
 from tractwise.plans.analysis.figures import section_counts
 from tractwise.plans.datasets.register import OLDEST_AGE, neighborhood_rows
 from tractwise.sources.tables import read_table
@@ -40,7 +40,7 @@ def register_median_age(spark: SparkSession, input_dir: str) -> DataFrame:
     snapshot = [*DISTRICT, "neighborhood_code", "date_start"]
     years, people = F.col("years"), F.col("people")
     rows = neighborhood_rows(spark, input_dir)
-    aged = rows.withColumn("years", first_match(F.col("age"), r"\A([0-9]+)").try_cast("int"))
+    aged = with_costly_columns(rows, {"years": F.regexp_extract("age", r"\A[0-9]*", 0).try_cast("int")})
     ages = aged.filter((people > 0) & (years <= OLDEST_AGE)).groupBy(*snapshot, "years")
     pyramid = ages.agg(F.sum(people).alias("people"))
     everyone = Window.partitionBy(snapshot)

@@ -144,7 +144,10 @@ def atlas_levels(
 
 def _build(spark: SparkSession, input_dir: str, folder: JobFolder) -> None:
     atlas_rows = read_table(spark, input_dir, "atlas_rows")
-    wide = with_headers(wide_atlas(atlas_rows).withColumn(_FOLDER, F.col("province_code")))
+
+    def wide() -> DataFrame:
+        return with_headers(wide_atlas(atlas_rows).withColumn(_FOLDER, F.col("province_code")))
+
     folder.publish(wide, "tsv", [_FOLDER], quarantine={"unusable_lines": unusable_lines(atlas_rows)})
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tractwise.operators.projection import move_to_front, project_columns, renam
 from tractwise.plans.datasets.dataset import Dataset
 from tractwise.plans.discovery.portals import REGISTER_TITLE, current_catalog, fetches_of, register_resources
 from tractwise.plans.loads.records import REGISTER_FIELDS, current_records
-from tractwise.runtime import scratch_table
+from tractwise.runtime import concurrently, scratch_table
 from tractwise.sources.documents import catalog_fetches, datastore_fetches, invalid_fetches
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
@@ -172,18 +173,19 @@ def register_levels(table: StoredTable) -> dict[str, DataFrame]:
 def publish_register(spark: SparkSession, input_dir: str, folder: JobFolder, spec: RegisterSpec = POPULATION) -> None:
     """Harmonise a register into ``folder``, with its invalid fetches, rejected records and dictionary report."""
     fetches = register_fetches(spark, input_dir, spec)
-    # Details, totals and rejects all start from the records, whose JSON is thus parsed once.
-    records = scratch_table(current_records(fetches))
     dictionary = read_table(spark, input_dir, "register_dictionary")
-    folder.publish(
-        harmonise_register(records, dictionary, spec),
-        quarantine={
-            "invalid_catalogs": invalid_fetches(catalog_fetches(read_table(spark, input_dir, "catalog_docs"))),
-            "invalid_fetches": invalid_fetches(fetches),
-            "rejected_records": rejected_records(records, spec),
-        },
-        reports={"repeated_codes": repeated_codes(dictionary)},
-    )
+
+    def check_sources() -> None:
+        catalogs = catalog_fetches(read_table(spark, input_dir, "catalog_docs"))
+        folder.record(
+            quarantine={"invalid_catalogs": invalid_fetches(catalogs), "invalid_fetches": invalid_fetches(fetches)},
+            reports={"repeated_codes": repeated_codes(dictionary)},
+        )
+
+    # Details, totals and rejects all start from the records, which are therefore stored.
+    records, _ = concurrently(spark, [partial(scratch_table, current_records(fetches)), check_sources])
+    rejected = {"rejected_records": rejected_records(records, spec)}
+    folder.publish(partial(harmonise_register, records, dictionary, spec), quarantine=rejected)
 
 
 REGISTER = Dataset("register_harmonise", publish_register, register_levels, StoredTable.read)
