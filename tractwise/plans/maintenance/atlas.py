@@ -122,6 +122,15 @@ def _history_by_joins(landings: DataFrame) -> DataFrame:
     return join_null_safe(closed, starts, CELL).withColumn("version", version).select(*_HISTORY)
 
 
+def _crowded_cells(lines: DataFrame, limit: int) -> DataFrame | None:
+    """The hashes of the cells that may have landed at more than ``limit`` different times, if there are any."""
+    # No cell has more landing times than the whole table, whose count takes just one column.
+    if lines.select("landed_at").distinct().count() <= limit:
+        return None
+    crowded = materialize(lines.groupBy(cell_hash()).count().filter(F.col("count") > limit).drop("count"))
+    return None if crowded.isEmpty() else crowded
+
+
 def value_history(lines: DataFrame, max_window_rows: int = _MAX_WINDOW_ROWS) -> DataFrame:
     """One row per cell and change of its figure, with ``version``, ``valid_from`` and ``valid_to``.
 
@@ -129,8 +138,8 @@ def value_history(lines: DataFrame, max_window_rows: int = _MAX_WINDOW_ROWS) ->
     ``max_window_rows`` of them.
     """
     landings = dedupe_observations(lines.select(*CELL, F.col("landed_at").alias("valid_from"), "value"), "value")
-    crowded = materialize(lines.groupBy(cell_hash()).count().filter(F.col("count") > max_window_rows).drop("count"))
-    if crowded.isEmpty():
+    crowded = _crowded_cells(lines, max_window_rows)
+    if crowded is None:
         return _history_by_window(landings)
     in_crowded_cells, others = _split_cells(landings, crowded)
     return _history_by_window(others).union(_history_by_joins(in_crowded_cells))
