@@ -46,6 +46,14 @@ def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path, configure):
     assert_rows(rows, [(export, line, str(export), str(line)) for export in (7, 8) for line in range(2, 500)])
 
 
+def test_files_of_the_same_name_stay_different_exports(spark, tmp_path):
+    for name in ("table_no=1/7.tsv", "table_no=2/7.tsv", "table_no=2/8.tsv", "table_no=2/latest.tsv"):
+        write_export(tmp_path / "census_rows" / "edition=2" / name, "Secciones;Total", "0801901001;5")
+    rows = read_table(spark, str(tmp_path), "census_rows")
+    assert_rows(rows.groupBy("export_id").count().select("count"), [[1]] * 4)
+    assert_rows(rows.filter("export_id = 8").select("edition", "table_no"), [(2, 2)])
+
+
 @pytest.mark.parametrize(
     ("name", "header", "problem"),
     [

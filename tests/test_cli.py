@@ -30,3 +30,17 @@ def test_run_prints_where_the_result_is(awkward_dir, tmp_path, capsys, job):
     cli.main(["run", job, "--input", awkward_dir, "--output", str(tmp_path), "--format", "tsv"])
     files = Path(capsys.readouterr().out.strip()).glob("*.csv")
     assert any(len(file.read_text().splitlines()) > 1 for file in files)
+
+
+def test_options_reach_the_job_and_findings_are_mentioned(spark, awkward_dir, tmp_path, capsys):
+    folders = ["--input", awkward_dir, "--output", str(tmp_path)]
+    cli.main(["run", "datastore_records", *folders, "--set", "fields=SEXE,Valor"])
+    printed = capsys.readouterr()
+    assert spark.read.parquet(printed.out.strip()).columns[-2:] == ["sexe", "valor"]
+    assert f"4 rows in {tmp_path}/datastore_records/quarantine/invalid_fetches" in printed.err
+
+
+@pytest.mark.parametrize("setting", ["nope=1", "strict=perhaps", "strict"])
+def test_a_bad_option_is_refused_before_anything_runs(setting):
+    with pytest.raises(SystemExit, match="Cannot set"):
+        cli.main(["run", "census_column_drift", "--input", "absent", "--output", "absent", "--set", setting])

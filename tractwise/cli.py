@@ -4,34 +4,72 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 
 from tractwise.jobs import JOB_GROUPS, JOBS
 from tractwise.plans.datasets.build import DATASETS, build_datasets, summarise_datasets
 from tractwise.session import build_session
 from tractwise.sources.outputs import JobFolder
 
+_OPTION_PARSERS = {
+    str: str,
+    int: int,
+    bool: lambda text: {"true": True, "false": False}[text],
+    tuple: lambda text: tuple(text.split(",")),
+}
+
+
+def _options(job: Callable) -> dict[str, object]:
+    """The parameters of a job that can be set from the command line, with their defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: default for name, default in defaults.items() if type(default) in _OPTION_PARSERS}
+
+
+def _parse_options(job: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """Read ``name=value`` pairs, taking each value's type from the parameter's default."""
+    defaults, options = _options(job), {}
+    for setting in settings:
+        try:
+            name, text = setting.split("=", 1)
+            options[name] = _OPTION_PARSERS[type(defaults[name])](text)
+        except (KeyError, ValueError):
+            raise SystemExit(f"Cannot set {setting!r}; {job.__name__} takes {defaults or 'no options'}.") from None
+    return options
+
+
+def _print_findings(folder: JobFolder) -> None:
+    for name, rows in folder.findings().items():
+        if rows:
+            print(f"{rows:,} rows in {folder.path}/{name}", file=sys.stderr)
+
 
 def _list(_arguments: argparse.Namespace) -> None:
     for group, jobs in JOB_GROUPS.items():
         print(f"{group}:")
         for job in jobs:
-            print(f"  {job.__name__}: {inspect.getdoc(job).splitlines()[0]}")
+            options = "".join(f" [{name}]" for name in _options(job))
+            print(f"  {job.__name__}: {inspect.getdoc(job).splitlines()[0]}{options}")
 
 
 def _build(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.local)
     reused = build_datasets(spark, arguments.input, arguments.output, arguments.datasets or None, arguments.rebuild)
     summarise_datasets(spark, arguments.output, reused).show(truncate=False)
+    for name in reused:
+        _print_findings(JobFolder(spark, name, arguments.output))
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.local)
     job = JOBS[arguments.job]
-    stores = "output_dir" in inspect.signature(job).parameters
-    rows = job(spark, arguments.input, arguments.output) if stores else job(spark, arguments.input)
-    result = JobFolder(spark, arguments.job, arguments.output).side_table("result")
-    result.replace(rows, arguments.format)
+    options = _parse_options(job, arguments.settings)
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = arguments.output
+    spark = build_session(arguments.local)
+    folder = JobFolder(spark, arguments.job, arguments.output)
+    result = folder.side_table("result")
+    result.replace(job(spark, arguments.input, **options), arguments.format)
+    _print_findings(folder)
     print(*result.data_folders())
 
 
@@ -53,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[folders], help="run one job and print the folder of its result")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--format", choices=["parquet", "tsv", "csv"], default="parquet")
+    run.add_argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE", help="a job option")
     run.set_defaults(command=_run)
     return parser
 

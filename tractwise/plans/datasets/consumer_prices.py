@@ -46,6 +46,12 @@ def label_classes(lines: DataFrame, classes: DataFrame) -> DataFrame:
     return matched.withColumn("label", label).drop("code")
 
 
+def national_table(labelled: DataFrame) -> DataFrame:
+    """One row per month of the labelled index lines, and one column per class with its smallest figure."""
+    wide = pivot_series(labelled, ["year", "month"], "label", "value", _COLUMN_PREFIX)
+    return wide.select(F.lit(COUNTRY_CODE).alias("country_code"), "*")
+
+
 def consumer_price_levels(table: StoredTable) -> dict[str, DataFrame]:
     """The stored index as its one ``National`` table."""
     return {"National": table.read()}
@@ -54,12 +60,11 @@ def consumer_price_levels(table: StoredTable) -> dict[str, DataFrame]:
 def _build(spark: SparkSession, input_dir: str, folder: JobFolder) -> None:
     lines = index_lines(read_table(spark, input_dir, "cpi_rows"))
     labelled = label_classes(lines.filter(F.isnotnull("month")), read_table(spark, input_dir, "cpi_classes"))
-    wide = pivot_series(labelled, ["year", "month"], "label", "value", _COLUMN_PREFIX)
     reports = {
         "bad_periods": lines.filter(F.isnull("month")).select("export_id", "line_no", "periodo"),
         "repeated_figures": repeated_figures(labelled, ["year", "month", "label"], "value"),
     }
-    folder.publish(with_headers(wide.select(F.lit(COUNTRY_CODE).alias("country_code"), "*")), "tsv", reports=reports)
+    folder.publish(lambda: with_headers(national_table(labelled)), "tsv", reports=reports)
 
 
 def _rows(table: StoredTable) -> DataFrame:

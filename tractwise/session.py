@@ -30,6 +30,7 @@ _LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
 }
 
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.runtime import concurrently, scratch_path
+from tractwise.sources.filesystem import Location
 from tractwise.sources.store import StoredTable, Version
 
 NamedTables = Mapping[str, DataFrame] | None
@@ -33,6 +34,15 @@ class JobFolder:
     def report(self, name: str) -> StoredTable:
         return self.side_table(f"reports/{name}")
 
+    def findings(self) -> dict[str, int]:
+        """The number of rows in each stored quarantine and report."""
+        names = [
+            f"{kind}/{name}"
+            for kind in ("quarantine", "reports")
+            for name in Location(self.spark, f"{self.path}/{kind}").children()
+        ]
+        return {name: self.side_table(name).read().count() for name in names if self.side_table(name).is_complete()}
+
     def record(self, *, quarantine: NamedTables = None, reports: NamedTables = None) -> None:
         """Store rejected input and reports."""
         concurrently(self.spark, self._side_writes(quarantine, reports))

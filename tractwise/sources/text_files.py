@@ -53,12 +53,18 @@ def _folder_number(name: str, default: int) -> Column:
     return F.coalesce(first_match(F.col("path"), f".*/{name}=([0-9]+)/").cast("int"), F.lit(default))
 
 
+def _export_id() -> Column:
+    hashed = F.xxhash64("path")
+    named = F.coalesce(first_match(F.col("path"), r"/([0-9]{1,18})(?:\.[^/]*)?\z").cast("bigint"), hashed)
+    return F.when(F.count("*").over(Window.partitionBy(named)) == 1, named).otherwise(hashed)
+
+
 class FolderFiles:
     """UTF-8 files below one or more paths. Large files are read in splits, by many tasks.
 
     Folders named ``table_no=<n>`` and ``edition=<n>`` give their files those numbers (1 and 0 otherwise). A file named
-    by digits, such as ``30824.tsv``, has them as its ``export_id``; any other gets a hash of its path. ``extra``
-    derives further columns from the ``path``.
+    by digits, such as ``30824.tsv``, has them as its ``export_id``, unless another file has the same; any other gets
+    a hash of its path. ``extra`` derives further columns from the ``path``.
     """
 
     def __init__(self, spark: SparkSession, paths: str | Sequence[str], extra: Mapping[str, Column] | None = None):
@@ -77,16 +83,13 @@ class FolderFiles:
         listed = literal_table(spark, ([uri] for uri in text.inputFiles()), "uri string")
         # A file of no bytes has no split, but still gets a row.
         files = listed.select(_comparable_path(F.col("uri"))).join(self._scanned_files(), "path", "left")
-        named_id = first_match(F.col("path"), r"/([0-9]{1,18})(?:\.[^/]*)?\z").cast("bigint")
-        self.heads = materialize(files).withColumns(
-            {
-                "export_id": F.coalesce(named_id, F.xxhash64("path")),
-                "table_no": _folder_number("table_no", 1),
-                "edition": _folder_number("edition", 0),
-                "header_line": first_line(F.col("header_line")),
-                **(extra or {}),
-            }
-        )
+        described = {
+            "export_id": _export_id(),
+            "table_no": _folder_number("table_no", 1),
+            "edition": _folder_number("edition", 0),
+            "header_line": first_line(F.col("header_line")),
+        }
+        self.heads = materialize(files.withColumns({**described, **(extra or {})}))
 
     def _scanned_files(self) -> DataFrame:
         """Per file, its first line and, for each split, what to add to a line's id to get its number."""
