@@ -155,6 +155,8 @@ _PRICES = [
     price("2021M04", "104"),
     price("2022M01", "110"),
     price("2022M02", "0"),
+    price("2017M06", "94"),
+    price("2018M06", "96"),
     price("2021M02", "2,0", tipo_de_dato="Variación mensual"),
     price("2022M01", "9,0", tipo_de_dato="Variación anual"),
     price("2021M01", "123", "0112 Carne"),

@@ -39,7 +39,7 @@ def contiguous_areas(sections: DataFrame, geography: DataFrame) -> DataFrame:
     def node(kind: str, name: str) -> Column:
         return F.concat_ws("/", F.col("year").cast("string"), "municipality_code", F.lit(kind), name)
 
-    outlines = geography.select(section_id(), outline_points(F.col("geometry_etrs89")).alias("points"))
+    outlines = geography.select(section_id(), outline_points(F.col("geometry_etrs89")).alias("points")).distinct()
     outlined = materialize(sections.join(outlines, "section_id").withColumn("node", node("section", "section_id")))
     edges = outlined.withColumn("point", F.explode("points")).select("node", node("point", "point"))
     components = connected_components(edges.toDF("source", "target"))

@@ -27,6 +27,7 @@ FEATURES = {
 
 _SCORES = [f"{name}_score" for name in FEATURES]
 _SECTIONS_PER_TASK = 250_000
+_MIN_TASKS = 4
 # K-means may settle in a poor local optimum, so the best of several seeded starts is kept.
 _STARTS = 4
 
@@ -43,7 +44,7 @@ def _standardise(sections: DataFrame) -> DataFrame:
         score: (F.col(name) - mean) / deviation if varies else F.lit(0.0)
         for score, name, (mean, deviation, varies) in zip(_SCORES, FEATURES, statistics)
     }
-    partitions = max(1, math.ceil(count / _SECTIONS_PER_TASK))
+    partitions = max(_MIN_TASKS, math.ceil(count / _SECTIONS_PER_TASK))
     laid_out = sections.repartition(partitions, "section_id").sortWithinPartitions("section_id").withColumns(scores)
     return materialize(VectorAssembler(inputCols=_SCORES, outputCol="features").transform(laid_out))
 
