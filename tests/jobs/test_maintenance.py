@@ -90,3 +90,8 @@ def test_a_refetched_page_replaces_its_records(spark, tmp_path, stop_at_commit):
     assert_rows(register_page_merge(spark, landed, tmp_path), [("08019", "r1", 0, 3, 1, 5)])
     assert_rows(page_records(folder.table.read()).select("Valor"), [["5"]])
     assert_rows(folder.quarantine("invalid_fetches").read().select("doc_id"), [[4]])
+
+
+def test_a_page_fetched_twice_in_the_very_first_batch_is_stored_once(spark, tmp_path):
+    landed = write_tables(tmp_path, resource_docs=[fetch(2, records(record("5"))), fetch(1, records(record("9")))])
+    assert_rows(register_page_merge(spark, landed), [("08019", "r1", 0, 2, 1, 5)])

@@ -35,6 +35,13 @@ def test_a_stream_that_stops_midway_loses_and_doubles_nothing(spark, awkward_dir
     assert_matches_sql(JOBS[job](spark, str(tmp_path / "in"), tmp_path), duckdb_over(awkward_dir), statement(job))
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_one_single_batch_gives_the_same_table(spark, awkward_dir, tmp_path, job):
+    for name in STREAMS[job]:
+        write_file(tmp_path / f"{name}.parquet" / "all.parquet", name, AWKWARD_TABLES[name])
+    assert_matches_sql(JOBS[job](spark, str(tmp_path)), duckdb_over(awkward_dir), statement(job))
+
+
 def test_a_total_disappears_with_its_last_record(spark, tmp_path):
     def totals_after(doc_id: int, *items: dict):
         file = tmp_path / "resource_docs.parquet" / f"{doc_id}.parquet"

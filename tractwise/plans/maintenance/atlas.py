@@ -73,8 +73,10 @@ def _revise(stored: DataFrame, lines: DataFrame) -> DataFrame:
 def merge_revisions(table: StoredTable, atlas_rows: DataFrame, batch: str | None = None) -> None:
     """Merge landed lines into a table of cells, rewriting only their years. Order and repeats do not matter."""
     lines = usable_lines(atlas_rows).select(*_VERSIONED_CELL)
-    updates = scratch_table(lines) if table.is_complete() else newest_figures(lines)
-    table.merge(updates, "year", _revise, batch, rebalance=False)
+    if table.is_complete():
+        table.merge(scratch_table(lines), "year", _revise, batch, rebalance=False)
+    else:
+        table.merge(lines, "year", lambda _nothing, first: newest_figures(first), batch, rebalance=False)
 
 
 def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -170,10 +170,10 @@ class StoredTable:
     ) -> list[str]:
         """Rewrite the partitions that ``updates`` touches as ``combine(stored, updates)``, and return them.
 
-        The first updates become the table as they are. Later ones are read twice, so they should be cheap to compute.
+        A table that does not exist yet counts as empty. Otherwise ``updates`` is read twice, and should be stored.
         """
         if not self.is_complete():
-            first = self.stage(updates, partition_by=[partition_column], rebalance=rebalance)
+            first = self.stage(combine(updates.limit(0), updates), partition_by=[partition_column], rebalance=rebalance)
             self.commit(first.including(batch))
             return list(first.folders)
         found = collect_bounded(updates.select(quoted(partition_column)).distinct(), MAX_PARTITIONS, "partitions")
