@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,9 +21,24 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A constant array, with dicts for structs. Unlike ``F.lit``, it is typed and is one expression however long."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def text_array(values: Iterable[str]) -> Column:
-    """A constant array of texts. Unlike ``F.lit``, it is typed even if empty and is one expression however long."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    return constant_array(values, "string")
+
+
+def count_at_most(ascending: Sequence, element_type: str, value: Column) -> Column:
+    """How many of the ``ascending`` constants are at most ``value``, found by binary search."""
+    constants = constant_array(ascending, element_type)
+    steps = constant_array([1 << power for power in reversed(range(len(ascending).bit_length()))], "int")
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(constants, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def all_present(names: Iterable[str]) -> Column:

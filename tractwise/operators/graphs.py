@@ -56,7 +56,8 @@ def nearest_roots(edges: DataFrame, roots: DataFrame, block_edges: int = BLOCK_E
 def _leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
     """For each node, the first, in an order shuffled by ``seed``, of the nodes that some block connects it to."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
-    proposals = _per_block(ranked, kernels.contract_block, "node string, leader string, rank bigint", block_edges)
+    ids = edges.schema["source"].dataType.simpleString()
+    proposals = _per_block(ranked, kernels.contract_block, f"node {ids}, leader {ids}, rank bigint", block_edges)
     return proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 

@@ -10,34 +10,52 @@ from pyspark.sql import functions as F
 from tractwise.functions.columns import column, quoted
 from tractwise.functions.places import PLACE
 from tractwise.operators.ordering import distinct_in_order
-from tractwise.runtime import broadcast_if_small, is_small, materialize, scratch_table
+from tractwise.runtime import broadcast_if_small, is_small, materialize
 
-# A key is hot if it holds more than one part in this many of the rows, so there are fewer hot keys than this.
-_FAIR_SHARES = 2_000
+HOT_KEY_SETTING = "spark.tractwise.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 500_000
+# A key that is not among so many hottest holds less than one part in so many of the rows.
+_SALTED_KEYS = 10_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner, left, semi or anti join of many ``rows``, any share of which may have one key, to a stored ``lookup``.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Inner, left, semi or anti join by shuffle, given the ``count`` of ``rows`` for each key that may be hot.
 
-    A small lookup is broadcast. Otherwise the keys are counted in a first pass over ``rows``; a hot key's rows are then
-    dealt out to several tasks, each of which gets a copy of that key's lookup rows.
+    A key with more rows than the session's ``spark.tractwise.hotKeyRows`` is dealt out to several tasks, each of which
+    gets a copy of its ``lookup`` rows. The salt is a hash of the row and of the task that read it, so a key is split
+    whether its rows differ or are one row repeated all over the input.
     """
     keys = list(keys)
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    counts = scratch_table(rows.groupBy(keys).agg(F.count("*").alias("_rows")))
-    fair_share = max(1, counts.agg(F.zeroifnull(F.sum("_rows"))).first()[0] / _FAIR_SHARES)
-    hot = counts.select(*keys, F.ceil(F.col("_rows") / fair_share).alias("_salts")).filter(F.col("_salts") > 1)
+    task_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    hottest = counts.filter(F.col("count") > task_rows).orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    hot = materialize(hottest.select(*map(quoted, keys), F.ceil(F.col("count") / task_rows).alias("_salts")))
+    if hot.isEmpty():
+        return rows.join(lookup, keys, how)
+    hot = broadcast_if_small(hot)
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
-        return df.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
+        return df.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.spark_partition_id() % salts)
+    hashable = [quoted(name) for name, dtype in rows.dtypes if "map<" not in dtype]
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner, left, semi or anti join of many ``rows``, any share of which may have one key, to a stored ``lookup``.
+
+    A small lookup is broadcast. Otherwise a first pass over the key columns of ``rows`` finds the hot keys for
+    :func:`join_salted`. Where the keys of ``rows`` are known to be unique, a plain join saves that pass.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, rows.groupBy(*map(quoted, keys)).count(), how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti equi-join in which null keys match, as the codes of higher levels need."""
     aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}

@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractwise.functions.columns import quoted
-from tractwise.runtime import literal_table, scratch_table
+from tractwise.functions.columns import constant_array, quoted
+from tractwise.runtime import scratch_table
 from tractwise.vocabulary import FIRST_CENSUS_YEAR
 
 
@@ -72,9 +72,9 @@ def number_rows(df: DataFrame, order_by: Sequence[str], out: str, start: int = 1
     sliced = _ordered_slices(df, order_by)
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect())
     firsts = accumulate((rows for _, _, rows in slices), initial=start)
-    shifts = [(number, first - first_id) for (number, first_id, _), first in zip(slices, firsts)]
-    shifted = sliced.join(F.broadcast(literal_table(df.sparkSession, shifts, "_slice int, _shift bigint")), "_slice")
-    return shifted.select(*map(quoted, df.columns), (F.col("_id") + F.col("_shift")).alias(out))
+    shifts = {number: first - first_id for (number, first_id, _), first in zip(slices, firsts)}
+    by_slice = constant_array(map(shifts.get, range(max(shifts, default=0) + 1)), "bigint")
+    return sliced.select(*map(quoted, df.columns), (F.col("_id") + F.get(by_slice, "_slice")).alias(out))
 
 
 def distinct_in_order(df: DataFrame, col: str, order_by: Sequence[str], out: str = "position") -> DataFrame:
