@@ -59,6 +59,16 @@ def search_block(edges: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(list(reached.values()), schema)
 
 
+def unite(leaders: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Given each node's leader, the lowest node of its group, join the groups at the two rows of ``ends``."""
+    while (leaders[ends[0]] != leaders[ends[1]]).any():
+        joined = leaders[ends]
+        np.minimum.at(leaders, joined.max(axis=0), joined.min(axis=0))
+        while (leaders != leaders[leaders]).any():
+            leaders = leaders[leaders]
+    return leaders
+
+
 def contract_block(edges: pa.Table) -> pa.Table:
     """For each ``node`` of the edges, the ``leader`` of lowest ``rank`` among the nodes that they connect it to."""
     ends, nodes = _encode(edges["source"], edges["target"])
@@ -67,12 +77,7 @@ def contract_block(edges: pa.Table) -> pa.Table:
     by_rank = np.argsort(ranks)
     nodes, ranks, ends = nodes.take(by_rank), ranks[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
 
-    leaders = np.arange(len(nodes))
-    while (leaders[ends[0]] != leaders[ends[1]]).any():
-        joined = leaders[ends]
-        np.minimum.at(leaders, joined.max(axis=0), joined.min(axis=0))
-        while (leaders != leaders[leaders]).any():
-            leaders = leaders[leaders]
+    leaders = unite(np.arange(len(nodes)), ends)
     return pa.table({"node": nodes, "leader": nodes.take(leaders), "rank": ranks[leaders]})
 
 
