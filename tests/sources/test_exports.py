@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.awkward_tables import AWKWARD_TABLES, BOM
 from tests.landed import write_export
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from tractwise.plans.loads.files import census_files_load, electricity_use_load, section_indicators_load
 from tractwise.plans.quality.files import export_file_check
 from tractwise.sources.exports import UnfitExportError, scan_csv, scan_tsv
@@ -22,6 +22,12 @@ def test_files_of_different_layouts_line_up_by_header(spark, tmp_path):
     assert_rows(rows, [*expected, ("011", None, None)])
 
 
+def test_a_scan_reads_the_files_themselves(spark, tmp_path):
+    write_export(tmp_path / "a.tsv", "Code;Total", "008;1")
+    rows = scan_tsv(spark, str(tmp_path))
+    assert rows.inputFiles() == [(tmp_path / "a.tsv").as_uri()] and "Exchange hashpartitioning" not in plan_of(rows)
+
+
 def test_comma_separated_fields_may_be_quoted(spark, tmp_path):
     write_export(tmp_path / "a.csv", 'code,"a.name",line', '01,"Town, ""Old""",', '02,"",x')
     rows = scan_csv(spark, [str(tmp_path / "a.csv")])
@@ -32,7 +38,7 @@ def test_comma_separated_fields_may_be_quoted(spark, tmp_path):
 @pytest.mark.parametrize("line", ["1,2,3", '"1,2'])
 def test_a_line_whose_cells_cannot_be_placed_fails_the_scan(spark, tmp_path, line):
     write_export(tmp_path / "a.csv", "a,b", "1,2", line)
-    with pytest.raises(PySparkException, match="Line 3 of"):
+    with pytest.raises(PySparkException, match=f"'{line}' of .*a.csv"):
         scan_csv(spark, str(tmp_path)).collect()
 
 

@@ -14,7 +14,7 @@ from tractwise.operators.reshape import pivot_series, unpivot_indicators
 from tractwise.plans.datasets.dataset import HEADERS, Dataset, with_headers, without_headers
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
-from tractwise.sources.tables import read_table
+from tractwise.sources.tables import load_table, read_table
 from tractwise.vocabulary import COUNTRY_CODE, INDEX
 
 _COLUMN_PREFIX = "CPI 2015 base ~ Class:"
@@ -58,13 +58,14 @@ def consumer_price_levels(table: StoredTable) -> dict[str, DataFrame]:
 
 
 def _build(spark: SparkSession, input_dir: str, folder: JobFolder) -> None:
-    lines = index_lines(read_table(spark, input_dir, "cpi_rows"))
+    rows, set_aside = load_table(spark, input_dir, "cpi_rows")
+    lines = index_lines(rows)
     labelled = label_classes(lines.filter(F.isnotnull("month")), read_table(spark, input_dir, "cpi_classes"))
     reports = {
         "bad_periods": lines.filter(F.isnull("month")).select("export_id", "line_no", "periodo"),
         "repeated_figures": repeated_figures(labelled, ["year", "month", "label"], "value"),
     }
-    folder.publish(lambda: with_headers(national_table(labelled)), "tsv", reports=reports)
+    folder.publish(lambda: with_headers(national_table(labelled)), "tsv", quarantine=set_aside, reports=reports)
 
 
 def _rows(table: StoredTable) -> DataFrame:

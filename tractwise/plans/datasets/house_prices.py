@@ -14,7 +14,7 @@ from tractwise.operators.reshape import pivot_series
 from tractwise.plans.datasets.dataset import Dataset, with_headers, without_headers
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
-from tractwise.sources.tables import read_table
+from tractwise.sources.tables import load_table, read_table
 from tractwise.vocabulary import HOUSING_MARKETS
 
 MARKET_COLUMNS = dict(zip(HOUSING_MARKETS.values(), ("whole_market", "first_hand_market", "second_hand_market")))
@@ -44,14 +44,15 @@ def house_price_levels(table: StoredTable) -> dict[str, DataFrame]:
 
 
 def _build(spark: SparkSession, input_dir: str, folder: JobFolder) -> None:
-    lines = index_lines(read_table(spark, input_dir, "house_price_rows"))
+    rows, set_aside = load_table(spark, input_dir, "house_price_rows")
+    lines = index_lines(rows)
     dated = lines.filter(F.isnotnull("year"))
     reports = {
         "bad_periods": lines.filter(F.isnull("quarter")).select("export_id", "line_no", "periodo"),
         "repeated_figures": repeated_figures(dated, [*_COMMUNITY_QUARTER, "index_type"], "value"),
     }
     table = province_table(lines, read_table(spark, input_dir, "provinces"))
-    folder.publish(with_headers(table), "tsv", reports=reports)
+    folder.publish(with_headers(table), "tsv", quarantine=set_aside, reports=reports)
 
 
 def _rows(table: StoredTable) -> DataFrame:

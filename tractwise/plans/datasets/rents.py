@@ -16,7 +16,7 @@ from tractwise.operators.stacking import union_tagged
 from tractwise.plans.datasets.dataset import LEVELS, Dataset, with_headers, without_headers
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
-from tractwise.sources.tables import read_table
+from tractwise.sources.tables import load_table
 from tractwise.vocabulary import COUNTRY_CODE, INDEX
 
 _CODES = ("province_code", *DISTRICT)
@@ -45,8 +45,9 @@ def rent_levels(table: StoredTable) -> dict[str, DataFrame]:
 
 
 def _build(spark: SparkSession, input_dir: str, folder: JobFolder) -> None:
-    table = rent_table(read_table(spark, input_dir, "rent_rows"))
-    folder.publish(with_headers(table).withColumnRenamed("rental_index", _VALUE_HEADER), "tsv")
+    rows, set_aside = load_table(spark, input_dir, "rent_rows")
+    table = with_headers(rent_table(rows)).withColumnRenamed("rental_index", _VALUE_HEADER)
+    folder.publish(table, "tsv", quarantine=set_aside)
 
 
 def _rows(table: StoredTable) -> DataFrame:

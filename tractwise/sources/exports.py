@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.columns import once, quoted, text_array
-from tractwise.functions.delimited import field_count, has_open_quote, line_fault, split_fields
+from tractwise.functions.columns import once, text_array
+from tractwise.functions.delimited import field_count, first_line, has_open_quote, line_fault, split_fields
 from tractwise.functions.labels import non_empty
-from tractwise.runtime import collect_bounded
-from tractwise.sources.text_files import FolderFiles, TextFiles
+from tractwise.runtime import broadcast_if_small, collect_bounded, materialize
+from tractwise.sources.text_files import TextFiles, raw_lines
 from tractwise.vocabulary import NAME_SEPARATOR
 
 MAX_HEADERS = 10_000
 
 
 class UnfitExportError(ValueError):
-    """An export has a header that its dataset cannot accept."""
+    """An export has a header that its dataset cannot accept, or nothing says which table or edition it is."""
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,7 @@ class ExportFormat:
         separator: What separates the fields.
         allow_unknown: Whether a file may have further headers.
         unknown_column: If given, the cells under further headers are joined into this column instead of being ignored.
+        numbers: What must be known of a file besides its content: ``table_no``, ``edition`` or both.
     """
 
     columns: Mapping[str, str]
@@ -39,6 +40,11 @@ class ExportFormat:
     separator: str = "\t"
     allow_unknown: bool = False
     unknown_column: str | None = None
+    numbers: Sequence[str] = ()
+
+    def unnumbered(self) -> ExportFormat:
+        """The same format, for files whose table and edition will be taken from the menus."""
+        return replace(self, numbers=())
 
     def unknown_headers(self, header: Column) -> Column:
         """The names in ``header`` that are not known, from left to right."""
@@ -72,7 +78,8 @@ def inspect_headers(files: TextFiles, export_format: ExportFormat) -> DataFrame:
     """Add to each file its ``header`` as an array, and the ``problem`` with it, if any."""
     header = split_fields(F.col("header_line"), export_format.separator)
     split = files.heads.select("*", once(header).alias("header"))
-    return split.withColumn("problem", export_format.header_problem(F.col("header")))
+    unknown = (F.when(F.isnull(name), f"unknown_{name}") for name in export_format.numbers)
+    return split.withColumn("problem", F.coalesce(export_format.header_problem(F.col("header")), *unknown))
 
 
 def is_body_line() -> Column:
@@ -112,50 +119,83 @@ def _read_cells(lines: DataFrame, export_format: ExportFormat, keep: Sequence[st
     return lines.withColumn("_fields", split_fields(F.col("line"), export_format.separator)).select(*keep, *cells)
 
 
-def load_exports(files: TextFiles, export_format: ExportFormat) -> LoadedExports:
-    """Read every cell as text, setting unfit files and broken lines aside.
+def refused_files(files: TextFiles, export_format: ExportFormat) -> DataFrame:
+    """The files that cannot be read in this format, with the reason."""
+    unfit = inspect_headers(files, export_format).filter(F.isnotnull("problem"))
+    return unfit.selectExpr("export_id", "header_line", "problem AS reason")
 
-    Rows have ``export_id``, ``line_no``, ``table_no`` and the format's columns. An empty cell, or one that the file
-    has no column for, is null.
-    """
+
+def refuse_unfit_files(files: TextFiles, export_format: ExportFormat) -> None:
+    """Raise :class:`UnfitExportError` for the first file of a folder that cannot be read in this format."""
     heads = inspect_headers(files, export_format)
-    accepted = _locate_columns(heads.filter(F.isnull("problem")), export_format)
-    lines = body_lines(files, accepted, export_format.separator)
-    return LoadedExports(
-        rows=_read_cells(lines.filter(F.isnull("fault")), export_format, ["export_id", "line_no", "table_no"]),
-        refused_files=heads.filter(F.isnotnull("problem")).selectExpr("export_id", "header_line", "problem AS reason"),
-        broken_lines=lines.filter(F.isnotnull("fault")).selectExpr("export_id", "line_no", "line", "fault AS reason"),
-    )
+    if unfit := heads.filter(F.isnotnull("problem")).select("path", "problem", "header").first():
+        folders = "".join(f"{name}=<n>/" for name in export_format.numbers)
+        advice = f" Files belong in {folders}, unless the dataset is built from the menus." if folders else ""
+        raise UnfitExportError(f"Refused {unfit.path}: {unfit.problem} in {unfit.header}.{advice}")
 
 
-def read_exports_strictly(files: FolderFiles, export_format: ExportFormat, keep: Sequence[str] = ()) -> DataFrame:
-    """Read every non-empty line of a folder as text cells, after the file columns named in ``keep``.
+def split_exports(files: TextFiles, export_format: ExportFormat, keep: Sequence[str]) -> DataFrame:
+    """The body lines of the fit files as text cells, after the file columns named in ``keep``.
 
-    Nothing is left out: an unfit header raises :class:`UnfitExportError`, and a line with more fields than its header
-    or an unclosed quote fails the job. A line with fewer fields, such as a footnote, has nulls in its last columns.
+    A line with too few or too many fields has a ``fault`` and keeps its text as ``broken_line``. Its cells are void:
+    a line that was cut off may have lost the end of a figure.
     """
-    heads = inspect_headers(files, export_format)
-    if unfit := heads.filter(F.isnotnull("problem")).select("path", "problem", "header").first():
-        raise UnfitExportError(f"Refused {unfit.path}: {unfit.problem} in {unfit.header}.")
+    heads = inspect_headers(files, export_format).filter(F.isnull("problem"))
     lines = body_lines(files, _locate_columns(heads, export_format), export_format.separator)
-    line, separator = F.col("line"), export_format.separator
-    ambiguous = (field_count(line, separator) > F.col("header_fields")) | has_open_quote(line, separator)
-    refusal = F.raise_error(F.format_string("Line %d of %s does not fit its header.", "line_no", "path"))
-    checked = lines.withColumn("line", F.when(ambiguous, refusal).otherwise(line))
-    return _read_cells(checked, export_format, keep)
+    lines = lines.withColumn("broken_line", F.when(F.isnotnull("fault"), F.col("line")))
+    return _read_cells(lines, export_format, [*keep, "fault", "broken_line"])
+
+
+def sound_lines(lines: DataFrame) -> DataFrame:
+    """The rows of :func:`split_exports` that match their header."""
+    return lines.filter(F.isnull("fault")).drop("fault", "broken_line")
+
+
+def broken_lines(lines: DataFrame) -> DataFrame:
+    """The other rows of :func:`split_exports`, as they landed and with the reason."""
+    broken = lines.filter(F.isnotnull("fault"))
+    return broken.selectExpr("export_id", "line_no", "broken_line AS line", "fault AS reason")
+
+
+def load_exports(files: TextFiles, export_format: ExportFormat) -> LoadedExports:
+    """Read every cell as text, setting unfit files and broken lines aside.
+
+    Rows have ``export_id``, ``line_no``, ``table_no`` and the format's columns. An empty cell, or one that the file
+    has no column for, is null.
+    """
+    lines = split_exports(files, export_format, ["export_id", "line_no", "table_no"])
+    return LoadedExports(sound_lines(lines), refused_files(files, export_format), broken_lines(lines))
 
 
 def _scan(spark: SparkSession, paths: str | Sequence[str], separator: str) -> DataFrame:
-    files = FolderFiles(spark, paths)
-    headers = files.heads.select(F.posexplode(split_fields(F.col("header_line"), separator)).alias("position", "name"))
+    """Find the headers in a first pass, then read the cells straight from the files. No text is copied."""
+    lines = raw_lines(spark, paths)
+    firsts = lines.filter(F.col("_split") == 0).groupBy("_uri").agg(F.min_by("line", "_id").alias("_first"))
+    headed = firsts.withColumn("header_line", first_line(F.col("_first")))
+    heads = materialize(headed.withColumn("header", split_fields(F.col("header_line"), separator)))
+
+    headers = heads.select(F.posexplode("header").alias("position", "name"))
     leftmost = headers.filter(F.col("name") != "").groupBy("name").agg(F.min("position").alias("position"))
     found = sorted(collect_bounded(leftmost.select("position", "name"), MAX_HEADERS, "different headers"))
-    rows = read_exports_strictly(files, ExportFormat({name: name for _, name in found}, separator=separator))
-    return rows.select(*(quoted(name) for _, name in found))
+    export_format = ExportFormat({name: name for _, name in found}, separator=separator)
+    problems = heads.select("_uri", export_format.header_problem(F.col("header")).alias("problem"), "header")
+    if unfit := problems.filter(F.isnotnull("problem")).first():
+        raise UnfitExportError("Refused {}: {} in {}.".format(*unfit))
+
+    line = F.col("line")
+    layouts = broadcast_if_small(_locate_columns(heads, export_format).drop("header_line"))
+    body = lines.select("_uri", "line").join(layouts, "_uri").filter((line != "") & (line != F.col("_first")))
+    ambiguous = (field_count(line, separator) > F.size("header")) | has_open_quote(line, separator)
+    refusal = F.raise_error(F.format_string("The line '%s' of %s does not fit its header.", line, "_uri"))
+    return _read_cells(body.withColumn("line", F.when(ambiguous, refusal).otherwise(line)), export_format, ())
 
 
 def scan_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read tab-separated files into text columns named by header. Files may differ in their columns and order."""
+    """Read tab-separated files into text columns named by header. Files may differ in their columns and order.
+
+    Empty lines and repeats of a file's header are skipped. A line with fewer fields, such as a footnote, has nulls in
+    its last columns; one with more fails the job. :func:`load_exports` sets both kinds aside instead.
+    """
     return _scan(spark, paths, "\t")
 
 

@@ -1,5 +1,7 @@
 """The headers of each dataset's exports."""
 
+from dataclasses import replace
+
 from tractwise.sources.exports import ExportFormat
 
 # Each atlas table heads its indicator column with a title of its own.
@@ -17,6 +19,7 @@ ATLAS = ExportFormat(
     required=[["Municipalities"], ["Periodo"], ["Total"]],
     allow_unknown=True,
     unknown_column="indicator",
+    numbers=["table_no"],
 )
 
 CENSUS = ExportFormat(
@@ -34,6 +37,7 @@ CENSUS = ExportFormat(
         "Total": "total",
     },
     required=[["Total"], ["Sección censal", "Secciones"]],
+    numbers=["table_no"],
 )
 
 RENTS = ExportFormat(
@@ -87,7 +91,7 @@ FILE_FORMATS = {"census": CENSUS, "indicators": INDICATORS, "electricity": ELECT
 # The tables of export lines.
 LINE_FORMATS = {
     "atlas_rows": ATLAS,
-    "census_rows": CENSUS,
+    "census_rows": replace(CENSUS, numbers=["edition", "table_no"]),
     "rent_rows": RENTS,
     "house_price_rows": HOUSE_PRICES,
     "cpi_rows": CONSUMER_PRICES,

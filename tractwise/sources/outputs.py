@@ -11,7 +11,13 @@ from tractwise.runtime import concurrently, scratch_path
 from tractwise.sources.filesystem import Location
 from tractwise.sources.store import StoredTable, Version
 
-NamedTables = Mapping[str, DataFrame] | None
+# A table, or a function that makes it if that takes Spark jobs of its own, which then run beside the other writes.
+Planned = DataFrame | Callable[[], DataFrame]
+NamedTables = Mapping[str, Planned] | None
+
+
+def _rows_of(table: Planned) -> DataFrame:
+    return table if isinstance(table, DataFrame) else table()
 
 
 class JobFolder:
@@ -49,7 +55,7 @@ class JobFolder:
 
     def publish(
         self,
-        table: DataFrame | Callable[[], DataFrame],
+        table: Planned,
         fmt: str = "parquet",
         partition_by: Sequence[str] = (),
         *,
@@ -59,20 +65,21 @@ class JobFolder:
     ) -> DataFrame:
         """Store the job's table with its side tables, and return it as read back.
 
-        The table is committed last, so a complete table proves that the whole job finished. If it takes Spark
-        jobs just to plan the table, pass a function that does so, and the side tables are written meanwhile.
+        The table is committed last, so a complete table proves that the whole job finished.
         """
 
         def stage() -> Version:
-            rows = table if isinstance(table, DataFrame) else table()
-            return self.table.stage(rows, fmt, partition_by, rebalance=rebalance)
+            return self.table.stage(_rows_of(table), fmt, partition_by, rebalance=rebalance)
 
         version, *_ = concurrently(self.spark, [stage, *self._side_writes(quarantine, reports)])
         self.table.commit(version)
         return self.table.read_version(version)
 
     def _side_writes(self, quarantine: NamedTables, reports: NamedTables) -> list[Callable[[], None]]:
+        def write(target: StoredTable, table: Planned) -> None:
+            target.replace(_rows_of(table))
+
         return [
-            *(partial(self.quarantine(name).replace, rows) for name, rows in (quarantine or {}).items()),
-            *(partial(self.report(name).replace, rows) for name, rows in (reports or {}).items()),
+            *(partial(write, self.quarantine(name), table) for name, table in (quarantine or {}).items()),
+            *(partial(write, self.report(name), table) for name, table in (reports or {}).items()),
         ]

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from tractwise.functions.labels import first_match
 from tractwise.runtime import scratch_table
 from tractwise.sources import lookups
-from tractwise.sources.exports import read_exports_strictly
+from tractwise.sources.exports import broken_lines, refuse_unfit_files, refused_files, sound_lines, split_exports
 from tractwise.sources.filesystem import Location
 from tractwise.sources.formats import LINE_FORMATS
-from tractwise.sources.text_files import FolderFiles, LandedFiles, TextFiles
+from tractwise.sources.text_files import FILE_VERSION, FolderFiles, LandedFiles, TextFiles
 
 _LINE = "export_id bigint, line_no bigint, landed_at timestamp_ntz"
 SCHEMAS = {
@@ -36,48 +36,55 @@ SCHEMAS = {
 }
 
 _BUILT_IN = {"provinces": lookups.province_dimension, "cpi_classes": lookups.cpi_class_dimension}
-_FILE_COLUMNS = ("export_id", "line_no", "landed_at", "edition", "table_no")
-
-# The tables of whole documents, with their unique column.
-_DOCUMENT_IDS = {
-    "export_files": "export_id",
-    "index_pages": "page_id",
-    "catalog_docs": "doc_id",
-    "resource_docs": "doc_id",
-}
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_FILE_COLUMNS = ("export_id", "line_no", "landed_at", "edition", "table_no", *FILE_VERSION)
 
 
 def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read ``<input_dir>/<name>.parquet`` with its stated schema.
+def load_table(
+    spark: SparkSession, input_dir: str, name: str, by_menus: bool = False
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Read ``<input_dir>/<name>.parquet`` with its stated schema. Returns the rows, and by name what was set aside.
 
-    In its absence, a table of export lines is read from the tab-separated files in ``<input_dir>/<name>/``, and a
-    lookup table is replaced by the built-in one.
-    """
-    stored = Location(spark, table_path(input_dir, name))
-    if name in LINE_FORMATS and not stored.exists():
-        return read_export_folder(spark, f"{input_dir}/{name}", name)
-    if name in _BUILT_IN and not stored.exists():
-        return _BUILT_IN[name](spark)
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
-    # Documents compress well and are costly to parse, so a table too small to give each core a split is spread out.
-    cores = spark.sparkContext.defaultParallelism
-    if name in _DOCUMENT_IDS and stored.size() < cores * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(cores, _DOCUMENT_IDS[name])
-    return table
-
-
-def read_export_folder(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a folder of tab-separated exports as the table of export lines ``name``. Unfit files are an error.
-
-    The lines are split once and kept as Parquet, since jobs scan them several times and for a few columns each.
+    In the table's absence, a lookup is replaced by the built-in one, and export lines are read from the tab-separated
+    files in ``<input_dir>/<name>/``. Their broken lines are set aside. An unfit file, or one whose folder does not say
+    its table and edition, raises ``UnfitExportError``. If the caller will place the files ``by_menus``, they need no
+    such folders, and unfit ones are set aside too.
     """
-    rows = read_exports_strictly(FolderFiles(spark, path), LINE_FORMATS[name], _FILE_COLUMNS)
-    return scratch_table(rows.select(StructType.fromDDL(SCHEMAS[name]).names))
+    if name in _BUILT_IN.keys() | LINE_FORMATS.keys() and not Location(spark, table_path(input_dir, name)).exists():
+        return (_BUILT_IN[name](spark), {}) if name in _BUILT_IN else _load_folder(spark, input_dir, name, by_menus)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name)), {}
+
+
+def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """The rows of :func:`load_table`, for jobs that keep no quarantine."""
+    return load_table(spark, input_dir, name)[0]
+
+
+def read_export_lines(files: FolderFiles, name: str) -> DataFrame:
+    """The sound and broken lines of the table ``name``, with their files' versions. Unfit files are an error."""
+    refuse_unfit_files(files, LINE_FORMATS[name])
+    return split_exports(files, LINE_FORMATS[name], _FILE_COLUMNS)
+
+
+def _load_folder(
+    spark: SparkSession, input_dir: str, name: str, by_menus: bool
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    files, unnumbered = FolderFiles(spark, f"{input_dir}/{name}"), LINE_FORMATS[name].unnumbered()
+    # The lines are split once and kept as Parquet, since jobs scan them several times and for a few columns each.
+    split = split_exports(files, unnumbered, _FILE_COLUMNS) if by_menus else read_export_lines(files, name)
+    lines = scratch_table(split)
+    refused = {"refused_files": refused_files(files, unnumbered)} if by_menus else {}
+    rows = sound_lines(lines).select(StructType.fromDDL(SCHEMAS[name]).names)
+    return rows, {"broken_lines": broken_lines(lines), **refused}
+
+
+def has_files(spark: SparkSession, input_dir: str, dataset: str) -> bool:
+    """Whether there is anything for :func:`read_files` to read."""
+    paths = table_path(input_dir, "export_files"), f"{input_dir}/export_files/{dataset}"
+    return any(Location(spark, path).exists() for path in paths)
 
 
 def read_files(spark: SparkSession, input_dir: str, dataset: str | None = None) -> TextFiles:

@@ -17,6 +17,10 @@ from tractwise.functions.delimited import first_line, split_lines
 from tractwise.functions.labels import first_match
 from tractwise.functions.periods import wall_time_at
 from tractwise.runtime import broadcast_if_small, literal_table, materialize, scratch_table
+from tractwise.vocabulary import FIRST_CENSUS_YEAR
+
+# What tells one state of a file from another.
+FILE_VERSION = ("path", "file_bytes", "modified_at")
 
 
 class TextFiles(Protocol):
@@ -49,8 +53,37 @@ def _comparable_path(uri: Column) -> Column:
     return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("path")
 
 
-def _folder_number(name: str, default: int) -> Column:
-    return F.coalesce(first_match(F.col("path"), f".*/{name}=([0-9]+)/").cast("int"), F.lit(default))
+def _path_list(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The ``FILE_VERSION`` of every non-empty file below the paths. No content is read."""
+    files = spark.read.load(_path_list(paths), "binaryFile", recursiveFileLookup=True)
+    path = _comparable_path(F.col("_metadata.file_path"))
+    return files.select(path, "length", "modificationTime").toDF(*FILE_VERSION)
+
+
+def raw_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every ``line`` below the paths, with its file's ``_uri``, its ``_split`` and an ``_id`` that counts up in it."""
+    return spark.read.text(_path_list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("_uri"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+
+
+def _with_empty_files(listed: DataFrame) -> DataFrame:
+    """A file of no bytes has no split, so no scan sees it. Names are fetched only if the count shows there is one."""
+    if len(listed._jdf.inputFiles()) == listed.count():
+        return listed
+    names = literal_table(listed.sparkSession, ([uri] for uri in listed.inputFiles()), "uri string")
+    return names.select(_comparable_path(F.col("uri"))).join(listed, "path", "left")
+
+
+def _folder_number(name: str) -> Column:
+    return first_match(F.col("path"), f".*/{name}=([0-9]{{1,9}})/").cast("int")
 
 
 def _export_id() -> Column:
@@ -62,44 +95,45 @@ def _export_id() -> Column:
 class FolderFiles:
     """UTF-8 files below one or more paths. Large files are read in splits, by many tasks.
 
-    Folders named ``table_no=<n>`` and ``edition=<n>`` give their files those numbers (1 and 0 otherwise). A file named
-    by digits, such as ``30824.tsv``, has them as its ``export_id``, unless another file has the same; any other gets
-    a hash of its path. ``extra`` derives further columns from the ``path``.
+    Folders named ``table_no=<n>``, and ``edition=<n>`` or ``year=<n>``, give their files those numbers; otherwise they
+    are null. A file named by digits, such as ``30824.tsv``, has them as its ``export_id``, unless another file has the
+    same; any other gets a hash of its path. ``extra`` derives further columns from the ``path``, and ``only`` narrows
+    the files to some rows of :func:`list_files`.
     """
 
-    def __init__(self, spark: SparkSession, paths: str | Sequence[str], extra: Mapping[str, Column] | None = None):
-        paths = [paths] if isinstance(paths, str) else list(paths)
-        text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        # The ids count up within each split. Splits change with the number of executors, so the scan is stored.
-        self._lines = scratch_table(
-            text.select(
-                F.col("_metadata.file_path").alias("_uri"),
-                F.col("_metadata.file_block_start").alias("_split"),
-                wall_time_at(F.unix_seconds("_metadata.file_modification_time")).alias("_modified"),
-                F.monotonically_increasing_id().alias("_id"),
-                F.regexp_replace("value", r"\r\z", "").alias("line"),
-            )
-        )
-        listed = literal_table(spark, ([uri] for uri in text.inputFiles()), "uri string")
-        # A file of no bytes has no split, but still gets a row.
-        files = listed.select(_comparable_path(F.col("uri"))).join(self._scanned_files(), "path", "left")
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: str | Sequence[str],
+        extra: Mapping[str, Column] | None = None,
+        only: DataFrame | None = None,
+    ):
+        lines = raw_lines(spark, paths)
+        files = _with_empty_files(list_files(spark, paths)).withColumn("export_id", _export_id())
+        if only is not None:
+            wanted = broadcast_if_small(only.select("path"))
+            lines = lines.join(wanted, _comparable_path(F.col("_uri")) == F.col("path"), "semi")
+            files = files.join(wanted, "path", "semi")
+        # Splits, and so the ids, change with the number of executors. The scan is stored to hold them still.
+        self._lines = scratch_table(lines)
         described = {
-            "export_id": _export_id(),
-            "table_no": _folder_number("table_no", 1),
-            "edition": _folder_number("edition", 0),
+            "landed_at": wall_time_at(F.unix_seconds("modified_at")),
+            "table_no": _folder_number("table_no"),
+            "edition": F.coalesce(_folder_number("edition"), _folder_number("year") - FIRST_CENSUS_YEAR),
             "header_line": first_line(F.col("header_line")),
         }
-        self.heads = materialize(files.withColumns({**described, **(extra or {})}))
+        scanned = files.join(self._scanned_files(), "path", "left")
+        self.heads = materialize(scanned.withColumns({**described, **(extra or {})}))
 
     def _scanned_files(self) -> DataFrame:
         """Per file, its first line and, for each split, what to add to a line's id to get its number."""
-        splits = self._lines.groupBy("_uri", "_modified", "_split").agg(
+        splits = self._lines.groupBy("_uri", "_split").agg(
             F.count("*").alias("lines"), F.min("_id").alias("first_id"), F.min_by("line", "_id").alias("first_line")
         )
         lines_before = F.sum("lines").over(Window.partitionBy("_uri").orderBy("_split")) - F.col("lines")
         return (
             splits.withColumn("_shift", lines_before + 1 - F.col("first_id"))
-            .groupBy(_comparable_path(F.col("_uri")), F.col("_modified").alias("landed_at"))
+            .groupBy(_comparable_path(F.col("_uri")))
             .agg(
                 F.min_by("first_line", "_split").alias("header_line"),
                 F.collect_list(F.struct("_uri", "_split", "_shift")).alias("_splits"),
@@ -111,7 +145,7 @@ class FolderFiles:
         lines = (
             self._lines.join(splits, ["_uri", "_split"])
             .withColumn("line_no", F.col("_id") + F.col("_shift"))
-            .drop("_uri", "_split", "_modified", "_id", "_shift")
+            .drop("_uri", "_split", "_id", "_shift")
         )
         empty_files = heads.filter(F.isnull("_splits")).drop("_splits")
         return lines.unionByName(empty_files.withColumns({"line_no": F.lit(1), "line": F.lit("")}))
