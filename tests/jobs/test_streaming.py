@@ -1,16 +1,17 @@
+import os
 import random
 
 import pytest
 
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.landed import fetch, record, records, rent, write_file
+from tests.landed import fetch, record, records, rent, write_export, write_file, write_tables
 from tests.support import assert_matches_sql, assert_rows, duckdb_over
 from tractwise.duckdb_sql import statement
 from tractwise.jobs import JOBS
 from tractwise.sources.outputs import JobFolder
-from tractwise.streaming.feeds import table_stream
+from tractwise.streaming.feeds import BATCH_BYTES_SETTING, ChangedInputError, table_stream
 from tractwise.streaming.register import stream_register_totals
-from tractwise.streaming.rents import follow_rent_means
+from tractwise.streaming.rents import follow_rent_means, stream_rent_means
 
 STREAMS = {
     "stream_atlas_income": ["atlas_rows"],
@@ -21,7 +22,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stream_that_stops_midway_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, stop_at_commit, job):
+def test_a_stream_that_stops_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, stop_at_commit, configure, job):
+    configure(BATCH_BYTES_SETTING, 1)
+
     def land(part: int) -> None:
         for name in STREAMS[job]:
             shuffled = random.Random(7).sample(AWKWARD_TABLES[name], len(AWKWARD_TABLES[name]))
@@ -42,6 +45,57 @@ def test_one_single_batch_gives_the_same_table(spark, awkward_dir, tmp_path, job
     assert_matches_sql(JOBS[job](spark, str(tmp_path)), duckdb_over(awkward_dir), statement(job))
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_resumed_stream_takes_in_what_a_single_file_has_gained(spark, awkward_dir, tmp_path, job):
+    for rows in (slice(1), slice(None)):
+        landed = write_tables(tmp_path / "in", **{name: AWKWARD_TABLES[name][rows] for name in STREAMS[job]})
+        result = JOBS[job](spark, landed, tmp_path)
+    assert_matches_sql(result, duckdb_over(awkward_dir), statement(job))
+
+
+def test_a_file_that_lost_replayed_rows_is_refused(spark, tmp_path):
+    stream_rent_means(spark, write_tables(tmp_path / "in", rent_rows=[rent("0801901", "100")]), tmp_path)
+    with pytest.raises(ChangedInputError, match="rent_rows.parquet"):
+        stream_rent_means(spark, write_tables(tmp_path / "in", rent_rows=[rent("0801902", "200")]), tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("job", "columns", "expected"),
+    [
+        ("stream_rent_means", ["districts", "rental_index"], (2, 150.0)),
+        ("stream_atlas_income", ["count(*)", "sum(per_person)"], (2, 300.0)),
+        ("stream_landing_windows", ["sum(deliveries)", "sum(lines)"], (4, 4)),
+    ],
+)
+def test_a_resumed_stream_takes_in_new_tab_separated_files(spark, tmp_path, job, columns, expected):
+    exports = {
+        "rent_rows": ("Distritos;Tipo de dato;Periodo;Total", "080190{0} D;Índice;2022;{0}00"),
+        "atlas_rows/table_no=1": ("Municipalities;What;Periodo;Total", "0801{0} T;Net income per person;2022;{0}00"),
+        "census_rows/edition=0/table_no=1": ("Secciones;Total", "0801901001;{0}00"),
+    }
+    for number in (1, 2):
+        for folder, (header, line) in exports.items():
+            write_export(tmp_path / "in" / folder / f"{number}.tsv", header, line.format(number), "A footnote")
+        result = JOBS[job](spark, str(tmp_path / "in"), tmp_path)
+    assert_rows(result.selectExpr(*columns), [expected])
+    broken = JobFolder(spark, job, tmp_path).quarantine(f"broken_{STREAMS[job][0]}").read()
+    assert_rows(broken.select("export_id", "line"), [(1, "A footnote"), (2, "A footnote")])
+
+    for folder, (header, _) in exports.items():
+        write_export(tmp_path / "in" / folder / "1.tsv", header)
+    with pytest.raises(ChangedInputError, match="1.tsv"):
+        JOBS[job](spark, str(tmp_path / "in"), tmp_path)
+
+
+def test_a_file_is_never_too_old_to_be_read(spark, tmp_path):
+    for number, written in ((1, 1_700_000_000), (2, 1_000_000_000)):
+        file = tmp_path / "rent_rows.parquet" / f"{number}.parquet"
+        write_file(file, "rent_rows", [rent(f"080190{number}", f"{number}00")])
+        os.utime(file, (written, written))
+        means = stream_rent_means(spark, str(tmp_path), tmp_path / "out")
+    assert_rows(means, [("08019", 2022, 2, 2, 150.0)])
+
+
 def test_a_total_disappears_with_its_last_record(spark, tmp_path):
     def totals_after(doc_id: int, *items: dict):
         file = tmp_path / "resource_docs.parquet" / f"{doc_id}.parquet"

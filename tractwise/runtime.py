@@ -48,27 +48,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` once, into Parquet files in the shared folder, and read them in the ``reader`` session.
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into Parquet files in the shared folder.
 
     Prefer this to :func:`materialize` where later steps read few columns, and in loops of joins: Spark knows the true
     size of files, whereas a checkpoint inherits size estimates that multiply with every pass.
     """
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.tractwise.maxBroadcastBytes``, 64 MiB unless set."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def is_small(df: DataFrame) -> bool:
     """Measure a table that is cheap to read, and tell whether it may be broadcast.
 
-    Its size is taken as a word per row and cell, plus the length of every cell that is not a number. The limit is the
-    session's ``spark.tractwise.maxBroadcastBytes``, 64 MiB unless set.
+    Its size is taken as a word per row and cell, plus the length of every cell that is not a number.
     """
     texts = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, NumericType)]
     parts = [str(8 * (len(df.columns) + 1)), *(f"coalesce(octet_length(CAST({name} AS string)), 0)" for name in texts)]
     size = df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
-    return size <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    return size <= broadcast_limit(df.sparkSession)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -24,6 +24,10 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When the file was last written, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def children(self) -> list[str]:
         """The names in the folder, sorted; none if it does not exist."""
         if not self.exists():

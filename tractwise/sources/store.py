@@ -59,7 +59,7 @@ class Version:
     fmt: str
     schema: dict
     partition_by: list[str]
-    # The folder of each value of the first partition column. An unpartitioned table has one, under "".
+    # The folder of each value of the first partition column. An unpartitioned table has one per write.
     folders: dict[str, str]
     # The names of the batches merged so far.
     batches: Sequence[str] = ()
@@ -122,7 +122,7 @@ class StoredTable:
         name = f"write_id={uuid.uuid4()}"
         target = f"{self.path}/data/{name}"
         df.write.save(target, partitionBy=list(partition_by), **(_WRITE_OPTIONS[fmt] | writer_options))
-        folders = {"": name}
+        folders = {name: name}
         if partition_by:
             children = [child for child in Location(self.spark, target).children() if "=" in child]
             folders = {unquote(child.partition("=")[2]): f"{name}/{child}" for child in children}
@@ -136,6 +136,12 @@ class StoredTable:
         """Make ``df`` the whole table."""
         self.commit(self.stage(df, fmt, partition_by))
 
+    def append(self, df: DataFrame, batch: str | None = None, **writer_options: object) -> None:
+        """Add ``df`` to an unpartitioned Parquet table, which is created if need be."""
+        staged = self.stage(df, **writer_options)
+        previous = self._current() if self.is_complete() else staged
+        self.commit(dataclasses.replace(previous, folders=previous.folders | staged.folders).including(batch))
+
     def replace_partitions(
         self,
         df: DataFrame,

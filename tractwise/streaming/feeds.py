@@ -3,39 +3,94 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.operators.joins import upsert
-from tractwise.runtime import scratch_table
+from tractwise.runtime import materialize, scratch_table
+from tractwise.sources.exports import broken_lines
 from tractwise.sources.filesystem import Location
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
-from tractwise.sources.tables import SCHEMAS, read_table, table_path
+from tractwise.sources.tables import SCHEMAS, read_export_lines, read_table, table_path
+from tractwise.sources.text_files import FILE_VERSION, FolderFiles, list_files
 
+BATCH_BYTES_SETTING = "spark.tractwise.maxBatchBytes"
+_DEFAULT_BATCH_BYTES = 64 * 1024**3
+# A replayed table is cut into at least so many batches, so that a stopped run has progress to resume from.
+_REPLAY_BATCHES = 3
 
-def _split_for_replay(replay: StoredTable, rows: DataFrame, files: int) -> str:
-    """Copy ``rows`` into at least so many files, unless an earlier run has, and return their folder."""
-    if not replay.is_complete():
-        replay.commit(replay.stage(rows, maxRecordsPerFile=math.ceil(rows.count() / files)))
-    return replay.data_folders()[0]
 
+class ChangedInputError(ValueError):
+    """Rows that a stream has already taken in were changed or removed, so it cannot be resumed."""
 
-def table_stream(folder: JobFolder, input_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Read an input table as a stream that takes its present content in about so many batches.
 
-    A table that is a folder of Parquet files is followed where it lies, and files added later are picked up. Any other
-    table cannot grow in that way; it is split into files in the job's folder once, and replayed from there.
-    """
-    spark = folder.spark
+def _refusal(replay: StoredTable, path: str) -> ChangedInputError:
+    advice = "Land revisions as new rows or files, or start anew in another output folder."
+    return ChangedInputError(f"{path} no longer holds what was replayed into {replay.path}. {advice}")
+
+
+def _append(replay: StoredTable, rows: DataFrame, batch: str | None = None) -> None:
+    replay.append(rows, batch, maxRecordsPerFile=math.ceil(rows.count() / _REPLAY_BATCHES))
+
+
+def _replay_file(replay: StoredTable, input_dir: str, name: str) -> None:
+    """Append the rows that a single Parquet file has gained since it was last replayed."""
     path = table_path(input_dir, name)
-    if not Location(spark, path).is_folder():
-        path = _split_for_replay(folder.side_table(f"replay/{name}"), read_table(spark, input_dir, name), batches)
-    files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
-    files_per_batch = max(1, math.ceil(files / batches))
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    file = Location(replay.spark, path)
+    version = f"{file.size()} bytes at {file.modified()}"
+    if version in replay.merged_batches():
+        return
+    rows = read_table(replay.spark, input_dir, name)
+    if replay.is_complete():
+        if not replay.read().exceptAll(rows).isEmpty():
+            raise _refusal(replay, path)
+        rows = scratch_table(rows.exceptAll(replay.read()))
+    _append(replay, rows, version)
+
+
+def _replay_exports(replay: StoredTable, path: str, name: str) -> None:
+    """Append the lines, broken ones included, of those tab-separated files that have not been replayed yet."""
+    unseen = None
+    if replay.is_complete():
+        seen = materialize(replay.read().select(*FILE_VERSION).distinct())
+        unseen = materialize(list_files(replay.spark, path).subtract(seen))
+        if changed := unseen.join(seen, "path", "semi").first():
+            raise _refusal(replay, changed.path)
+        if unseen.isEmpty():
+            return
+    _append(replay, read_export_lines(FolderFiles(replay.spark, path, only=unseen), name))
+
+
+def table_stream(folder: JobFolder, input_dir: str, name: str) -> DataFrame:
+    """Read an input table as a stream, in batches of at most ``spark.tractwise.maxBatchBytes``, 64 GiB unless set.
+
+    A folder of Parquet files is followed where it lies. A single Parquet file, or a folder of tab-separated exports, is
+    replayed from a copy in the job's folder, to which every start adds what has landed since the last one. Broken lines
+    go to the quarantine. If replayed content was altered instead, :class:`ChangedInputError` is raised.
+    """
+    spark, path = folder.spark, table_path(input_dir, name)
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
+    # By default Spark would pass over a file that lands with a modification time of more than a week ago.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if Location(spark, path).is_folder():
+        return reader.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+    replay = folder.side_table(f"replay/{name}")
+    if Location(spark, path).exists():
+        _replay_file(replay, input_dir, name)
+    else:
+        _replay_exports(replay, f"{input_dir}/{name}", name)
+        folder.quarantine(f"broken_{name}").replace(broken_lines(replay.read()))
+    data = f"{replay.path}/data"
+    committed = ",".join(written.rpartition("/")[2] for written in replay.data_folders())
+    batch_bytes = min(batch_bytes, math.ceil(Location(spark, data).size() / _REPLAY_BATCHES))
+    reader = reader.schema(f"{SCHEMAS[name]}, fault string").option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{data}/{{{committed}}}", recursiveFileLookup=True).filter(F.isnull("fault")).drop("fault")
 
 
 def start_stream(
@@ -47,8 +102,15 @@ def start_stream(
     """
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        # A merge reads its batch more than once, while Spark's state must be advanced only once.
-        apply_batch(scratch_table(batch, folder.spark))
+        # A merge reads its batch more than once, and needs the job's session: the stream's has no adaptive execution.
+        view = f"batch_{uuid.uuid4().hex}"
+        batch.persist().createGlobalTempView(view)
+        try:
+            batch.count()
+            apply_batch(folder.spark.table(f"global_temp.{view}"))
+        finally:
+            folder.spark.catalog.dropGlobalTempView(view)
+            batch.unpersist()
 
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{folder.path}/progress")
