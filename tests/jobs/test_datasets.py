@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.landed import REGISTER, catalog, dataset, fetch, label, record, records, resource, write_export, write_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from tractwise import build_datasets, load_dataset
+from tractwise.jobs import JOBS
 from tractwise.operators.aggregation import Aggregate
 from tractwise.plans.datasets.register import RegisterSpec, register_custom_spec
 from tractwise.sources.outputs import JobFolder
@@ -34,7 +35,8 @@ def exports(tmp_path_factory) -> str:
         *(f"{section};Net income;2021;{total}" for total in (".", "11.500", "11.000")),
         "08020 Begues;;;Net income;2021;20.000",
         "28079 Madrid;;;Net income;2021;19.000",
-        "Notes: a dot stands for a withheld figure.",
+        "Notes: a dot stands for a withheld figure.;;;;;",
+        "Source: the statistics office.",
     )
     write_export(
         root / "atlas_rows" / "table_no=2" / "102.tsv",
@@ -128,6 +130,13 @@ def test_income_atlas(spark, load, output):
     assert all("=08/" in file for file in levels["Sections"].inputFiles())
     unusable = JobFolder(spark, "income_atlas", output).quarantine("unusable_lines").read()
     assert_rows(unusable.select("export_id", "line_no", "reason"), [(101, 10, "no_year")])
+    broken = JobFolder(spark, "income_atlas", output).quarantine("broken_lines").read()
+    assert_rows(broken.select("export_id", "line_no", "reason"), [(101, 11, "wrong_field_count")])
+
+
+@pytest.mark.parametrize("job", ["income_atlas", "population_census"])
+def test_listing_the_figures_reads_the_stored_text_once(spark, output, job):
+    assert plan_of(JOBS[job](spark, "/no/such/input", output)).count("FileScan") == 1
 
 
 @pytest.mark.parametrize(("codes", "served"), [(None, ["08019", "28079"]), (["28079", "08020"], ["28079"]), ([], [])])

@@ -71,3 +71,6 @@ def test_strict_census_loads_fail_on_a_flaw(spark, tmp_path, check, flaw):
     for job in (check, "population_census"):
         with pytest.raises(InconsistentCensusError):
             JOBS[job](spark, flawed, strict=True)
+    JOBS["population_census"](spark, flawed, tmp_path / "stored")
+    with pytest.raises(InconsistentCensusError):
+        JOBS["population_census"](spark, flawed, tmp_path / "stored", strict=True)

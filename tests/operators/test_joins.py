@@ -6,12 +6,13 @@ from tractwise.operators import joins
 from tractwise.runtime import BROADCAST_LIMIT_SETTING
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, configure, many_partitions, how):
+@pytest.mark.parametrize(("how", "tasks"), [("inner", 1), ("inner", 40), ("left", 40), ("semi", 40), ("anti", 40)])
+def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, configure, many_partitions, how, tasks):
     configure(BROADCAST_LIMIT_SETTING, 0)
+    configure(joins.HOT_KEY_SETTING, 20)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     key = "CASE WHEN id % 3 = 0 THEN 6 WHEN id % 3 = 1 THEN 7 WHEN id > 9 THEN id END AS key"
-    rows = spark.range(6000, numPartitions=40).selectExpr("id", key)
+    rows = spark.range(6000, numPartitions=tasks).selectExpr("id", key)
     lookup = spark.range(0, 6000, 2).selectExpr("id AS key", "-id AS found")
     joined = joins.join_lookup(rows, lookup, ["key"], how)
     assert_rows(joined, rows.join(lookup, "key", how).collect())

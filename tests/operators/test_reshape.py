@@ -63,6 +63,14 @@ def test_a_very_wide_table_set_still_needs_every_table(table):
     assert_rows(reshape.unpivot_indicators(wide, ["scope", "place"], "int"), expected)
 
 
+def test_a_scope_may_have_more_tables_than_a_word_has_bits(table):
+    rows = [("P", 3 * n, place, "n", n) for place in "ab" for n in range(70) if (place, n) != ("b", 66)]
+    lines = table("scope string, table_no int, place string, name string, value int", rows)
+    tables = TableSet(lines, "scope", ["name"], lambda df: df)
+    assert_rows(tables.outer_join(["place"], {"n": "n"}), [("P", "a", 0, []), ("P", "b", 0, [198])])
+    assert_rows(tables.entries(["place"]), [("P", "a", [("n", 0)])])
+
+
 LINES = st.tuples(
     st.sampled_from("PQ"),
     st.integers(1, 3),

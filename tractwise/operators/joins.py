@@ -93,9 +93,9 @@ def expand_to_provinces(df: DataFrame, dimension: DataFrame, key: str = "communi
 def attach_neighborhoods(df: DataFrame, geography: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
     """Add the geography's columns to section rows, leaving out sections that either side lacks.
 
-    Outlines are long and the geography grows with the sections, so it carries no broadcast hint.
+    The geography is measured before it is joined, so it should be stored.
     """
-    return df.join(geography, list(keys))
+    return join_lookup(df, geography, keys)
 
 
 def decode_dimensions(
@@ -112,10 +112,10 @@ def decode_dimensions(
     """
     entries = dictionary.filter(column(name_col).isin(list(columns)))
     codes = entries.groupBy(column(name_col).alias("_field"), column(code_col).alias("_code"))
-    labels = broadcast_if_small(materialize(codes.agg(F.min(quoted(label_col)).alias("_label"))))
+    labels = materialize(codes.agg(F.min(quoted(label_col)).alias("_label")))
     for name in columns:
         known = labels.filter(F.col("_field") == name).drop("_field")
-        decoded = df.join(known, column(name) == F.col("_code"), "left")
+        decoded = join_lookup(df.withColumn("_code", column(name)), known, ["_code"], "left")
         df = decoded.withColumn(name, F.coalesce("_label", quoted(name))).drop("_code", "_label")
     return df
 

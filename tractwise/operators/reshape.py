@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.columns import column, quoted, text_array
 from tractwise.operators.aggregation import dedupe_observations
-from tractwise.runtime import collect_bounded, literal_table
+from tractwise.runtime import broadcast_limit, collect_bounded, literal_table
 from tractwise.vocabulary import NAME_SEPARATOR, TOTAL
 
 MAX_COLUMNS = 10_000
@@ -99,6 +99,14 @@ def _refuse_repeats(df: DataFrame, keys: Sequence[str], col: str, value: str) ->
     return cells.withColumn(value, F.when(F.col("_rows") > 1, refusal).otherwise(column(value)))
 
 
+def with_slots(df: DataFrame, col: str, labels: Sequence[str]) -> DataFrame:
+    """Add ``_slot``: the position of the row's ``col`` among the distinct ``labels``, or null."""
+    slots = literal_table(df.sparkSession, enumerate(labels), "_slot int, _label string")
+    if sum(len(label.encode()) for label in labels) <= broadcast_limit(df.sparkSession):
+        slots = F.broadcast(slots)
+    return df.join(slots, column(col) == F.col("_label"), "left").drop("_label")
+
+
 def spread_slots(
     df: DataFrame, keys: Sequence[str], value: str, columns: Mapping[str, str], *summaries: Column
 ) -> DataFrame:
@@ -141,8 +149,7 @@ def pivot_series(
     labels = find_labels(df, col) if labels is None else list(dict.fromkeys(labels))
     if strict:
         df = _refuse_repeats(df, keys, col, value)
-    slots = literal_table(df.sparkSession, enumerate(labels), "_slot int, _label string")
-    slotted = df.join(F.broadcast(slots), column(col) == F.col("_label"), "left")
+    slotted = with_slots(df, col, labels)
     columns = column_names((prefix + label for label in labels), keys)
     return spread_slots(slotted.select(*map(quoted, [*keys, value]), "_slot"), keys, value, columns)
 
@@ -163,13 +170,22 @@ def pivot_indicators(
     return pivot_series(name_indicators(df, dims, subgroups, "_name"), keys, "_name", value, "", labels, strict)
 
 
-def unpivot_indicators(wide: DataFrame, keys: Collection[str], dtype: str, keep_nulls: bool = False) -> DataFrame:
-    """List the entries of a wide table as rows of its key columns, ``name`` and ``value``."""
+def unpivot_indicators(
+    wide: DataFrame, keys: Collection[str], dtype: str, keep_nulls: bool = False, keep_empty_rows: bool = False
+) -> DataFrame:
+    """List the entries of a wide table as rows of its key columns, ``name`` and ``value``.
+
+    With ``keep_empty_rows``, a row without any value is listed once, with both null.
+    """
     names = labelled_columns(wide, keys)
     values = F.expr(f"CAST(array({', '.join(map(quoted, names.values()))}) AS array<{dtype}>)")
     present_keys = [quoted(name) for name in wide.columns if name in keys]
-    entries = wide.select(*present_keys, F.posexplode(values).alias("_slot", "value"))
+    if keep_empty_rows:
+        cells = F.posexplode_outer(F.when(F.exists(values, lambda value: value.isNotNull()), values))
+    else:
+        cells = F.posexplode(values)
+    entries = wide.select(*present_keys, cells.alias("_slot", "value"))
     if not keep_nulls:
-        entries = entries.filter(F.isnotnull("value"))
+        entries = entries.filter(F.isnotnull("value") | F.isnull("_slot"))
     name = F.get(text_array(names), "_slot")
     return entries.select(*present_keys, name.alias("name"), "value")

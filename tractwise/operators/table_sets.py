@@ -1,26 +1,23 @@
-"""Joining the numbered tables of a publication into one wide table, in a single aggregation.
+"""Joining the numbered tables of a publication, in a single aggregation.
 
 A publication comes as several tables per *scope*: the atlas per province, the census per year. Within a scope the
 tables are inner-joined on the place, and an indicator that several tables hold is taken from the first. Pivoting each
 table and joining the results would shuffle every line more than once, with a plan that grows with the number of
-scopes. Instead, a first scan finds the small *layout* of the publication, and a second one groups the lines by place,
-filling all columns and noting which tables were seen.
+scopes. Instead, a first scan finds the *layout* of the publication, and a second one groups the lines by place,
+filling all columns and noting which tables were seen. The layout stays on the cluster and may have any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tractwise.operators.joins import join_null_safe
-from tractwise.operators.reshape import MAX_COLUMNS, spread_slots
-from tractwise.runtime import collect_bounded, literal_table
-
-# Room for the widest possible table in each of about fifty provinces.
-MAX_LAYOUT_ENTRIES = 50 * MAX_COLUMNS
+from tractwise.operators.aggregation import dedupe_observations
+from tractwise.operators.joins import join_lookup
+from tractwise.operators.reshape import find_labels, spread_slots, with_slots
+from tractwise.runtime import concurrently, is_small, materialize
 
 
 class TableSet:
@@ -33,35 +30,33 @@ class TableSet:
         naming: Adds the indicator's ``name`` to rows of dimensions. It runs on the layout only, not on every line.
 
     Attributes:
-        tables: The table numbers found in each scope.
-        owners: For each scope, the lowest table number holding each indicator name.
+        layout: One row per kind of line: scope, ``table_no``, the dimensions, ``name``, and whether this table ``owns``
+            the name by being the first of its scope to hold it.
     """
 
     def __init__(
         self, lines: DataFrame, scope: str, dimensions: Sequence[str], naming: Callable[[DataFrame], DataFrame]
     ):
-        self._lines = lines
-        self._scope = scope
-        self._entry = [scope, "table_no", *dimensions]
-        carried = lines.select(*self._entry).distinct().withColumn("entry", F.struct(*self._entry))
-        self._layout = collect_bounded(naming(carried).select("entry", "name"), MAX_LAYOUT_ENTRIES, "kinds of lines")
-
-        self.tables: dict[object, set[int]] = {}
-        self.owners: dict[object, dict[str, int]] = {}
-        for (scope_value, table_no, *_), name in self._layout:
-            self.tables.setdefault(scope_value, set()).add(table_no)
-            owners = self.owners.setdefault(scope_value, {})
-            owners[name] = min(table_no, owners.get(name, table_no))
-
-    def names(self) -> list[str]:
-        """The indicator names found in any scope, sorted."""
-        return sorted({name for owners in self.owners.values() for name in owners})
-
-    def named_lines(self, wanted: Collection[tuple[object, str]]) -> DataFrame:
-        """The lines, from any table, of the ``wanted`` pairs of scope and name, with that ``name``."""
-        rows = [(*entry, name) for entry, name in self._layout if (entry[self._scope], name) in wanted]
-        names = self._table(rows, self._entry, StructField("name", StringType()))
-        return join_null_safe(self._lines, F.broadcast(names), self._entry)
+        kind = [scope, "table_no", *dimensions]
+        # Unlike plain columns, structs are equal if their nulls agree.
+        self._kind = F.struct(*kind).alias("_kind")
+        self._lines, self._scope = lines.select("*", self._kind), scope
+        owns = F.col("table_no") == F.min("table_no").over(Window.partitionBy(scope, "name"))
+        kinds = lines.select(*kind).distinct().select("*", self._kind)
+        self.layout = materialize(naming(kinds).withColumn("owns", owns))
+        self._tables = self.layout.groupBy(scope).agg(F.array_sort(F.collect_set("table_no")).alias("_tables"))
+        most_tables = self._tables.agg(F.zeroifnull(F.max(F.size("_tables"))))
+        (self._most_tables,), self._is_small = concurrently(
+            lines.sparkSession, [most_tables.first, lambda: is_small(self.layout)]
+        )
+
+    def names(self, where: Column | None = None) -> list[str]:
+        """The sorted indicator names of the whole layout or of some of its rows, to be made into columns."""
+        return find_labels(self.layout if where is None else self.layout.filter(where), "name")
+
+    def named_lines(self, wanted: DataFrame) -> DataFrame:
+        """The lines, from any table, of the ``wanted`` pairs of scope and ``name``, with that name."""
+        return self._describe(self.layout.join(wanted, [self._scope, "name"], "semi").select("_kind", "name"))
 
     def outer_join(self, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         """One row per scope and ``keys`` (nulls match), with the sorted ``missing_tables`` that have no line for it.
@@ -69,36 +64,44 @@ class TableSet:
         ``columns`` maps the wanted indicator names to column names. Each holds the smallest figure of the table that
         owns the name; other tables never fill its gaps.
         """
-        numbers = sorted(set().union(*self.tables.values()))
-        sightings = ", ".join(f"max(table_no) FILTER (WHERE table_no = {number})" for number in numbers)
-        seen = F.expr(f"CAST(array({sightings}) AS array<int>) AS _seen")
-        slotted = join_null_safe(self._lines, F.broadcast(self._slots(list(columns))), self._entry, "left")
-        place = [self._scope, *keys]
-        wide = spread_slots(slotted.select(*place, "table_no", "_slot", "value"), place, "value", columns, seen)
-        return (
-            wide.join(F.broadcast(self._expected_tables()), self._scope)
-            .withColumn("missing_tables", F.array_except("_expected", "_seen"))
-            .drop("_expected", "_seen")
+        kinds = with_slots(self._with_tables(self.layout), "name", list(columns)).selectExpr(
+            "_kind", "IF(owns, _slot, NULL) AS _slot", "CAST(array_position(_tables, table_no) - 1 AS int) AS _rank"
+        )
+        # One bit per table of the scope records that it was seen.
+        words = (
+            f"bit_or(IF(_rank DIV 64 = {word}, shiftleft(1L, _rank % 64), 0L))"
+            for word in range(self._most_tables // 64 + 1)
         )
+        place, seen = [self._scope, *keys], F.expr(f"array({', '.join(words)}) AS _seen")
+        slotted = self._describe(kinds).select(*place, "_rank", "_slot", "value")
+        wide = self._with_tables(spread_slots(slotted, place, "value", columns, seen))
+        missing = F.expr("filter(_tables, (number, rank) -> getbit(_seen[rank DIV 64], rank % 64) = 0)")
+        return wide.withColumn("missing_tables", missing).drop("_tables", "_seen")
 
     def inner_join(self, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         """The rows of :meth:`outer_join` that have a line, with or without a figure, in every table of their scope."""
         return self.outer_join(keys, columns).filter(F.size("missing_tables") == 0).drop("missing_tables")
 
-    def _slots(self, names: Sequence[str]) -> DataFrame:
-        """For each kind of line that fills a column, the position of that column."""
-        slots = {name: slot for slot, name in enumerate(names)}
-        rows = [
-            (*entry, slots[name])
-            for entry, name in self._layout
-            if name in slots and self.owners[entry[self._scope]][name] == entry.table_no
-        ]
-        return self._table(rows, self._entry, StructField("_slot", IntegerType()))
-
-    def _expected_tables(self) -> DataFrame:
-        rows = [(scope_value, sorted(numbers)) for scope_value, numbers in self.tables.items()]
-        return self._table(rows, [self._scope], StructField("_expected", ArrayType(IntegerType())))
-
-    def _table(self, rows: Sequence[Sequence], line_columns: Sequence[str], last: StructField) -> DataFrame:
-        fields = [StructField(name, self._lines.schema[name].dataType) for name in line_columns]
-        return literal_table(self._lines.sparkSession, rows, StructType([*fields, last]))
+    def entries(self, keys: Sequence[str]) -> DataFrame:
+        """The rows of :meth:`inner_join` in long form, for any number of names.
+
+        In place of columns each row has ``entries``: the ``name`` and ``value`` of its non-null figures, by name.
+        """
+        place = [self._scope, *keys]
+        named = self._describe(self.layout.select("_kind", F.when(F.col("owns"), F.col("name")).alias("_name")))
+        figures = dedupe_observations(named.select(*place, "table_no", "_name", "value"), "value")
+        entry = F.when(F.isnotnull("_name") & F.isnotnull("value"), F.struct(F.col("_name").alias("name"), "value"))
+        places = figures.groupBy(place).agg(
+            F.size(F.collect_set("table_no")).alias("_seen"), F.sort_array(F.collect_list(entry)).alias("entries")
+        )
+        return self._with_tables(places).filter(F.col("_seen") == F.size("_tables")).drop("_seen", "_tables")
+
+    def _with_tables(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, self._tables, self._scope)
+
+    def _describe(self, kinds: DataFrame) -> DataFrame:
+        return self._join(self._lines, kinds, "_kind").drop("_kind")
+
+    def _join(self, rows: DataFrame, from_layout: DataFrame, key: str) -> DataFrame:
+        """What is derived from a layout that was measured as small need not be measured again."""
+        return rows.join(F.broadcast(from_layout), key) if self._is_small else join_lookup(rows, from_layout, [key])

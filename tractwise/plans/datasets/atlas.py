@@ -38,7 +38,7 @@ from tractwise.plans.datasets.dataset import (
 )
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
-from tractwise.sources.tables import read_table
+from tractwise.sources.tables import load_table, read_table
 from tractwise.vocabulary import ATLAS_AGES, ATLAS_ENGLISH_INDICATORS, ATLAS_NATIONALITIES, COUNTRY_CODE
 
 NET_INCOME = "Net income per person"
@@ -143,16 +143,16 @@ def atlas_levels(
 
 
 def _build(spark: SparkSession, input_dir: str, folder: JobFolder) -> None:
-    atlas_rows = read_table(spark, input_dir, "atlas_rows")
+    atlas_rows, set_aside = load_table(spark, input_dir, "atlas_rows")
 
     def wide() -> DataFrame:
         return with_headers(wide_atlas(atlas_rows).withColumn(_FOLDER, F.col("province_code")))
 
-    folder.publish(wide, "tsv", [_FOLDER], quarantine={"unusable_lines": unusable_lines(atlas_rows)})
+    folder.publish(wide, "tsv", [_FOLDER], quarantine={**set_aside, "unusable_lines": unusable_lines(atlas_rows)})
 
 
 def _rows(table: StoredTable) -> DataFrame:
-    entries = level_entries(atlas_levels(table), "double")
+    entries = level_entries(table.read().drop(_FOLDER), "double")
     return entries.select("level", "country_code", "province_code", *NAMED_PLACE_YEAR, "name", "value")
 
 

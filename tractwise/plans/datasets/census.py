@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +12,17 @@ from tractwise.functions.numbers import parse_count
 from tractwise.functions.places import DISTRICT, PLACE, PLACE_YEAR
 from tractwise.operators.aggregation import dedupe_observations, repeated_figures, rollup_sum
 from tractwise.operators.cleaning import decode_location, normalise_age_bands, recode_labels
+from tractwise.operators.joins import join_lookup
 from tractwise.operators.levels import level_tables
 from tractwise.operators.projection import coalesce_hierarchy, move_to_front
-from tractwise.operators.reshape import column_names, elide_totals, name_indicators
+from tractwise.operators.reshape import column_names, elide_totals, find_labels, name_indicators
+from tractwise.operators.stacking import union_tagged
 from tractwise.operators.table_sets import TableSet
 from tractwise.plans.datasets.dataset import HEADERS, KEY_NAMES, LEVELS, Dataset, level_entries, with_headers
-from tractwise.runtime import literal_table, materialize
+from tractwise.runtime import materialize
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
-from tractwise.sources.tables import read_table
+from tractwise.sources.tables import load_table, read_table
 from tractwise.vocabulary import COUNTRY_CODE, FIRST_CENSUS_YEAR
 
 SUBGROUP_TITLES = {
@@ -59,14 +59,6 @@ class InconsistentCensusError(ValueError):
     """A strict load found a figure given twice, or an edition that lacks a column."""
 
 
-class NameChange(NamedTuple):
-    """A column name that an edition has in addition to the expected ones (``extra``), or lacks (``missing``)."""
-
-    year: int
-    name: str
-    change: str
-
-
 def locate_lines(rows: DataFrame) -> DataFrame:
     """Replace the place labels by the finest ``location`` and its codes, and add the count as ``value``."""
     located = decode_location(coalesce_hierarchy(rows, PLACE_LABELS, "location"), "location")
@@ -99,32 +91,39 @@ def census_tables(lines: DataFrame) -> TableSet:
     return TableSet(lines, "year", SUBGROUPS, name_lines)
 
 
-def first_year_names(tables: TableSet) -> list[str]:
-    """The names of the earliest edition, which fix the columns of all years."""
-    return sorted(tables.owners[min(tables.owners)]) if tables.owners else []
+def first_year_names(tables: TableSet) -> DataFrame:
+    """The ``year`` and each ``name`` of the earliest edition, which fix the columns of all years."""
+    first_year = tables.layout.agg(F.min("year")).first()[0]
+    return tables.layout.filter(F.col("year") == first_year).select("year", "name").distinct()
 
 
-def name_changes(names_by_year: Mapping[int, Collection[str]], expected: Collection[str]) -> list[NameChange]:
-    """How each year's names differ from the ``expected`` ones."""
-    return [
-        NameChange(year, name, "extra" if name in names else "missing")
-        for year, names in sorted(names_by_year.items())
-        for name in sorted(set(names) ^ set(expected))
-    ]
+def first_year_columns(tables: TableSet) -> dict[str, str]:
+    return column_names(find_labels(first_year_names(tables), "name"), KEY_NAMES)
 
 
-def name_change_table(spark: SparkSession, changes: list[NameChange]) -> DataFrame:
-    return literal_table(spark, changes, "year int, name string, change string")
+def name_changes(tables: TableSet, expected: DataFrame) -> DataFrame:
+    """Each ``year`` and ``name`` that is a ``change`` against the ``expected`` names: ``extra`` or ``missing``."""
+    years = tables.layout.agg(F.collect_set("year")).scalar()
+    wanted = expected.select("name", years.alias("years")).select(F.explode("years").alias("year"), "name")
+    sides = union_tagged({"extra": tables.layout.select("year", "name"), "missing": wanted}, "change")
+    names = sides.groupBy("year", "name").agg(F.min("change").alias("change"), F.max("change").alias("other"))
+    return names.filter(F.col("change") == F.col("other")).drop("other")
 
 
-def refuse_missing_names(changes: list[NameChange]) -> None:
-    if missing := [(year, name) for year, name, change in changes if change == "missing"]:
-        raise InconsistentCensusError(f"Later editions lack columns of the first: {missing}.")
+def refuse_missing_names(changes: DataFrame) -> None:
+    if example := changes.filter(F.col("change") == "missing").first():
+        raise InconsistentCensusError(f"Later editions lack columns of the first: {example.year} lacks {example.name}.")
 
 
 def repeated_counts(lines: DataFrame) -> DataFrame:
-    """The figures that one table gives on more than one line."""
-    return repeated_figures(lines, ["year", "table_no", *PLACE, *SUBGROUPS], "value")
+    """The figures that one table gives on more than one line.
+
+    Few are, so one shuffle of two hashes per line first rules out the others.
+    """
+    figure = ["year", "table_no", *PLACE, *SUBGROUPS]
+    hashed, line = lines.withColumn("figure_hash", F.xxhash64(*figure)), F.xxhash64("export_id", "line_no")
+    suspects = hashed.groupBy("figure_hash").agg((F.min(line) < F.max(line)).alias("repeats")).filter("repeats")
+    return repeated_figures(join_lookup(hashed, materialize(suspects), ["figure_hash"], "semi"), figure, "value")
 
 
 def refuse_repeated_counts(repeated: DataFrame) -> None:
@@ -148,22 +147,30 @@ def census_levels(table: StoredTable) -> dict[str, DataFrame]:
     return level_tables(table.read().drop(YEAR_FOLDER), LEVELS, HEADERS)
 
 
+_STRICT_CHECKS = {"name_changes": refuse_missing_names, "repeated_figures": refuse_repeated_counts}
+
+
 def _build(spark: SparkSession, input_dir: str, folder: JobFolder, strict: bool = False) -> None:
-    lines = municipal_lines(read_table(spark, input_dir, "census_rows"))
+    census_rows, set_aside = load_table(spark, input_dir, "census_rows")
+    lines = municipal_lines(census_rows)
     tables = census_tables(lines)
-    names = first_year_names(tables)
-    changes = name_changes(tables.owners, names)
-    repeated = repeated_counts(lines)
+    reports = {
+        "name_changes": lambda: name_changes(tables, first_year_names(tables)),
+        "repeated_figures": lambda: repeated_counts(lines),
+    }
     if strict:
-        refuse_missing_names(changes)
-        refuse_repeated_counts(repeated)
-    reports = {"repeated_figures": repeated, "name_changes": name_change_table(spark, changes)}
-    wide = partial(wide_census, tables, column_names(names, KEY_NAMES))
-    folder.publish(wide, "tsv", [YEAR_FOLDER], rebalance=False, reports=reports)
+        for name, refuse in _STRICT_CHECKS.items():
+            reports[name] = materialize(reports[name]())
+            refuse(reports[name])
+
+    def wide() -> DataFrame:
+        return wide_census(tables, first_year_columns(tables))
+
+    folder.publish(wide, "tsv", [YEAR_FOLDER], rebalance=False, quarantine=set_aside, reports=reports)
 
 
 def _rows(table: StoredTable) -> DataFrame:
-    return level_entries(census_levels(table), "bigint").select("level", *_KEYS, "name", "value")
+    return level_entries(table.read().drop(YEAR_FOLDER), "bigint").select("level", *_KEYS, "name", "value")
 
 
 CENSUS = Dataset("population_census", _build, census_levels, _rows)
@@ -176,8 +183,12 @@ def population_census(
 
     The wide table is stored as tab-separated text and reused by later runs. Figures given more than once (the smallest
     is kept) and columns that come or go between editions are reported; with ``strict``, repeats and missing columns
-    stop the build instead.
+    are an error instead, also in a table that is already stored.
     """
+    folder = JobFolder(spark, CENSUS.name, output_dir)
+    if strict and folder.table.is_complete():
+        for name, refuse in _STRICT_CHECKS.items():
+            refuse(folder.report(name).read())
     return _rows(CENSUS.stored(spark, input_dir, output_dir, strict=strict))
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractwise.functions.places import level
 from tractwise.operators.projection import rename_columns
 from tractwise.operators.reshape import unpivot_indicators
-from tractwise.operators.stacking import union_tagged
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
 from tractwise.vocabulary import KEY_HEADERS
@@ -59,7 +59,6 @@ def without_headers(df: DataFrame) -> DataFrame:
     return rename_columns(df, dict(zip(HEADERS, KEY_HEADERS)))
 
 
-def level_entries(levels: dict[str, DataFrame], dtype: str) -> DataFrame:
-    """The non-null entries of wide level tables as rows of ``level``, the keys, ``name`` and ``value``."""
-    entries = {level: unpivot_indicators(wide, HEADERS, dtype) for level, wide in levels.items()}
-    return without_headers(union_tagged(entries, "level"))
+def level_entries(wide: DataFrame, dtype: str, more_keys: Sequence[str] = ()) -> DataFrame:
+    """The non-null entries of a stored wide table as rows of ``level``, the keys, ``name`` and ``value``."""
+    return without_headers(unpivot_indicators(wide, [*HEADERS, *more_keys], dtype)).select(level(), "*")

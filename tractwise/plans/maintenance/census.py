@@ -8,32 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.operators.reshape import labelled_columns
-from tractwise.plans.datasets.census import (
-    CENSUS,
-    YEAR_FOLDER,
-    NameChange,
-    census_tables,
-    locate_lines,
-    name_change_table,
-    name_changes,
-    wide_census,
-)
+from tractwise.plans.datasets.census import CENSUS, YEAR_FOLDER, census_tables, locate_lines, name_changes, wide_census
 from tractwise.plans.datasets.dataset import HEADERS
 from tractwise.plans.loads.files import load_dataset_files
-from tractwise.runtime import concurrently, scratch_table
+from tractwise.runtime import concurrently, literal_table, scratch_table
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
 
 
-def add_edition(table: StoredTable, lines: DataFrame, year: int) -> list[NameChange]:
-    """Store located census lines as ``year``, in the columns that the table has, and return how their names differ.
+def edition_lines(rows: DataFrame, year: int) -> DataFrame:
+    """The located lines of one edition's municipalities and smaller places, stored because they are read twice."""
+    return scratch_table(locate_lines(rows).filter(F.isnotnull("municipality_code")).withColumn("year", F.lit(year)))
+
+
+def add_edition(table: StoredTable, lines: DataFrame, year: int) -> DataFrame:
+    """Store the :func:`edition_lines` of ``year`` in the columns that the table has, and return how their names differ.
 
     Only that year's folder is written, in place of any earlier one.
     """
     columns = labelled_columns(table.read(partitions=[]), [*HEADERS, YEAR_FOLDER])
-    tables = census_tables(lines.filter(F.isnotnull("municipality_code")).withColumn("year", F.lit(year)))
+    tables = census_tables(lines)
     table.replace_partitions(wide_census(tables, columns), YEAR_FOLDER, [year], rebalance=False)
-    return name_changes({year: tables.names()}, columns)
+    return name_changes(tables, literal_table(table.spark, zip(columns), "name string"))
 
 
 def census_add_edition(
@@ -50,10 +46,9 @@ def census_add_edition(
         spark,
         [
             partial(CENSUS.stored, spark, input_dir, output_dir),
-            partial(scratch_table, locate_lines(files.rows)),
+            partial(edition_lines, files.rows, year),
             partial(folder.record, quarantine=files.quarantine()),
         ],
     )
-    changes = add_edition(table, lines, year)
-    folder.record(reports={"name_changes": name_change_table(spark, changes)})
+    folder.record(reports={"name_changes": add_edition(table, lines, year)})
     return CENSUS.rows(table).drop("country_code", "province_code")

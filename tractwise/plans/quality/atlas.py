@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.functions.columns import text_array
 from tractwise.functions.numbers import parse_number
 from tractwise.functions.places import PLACE_YEAR, level
 from tractwise.operators.joins import join_lookup
 from tractwise.operators.ordering import number_rows
-from tractwise.operators.reshape import labelled_columns, unpivot_indicators
-from tractwise.plans.datasets.atlas import CELL, NAMED_PLACE_YEAR, atlas_tables, cell_hash, usable_lines, wide_atlas
-from tractwise.plans.datasets.dataset import KEY_NAMES, LEVELS
-from tractwise.runtime import literal_table, materialize
+from tractwise.plans.datasets.atlas import CELL, NAMED_PLACE_YEAR, atlas_tables, cell_hash, usable_lines
+from tractwise.plans.datasets.dataset import LEVELS
+from tractwise.runtime import materialize
 from tractwise.sources.tables import read_table
 
 
@@ -59,19 +57,17 @@ def atlas_join_losses(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def atlas_column_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how well each indicator column is filled at each level, and which columns a level drops as empty."""
-    wide = wide_atlas(read_table(spark, input_dir, "atlas_rows"))
-    names = labelled_columns(wide, KEY_NAMES)
-    entries = unpivot_indicators(wide, KEY_NAMES, "double", keep_nulls=True)
-    filled_year = F.when(F.isnotnull("value"), F.col("year"))
-    coverage = entries.groupBy(level(), "name").agg(
-        F.count("*").alias("place_years"),
-        F.count("value").alias("filled"),
-        F.min(filled_year).alias("first_year"),
-        F.max(filled_year).alias("last_year"),
+    tables = atlas_tables(read_table(spark, input_dir, "atlas_rows"))
+    # Each place-year also counts under the null name, which so gives the number of its level's place-years.
+    names = F.explode(F.array_append("entries.name", None)).alias("name")
+    filled = tables.entries(NAMED_PLACE_YEAR).select(level(), "year", names).groupBy("level", "name")
+    coverage = materialize(
+        filled.agg(F.count("*").alias("filled"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
     )
-    # A level without any place-year is reported too.
-    every_column = literal_table(spark, product(LEVELS, names), "level string, name string")
-    complete = every_column.join(coverage, ["level", "name"], "left").fillna(0, ["place_years", "filled"])
+    levels = F.broadcast(coverage.filter(F.isnull("name")).selectExpr("level", "filled AS place_years"))
+    every_column = tables.layout.select("name").distinct().withColumn("level", F.explode(text_array(LEVELS)))
+    counted = every_column.join(coverage, ["level", "name"], "left").join(levels, "level", "left")
+    complete = counted.fillna(0, ["place_years", "filled"])
     return complete.select(
         "level",
         "name",

@@ -9,6 +9,7 @@ from tractwise.functions.places import PLACE, is_municipality, is_section
 from tractwise.operators.aggregation import dedupe_observations
 from tractwise.plans.datasets import census
 from tractwise.plans.datasets.census import SUBGROUPS, municipal_lines
+from tractwise.runtime import materialize
 from tractwise.sources.tables import read_table
 
 
@@ -26,17 +27,16 @@ def census_column_drift(spark: SparkSession, input_dir: str, strict: bool = Fals
     With ``strict``, a missing column is an error.
     """
     tables = census.census_tables(municipal_lines(read_table(spark, input_dir, "census_rows")))
-    changes = census.name_changes(tables.owners, census.first_year_names(tables))
-    if strict:
-        census.refuse_missing_names(changes)
+    expected = census.first_year_names(tables)
     # An extra column is measured in its own year and a missing one in the first. No other lines are shuffled.
-    first_year = min(tables.owners, default=None)
-    measured = tables.named_lines({(year if change == "extra" else first_year, name) for year, name, change in changes})
+    changes = census.name_changes(tables, expected).join(expected.toDF("first_year", "name"), "name", "left")
+    drift = materialize(changes.withColumn("measured_year", F.coalesce("first_year", "year")))
+    if strict:
+        census.refuse_missing_names(drift)
+    measured = tables.named_lines(drift.selectExpr("measured_year AS year", "name"))
     reach = measured.groupBy(F.col("year").alias("measured_year"), "name").agg(
         F.min("table_no").alias("table_no"), F.count_distinct(F.struct(*PLACE)).alias("places")
     )
-    measured_year = F.when(F.col("change") == "extra", F.col("year")).otherwise(first_year)
-    drift = census.name_change_table(spark, changes).withColumn("measured_year", measured_year)
     return drift.join(reach, ["measured_year", "name"]).select("year", "name", "change", "table_no", "places")
 
 
