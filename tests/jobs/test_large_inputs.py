@@ -1,19 +1,48 @@
-"""The routes that jobs take once their lookups outgrow a broadcast, forced here on small tables."""
+"""Lookups that outgrow a broadcast, forced here on small tables, and more names than a table has room for."""
 
 import pytest
 
+from tests.landed import GEOGRAPHY, atlas, catalog, census, dataset, fetch, outline, resource, write_tables
 from tests.support import assert_matches_sql, duckdb_over
 from tractwise.duckdb_sql import statement
 from tractwise.jobs import JOBS
+from tractwise.operators.joins import HOT_KEY_SETTING
+from tractwise.operators.reshape import MAX_COLUMNS
 from tractwise.runtime import BROADCAST_LIMIT_SETTING
 
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
     "job",
-    ["section_income_ranks", "foreign_segregation", "atlas_join_losses", "place_directory", "section_geography"],
+    [
+        "section_income_ranks",
+        "foreign_segregation",
+        "atlas_join_losses",
+        "place_directory",
+        "section_geography",
+        "income_atlas",
+        "register_labels_in_use",
+    ],
 )
 def test_results_do_not_change_without_broadcasts(spark, awkward_dir, configure, job):
     configure(BROADCAST_LIMIT_SETTING, 0)
+    configure(HOT_KEY_SETTING, 2)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_matches_sql(JOBS[job](spark, awkward_dir), duckdb_over(awkward_dir), statement(job))
+
+
+@pytest.mark.parametrize(
+    "job", ["atlas_column_coverage", "atlas_join_losses", "atlas_neighborhoods", "census_column_drift"]
+)
+def test_stray_names_do_not_stop_jobs_that_need_no_column_for_them(spark, tmp_path, job):
+    strays = [f"Stray {number}" for number in range(MAX_COLUMNS + 1)]
+    sections = [atlas("0801901001", "5"), atlas("0801901001", "..", table_no=2), atlas("0801901002", "6")]
+    landed = write_tables(
+        tmp_path,
+        atlas_rows=[*sections, atlas("08019", "4")] + [atlas("08019", "1", table_no=2, indicator=n) for n in strays],
+        census_rows=[census("08019", "5"), census("08019", "5", 1)] + [census("08019", "1", sexo=n) for n in strays],
+        export_files=[],
+        catalog_docs=[catalog(1, "08019", dataset("d", GEOGRAPHY, resource("g1", "SeccionsCensals", "JSON")))],
+        resource_docs=[fetch(1, [outline("01", "001", "0 0")], "g1")],
+    )
+    assert assert_matches_sql(JOBS[job](spark, landed), duckdb_over(landed), statement(job)) > 0

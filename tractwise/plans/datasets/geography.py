@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from tractwise.functions.places import PLACE, is_section
 from tractwise.operators.joins import attach_neighborhoods
 from tractwise.operators.levels import drop_empty_columns
-from tractwise.operators.reshape import pick_indicators
-from tractwise.plans.datasets.atlas import NET_INCOME, wide_atlas
+from tractwise.operators.projection import rename_columns
+from tractwise.operators.reshape import column_names, pick_indicators, unpivot_indicators
+from tractwise.operators.table_sets import TableSet
+from tractwise.plans.datasets.atlas import DIMENSIONS, NAMED_PLACE_YEAR, NET_INCOME, name_lines, usable_lines
 from tractwise.plans.datasets.dataset import KEY_NAMES
-from tractwise.plans.discovery.portals import GEOGRAPHY_TITLE, current_catalog, fetches_of, geography_resources
-from tractwise.runtime import concurrently, materialize
-from tractwise.sources.documents import (
-    PAGE,
-    catalog_fetches,
-    current_fetches,
-    geography_fetches,
-    invalid_fetches,
-    unnest_records,
+from tractwise.plans.discovery.portals import (
+    GEOGRAPHY_TITLE,
+    current_catalog,
+    current_resources,
+    fetches_of,
+    geography_resources,
+    parsed_catalogs,
 )
+from tractwise.runtime import concurrently, materialize
+from tractwise.sources.documents import ParsedPages, geography_fetches, invalid_fetches
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.tables import read_table
+from tractwise.vocabulary import COUNTRY_CODE, GEOGRAPHY_HEADERS, KEY_HEADERS
 
 # Portals name the fields as they like, but write them in this order.
 FIELDS = (
@@ -35,11 +38,15 @@ FIELDS = (
     "aeb_code",
     "neighborhood_code",
 )
+_HEADERS = KEY_HEADERS | GEOGRAPHY_HEADERS
+# The columns of the joined table that are not indicators, under either name.
+_DESCRIPTIVE = (*KEY_NAMES, "page_no", "record_pos", *GEOGRAPHY_HEADERS, *GEOGRAPHY_HEADERS.values())
+_NEIGHBORHOOD = ("district_name", "neighborhood_code", "neighborhood_name", "aeb_code")
 
 
-def _fetches(spark: SparkSession, input_dir: str, title: str) -> DataFrame:
-    resources = geography_resources(current_catalog(read_table(spark, input_dir, "catalog_docs")), title)
-    return geography_fetches(fetches_of(read_table(spark, input_dir, "resource_docs"), resources))
+def _pages(spark: SparkSession, input_dir: str, catalog: DataFrame, title: str) -> ParsedPages:
+    docs = fetches_of(read_table(spark, input_dir, "resource_docs"), geography_resources(catalog, title))
+    return ParsedPages(geography_fetches(docs))
 
 
 def _name_fields(records: DataFrame) -> DataFrame:
@@ -50,7 +57,8 @@ def _name_fields(records: DataFrame) -> DataFrame:
 
 def read_geography(spark: SparkSession, input_dir: str, title: str = GEOGRAPHY_TITLE) -> DataFrame:
     """The rows of :func:`section_geography`, for jobs that only use them and write no quarantine."""
-    return _name_fields(unnest_records(current_fetches(_fetches(spark, input_dir, title), PAGE)))
+    catalog = current_catalog(read_table(spark, input_dir, "catalog_docs"))
+    return _name_fields(_pages(spark, input_dir, catalog, title).current_records())
 
 
 def section_geography(
@@ -60,43 +68,52 @@ def section_geography(
 
     Invalid fetches and records with another number of fields go to the quarantine.
     """
-    fetches = materialize(_fetches(spark, input_dir, title))
-    records = unnest_records(current_fetches(fetches, PAGE))
+    catalogs = parsed_catalogs(spark, input_dir)
+    pages = _pages(spark, input_dir, current_resources(catalogs), title)
+    records = pages.current_records()
     JobFolder(spark, "section_geography", output_dir).record(
         quarantine={
-            "invalid_catalogs": invalid_fetches(catalog_fetches(read_table(spark, input_dir, "catalog_docs"))),
-            "invalid_fetches": invalid_fetches(fetches),
+            "invalid_catalogs": invalid_fetches(catalogs),
+            "invalid_fetches": pages.invalid_fetches(),
             "misshapen_records": records.filter(F.size("record") != len(FIELDS)),
         }
     )
     return _name_fields(records)
 
 
-def sections_with_neighborhoods(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The sections of the income atlas, with all their indicator columns, joined to their city's geography."""
+def _atlas_sections(atlas_rows: DataFrame) -> DataFrame:
+    """The atlas's sections with the indicators that have a figure there. Names of other levels never become columns."""
+    lines = usable_lines(atlas_rows).withColumn("is_section_figure", is_section() & F.isnotnull("value"))
+    tables = TableSet(lines, "province_code", [*DIMENSIONS, "is_section_figure"], name_lines)
+    columns = column_names(tables.names(F.col("is_section_figure")), _DESCRIPTIVE)
+    wide = tables.inner_join(NAMED_PLACE_YEAR, columns).select(F.lit(COUNTRY_CODE).alias("country_code"), "*")
+    return drop_empty_columns(materialize(wide.filter(is_section())), keep=KEY_NAMES)
 
-    def sections() -> DataFrame:
-        wide = wide_atlas(read_table(spark, input_dir, "atlas_rows"))
-        return drop_empty_columns(materialize(wide.filter(is_section())), keep=KEY_NAMES)
 
-    def geography() -> DataFrame:
-        return read_geography(spark, input_dir).drop("page_no", "record_pos")
-
-    return attach_neighborhoods(*concurrently(spark, [sections, geography]))
+def sections_with_neighborhoods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The sections of the income atlas, with all their indicator columns, joined to their city's geography."""
+    sections, geography = concurrently(
+        spark,
+        [lambda: _atlas_sections(read_table(spark, input_dir, "atlas_rows")), lambda: read_geography(spark, input_dir)],
+    )
+    return attach_neighborhoods(sections, geography)
 
 
 def atlas_neighborhoods(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each section's net income beside its neighbourhood, district name and outlines, ready for mapping."""
     joined = sections_with_neighborhoods(spark, input_dir)
-    return joined.select(
-        *PLACE,
-        "municipality_name",
-        "year",
-        *pick_indicators(joined, KEY_NAMES, {"net_income": NET_INCOME}, "double"),
-        "district_name",
-        "neighborhood_code",
-        "neighborhood_name",
-        "aeb_code",
-        "geometry_etrs89",
-        "geometry_wgs84",
-    )
+    income = pick_indicators(joined, _DESCRIPTIVE, {"net_income": NET_INCOME}, "double")
+    outlines = ("geometry_etrs89", "geometry_wgs84")
+    return joined.select(*PLACE, "municipality_name", "year", *income, *_NEIGHBORHOOD, *outlines)
+
+
+def neighborhood_table_publish(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the cities' sections with their neighbourhoods, outlines and every atlas indicator, and list its figures.
+
+    The wide table replaces any earlier one. A stored row without a figure is listed once, with null name and value.
+    """
+    joined = rename_columns(sections_with_neighborhoods(spark, input_dir), _HEADERS)
+    stored = JobFolder(spark, "neighborhood_table_publish", output_dir).publish(joined)
+    entries = unpivot_indicators(stored, _DESCRIPTIVE, "double", keep_empty_rows=True)
+    plain = rename_columns(entries, {header: name for name, header in _HEADERS.items()})
+    return plain.select(*PLACE, "municipality_name", "year", "page_no", "record_pos", *_NEIGHBORHOOD, "name", "value")

@@ -17,10 +17,15 @@ from tractwise.operators.cleaning import transform_columns, with_costly_columns
 from tractwise.operators.joins import decode_dimensions
 from tractwise.operators.projection import move_to_front, project_columns, rename_and_concat
 from tractwise.plans.datasets.dataset import Dataset
-from tractwise.plans.discovery.portals import REGISTER_TITLE, current_catalog, fetches_of, register_resources
-from tractwise.plans.loads.records import REGISTER_FIELDS, current_records
-from tractwise.runtime import concurrently, scratch_table
-from tractwise.sources.documents import catalog_fetches, datastore_fetches, invalid_fetches
+from tractwise.plans.discovery.portals import (
+    REGISTER_TITLE,
+    current_resources,
+    fetches_of,
+    parsed_catalogs,
+    register_resources,
+)
+from tractwise.plans.loads.records import REGISTER_FIELDS, current_records, record_fields
+from tractwise.sources.documents import ParsedPages, catalog_fetches, datastore_fetches, invalid_fetches
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
 from tractwise.sources.tables import read_table
@@ -146,12 +151,14 @@ def repeated_codes(dictionary: DataFrame) -> DataFrame:
     return codes.filter(F.col("entries") > 1)
 
 
-def register_fetches(spark: SparkSession, input_dir: str, spec: RegisterSpec) -> DataFrame:
+def register_fetches(
+    spark: SparkSession, input_dir: str, spec: RegisterSpec, catalogs: DataFrame | None = None
+) -> DataFrame:
     """The parsed fetches of the resources that a specification asks for. Those of other resources are not parsed."""
     docs = read_table(spark, input_dir, "resource_docs")
     if spec.title is not None:
-        catalog = current_catalog(read_table(spark, input_dir, "catalog_docs"))
-        docs = fetches_of(docs, register_resources(catalog, spec.title))
+        catalogs = catalogs or catalog_fetches(read_table(spark, input_dir, "catalog_docs"))
+        docs = fetches_of(docs, register_resources(current_resources(catalogs), spec.title))
     return datastore_fetches(docs, spec.fields)
 
 
@@ -172,20 +179,18 @@ def register_levels(table: StoredTable) -> dict[str, DataFrame]:
 
 def publish_register(spark: SparkSession, input_dir: str, folder: JobFolder, spec: RegisterSpec = POPULATION) -> None:
     """Harmonise a register into ``folder``, with its invalid fetches, rejected records and dictionary report."""
-    fetches = register_fetches(spark, input_dir, spec)
-    dictionary = read_table(spark, input_dir, "register_dictionary")
-
-    def check_sources() -> None:
-        catalogs = catalog_fetches(read_table(spark, input_dir, "catalog_docs"))
-        folder.record(
-            quarantine={"invalid_catalogs": invalid_fetches(catalogs), "invalid_fetches": invalid_fetches(fetches)},
-            reports={"repeated_codes": repeated_codes(dictionary)},
-        )
-
-    # Details, totals and rejects all start from the records, which are therefore stored.
-    records, _ = concurrently(spark, [partial(scratch_table, current_records(fetches)), check_sources])
-    rejected = {"rejected_records": rejected_records(records, spec)}
-    folder.publish(partial(harmonise_register, records, dictionary, spec), quarantine=rejected)
+    catalogs, dictionary = parsed_catalogs(spark, input_dir), read_table(spark, input_dir, "register_dictionary")
+    pages = ParsedPages(register_fetches(spark, input_dir, spec, catalogs))
+    records = record_fields(pages.current_records())
+    folder.publish(
+        partial(harmonise_register, records, dictionary, spec),
+        quarantine={
+            "invalid_catalogs": partial(invalid_fetches, catalogs),
+            "invalid_fetches": pages.invalid_fetches,
+            "rejected_records": partial(rejected_records, records, spec),
+        },
+        reports={"repeated_codes": partial(repeated_codes, dictionary)},
+    )
 
 
 REGISTER = Dataset("register_harmonise", publish_register, register_levels, StoredTable.read)
@@ -201,6 +206,6 @@ def register_harmonise(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def register_custom_spec(spark: SparkSession, input_dir: str, spec: RegisterSpec = AREAS_AND_AGE_GROUPS) -> DataFrame:
     """Harmonise the register by a user's own specification; by default into areas and broad age groups."""
-    records = scratch_table(current_records(register_fetches(spark, input_dir, spec)))
+    records = current_records(register_fetches(spark, input_dir, spec))
     dictionary = read_table(spark, input_dir, "register_dictionary") if spec.decode else None
     return harmonise_register(records, dictionary, spec)

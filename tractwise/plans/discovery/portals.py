@@ -30,9 +30,19 @@ _RESOURCE = ["municipality_code", "resource_id"]
 _KINDS = ["register", "geography"]
 
 
+def current_resources(catalogs: DataFrame) -> DataFrame:
+    """The datasets and resources of each municipality's latest valid fetch among the parsed ``catalogs``."""
+    return unnest_resources(current_fetches(catalogs, ["municipality_code"]))
+
+
 def current_catalog(catalog_docs: DataFrame) -> DataFrame:
-    """The datasets and resources of each municipality's latest valid catalogue."""
-    return unnest_resources(current_fetches(catalog_fetches(catalog_docs), ["municipality_code"]))
+    """The :func:`current_resources` of the landed catalogues."""
+    return current_resources(catalog_fetches(catalog_docs))
+
+
+def parsed_catalogs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every catalogue fetch, parsed once for jobs that need both the current and the invalid ones."""
+    return materialize(catalog_fetches(read_table(spark, input_dir, "catalog_docs")))
 
 
 def register_resources(catalog: DataFrame, title: str = REGISTER_TITLE) -> DataFrame:
@@ -64,11 +74,10 @@ def download_manifest(catalog: DataFrame, portal_url: str = PORTAL_URL) -> DataF
 
 def catalog_resources(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the resources in every portal's current catalogue, in their order. Invalid fetches go to the quarantine."""
-    docs = read_table(spark, input_dir, "catalog_docs")
-    folder = JobFolder(spark, "catalog_resources", output_dir)
-    folder.record(quarantine={"invalid_fetches": invalid_fetches(catalog_fetches(docs))})
+    catalogs = parsed_catalogs(spark, input_dir)
+    JobFolder(spark, "catalog_resources", output_dir).record(quarantine={"invalid_fetches": invalid_fetches(catalogs)})
     return (
-        current_catalog(docs)
+        current_resources(catalogs)
         .filter(F.isnotnull("resource_pos"))
         .select(
             "municipality_code",

@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.operators.projection import rename_columns
-from tractwise.sources.documents import PAGE, current_fetches, datastore_fetches, invalid_fetches, unnest_records
+from tractwise.runtime import concurrently
+from tractwise.sources.documents import PAGE, ParsedPages, datastore_fetches, unnest_records
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.tables import read_table
 
 REGISTER_FIELDS = ("Data_Referencia", "Codi_Districte", "Codi_Barri", "SEXE", "EDAT_1", "Valor")
 
 
+def record_fields(records: DataFrame) -> DataFrame:
+    """Unnested records as their page's keys, ``record_pos`` and one text column per field."""
+    return records.select(*PAGE, "record_pos", "record.*")
+
+
 def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record of each page, with the page's keys, ``record_pos`` and one text column per field."""
-    return unnest_records(pages).select(*PAGE, "record_pos", "record.*")
+    """The :func:`record_fields` of pages with nested records."""
+    return record_fields(unnest_records(pages))
 
 
 def current_records(fetches: DataFrame) -> DataFrame:
-    """The :func:`page_records` of each page's latest valid fetch."""
-    return page_records(current_fetches(fetches, PAGE))
+    """The :func:`record_fields` of each page's latest valid fetch."""
+    return record_fields(ParsedPages(fetches).current_records())
 
 
 def datastore_records(
@@ -31,6 +38,8 @@ def datastore_records(
 
     Invalid fetches go to the quarantine, and an earlier fetch of their page stays in force.
     """
-    fetches = datastore_fetches(read_table(spark, input_dir, "resource_docs"), fields)
-    JobFolder(spark, "datastore_records", output_dir).record(quarantine={"invalid_fetches": invalid_fetches(fetches)})
-    return rename_columns(current_records(fetches), {field: field.lower() for field in fields})
+    pages = ParsedPages(datastore_fetches(read_table(spark, input_dir, "resource_docs"), fields))
+    folder = JobFolder(spark, "datastore_records", output_dir)
+    set_aside = partial(folder.record, quarantine={"invalid_fetches": pages.invalid_fetches})
+    records, _ = concurrently(spark, [pages.current_records, set_aside])
+    return rename_columns(record_fields(records), {field: field.lower() for field in fields})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.columns import column, once, quoted
 from tractwise.functions.json_arrays import has_array_at, records_at
 from tractwise.operators.ordering import pick_match
+from tractwise.runtime import broadcast_if_small, scratch_table
 
 PAGE = ("municipality_code", "resource_id", "page_no")
 
@@ -61,21 +62,46 @@ def valid_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.filter(F.isnotnull("records")).drop("body")
 
 
-def invalid_fetches(fetches: DataFrame) -> DataFrame:
-    """The invalid fetches as they landed, with the reason."""
+def _with_reason(invalid: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("body"), "no_body")
         .when(F.try_parse_json("body").isNull(), "malformed_json")
         .otherwise("no_record_array")
     )
-    return fetches.filter(F.isnull("records")).drop("records").withColumn("reason", reason)
+    return invalid.withColumn("reason", reason)
+
+
+def invalid_fetches(fetches: DataFrame) -> DataFrame:
+    """The invalid fetches as they landed, with the reason."""
+    return _with_reason(fetches.filter(F.isnull("records")).drop("records"))
 
 
 def current_fetches(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys``, the valid fetch with the highest ``doc_id``."""
+    """Per ``keys``, the valid fetch with the highest ``doc_id``. This suits catalogues, as most are superseded."""
     return pick_match(valid_fetches(fetches), keys, ["doc_id"], last=True)
 
 
+class ParsedPages:
+    """Resource fetches, parsed once and stored with one row per record.
+
+    Most pages are fetched only once, so the current ones are chosen from the keys alone and no record is sorted.
+    """
+
+    def __init__(self, fetches: DataFrame):
+        record = F.posexplode_outer("records").alias("record_pos", "record")
+        self._rows = scratch_table(fetches.select("*", F.isnotnull("records").alias("valid"), record).drop("records"))
+
+    def invalid_fetches(self) -> DataFrame:
+        """The invalid fetches as they landed, with the reason."""
+        return _with_reason(self._rows.filter(~F.col("valid")).drop("valid", "record_pos", "record"))
+
+    def current_records(self) -> DataFrame:
+        """Each ``record``, with its ``record_pos``, of every page's valid fetch with the highest ``doc_id``."""
+        valid = self._rows.filter("valid").drop("valid", "body")
+        pages = valid.filter(F.zeroifnull("record_pos") == 0).groupBy(*PAGE).agg(F.max("doc_id").alias("doc_id"))
+        return valid.filter(F.isnotnull("record")).join(broadcast_if_small(pages.select("doc_id")), "doc_id", "semi")
+
+
 def unnest_records(fetches: DataFrame, position: str = "record_pos") -> DataFrame:
     """One row per ``record`` of each fetch, with its position in the array, from 0."""
     records = fetches.select("*", F.posexplode("records").alias(position, "record"))

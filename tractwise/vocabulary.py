@@ -23,6 +23,16 @@ KEY_HEADERS = {
     "month": "Month",
 }
 
+# Headers of the geography's columns in the delivered table of sections.
+GEOGRAPHY_HEADERS = {
+    "district_name": "District name",
+    "geometry_etrs89": "Geometry ETRS89",
+    "geometry_wgs84": "Geometry WGS84",
+    "neighborhood_name": "Neighborhood name",
+    "aeb_code": "AEB code",
+    "neighborhood_code": "Neighborhood code",
+}
+
 # In the price exports: an index as opposed to its rates of change, and the class of all consumption.
 INDEX = "Índice"
 GENERAL_INDEX = "Índice general"
