@@ -7,6 +7,7 @@ from tractwise.duckdb_sql import statement
 from tractwise.plans.datasets.atlas import usable_lines
 from tractwise.plans.loads.records import page_records
 from tractwise.plans.maintenance.atlas import (
+    PROVINCE_YEAR,
     atlas_publish_partitioned,
     atlas_revision_upsert,
     merge_revisions,
@@ -32,7 +33,7 @@ def test_revisions_merge_in_any_order_and_more_than_once(spark, awkward_dir, tmp
     rows, cells = read_table(spark, awkward_dir, "atlas_rows"), StoredTable(spark, tmp_path)
     for months in ([12], [9, 11], [10, 12]):
         merge_revisions(cells, rows.filter(F.month("landed_at").isin(months)))
-    assert_matches_sql(cells.read(), duckdb_over(awkward_dir), statement("atlas_revision_upsert"))
+    assert_matches_sql(cells.read().drop(PROVINCE_YEAR), duckdb_over(awkward_dir), statement("atlas_revision_upsert"))
 
 
 def test_a_stopped_merge_keeps_the_last_state_and_resumes(spark, tmp_path, stop_at_commit):
@@ -42,7 +43,7 @@ def test_a_stopped_merge_keeps_the_last_state_and_resumes(spark, tmp_path, stop_
     with stop_at_commit(cells, 2):
         atlas_revision_upsert(spark, landed, tmp_path)
     assert_rows(cells.read().select("municipality_code", "value"), [("08019", 1.0), ("28079", 2.0)])
-    september = cells.read([2015]).inputFiles()
+    september = cells.read(["28_2015"]).inputFiles()
 
     resumed = atlas_revision_upsert(spark, landed, tmp_path)
     assert_rows(resumed.select("municipality_code", "value"), [("08019", None), ("28079", 2.0)])
@@ -50,7 +51,15 @@ def test_a_stopped_merge_keeps_the_last_state_and_resumes(spark, tmp_path, stop_
     write_tables(tmp_path / "in", atlas_rows=[*lines, atlas("08019", "3", export_id=3, landed_at=day(10, 20))])
     grown = atlas_revision_upsert(spark, landed, tmp_path)
     assert_rows(grown.select("municipality_code", "value"), [("08019", 3.0), ("28079", 2.0)])
-    assert september and cells.read([2015]).inputFiles() == september
+    assert september and cells.read(["28_2015"]).inputFiles() == september
+
+
+def test_a_revision_rewrites_only_its_own_province_and_year(spark, tmp_path):
+    lines = [atlas(town, "1", year) for town in ("08019", "28079") for year in (2020, 2021)]
+    before = set(atlas_revision_upsert(spark, write_tables(tmp_path / "in", atlas_rows=lines), tmp_path).inputFiles())
+    lines.append(atlas("08019", "2", 2021, export_id=2, landed_at=day(10)))
+    after = set(atlas_revision_upsert(spark, write_tables(tmp_path / "in", atlas_rows=lines), tmp_path).inputFiles())
+    assert {file.split("/")[-2] for file in before ^ after} == {"province_year=08_2021"} and len(before & after) == 3
 
 
 @pytest.mark.parametrize("max_window_rows", [0, 3])

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tractwise.functions.places import province_code
 from tractwise.operators.aggregation import dedupe_observations, fingerprint
 from tractwise.operators.joins import join_lookup, join_null_safe
 from tractwise.operators.ordering import number_rows
@@ -17,6 +18,9 @@ from tractwise.sources.outputs import JobFolder
 from tractwise.sources.store import StoredTable
 from tractwise.sources.tables import read_table
 
+# The folders of the revised cells, such as 08_2021. An export covers one province and revises few of its years.
+PROVINCE_YEAR = "province_year"
+
 _FOLDERS = ("province_code", "year")
 _VERSIONED_CELL = (*CELL, "value", "export_id", "landed_at")
 _HISTORY = (*CELL, "version", "value", "valid_from", "valid_to")
@@ -58,25 +62,26 @@ def newest_figures(lines: DataFrame) -> DataFrame:
     return newest.select("*", "newest.*").select(*_VERSIONED_CELL)
 
 
-def _split_cells(rows: DataFrame, hashes: DataFrame) -> list[DataFrame]:
-    """The rows whose cell is among ``hashes``, and the others."""
-    hashed = rows.select("*", cell_hash())
-    return [join_lookup(hashed, hashes, ["cell_hash"], how).drop("cell_hash") for how in ("semi", "anti")]
+def _with_folder(cells: DataFrame) -> DataFrame:
+    return cells.withColumn(PROVINCE_YEAR, F.concat_ws("_", province_code(), F.col("year").cast("string")))
 
 
 def _revise(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Revisions are few, so the stored cells that no line mentions are carried over without sorting or grouping."""
-    contested, others = _split_cells(stored, materialize(lines.select(cell_hash()).distinct()))
-    return others.union(newest_figures(contested.union(lines)))
+    # Stored cells are unique, so no key of this join can be hot.
+    mentioned = broadcast_if_small(materialize(lines.select(cell_hash()).distinct()))
+    hashed = stored.select("*", cell_hash())
+    contested, others = (hashed.join(mentioned, "cell_hash", how).drop("cell_hash") for how in ("semi", "anti"))
+    return others.union(_with_folder(newest_figures(contested.union(lines))))
 
 
 def merge_revisions(table: StoredTable, atlas_rows: DataFrame, batch: str | None = None) -> None:
-    """Merge landed lines into a table of cells, rewriting only their years. Order and repeats do not matter."""
-    lines = usable_lines(atlas_rows).select(*_VERSIONED_CELL)
+    """Merge landed lines into a table of cells, rewriting only their province-years, in any order and repeatedly."""
+    lines = _with_folder(usable_lines(atlas_rows).select(*_VERSIONED_CELL))
     if table.is_complete():
-        table.merge(scratch_table(lines), "year", _revise, batch, rebalance=False)
+        table.merge(scratch_table(lines), PROVINCE_YEAR, _revise, batch)
     else:
-        table.merge(lines, "year", lambda _nothing, first: newest_figures(first), batch, rebalance=False)
+        table.merge(lines, PROVINCE_YEAR, lambda _nothing, first: _with_folder(newest_figures(first)), batch)
 
 
 def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +93,7 @@ def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     atlas_rows = read_table(spark, input_dir, "atlas_rows")
     for batch, in_month in pending_months(atlas_rows, "landed_at", table).items():
         merge_revisions(table, atlas_rows.filter(in_month), batch)
-    return table.read()
+    return table.read().drop(PROVINCE_YEAR)
 
 
 def atlas_as_of(spark: SparkSession, input_dir: str, cutoff: str = "2024-11-01") -> DataFrame:
@@ -143,7 +148,8 @@ def value_history(lines: DataFrame, max_window_rows: int = _MAX_WINDOW_ROWS) ->
     crowded = _crowded_cells(lines, max_window_rows)
     if crowded is None:
         return _history_by_window(landings)
-    in_crowded_cells, others = _split_cells(landings, crowded)
+    hashed = landings.select("*", cell_hash())
+    in_crowded_cells, others = (join_lookup(hashed, crowded, ["cell_hash"], how) for how in ("semi", "anti"))
     return _history_by_window(others).union(_history_by_joins(in_crowded_cells))
 
 
