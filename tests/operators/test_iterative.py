@@ -27,16 +27,16 @@ def shortest_paths(edges, roots) -> dict[str, tuple[int, str]]:
     return best
 
 
-@pytest.mark.parametrize("block_edges", [17, 1000])
-def test_nearest_roots(table, block_edges):
+@pytest.mark.parametrize("plain_passes", [0, 1000])
+def test_nearest_roots(table, plain_passes):
     edges, roots = random_edges(70, 130, seed=3), ["n1", "n2", "n30", "isolated"]
-    found = nearest_roots(table(EDGES, edges), table("node string", [[root] for root in roots]), block_edges)
+    found = nearest_roots(table(EDGES, edges), table("node string", [[root] for root in roots]), plain_passes)
     assert_rows(found, [(node, *path) for node, path in shortest_paths(edges, roots).items()])
 
 
 def test_depth_is_not_limited(table):
     chain = [(f"{step:05d}", f"{step + 1:05d}") for step in range(5000)]
-    found = nearest_roots(table(EDGES, chain), table("node string", [["00000"]]), block_edges=2000)
+    found = nearest_roots(table(EDGES, chain), table("node string", [["00000"]]), plain_passes=2)
     assert_rows(found, [(f"{step:05d}", step, "00000") for step in range(5001)])
 
 
@@ -76,3 +76,11 @@ def test_raking(table, max_cells_per_task):
     schema = "`table` string, row string, `column` string, seed bigint, row_target bigint, column_target bigint"
     fitted = rake(table(schema, cells), sweeps=3, max_cells_per_task=max_cells_per_task)
     assert_rows(fitted, [(*cell[:4], estimate) for cell, estimate in zip(cells, estimates)])
+
+
+def test_raking_across_tasks_takes_any_number_of_columns(spark):
+    cells = spark.range(20_002).selectExpr(
+        "'t' table", "id % 2 row", "id DIV 2 column", "1 seed", "1 + 2 * row row_target", "8 column_target"
+    )
+    fitted = rake(cells, sweeps=1, max_cells_per_task=0)
+    assert_rows(fitted.groupBy("row").avg("estimate"), [(0, 2.0), (1, 6.0)])

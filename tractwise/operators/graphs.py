@@ -1,16 +1,10 @@
-"""Graph searches over a table of edges.
-
-The edges are stored in order of their source, so that related nodes, such as the pages of one site or the sections of
-one town, mostly share a block. Each pass does all it can within every block and then merges the blocks' findings by
-node. How the edges fall into blocks affects the number of passes, never the result.
-"""
+"""Graph searches over a table of edges."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,45 +13,70 @@ from tractwise.operators.joins import join_lookup
 from tractwise.runtime import scratch_table
 
 BLOCK_EDGES = 250_000
+# A search that is still going after so many passes is probably following chains.
+_PLAIN_PASSES = 16
+# The longest jump has 2 ** this many steps, which keeps depths far from overflowing on a cycle.
+_DOUBLINGS = 24
 
 
 def _stored_in_order(edges: DataFrame) -> DataFrame:
     return scratch_table(edges.repartitionByRange("source", "target").sortWithinPartitions("source", "target"))
 
 
-def _per_block(df: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str, block_edges: int) -> DataFrame:
-    return df.mapInArrow(partial(kernels.in_blocks, kernel, block_edges), schema)
+def _onward_edges(edges: DataFrame) -> DataFrame:
+    """Each node's edge to the target that the fewest others lead to, which along a chain is the next link."""
+    arrivals = scratch_table(edges.groupBy("target").count())
+    least_visited = F.min(F.struct("count", "target")).alias("to")
+    onward = join_lookup(edges, arrivals, ["target"]).groupBy("source").agg(least_visited)
+    return onward.select("source", "to.target", F.lit(1).alias("steps"))
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Two jumps in a row, given at most one jump per node."""
+    first, second = jumps.toDF("source", "stop", "first_steps"), jumps.toDF("stop", "target", "steps")
+    return join_lookup(first, second, ["stop"]).selectExpr("source", "target", "first_steps + steps AS steps")
 
 
-def nearest_roots(edges: DataFrame, roots: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def nearest_roots(edges: DataFrame, roots: DataFrame, plain_passes: int = _PLAIN_PASSES) -> DataFrame:
     """Search from all roots at once, to any depth.
 
+    Each pass joins the frontier to the edges and stores only the nodes that it reaches anew or sooner. In a long search
+    every further pass also adds jumps of twice the length along each node's onward edge, so a chain takes only
+    logarithmically many passes. Jumps are real paths, so they affect the number of passes and never the result.
+
     Args:
-        edges: Directed edges between text ids, ``source`` and ``target``.
+        edges: Directed edges between ids, ``source`` and ``target``.
         roots: The ``node`` of each root.
-        block_edges: The most edges that a task holds at a time.
+        plain_passes: After how many passes jumps are first added.
 
     Returns:
         Each reachable ``node``, its least ``depth``, and the smallest ``root`` that reaches it in so many steps.
     """
-    edges = _stored_in_order(edges.select("source", "target").distinct())
-    improved = reached = roots.select("node", F.lit(0).alias("depth"), F.col("node").alias("root"))
-    while not improved.isEmpty():
-        seeded = join_lookup(edges, improved.withColumnRenamed("node", "source"), ["source"], "left")
-        found = _per_block(seeded, kernels.search_block, "node string, depth int, root string", block_edges)
-        # False sorts first, so a path that is merely as good as the known one does not count as new.
-        paths = reached.withColumn("is_new", F.lit(False)).union(found.withColumn("is_new", F.lit(True)))
-        best = paths.groupBy("node").agg(F.min(F.struct("depth", "root", "is_new")).alias("path"))
-        stored = scratch_table(best.select("node", "path.*"))
-        reached, improved = stored.drop("is_new"), stored.filter("is_new").drop("is_new")
-    return reached
+    edges = scratch_table(edges.select("source", "target").distinct().withColumn("steps", F.lit(1)))
+    start = F.struct(F.lit(0).alias("depth"), F.col("node").alias("root"))
+    found, jumps = [scratch_table(roots.select("node", start.alias("path")))], None
+    for number in count():
+        known = reduce(DataFrame.union, found)
+        if found[-1].isEmpty():
+            return known.groupBy("node").agg(F.min("path").alias("path")).select("node", "path.*")
+        if number == plain_passes:
+            jumps = scratch_table(_onward_edges(edges))
+        if plain_passes <= number < plain_passes + _DOUBLINGS:
+            jumps = scratch_table(_doubled(jumps))
+            edges = edges.union(jumps)
+        longer = F.struct((F.col("path.depth") + F.col("steps")).alias("depth"), "path.root")
+        stepped = edges.join(found[-1].withColumnRenamed("node", "source"), "source")
+        reached = stepped.groupBy(F.col("target").alias("node")).agg(F.min(longer).alias("path"))
+        no_better = (F.col("node") == F.col("known_node")) & (F.col("path") >= F.col("known_path"))
+        found.append(scratch_table(reached.join(known.toDF("known_node", "known_path"), no_better, "anti")))
 
 
 def _leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
     """For each node, the first, in an order shuffled by ``seed``, of the nodes that some block connects it to."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
     ids = edges.schema["source"].dataType.simpleString()
-    proposals = _per_block(ranked, kernels.contract_block, f"node {ids}, leader {ids}, rank bigint", block_edges)
+    contract = partial(kernels.in_blocks, kernels.contract_block, block_edges)
+    proposals = ranked.mapInArrow(contract, f"node {ids}, leader {ids}, rank bigint")
     return proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
@@ -77,6 +96,8 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every
     pass merges each node into a pseudo-randomly chosen one that it is connected to. The graph shrinks by a constant
     factor per pass, so even a long chain scattered over all blocks takes only logarithmically many.
+
+    The edges are stored in order, so related nodes mostly share a block, and each pass does all it can within a block.
     """
     edges = _without_loops(edges)
     passes = []

@@ -6,9 +6,7 @@ executors need NumPy and PyArrow but not this package.
 
 from __future__ import annotations
 
-import heapq
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,26 +37,6 @@ def _encode(*columns: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
-def search_block(edges: pa.Table) -> pa.Table:
-    """The ``depth`` and ``root`` with which each ``node`` is reached from those sources that already have them."""
-    schema = pa.schema({"node": edges["target"].type, "depth": pa.int32(), "root": edges["root"].type})
-    seeds = edges.select(["depth", "root", "source"]).drop_null()
-    queue = sorted(set(zip(*seeds.to_pydict().values())))
-    if not queue:
-        return schema.empty_table()
-    targets = defaultdict(list)
-    for source, target in zip(edges["source"].to_pylist(), edges["target"].to_pylist()):
-        targets[source].append(target)
-    reached = {}
-    while queue:
-        depth, root, node = heapq.heappop(queue)
-        for target in targets.pop(node, ()):
-            if target not in reached:
-                reached[target] = {"node": target, "depth": depth + 1, "root": root}
-                heapq.heappush(queue, (depth + 1, root, target))
-    return pa.Table.from_pylist(list(reached.values()), schema)
-
-
 def unite(leaders: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Given each node's leader, the lowest node of its group, join the groups at the two rows of ``ends``."""
     while (leaders[ends[0]] != leaders[ends[1]]).any():

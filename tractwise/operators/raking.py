@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tractwise.operators.joins import join_lookup
 from tractwise.operators.kernels import rake_table
-from tractwise.operators.reshape import find_labels
 from tractwise.runtime import materialize, scratch_table
 
 MAX_CELLS_PER_TASK = 250_000
@@ -17,7 +16,7 @@ def rake(cells: DataFrame, sweeps: int, max_cells_per_task: int = MAX_CELLS_PER_
     """Scale the cells of each table alternately to their row targets and their column targets.
 
     A table of up to ``max_cells_per_task`` cells does all its sweeps within one task. A larger one is spread over many
-    tasks, with one pass per sweep. Both ways give the same estimates.
+    tasks, with two passes per sweep. Both ways take any table and give the same estimates.
 
     Args:
         cells: One row per ``table``, ``row`` and ``column``, with positive ``seed``, ``row_target`` and
@@ -43,38 +42,15 @@ def _rake_within_tasks(cells: DataFrame, sweeps: int) -> DataFrame:
 
 
 def _rake_across_tasks(cells: DataFrame, sweeps: int) -> DataFrame:
-    """Rake tables of any number of rows, and few enough columns to lay them side by side.
+    """Rake tables of any number of rows and columns.
 
-    An estimate is always its seed times a factor for its row times a factor for its column. With a row's seeds in one
-    array, its factor follows from the column factors without a shuffle, so only those, one short array per table, pass
-    from sweep to sweep.
+    An estimate is always its seed times a factor for its row times a factor for its column. Each kind of factor follows
+    from the other in one aggregation, so only the factors pass from step to step and the cells are never rewritten.
     """
-    labels = find_labels(cells, "column")
-
-    def per_column(template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(slot=slot) for slot in range(len(labels)))
-
-    slotted = cells.withColumn("slot", F.array_position(F.lit(labels), F.col("column")) - 1)
-    rows = scratch_table(
-        slotted.groupBy("table", "row", "row_target").agg(
-            F.expr(f"array({per_column('min(seed) FILTER (WHERE slot = {slot})')}) AS seeds"),
-            F.expr(f"array({per_column('min(column_target) FILTER (WHERE slot = {slot})')}) AS targets"),
-        )
-    )
-    row_factor = F.expr(f"row_target / ({per_column('coalesce(seeds[{slot}] * factors[{slot}], 0)', ' + ')})")
-    column_factors = F.expr(f"array({per_column('min(targets[{slot}]) / sum(seeds[{slot}] * row_factor)')})")
-
-    scaled = rows.withColumn("factors", F.lit([1.0] * len(labels)))
-    for _ in range(sweeps):
-        fitted = scaled.withColumn("row_factor", row_factor).drop("factors")
-        factors = scratch_table(fitted.groupBy("table").agg(column_factors.alias("factors")))
-        scaled = join_lookup(rows, factors, ["table"])
-
-    estimates = join_lookup(fitted, factors, ["table"]).select("*", F.posexplode("seeds").alias("slot", "seed"))
-    return estimates.filter(F.isnotnull("seed")).select(
-        "table",
-        "row",
-        F.get(F.lit(labels), "slot").alias("column"),
-        "seed",
-        (F.col("seed") * F.col("row_factor") * F.get("factors", "slot")).alias("estimate"),
-    )
+    scaled = cells.withColumn("factor", F.lit(1.0))
+    for axis in ("row", "column") * sweeps:
+        line, fitted = ["table", axis], scaled.withColumn("estimate", F.col("seed") * F.col("factor")).drop("factor")
+        factors = scratch_table(fitted.groupBy(line).agg((F.min(f"{axis}_target") / F.sum("estimate")).alias("factor")))
+        scaled = join_lookup(cells, factors, line)
+    estimate = (F.col("estimate") * F.col("factor")).alias("estimate")
+    return join_lookup(fitted, factors, line).select("table", "row", "column", "seed", estimate)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.labels import first_match, look_up
 from tractwise.functions.links import link_target, links_matching
 from tractwise.operators.graphs import nearest_roots
+from tractwise.operators.joins import join_lookup
 from tractwise.operators.ordering import assign_years, rows_after_marker
 from tractwise.operators.stacking import union_tagged
 from tractwise.runtime import materialize, scratch_table
@@ -40,7 +41,7 @@ def _roots(site: DataFrame, suffix: str) -> DataFrame:
 def _open(visits: DataFrame, url_col: str, site: DataFrame, pattern: str) -> DataFrame:
     """Add the matching ``links`` of the page at ``url_col``; null if that page never landed."""
     pages = site.select(F.col("url").alias(url_col), links_matching(F.col("links"), pattern).alias("links"))
-    return visits.join(pages, url_col, "left")
+    return join_lookup(visits, pages, [url_col], "left")
 
 
 def _each_link(visits: DataFrame, position: str) -> DataFrame:
