@@ -19,8 +19,8 @@ _SYLLABLES = "ba ké mi zo lu ñe tra vor qui ß ol 語".split()
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = """id tie row _row document digest size count score kept reason label start length stratum copies repeat
-    words ranges shard slot offset position first weight a.b""".split()
+CLASHING_NAMES = """id tie row _row document digest size count score kept reason label start length stratum copies
+    repeat words ranges shard slot offset position first weight a.b""".split()
 
 
 def prose(seed: int, words: int) -> str:
@@ -51,7 +51,7 @@ ODD_ROWS = [
     (905, prose(906, 45)),
     (907, prose(907, 50_000)),
     (908, "x" * 70_000),
-    (909, "nul\x00byte  no-break em\u0085 😀 İK\r\nnul\x00byte"),
+    (909, "nul\x00byte \xa0no-break\u2003em\u0085 😀 İK\r\nnul\x00byte"),
     (-(2**63), prose(910, 30)),
     (2**63 - 1, prose(911, 30)),
 ]

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, duckdb_over_corpus, prose, words_of
 from tests.support import assert_matches_sql, assert_rows, data_dir
@@ -26,7 +27,7 @@ def brute_force_leaders(sets: list[set], percent: int) -> list[int]:
 def brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     rows, width = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)), similarity.words
     texts = [words_of(ascii_lower(text)) for _, text in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts]
+    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in texts]
     leaders = brute_force_leaders(sets, similarity.percent)
     return [(doc_id, len(own), rows[leader][0]) for (doc_id, _), own, leader in zip(rows, sets, leaders)]
 
@@ -68,7 +69,8 @@ def test_linked_sets_match_brute_force(percent):
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity()])
 def test_groups_match_brute_force(spark, similarity):
     letters = "a b c d e f g h i j k l"
-    edge_cases = ["ONE", "one two", "One\ttwo ", "two one", "É", "é", letters, letters[:-2], letters[4:], prose(901, 60)]
+    edge_cases = ["ONE", "one two", "One\ttwo ", "two one", "É", "é"]
+    edge_cases += [letters, letters[:-2], letters[4:], prose(901, 60)]
     rows = [*drifting_copies(1, 8, 40), *enumerate(edge_cases, 800), *ODD_ROWS, (950, prose(907, 49_000))]
     groups = near_duplicates(documents(spark, rows), similarity)
     assert_rows(groups.select("doc_id", "n_shingles", "component_id"), brute_force(rows, similarity))
@@ -85,6 +87,7 @@ def test_hot_blocks_are_split_without_losing_a_link(spark, configure, many_parti
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     docs = documents(spark, [(3, text), (2, text + " more"), (2, text + " more"), (None, text), (4, None), (5, "")])
+    docs = docs.withColumn("notes", F.create_map("label", "n_chars"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(2, text + " more"), (4, None), (5, "")])

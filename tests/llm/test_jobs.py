@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, write_corpus
+from tractwise.llm import __main__ as command_line
 from tractwise.llm import queries
 from tractwise.llm.documents import stored
 from tractwise.runtime import concurrently
@@ -25,13 +26,15 @@ ODD_LABELS = [(None, 1, 1), (903, None, None), (904, 0, 1), (904, 1, 0), (905, 0
 MAY_BE_NULL = {"doc_id", "component_id", "first_word", "last_word", "reason", "grown_shard"}
 
 
-@pytest.mark.parametrize("rows, labels", [(ODD_ROWS, ODD_LABELS), ([(None, None)], []), ([], [])], ids=["odd", "null", "empty"])
+@pytest.mark.parametrize(
+    "rows, labels", [(ODD_ROWS, ODD_LABELS), ([(None, None)], []), ([], [])], ids=["odd", "null", "empty"]
+)
 def test_every_job_answers_for_every_row(spark, tmp_path, rows, labels):
     folder = write_corpus(spark, tmp_path, rows, labels)
 
     def check(job) -> None:
         result = job(spark, folder).collect()
-        assert all(value is not None for row in result for name, value in row.asDict().items() if name not in MAY_BE_NULL)
+        assert {name for row in result for name, value in row.asDict().items() if value is None} <= MAY_BE_NULL
         if job is not corpus_pipeline.run:
             firsts = [row.doc_id for row in result if job is not queries.packed_pieces or row.piece == 0]
             assert Counter(firsts) == Counter(doc_id for doc_id, _ in rows), job.__name__
@@ -64,3 +67,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert set(outputs["source_mix"]) <= set(outputs["repeated_passages"])
     assert ids["source_mix"].total() == pytest.approx(1.5 * 61, abs=2) and max(ids["source_mix"].values()) == 2
     assert ids["packing"] == ids["source_mix"]
+
+
+def test_the_command_line_stores_a_jobs_result(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(command_line, "build_session", lambda cores: spark)
+    folder = write_corpus(spark, tmp_path, ODD_ROWS)
+    command_line.main(["document_fingerprints", "--input", folder, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == len(ODD_ROWS)

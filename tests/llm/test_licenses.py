@@ -16,16 +16,21 @@ PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["
 NOTICE = [f"clause{n}" for n in range(10, 40)]
 
 
+def stands_at(words: list[str], place: int, phrase: list[str]) -> bool:
+    return words[place : place + len(phrase)] == phrase
+
+
 def brute_force(doc_id: int | None, text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-    found = [(at, label) for label, own in PHRASES.items() for at in range(len(words)) if words[at : at + len(own)] == own]
+    found = [(at, label) for label, own in PHRASES.items() for at in range(len(words)) if stands_at(words, at, own)]
     places, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
     return doc_id, len(words), len(found), min(places, default=None), max(places, default=None), labels
 
 
 def test_base_phrases_match_brute_force(spark):
     chance = random.Random(4)
-    pieces = ["MIT ", "mit-", "License\n", "license_", "Apache ", "GENERAL ", "public, ", "licensé ", "MİT ", "mit", "2"]
+    pieces = ["MIT ", "mit-", "License\n", "license_", "Apache ", "GENERAL ", "public, "]
+    pieces += ["licensé ", "MİT ", "mit", "2"]
     rows = [(n, "".join(chance.choices(pieces, k=chance.randint(0, 120)))) for n in range(200)] + ODD_ROWS
     rows += [(None, "MIT license"), (950, "apache license"), (950, "apache license"), (950, "a general public license")]
     scanned = scan_licenses(documents(spark, rows))
@@ -46,7 +51,8 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     spans = find_license_spans(docs, [Template("own", " ".join(NOTICE))])
     assert_rows(
         spans.selectExpr("doc_id", "start", "stop", "votes", "score = 1"),
-        [(0, 1, 31, 28, True), (1, 0, 32, 26, False), (2, 0, 27, 23, False), (3, 0, 30, 28, True), (3, 30, 60, 28, True)],
+        [(0, 1, 31, 28, True), (1, 0, 32, 26, False), (2, 0, 27, 23, False)]
+        + [(3, 0, 30, 28, True), (3, 30, 60, 28, True)],
     )
 
 

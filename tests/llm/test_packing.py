@@ -51,7 +51,8 @@ def test_best_fit_on_the_histogram_equals_best_fit_piece_by_piece():
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_the_tokenizers_ids_of_the_whole_text(spark, vocabulary):
     chance, path = random.Random(5), os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
-    parts = [" ", " ", "\n", "\n", "\r", "\t", "'", "'s", "ll", "a", "B", "7", ".", "!?", "é", "語", *"\xa0 \x85\x1f¿…"]
+    parts = [" ", " ", "\n", "\n", "\r", "\t", "'", "'s", "ll", "a", "B", "7", ".", "!?"]
+    parts += ["é", "語", *"\xa0\u2003\x85\x1f¿…"]
     rows = [(n, "".join(chance.choices(parts, k=chance.randint(0, 150)))) for n in range(500)]
     rows += [*ODD_ROWS, (950, "before <|endoftext|> after")]
     tokenizer, expected = Tokenizer.from_file(path), []

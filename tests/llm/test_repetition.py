@@ -13,7 +13,8 @@ COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repe
 def covered_words(words: list[str], n: int) -> list[str]:
     grams = list(zip(*(words[skip:] for skip in range(n))))
     counts = Counter(grams)
-    return [words[at] for at in {first + step for first, gram in enumerate(grams) if counts[gram] > 1 for step in range(n)}]
+    places = {first + step for first, gram in enumerate(grams) if counts[gram] > 1 for step in range(n)}
+    return [words[place] for place in places]
 
 
 def brute_force(doc_id: int | None, text: str | None) -> tuple:

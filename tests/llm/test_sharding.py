@@ -14,7 +14,7 @@ def least_capacity(sizes: list[int], shards: int) -> int:
     edges = np.cumsum([0, *sizes])
     best = edges.copy()
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best[: stop + 1], edges[stop] - edges[: stop + 1]).min() for stop in range(len(edges))])
+        best = np.array([np.maximum(best, edge - edges)[: stop + 1].min() for stop, edge in enumerate(edges)])
     return int(best[-1])
 
 

@@ -28,7 +28,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
 
 def assert_like_brute_force(docs, rows: list[tuple], window: int, **options) -> None:
     cut = remove_repeats(docs, window, **options)
-    assert_rows(cut.withColumn("spans", F.expr("transform(spans, s -> array(s.start, s.stop))")), brute_force(rows, window))
+    spans = F.expr("transform(spans, span -> array(span.start, span.stop))")
+    assert_rows(cut.withColumn("spans", spans), brute_force(rows, window))
 
 
 def test_spliced_texts_and_odd_rows(spark):
@@ -53,7 +54,8 @@ def test_texts_of_few_letters_where_nearly_everything_nearly_matches(spark):
 
 def test_hot_passages_and_a_third_of_all_rows_as_copies(spark):
     line, passage = prose(1, 9), prose(2, 40)
-    rows = [(n, passage if n % 3 == 0 else f"{prose(n, 9)} {line} {prose(n % 50, 6)}{passage[n % 7 :]}") for n in range(3_300)]
+    rows = [(n, f"{prose(n, 9)} {line} {prose(n % 50, 6)}{passage[n % 7 :]}") for n in range(3_300) if n % 3]
+    rows += [(n, passage) for n in range(0, 3_300, 3)]
     assert_like_brute_force(documents(spark, rows), rows, 100, batches=2, shard_suffixes=1_000)
 
 

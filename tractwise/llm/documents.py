@@ -50,8 +50,10 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame, *also_by: Column) -> DataFrame:
-    """One row per key, with all the columns of ``docs`` in the struct ``row``. Of several rows the smallest counts."""
-    return docs.groupBy(*key_columns(), *also_by).agg(F.min(F.struct(*map(quoted, docs.columns))).alias("row"))
+    """One row per key, with all the columns of ``docs`` in the struct ``row``. Of several rows a hash picks one."""
+    others = F.xxhash64(*(quoted(name) for name, dtype in docs.dtypes if name != "text" and "map<" not in dtype))
+    row = F.min_by(F.struct(*map(quoted, docs.columns)), others)
+    return docs.groupBy(*key_columns(), *also_by).agg(row.alias("row"))
 
 
 def text_digest() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.llm.documents import read_documents, read_labels, stored, whole_text
+from tractwise.llm.fingerprints import fingerprint_documents
 from tractwise.llm.jaccard import Similarity, near_duplicates
 from tractwise.llm.licenses import scan_licenses
 from tractwise.llm.mixing import plan_mix
@@ -59,6 +60,11 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return _verdicts(score_quality(docs, model), held_out, 0.7)
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document its Merkle tree, against which a later crawl can be compared without the texts."""
+    return fingerprint_documents(read_documents(spark, input_dir))
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Plan a mix of one and a half times the corpus, in which the sources weigh 3, 1 and 2 in turn."""
     plan = plan_mix(read_documents(spark, input_dir), SOURCE_WEIGHTS, MIX_BUDGET)

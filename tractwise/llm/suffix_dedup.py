@@ -37,10 +37,16 @@ def _united(owners: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[
     return order[begins], reached[np.roll(begins, -1)] & _LOW_HALF
 
 
+def _once_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of consecutive repeats of a row, the first."""
+    for batch in batches:
+        yield batch.filter(run_starts(batch["tie"].to_numpy()) | run_starts(batch["id"].to_numpy()))
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
     """Rows of an anchor's hash, the number and ``tie`` of its text, and the range of its windows there."""
     texts_before = 0
-    for block, texts in text_blocks(batches):
+    for block, texts in text_blocks(_once_each(batches)):
         for found in find_anchors(texts, window):
             origin = texts_before + found.owners, block["tie"].to_numpy()[found.owners]
             base = texts.bounds[found.owners]
@@ -72,14 +78,14 @@ def _count_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """The rows of :func:`_count_anchors` for anchors that occur more than once in the corpus, with that ``total``."""
     # In a fixed order, a task that is run again sends the same rows.
-    ordered = texts.select("tie", "text").sortWithinPartitions("tie")
+    ordered = texts.select(*KEY, "text").sortWithinPartitions(KEY)
     counted = ordered.mapInArrow(partial(_count_anchors, window), "anchor long, count long, tie long, range long")
     totalled = counted.withColumn("total", F.sum("count").over(Window.partitionBy("anchor")))
     return stored(totalled.filter((F.col("count") == 0) | (F.col("total") > 1)))
 
 
 def _with_ranges(texts: DataFrame, ranges: DataFrame, key: Sequence[str]) -> DataFrame:
-    return texts.join(ranges.groupBy(*key).agg(F.collect_list("range").alias("ranges")), list(key), "left")
+    return texts.join(ranges.groupBy(*key).agg(F.collect_set("range").alias("ranges")), list(key), "left")
 
 
 def _spans(block: pa.RecordBatch, texts: Texts, whole_characters: bool = False) -> tuple[np.ndarray, ...]:
@@ -101,7 +107,7 @@ def _slices(texts: Texts, starts: np.ndarray, stops: np.ndarray) -> bytes:
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, texts in text_blocks(batches):
+    for block, texts in text_blocks(_once_each(batches)):
         owners, starts, stops = _spans(block, texts)
         bases = texts.bounds[owners]
         passages = binary_array(offsets_of(stops - starts), _slices(texts, bases + starts, bases + stops))
