@@ -9,7 +9,7 @@ from tests.support import assert_rows, data_dir, plan_of
 from tractwise.plans.analysis.figures import incomes, section_counts
 from tractwise.plans.analysis.income import income_gap_fill, income_inequality
 from tractwise.plans.datasets.atlas import wide_atlas
-from tractwise.plans.steps.arranging import first_edition_lines
+from tractwise.plans.steps.arranging import first_edition_lines, regional_atlas_lines
 from tractwise.plans.steps.reading import atlas_lines_per_province
 from tractwise.plans.steps.reshaping import rents_by_year
 from tractwise.sources.tables import read_table
@@ -63,6 +63,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir, configure
     assert "StringContains(indicator,Net income per person)" in income_scan and "nationality" not in income_scan
     census_plan = plan_of(section_counts(read_table(spark, awkward_dir, "census_rows"), "population"))
     assert "EqualTo(edad,Total)" in census_plan and census_plan.count("regexp_extract") == 1
+    regional_scan = plan_of(regional_atlas_lines(spark, awkward_dir)).partition("PushedFilters")[2]
+    assert "StringStartsWith(municipalities,08)" in regional_scan
 
 
 def test_the_wide_atlas_takes_one_shuffle(spark, awkward_dir):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tractwise.plans.analysis.areas import low_income_areas
+from tractwise.plans.analysis.areas import low_income_areas, section_density
+from tractwise.plans.analysis.correlations import indicator_correlations
 from tractwise.plans.analysis.income import (
     income_gap_fill,
     income_inequality,
@@ -28,7 +29,8 @@ from tractwise.plans.datasets.atlas import atlas_english_indicators, income_atla
 from tractwise.plans.datasets.build import build_all_datasets
 from tractwise.plans.datasets.census import census_upper_levels, population_census
 from tractwise.plans.datasets.consumer_prices import consumer_price_index
-from tractwise.plans.datasets.geography import atlas_neighborhoods, section_geography
+from tractwise.plans.datasets.from_menus import atlas_from_menus, census_from_menus
+from tractwise.plans.datasets.geography import atlas_neighborhoods, neighborhood_table_publish, section_geography
 from tractwise.plans.datasets.house_prices import house_price_index
 from tractwise.plans.datasets.register import register_custom_spec, register_harmonise
 from tractwise.plans.datasets.rents import rental_price_index
@@ -131,7 +133,7 @@ from tractwise.plans.steps.reshaping import (
     atlas_line_full_names,
     atlas_short_names,
     incomes_with_district_means,
-    low_income_by_sex,
+    indicators_side_by_side,
     populations_with_district_sums,
     populations_with_totals,
     rents_by_year,
@@ -157,6 +159,9 @@ JOB_GROUPS = {
         census_upper_levels,
         atlas_english_indicators,
         register_custom_spec,
+        atlas_from_menus,
+        census_from_menus,
+        neighborhood_table_publish,
     ],
     "discovery": [
         page_links,
@@ -218,6 +223,8 @@ JOB_GROUPS = {
         income_gap_fill,
         census_age_raking,
         low_income_areas,
+        section_density,
+        indicator_correlations,
         approx_indicator_quantiles,
         approx_section_counts,
     ],
@@ -260,7 +267,7 @@ JOB_GROUPS = {
         incomes_with_district_means,
         populations_with_totals,
         municipality_label_order,
-        low_income_by_sex,
+        indicators_side_by_side,
         rents_by_year,
         atlas_line_full_names,
         atlas_short_names,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,12 @@ def filter_codes(df: DataFrame, col: str, codes: CodeFilter = None) -> DataFrame
     return df if wanted is None else df.filter(column(col).isin(wanted))
 
 
+def filter_labels(df: DataFrame, col: str, codes: CodeFilter = None) -> DataFrame:
+    """Keep the rows whose label starts with any of the codes. Unlike a test of a cut code, this reaches the scan."""
+    wanted = code_list(codes)
+    return df if wanted is None else df.filter(reduce(or_, map(column(col).startswith, wanted), F.lit(False)))
+
+
 def rename_columns(df: DataFrame, mapping: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Translate headers, matching them exactly. An unmapped header stays, or is refused if ``strict``."""
     if strict and (unknown := [name for name in df.columns if name not in mapping]):

@@ -1,25 +1,20 @@
-"""Contiguous areas of low income."""
+"""Analyses of the sections' outlines: contiguous areas of low income, and population density."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.places import is_municipality, is_section, section_id
+from tractwise.functions.outlines import outline_area, outline_points
+from tractwise.functions.places import PLACE, is_municipality, is_section, section_id
 from tractwise.operators.graphs import connected_components
 from tractwise.operators.joins import join_lookup
-from tractwise.plans.analysis.figures import incomes
+from tractwise.plans.analysis.figures import incomes, section_counts
 from tractwise.plans.datasets.geography import read_geography
 from tractwise.runtime import concurrently, materialize
 from tractwise.sources.tables import read_table
 
 
-def outline_points(outline: Column) -> Column:
-    """The corner points of a ``POLYGON ((x y, x y, ...))`` outline, as distinct texts."""
-    listed = F.split(F.regexp_extract(outline, r"(?s)\(\((.*?)\)\)", 1), ",")
-    return F.array_remove(F.array_distinct(F.transform(listed, lambda point: F.trim(point))), "")
-
-
 def low_sections(atlas_rows: DataFrame) -> DataFrame:
     """The section-years whose income is below that of their municipality."""
     earnings = materialize(incomes(atlas_rows))
@@ -58,3 +53,15 @@ def low_income_areas(spark: SparkSession, input_dir: str) -> DataFrame:
         [lambda: low_sections(read_table(spark, input_dir, "atlas_rows")), lambda: read_geography(spark, input_dir)],
     )
     return contiguous_areas(sections, geography)
+
+
+def section_density(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure each city section's area from its outline, and its residents per square kilometre in every census year.
+
+    Of several outlines the largest counts. Without a measurable one, area and density are null.
+    """
+    largest = F.max(outline_area(F.col("geometry_etrs89"))) / 1e6
+    areas = read_geography(spark, input_dir).groupBy(*PLACE).agg(largest.alias("area_km2"))
+    counts = section_counts(read_table(spark, input_dir, "census_rows"), "population").filter(F.isnotnull("population"))
+    density = F.try_divide("population", "area_km2").alias("density")
+    return counts.join(areas, list(PLACE)).select(section_id(), "year", "population", "area_km2", density)

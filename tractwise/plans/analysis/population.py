@@ -13,13 +13,12 @@ from tractwise.operators.joins import join_lookup
 from tractwise.operators.raking import rake
 from tractwise.plans.analysis.figures import BOTH_SEXES, section_counts
 from tractwise.plans.datasets.census import census_lines, municipal_lines
-from tractwise.runtime import collect_bounded, materialize
+from tractwise.runtime import materialize
 from tractwise.sources.tables import read_table
 from tractwise.vocabulary import CENSUS_SEXES, TOTAL
 
 _WORKING_AGE = 15
 _RETIREMENT_AGE = 65
-_MAX_EDITIONS = 10_000
 
 
 def band_start(edad: Column) -> Column:
@@ -60,7 +59,6 @@ def census_population_change(spark: SparkSession, input_dir: str) -> DataFrame:
     """Track each section's population from one census year to the next, including sections that appear or vanish."""
     counts = section_counts(read_table(spark, input_dir, "census_rows"), "population")
     known = materialize(counts.filter(F.isnotnull("population")).select(section_id(), "year", "population"))
-    years = {row.year for row in collect_bounded(known.select("year").distinct(), _MAX_EDITIONS, "census years")}
     carried = known.withColumn("year", F.col("year") + 1).withColumnRenamed("population", "previous_population")
     compared = carried.join(known, ["section_id", "year"], "full")
     change = F.col("population") - F.col("previous_population")
@@ -71,7 +69,8 @@ def census_population_change(spark: SparkSession, input_dir: str) -> DataFrame:
         .when(change < 0, "shrank")
         .otherwise("unchanged")
     )
-    comparable = compared.filter(F.col("year").isin([year for year in years if year - 1 in years]))
+    following_years = materialize(known.select("year").distinct().intersect(carried.select("year").distinct()))
+    comparable = join_lookup(compared, following_years, ["year"], "semi").select(compared.columns)
     return comparable.withColumns({"change": change, "status": status})
 
 

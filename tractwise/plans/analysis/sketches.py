@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.columns import all_absent
 from tractwise.functions.places import PLACE_YEAR, is_section, section_id
 from tractwise.operators.aggregation import dedupe_observations
+from tractwise.operators.stacking import union_all_columns
 from tractwise.plans.datasets.atlas import usable_lines
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.tables import read_table
@@ -43,11 +44,15 @@ def section_sketches(atlas_rows: DataFrame) -> DataFrame:
 
 
 def estimate_sections(sketches: DataFrame) -> DataFrame:
-    """Merge :func:`section_sketches` into estimates per province and year, and into totals with either or both null."""
-    merged = F.theta_union_agg("sketch", _SKETCH_LOG_SIZE)
-    return sketches.cube("province_code", "year").agg(
-        F.sum("figures").alias("figures"), F.theta_sketch_estimate(merged).alias("sections")
-    )
+    """Merge :func:`section_sketches` into estimates per province and year, and into totals with either or both null.
+
+    The overall row is there even if there is no sketch.
+    """
+    merged = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_LOG_SIZE))
+    estimates = [F.zeroifnull(F.sum("figures")).alias("figures"), F.zeroifnull(merged).alias("sections")]
+    keys = ["province_code", "year"]
+    grouped = sketches.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*estimates)
+    return union_all_columns([grouped, sketches.agg(*estimates)])
 
 
 def approx_section_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

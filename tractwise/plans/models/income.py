@@ -31,6 +31,8 @@ _RIDGE_PENALTY = 0.001
 _PRIOR_FIGURES = 5
 # Sections whose number is a multiple of this are held out, in all years, to test the model.
 _TEST_EVERY = 7
+# A round figure near the national net income per person, in euros a year.
+FALLBACK_INCOME = 13_000.0
 
 
 def census_composition(census_rows: DataFrame) -> DataFrame:
@@ -105,8 +107,8 @@ def income_estimate_model(spark: SparkSession, input_dir: str, output_dir: str |
     """Learn section income from census composition, and estimate it for every inhabited section-year.
 
     A row's ``role`` is ``withheld`` if it has no published income, ``test`` if its section is held out, and otherwise
-    ``train``. The test error is reported beside that of always guessing the mean. Without any training income there is
-    no model, and the predictions are null.
+    ``train``. The test error is reported beside that of always guessing the mean. Without a positive training income
+    there is no model, and every prediction is ``FALLBACK_INCOME``.
     """
     composition = census_composition(read_table(spark, input_dir, "census_rows"))
     known = composition.join(section_incomes(read_table(spark, input_dir, "atlas_rows")), list(PLACE_YEAR), "left")
@@ -118,7 +120,7 @@ def income_estimate_model(spark: SparkSession, input_dir: str, output_dir: str |
     training = sections.filter((F.col("role") == "train") & (F.col("net_income") > 0))
     mean_income = training.agg(F.avg("net_income")).first()[0]
     if mean_income is None:
-        return sections.withColumn("predicted", F.lit(None).cast("double")).select(columns)
+        return sections.withColumn("predicted", F.lit(FALLBACK_INCOME)).select(columns)
 
     folder = JobFolder(spark, "income_estimate_model", output_dir)
     fit_income_model(training, folder)

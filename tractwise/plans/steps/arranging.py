@@ -11,6 +11,7 @@ from tractwise.operators.projection import (
     CodeFilter,
     coalesce_hierarchy,
     filter_codes,
+    filter_labels,
     filter_measure,
     project_columns,
     rename_and_concat,
@@ -44,7 +45,8 @@ def rent_variation_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def regional_atlas_lines(spark: SparkSession, input_dir: str, provinces: CodeFilter = _CATALAN_PROVINCES) -> DataFrame:
     """Extract the usable atlas lines of chosen provinces, for a regional office."""
-    lines = filter_codes(usable_lines(read_table(spark, input_dir, "atlas_rows")), "province_code", provinces)
+    candidates = filter_labels(read_table(spark, input_dir, "atlas_rows"), "municipalities", provinces)
+    lines = filter_codes(usable_lines(candidates), "province_code", provinces)
     return lines.select("export_id", "line_no", *PLACE, "year", "indicator", "value")
 
 

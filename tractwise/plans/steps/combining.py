@@ -17,7 +17,7 @@ from tractwise.plans.loads.records import current_records
 from tractwise.runtime import literal_table, materialize
 from tractwise.sources.documents import datastore_fetches
 from tractwise.sources.tables import read_table
-from tractwise.vocabulary import TOTAL
+from tractwise.vocabulary import FIRST_CENSUS_YEAR, TOTAL
 
 
 def incomes_with_households(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def incomes_and_rents(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_all_columns([earnings, district_rents(read_table(spark, input_dir, "rent_rows"))])
 
 
-def all_census_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Stack the lines of the newly landed census files and those of the earlier editions, in the files' columns."""
-    landed = load_dataset_files(spark, input_dir, "census").rows
-    return union_aligned([landed, read_table(spark, input_dir, "census_rows")])
+def all_census_lines(spark: SparkSession, input_dir: str, year: int = 2024) -> DataFrame:
+    """Stack the lines of the newly landed census files and those of the earlier editions, each with its year."""
+    landed = load_dataset_files(spark, input_dir, "census").rows.withColumn("year", F.lit(year))
+    earlier = read_table(spark, input_dir, "census_rows").withColumn("year", F.col("edition") + FIRST_CENSUS_YEAR)
+    return union_aligned([landed, earlier])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tractwise.functions.places import DISTRICT, PLACE_YEAR
 from tractwise.operators import aggregation, reshape
 from tractwise.operators.aggregation import Aggregate
-from tractwise.plans.analysis.figures import indicator_lines, section_counts, section_incomes
-from tractwise.plans.datasets.atlas import usable_lines
+from tractwise.plans.analysis.figures import section_counts, section_incomes
+from tractwise.plans.datasets.atlas import DIMENSIONS, usable_lines
 from tractwise.plans.datasets.register import POPULATION, register_custom_spec
 from tractwise.plans.datasets.rents import rent_lines
 from tractwise.runtime import materialize
@@ -57,13 +57,10 @@ def all_landed_registers(spark: SparkSession, input_dir: str) -> DataFrame:
     return register_custom_spec(spark, input_dir, replace(POPULATION, title=None))
 
 
-def low_income_by_sex(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Set the low income shares of men and women side by side for every place and year."""
-    lines = indicator_lines(read_table(spark, input_dir, "atlas_rows"), {"share": "Low income share"})
-    all_ages_and_nationalities = lines.filter(F.isnull("age_ranges") & F.isnull("nationality"))
-    by_sex = all_ages_and_nationalities.select(*PLACE_YEAR, "indicator", "sex", "value")
-    labels = [f"Low income share ~ Sex:{sex}" for sex in ("Total", "Males", "Females")]
-    return reshape.pivot_indicators(by_sex, PLACE_YEAR, "value", {"Sex": "sex"}, labels, strict=False)
+def indicators_side_by_side(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every combination of indicator and subgroups a column, for all place-years, even those a table lacks."""
+    lines = usable_lines(read_table(spark, input_dir, "atlas_rows")).select(*PLACE_YEAR, *DIMENSIONS, "value")
+    return reshape.pivot_indicators(lines, PLACE_YEAR, "value", _SUBGROUPS, strict=False)
 
 
 def rents_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
