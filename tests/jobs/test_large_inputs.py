@@ -9,6 +9,7 @@ from tractwise.jobs import JOBS
 from tractwise.operators.joins import HOT_KEY_SETTING
 from tractwise.operators.reshape import MAX_COLUMNS
 from tractwise.runtime import BROADCAST_LIMIT_SETTING
+from tractwise.sources.tables import SCHEMAS
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -37,11 +38,11 @@ def test_results_do_not_change_without_broadcasts(spark, awkward_dir, configure,
 def test_stray_names_do_not_stop_jobs_that_need_no_column_for_them(spark, tmp_path, job):
     strays = [f"Stray {number}" for number in range(MAX_COLUMNS + 1)]
     sections = [atlas("0801901001", "5"), atlas("0801901001", "..", table_no=2), atlas("0801901002", "6")]
+    write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))
     landed = write_tables(
         tmp_path,
         atlas_rows=[*sections, atlas("08019", "4")] + [atlas("08019", "1", table_no=2, indicator=n) for n in strays],
         census_rows=[census("08019", "5"), census("08019", "5", 1)] + [census("08019", "1", sexo=n) for n in strays],
-        export_files=[],
         catalog_docs=[catalog(1, "08019", dataset("d", GEOGRAPHY, resource("g1", "SeccionsCensals", "JSON")))],
         resource_docs=[fetch(1, [outline("01", "001", "0 0")], "g1")],
     )
