@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,11 @@ LABELS_SCHEMA = "doc_id bigint, quality int, toxic int"
 KEY = ["id", "tie"]
 LAST_ID = 2**63 - 1
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while :func:`stored` runs. They change what a step costs, never its result.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -65,17 +70,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    # A setting that a concurrent step has already changed is left for that step to restore.
+    before = {key: found for key, value in _STEP_SETTINGS.items() if (found := spark.conf.get(key)) != value}
+    for key in before:
+        spark.conf.set(key, _STEP_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into Parquet files in the shared folder, which survive the loss of executors.
 
     Nothing reads the shuffles behind it again, so Spark is asked to free them at once instead of at some later garbage
-    collection. A job of many steps then needs the local disk of its largest step only.
+    collection. A job of many steps then needs the local disk of its largest step only. Texts reach Python in small
+    batches, because both sides hold on to buffers of several times the largest batch that they have seen.
     """
     spark = df.sparkSession
-    path, before = scratch_path(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
-    try:
+    path = scratch_path(spark, "corpus")
+    with _step_settings(spark):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
