@@ -45,13 +45,16 @@ def join_salted(
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", measured_small: bool = False
+) -> DataFrame:
     """Inner, left, semi or anti join of many ``rows``, any share of which may have one key, to a stored ``lookup``.
 
     A small lookup is broadcast. Otherwise a first pass over the key columns of ``rows`` finds the hot keys for
     :func:`join_salted`. Where the keys of ``rows`` are known to be unique, a plain join saves that pass.
+    ``measured_small`` says that the lookup is part of a table that has already been found small.
     """
-    if is_small(lookup):
+    if measured_small or is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_salted(rows, lookup, keys, rows.groupBy(*map(quoted, keys)).count(), how)
 
@@ -113,9 +116,10 @@ def decode_dimensions(
     entries = dictionary.filter(column(name_col).isin(list(columns)))
     codes = entries.groupBy(column(name_col).alias("_field"), column(code_col).alias("_code"))
     labels = materialize(codes.agg(F.min(quoted(label_col)).alias("_label")))
+    small = is_small(labels)
     for name in columns:
         known = labels.filter(F.col("_field") == name).drop("_field")
-        decoded = join_lookup(df.withColumn("_code", column(name)), known, ["_code"], "left")
+        decoded = join_lookup(df.withColumn("_code", column(name)), known, ["_code"], "left", small)
         df = decoded.withColumn(name, F.coalesce("_label", quoted(name))).drop("_code", "_label")
     return df
 

@@ -28,6 +28,7 @@ class TableSet:
         scope: The column within whose values tables are joined. It must not be null.
         dimensions: The columns that say what a line measures.
         naming: Adds the indicator's ``name`` to rows of dimensions. It runs on the layout only, not on every line.
+        summaries: Aggregates of each kind's lines to add to the layout.
 
     Attributes:
         layout: One row per kind of line: scope, ``table_no``, the dimensions, ``name``, and whether this table ``owns``
@@ -35,14 +36,19 @@ class TableSet:
     """
 
     def __init__(
-        self, lines: DataFrame, scope: str, dimensions: Sequence[str], naming: Callable[[DataFrame], DataFrame]
+        self,
+        lines: DataFrame,
+        scope: str,
+        dimensions: Sequence[str],
+        naming: Callable[[DataFrame], DataFrame],
+        summaries: Sequence[Column] = (),
     ):
         kind = [scope, "table_no", *dimensions]
         # Unlike plain columns, structs are equal if their nulls agree.
         self._kind = F.struct(*kind).alias("_kind")
         self._lines, self._scope = lines.select("*", self._kind), scope
         owns = F.col("table_no") == F.min("table_no").over(Window.partitionBy(scope, "name"))
-        kinds = lines.select(*kind).distinct().select("*", self._kind)
+        kinds = lines.groupBy(kind).agg(self._kind, *summaries)
         self.layout = materialize(naming(kinds).withColumn("owns", owns))
         self._tables = self.layout.groupBy(scope).agg(F.array_sort(F.collect_set("table_no")).alias("_tables"))
         most_tables = self._tables.agg(F.zeroifnull(F.max(F.size("_tables"))))
@@ -97,11 +103,7 @@ class TableSet:
         return self._with_tables(places).filter(F.col("_seen") == F.size("_tables")).drop("_seen", "_tables")
 
     def _with_tables(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, self._tables, self._scope)
+        return join_lookup(rows, self._tables, [self._scope], measured_small=self._is_small)
 
     def _describe(self, kinds: DataFrame) -> DataFrame:
-        return self._join(self._lines, kinds, "_kind").drop("_kind")
-
-    def _join(self, rows: DataFrame, from_layout: DataFrame, key: str) -> DataFrame:
-        """What is derived from a layout that was measured as small need not be measured again."""
-        return rows.join(F.broadcast(from_layout), key) if self._is_small else join_lookup(rows, from_layout, [key])
+        return join_lookup(self._lines, kinds, ["_kind"], measured_small=self._is_small).drop("_kind")

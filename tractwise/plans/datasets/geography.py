@@ -83,9 +83,9 @@ def section_geography(
 
 def _atlas_sections(atlas_rows: DataFrame) -> DataFrame:
     """The atlas's sections with the indicators that have a figure there. Names of other levels never become columns."""
-    lines = usable_lines(atlas_rows).withColumn("is_section_figure", is_section() & F.isnotnull("value"))
-    tables = TableSet(lines, "province_code", [*DIMENSIONS, "is_section_figure"], name_lines)
-    columns = column_names(tables.names(F.col("is_section_figure")), _DESCRIPTIVE)
+    of_sections = F.bool_or(is_section()).alias("of_sections")
+    tables = TableSet(usable_lines(atlas_rows), "province_code", DIMENSIONS, name_lines, [of_sections])
+    columns = column_names(tables.names(F.col("of_sections")), _DESCRIPTIVE)
     wide = tables.inner_join(NAMED_PLACE_YEAR, columns).select(F.lit(COUNTRY_CODE).alias("country_code"), "*")
     return drop_empty_columns(materialize(wide.filter(is_section())), keep=KEY_NAMES)
 

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import column, once, quoted
 from tractwise.functions.json_arrays import has_array_at, records_at
 from tractwise.operators.ordering import pick_match
-from tractwise.runtime import broadcast_if_small, scratch_table
+from tractwise.runtime import broadcast_limit, scratch_table
 
 PAGE = ("municipality_code", "resource_id", "page_no")
 
+_ID_BYTES = 16
 _CATALOG_PATH = ("result", "results")
 _DATASTORE_PATH = ("result", "records")
 _DATASET_TYPE = "struct<id: string, title_translated: struct<en: string>, resources: array<string>>"
@@ -89,7 +90,10 @@ class ParsedPages:
 
     def __init__(self, fetches: DataFrame):
         record = F.posexplode_outer("records").alias("record_pos", "record")
-        self._rows = scratch_table(fetches.select("*", F.isnotnull("records").alias("valid"), record).drop("records"))
+        parsed = Observation()
+        counted = fetches.observe(parsed, F.count("*").alias("fetches"))
+        self._rows = scratch_table(counted.select("*", F.isnotnull("records").alias("valid"), record).drop("records"))
+        self._ids_are_few = _ID_BYTES * parsed.get["fetches"] <= broadcast_limit(fetches.sparkSession)
 
     def invalid_fetches(self) -> DataFrame:
         """The invalid fetches as they landed, with the reason."""
@@ -99,7 +103,8 @@ class ParsedPages:
         """Each ``record``, with its ``record_pos``, of every page's valid fetch with the highest ``doc_id``."""
         valid = self._rows.filter("valid").drop("valid", "body")
         pages = valid.filter(F.zeroifnull("record_pos") == 0).groupBy(*PAGE).agg(F.max("doc_id").alias("doc_id"))
-        return valid.filter(F.isnotnull("record")).join(broadcast_if_small(pages.select("doc_id")), "doc_id", "semi")
+        current = pages.select("doc_id").hint("broadcast" if self._ids_are_few else "shuffle_hash")
+        return valid.filter(F.isnotnull("record")).join(current, "doc_id", "semi")
 
 
 def unnest_records(fetches: DataFrame, position: str = "record_pos") -> DataFrame:
