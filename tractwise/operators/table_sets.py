@@ -10,6 +10,7 @@ filling all columns and noting which tables were seen. The layout stays on the c
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,11 +50,12 @@ class TableSet:
         self._lines, self._scope = lines.select("*", self._kind), scope
         owns = F.col("table_no") == F.min("table_no").over(Window.partitionBy(scope, "name"))
         kinds = lines.groupBy(kind).agg(self._kind, *summaries)
-        self.layout = materialize(naming(kinds).withColumn("owns", owns))
-        self._tables = self.layout.groupBy(scope).agg(F.array_sort(F.collect_set("table_no")).alias("_tables"))
-        most_tables = self._tables.agg(F.zeroifnull(F.max(F.size("_tables"))))
-        (self._most_tables,), self._is_small = concurrently(
-            lines.sparkSession, [most_tables.first, lambda: is_small(self.layout)]
+        rank = F.dense_rank().over(Window.partitionBy(scope).orderBy("table_no")) - 1
+        self.layout = materialize(naming(kinds).withColumn("_rank", rank).withColumn("owns", owns))
+        tables = self.layout.groupBy(scope).agg(F.sort_array(F.collect_set("table_no")).alias("_tables"))
+        highest_rank = self.layout.agg(F.zeroifnull(F.max("_rank")))
+        self._tables, (self._highest_rank,), self._is_small = concurrently(
+            lines.sparkSession, [partial(materialize, tables), highest_rank.first, partial(is_small, self.layout)]
         )
 
     def names(self, where: Column | None = None) -> list[str]:
@@ -70,13 +72,12 @@ class TableSet:
         ``columns`` maps the wanted indicator names to column names. Each holds the smallest figure of the table that
         owns the name; other tables never fill its gaps.
         """
-        kinds = with_slots(self._with_tables(self.layout), "name", list(columns)).selectExpr(
-            "_kind", "IF(owns, _slot, NULL) AS _slot", "CAST(array_position(_tables, table_no) - 1 AS int) AS _rank"
-        )
+        slots = with_slots(self.layout, "name", list(columns))
+        kinds = slots.select("_kind", "_rank", F.when(F.col("owns"), F.col("_slot")).alias("_slot"))
         # One bit per table of the scope records that it was seen.
         words = (
             f"bit_or(IF(_rank DIV 64 = {word}, shiftleft(1L, _rank % 64), 0L))"
-            for word in range(self._most_tables // 64 + 1)
+            for word in range(self._highest_rank // 64 + 1)
         )
         place, seen = [self._scope, *keys], F.expr(f"array({', '.join(words)}) AS _seen")
         slotted = self._describe(kinds).select(*place, "_rank", "_slot", "value")
