@@ -38,6 +38,12 @@ def test_base_phrases_match_brute_force(spark):
     assert_rows(scanned.select(BASE), [brute_force(*row) for row in rows])
 
 
+def test_only_ascii_signs_and_spaces_separate_words(spark):
+    points = [*range(0x180), 0x2003, 0x2028, 0x212A, 0xFFFD, 0x1F600, 0x10FFFF]
+    rows = [(point, f"MIT{chr(point)}License") for point in points]
+    assert_rows(scan_licenses(documents(spark, rows)).select(BASE), [brute_force(*row) for row in rows])
+
+
 def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     texts = {
         "whole": ["before", *NOTICE, "after"],

@@ -19,8 +19,8 @@ from tractwise.functions.columns import constant_array
 from tractwise.llm.documents import KEY, keyed
 from tractwise.llm.license_templates import BASE_PHRASES, NOTICES, TEMPLATES, Template
 
-# Digits, letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Digits, letters and everything beyond ASCII. Java tests named classes several times faster than a list of ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 # Words per k-gram: exact phrases can be as short as two, whereas pairs from a notice would be common in any prose.
 _PHRASE_GRAM, _NOTICE_GRAM = 2, 3
 
