@@ -37,6 +37,13 @@ def test_likeness_follows_the_shared_paragraphs(table):
     assert [row.fingerprint == row.new_fingerprint for row in compared] == [True, True, False, False, False]
 
 
+def test_likeness_counts_what_is_left_of_an_edited_paragraph(table):
+    pairs = [("Ab cd. Ef gh.", "Ab cd. Xy z."), ("ab, cd", "ab,\ncd"), ("ab cd", "ab xy")]
+    versions = table("doc_id int, text string, new string", [(n, *pair) for n, pair in enumerate(pairs)])
+    compared = compare_versions(versions, {"new": "new"}).orderBy("doc_id").collect()
+    assert [row.near_new for row in compared] == pytest.approx([14 / 28, 14 / 15, 0])
+
+
 def test_an_insertion_changes_no_far_section(table):
     inserted = "\n".join([*PARAGRAPHS[:3], "new", *PARAGRAPHS[3:]])
     versions = table("doc_id int, text string, new string", [(1, "\n".join(PARAGRAPHS), inserted)])

@@ -2,7 +2,8 @@
 
 The leaves are a text's paragraphs, which are its lines. A section ends after a blank paragraph or one whose hash has a
 certain form, so an edit moves no section boundary but its own. Equal roots mean equal texts. Where roots differ, only
-the sections with new hashes need opening to find the paragraphs that changed.
+the sections with new hashes need opening to find the paragraphs that changed. A section also lists short hashes of its
+clauses, which tell how much of a changed paragraph is left, even in a text that is one long line.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from tractwise.llm.documents import stored
 _LEAF_DIGITS = 32
 # Leaves that sort before this end their section: one in eight.
 _SECTION_END = "2"
+# A space that follows a punctuation mark.
+_CLAUSE_GAP = r" (?<=\p{Punct} )"
+_LENGTH_BITS = 24
+_LONGEST_CLAUSE = (1 << _LENGTH_BITS) - 1
 
 
 def _hash(kind: str, content: Column) -> Column:
@@ -32,25 +37,37 @@ def _length_of(leaf: Column) -> Column:
     return F.substring(leaf, _LEAF_DIGITS + 1, 10).cast("bigint")
 
 
-def _sections(leaves: Column) -> Column:
+def _clause(clause: Column) -> Column:
+    """One number with the clause's hash in its high bits and its length in the low ones."""
+    return F.shiftleft(F.xxhash64(clause), _LENGTH_BITS) + F.least(F.length(clause), F.lit(_LONGEST_CLAUSE))
+
+
+def _paragraph(text: Column) -> Column:
+    return F.struct(_leaf(text).alias("leaf"), F.transform(F.split(text, _CLAUSE_GAP), _clause).alias("clauses"))
+
+
+def _sections(paragraphs: Column) -> Column:
     def ends_section(count: Column) -> Column:
-        leaf = F.element_at(leaves, count)
-        return (leaf < _SECTION_END) | (_length_of(leaf) == 0) | (count == F.size(leaves))
+        leaf = F.element_at(paragraphs, count)["leaf"]
+        return (leaf < _SECTION_END) | (_length_of(leaf) == 0) | (count == F.size(paragraphs))
 
     def section(first: Column, stop: Column) -> Column:
-        own = F.slice(leaves, first + 1, stop - first)
+        own = F.slice(paragraphs, first + 1, stop - first)
         return F.struct(
-            _hash("section", F.array_join(own, ",")).alias("hash"), first.alias("first"), own.alias("leaves")
+            _hash("section", F.array_join(own["leaf"], ",")).alias("hash"),
+            first.alias("first"),
+            own["leaf"].alias("leaves"),
+            F.flatten(own["clauses"]).alias("clauses"),
         )
 
     return bind(
-        F.filter(F.sequence(F.lit(1), F.size(leaves)), ends_section),
+        F.filter(F.sequence(F.lit(1), F.size(paragraphs)), ends_section),
         lambda stops: F.transform(stops, lambda stop, at: section(F.zeroifnull(F.get(stops, at - 1)), stop)),
     )
 
 
 def merkle_tree(text: Column) -> Column:
-    """The text's ``root`` hash and its ``sections``, each with its ``hash``, ``first`` paragraph and ``leaves``.
+    """The text's ``root`` hash and ``sections``, each with a ``hash``, ``first`` paragraph, ``leaves`` and ``clauses``.
 
     A null text has the tree of the empty text, which is one empty paragraph. The cost is linear in the text's length.
     """
@@ -58,25 +75,27 @@ def merkle_tree(text: Column) -> Column:
     def tree(sections: Column) -> Column:
         return F.struct(_hash("root", F.array_join(sections["hash"], ",")).alias("root"), sections.alias("sections"))
 
-    leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _leaf)
-    return bind(bind(leaves, _sections), tree)
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
+    return bind(bind(paragraphs, _sections), tree)
 
 
-def _distinct_leaves(tree: Column) -> Column:
-    return F.array_distinct(F.flatten(tree["sections"]["leaves"]))
+def _distinct_clauses(tree: Column) -> Column:
+    return F.array_distinct(F.flatten(tree["sections"]["clauses"]))
 
 
-def _weight(leaves: Column) -> Column:
-    return F.aggregate(leaves, F.lit(0).cast("bigint"), lambda total, leaf: total + _length_of(leaf) + 1)
+def _weight(clauses: Column) -> Column:
+    """The characters of the clauses, each with the gap that follows it."""
+    gaps = F.size(clauses).cast("bigint")
+    return F.aggregate(clauses, gaps, lambda total, clause: total + clause.bitwiseAND(_LONGEST_CLAUSE))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """How alike two trees are: 1 if the roots agree, else the Dice coefficient of their distinct paragraphs by length.
+    """How alike two trees are: 1 if the roots agree, else the Dice coefficient of their distinct clauses by length.
 
     Differing roots count as one character that is not shared, so reordered paragraphs stay just below 1.
     """
-    shared = _weight(F.array_intersect(_distinct_leaves(left), _distinct_leaves(right)))
-    both = _weight(_distinct_leaves(left)) + _weight(_distinct_leaves(right))
+    shared = _weight(F.array_intersect(_distinct_clauses(left), _distinct_clauses(right)))
+    both = _weight(_distinct_clauses(left)) + _weight(_distinct_clauses(right))
     return F.when(left["root"] == right["root"], 1.0).otherwise(2 * shared / (both + 1))
 
 
