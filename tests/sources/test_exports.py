@@ -2,6 +2,7 @@ import gzip
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import AWKWARD_TABLES, BOM
 from tests.landed import write_export
@@ -11,6 +12,7 @@ from tractwise.plans.quality.files import export_file_check
 from tractwise.sources.exports import UnfitExportError, scan_csv, scan_tsv
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.tables import read_table
+from tractwise.sources.text_files import LandedFiles
 
 
 def test_files_of_different_layouts_line_up_by_header(spark, tmp_path):
@@ -52,6 +54,14 @@ def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path, configure):
     assert_rows(rows, [(export, line, str(export), str(line)) for export in (7, 8) for line in range(2, 500)])
 
 
+def test_a_large_landed_file_is_parsed_by_many_tasks(table, many_partitions):
+    contents = [(1, "\r\n".join(map(str, range(1, 502)))), (2, "1"), (3, ""), (4, None)]
+    files = LandedFiles(table("export_id bigint, content string", contents), block_lines=10)
+    lines = files.lines(files.heads).select("export_id", "line_no", "line")
+    assert_rows(lines, [*((1, number, str(number)) for number in range(1, 502)), (2, 1, "1"), (3, 1, ""), (4, 1, "")])
+    assert max(count for _, count in lines.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
 def test_files_of_the_same_name_stay_different_exports(spark, tmp_path):
     for name in ("table_no=1/7.tsv", "table_no=2/7.tsv", "table_no=2/8.tsv", "table_no=2/latest.tsv"):
         write_export(tmp_path / "census_rows" / "edition=2" / name, "Secciones;Total", "0801901001;5")

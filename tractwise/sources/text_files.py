@@ -13,6 +13,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tractwise.functions.columns import once
 from tractwise.functions.delimited import first_line, split_lines
 from tractwise.functions.labels import first_match
 from tractwise.functions.periods import wall_time_at
@@ -37,15 +38,22 @@ class TextFiles(Protocol):
 
 
 class LandedFiles:
-    """Files whose whole text is in the ``content`` column of a table."""
+    """Files whose whole text is in the ``content`` column of a table.
 
-    def __init__(self, files: DataFrame):
+    One file may hold much of a dataset, so the task that reads it only cuts it into blocks of ``block_lines`` lines.
+    The blocks are dealt out to all tasks before a cell is parsed.
+    """
+
+    def __init__(self, files: DataFrame, block_lines: int = 2_000):
         self.heads = files.withColumn("header_line", first_line(F.col("content")))
+        self._block_lines = block_lines
 
     def lines(self, heads: DataFrame) -> DataFrame:
-        lines = split_lines(F.coalesce("content", F.lit("")))
-        numbered = heads.select("*", F.posexplode(lines).alias("line_no", "line")).drop("content")
-        return numbered.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+        split = heads.withColumn("_lines", once(split_lines(F.coalesce("content", F.lit(""))))).drop("content")
+        firsts = F.explode(F.sequence(F.lit(1), F.size("_lines"), F.lit(self._block_lines)))
+        blocks = split.withColumn("_first", firsts).withColumn("_lines", F.slice("_lines", "_first", self._block_lines))
+        lines = blocks.repartition("export_id", "_first").select("*", F.posexplode("_lines").alias("line_no", "line"))
+        return lines.withColumn("line_no", F.col("line_no").cast("bigint") + F.col("_first")).drop("_lines", "_first")
 
 
 def _comparable_path(uri: Column) -> Column:
