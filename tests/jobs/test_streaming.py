@@ -4,11 +4,12 @@ import random
 import pytest
 
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.landed import fetch, record, records, rent, write_export, write_file, write_tables
+from tests.landed import atlas, fetch, record, records, rent, write_export, write_file, write_tables
 from tests.support import assert_matches_sql, assert_rows, duckdb_over
 from tractwise.duckdb_sql import statement
 from tractwise.jobs import JOBS
 from tractwise.sources.outputs import JobFolder
+from tractwise.streaming.atlas import stream_atlas_income
 from tractwise.streaming.feeds import BATCH_BYTES_SETTING, ChangedInputError, table_stream
 from tractwise.streaming.register import stream_register_totals
 from tractwise.streaming.rents import follow_rent_means, stream_rent_means
@@ -96,6 +97,16 @@ def test_a_file_is_never_too_old_to_be_read(spark, tmp_path):
     assert_rows(means, [("08019", 2022, 2, 2, 150.0)])
 
 
+def test_a_batch_of_incomes_rewrites_only_its_own_province_and_year(spark, tmp_path):
+    def files_after(number: int, lines: list[dict]) -> set[str]:
+        write_file(tmp_path / "atlas_rows.parquet" / f"{number}.parquet", "atlas_rows", lines)
+        return set(stream_atlas_income(spark, str(tmp_path), tmp_path / "out").inputFiles())
+
+    before = files_after(1, [atlas(town, "2", year) for town in ("08019", "28079") for year in (2020, 2021)])
+    after = files_after(2, [atlas("08019", "1", 2021)])
+    assert {file.split("/")[-2] for file in before ^ after} == {"province_year=08_2021"} and len(before & after) == 3
+
+
 def test_a_total_disappears_with_its_last_record(spark, tmp_path):
     def totals_after(doc_id: int, *items: dict):
         file = tmp_path / "resource_docs.parquet" / f"{doc_id}.parquet"

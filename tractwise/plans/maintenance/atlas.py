@@ -62,8 +62,9 @@ def newest_figures(lines: DataFrame) -> DataFrame:
     return newest.select("*", "newest.*").select(*_VERSIONED_CELL)
 
 
-def _with_folder(cells: DataFrame) -> DataFrame:
-    return cells.withColumn(PROVINCE_YEAR, F.concat_ws("_", province_code(), F.col("year").cast("string")))
+def with_province_year(rows: DataFrame) -> DataFrame:
+    """Add the name of the folder in which a place-year is stored."""
+    return rows.withColumn(PROVINCE_YEAR, F.concat_ws("_", province_code(), F.col("year").cast("string")))
 
 
 def _revise(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -72,16 +73,16 @@ def _revise(stored: DataFrame, lines: DataFrame) -> DataFrame:
     mentioned = broadcast_if_small(materialize(lines.select(cell_hash()).distinct()))
     hashed = stored.select("*", cell_hash())
     contested, others = (hashed.join(mentioned, "cell_hash", how).drop("cell_hash") for how in ("semi", "anti"))
-    return others.union(_with_folder(newest_figures(contested.union(lines))))
+    return others.union(with_province_year(newest_figures(contested.union(lines))))
 
 
 def merge_revisions(table: StoredTable, atlas_rows: DataFrame, batch: str | None = None) -> None:
     """Merge landed lines into a table of cells, rewriting only their province-years, in any order and repeatedly."""
-    lines = _with_folder(usable_lines(atlas_rows).select(*_VERSIONED_CELL))
+    lines = with_province_year(usable_lines(atlas_rows).select(*_VERSIONED_CELL))
     if table.is_complete():
         table.merge(scratch_table(lines), PROVINCE_YEAR, _revise, batch)
     else:
-        table.merge(lines, PROVINCE_YEAR, lambda _nothing, first: _with_folder(newest_figures(first)), batch)
+        table.merge(lines, PROVINCE_YEAR, lambda _nothing, first: with_province_year(newest_figures(first)), batch)
 
 
 def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

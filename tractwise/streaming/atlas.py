@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tractwise.functions.places import PLACE_YEAR, level, province_code
+from tractwise.functions.places import PLACE_YEAR, level
 from tractwise.plans.analysis.figures import indicator_columns, indicator_lines
 from tractwise.plans.datasets.atlas import NET_INCOME
+from tractwise.plans.maintenance.atlas import PROVINCE_YEAR, with_province_year
 from tractwise.sources.outputs import JobFolder
 from tractwise.streaming.feeds import start_stream, table_stream, upsert_into
 
@@ -20,12 +21,12 @@ _INDICATORS = {
 
 
 def follow_atlas_income(atlas_rows: DataFrame, folder: JobFolder, trigger: str | None = None) -> StreamingQuery:
-    """Start upserting the place-years that each batch changes. An export covers one province, as does a folder."""
+    """Start upserting the place-years that each batch changes. Only their provinces' years are rewritten."""
     place_years = indicator_lines(atlas_rows, _INDICATORS).groupBy(*PLACE_YEAR)
     changed = place_years.agg(*indicator_columns(_INDICATORS), F.max("landed_at").alias("last_landed_at"))
 
     def apply_batch(batch: DataFrame) -> None:
-        upsert_into(folder.table, batch.select(level(), "*", province_code()), PLACE_YEAR, "province_code")
+        upsert_into(folder.table, with_province_year(batch.select(level(), "*")), PLACE_YEAR, PROVINCE_YEAR)
 
     return start_stream(changed, folder, apply_batch, trigger)
 
@@ -34,4 +35,4 @@ def stream_atlas_income(spark: SparkSession, input_dir: str, output_dir: str | N
     """Keep a wide table of the smallest figures seen for the three main income indicators, per place and year."""
     folder = JobFolder(spark, "stream_atlas_income", output_dir)
     follow_atlas_income(table_stream(folder, input_dir, "atlas_rows"), folder).awaitTermination()
-    return folder.table.read().drop("province_code")
+    return folder.table.read().drop(PROVINCE_YEAR)
