@@ -3,10 +3,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.corpus import ODD_ROWS, documents
-from tractwise.llm.sharding import assign_shards
+from tests.support import assert_rows
+from tractwise.llm.sharding import assign_shards, write_shards
 
 
 def least_capacity(sizes: list[int], shards: int) -> int:
@@ -57,3 +60,17 @@ def test_a_hot_group_leaves_the_other_shards_even(spark):
     rows = [(n, f"{n:04}") for n in range(2_000)] + [(n, "copy") for n in range(1_000)]
     loads = sorted(size for _, size in assign_shards(documents(spark, rows), 12).groupBy("shard").sum("size").collect())
     assert loads[-1] == 12_000 and loads[-2] <= 24_000 / 10
+
+
+@pytest.mark.parametrize("rows", [varied(600) + ODD_ROWS, []], ids=["odd rows", "empty"])
+def test_written_shards_hold_every_row_in_slot_order(spark, many_partitions, tmp_path, rows):
+    docs, folder = documents(spark, rows), tmp_path / "shards"
+    summary = write_shards(docs, str(folder), 2)
+    files = [sorted(folder.glob(f"shard={shard}/*.parquet")) for shard in range(2 if rows else 0)]
+    shards = [[row for file in own for row in pq.ParquetFile(file).read().to_pylist()] for own in files]
+    assert all(pq.read_metadata(file).num_rows < len(rows) / 5 for own in files for file in own)
+    assert Counter((row["doc_id"], row["text"]) for own in shards for row in own) == Counter(rows)
+    assert all([row["slot"] for row in own] == list(range(len(own))) for own in shards)
+    assert_rows(summary, [(shard, len(own), sum(row["size"] for row in own)) for shard, own in enumerate(shards)])
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(docs, str(folder), 2)

@@ -100,7 +100,7 @@ def assign_shards(docs: DataFrame, shards: int, row_bytes: int = 8, keep: Sequen
     """Put every row into one of ``shards`` shards of nearly equal bytes, keeping equal texts together.
 
     Null and empty texts are one group. Repeated rows and rows without an id each get a slot of their own. With fewer
-    groups than shards, the last shards stay empty. To write the shards, keep ``text`` and partition by ``shard``.
+    groups than shards, the last shards stay empty.
 
     Returns:
         The ``keep`` columns, unless named like one of these: ``size`` (the text's UTF-8 bytes plus ``row_bytes``),
@@ -116,3 +116,17 @@ def assign_shards(docs: DataFrame, shards: int, row_bytes: int = 8, keep: Sequen
     placed = number_rows(rows, ["digest", "doc_id"], "position", start=0).withColumn("shard", shard)
     slot = F.col("position") - F.get(constant_array(plan.first_rows, "bigint"), "shard")
     return placed.select("row.*", "size", "shard", slot.alias("slot"))
+
+
+def write_shards(docs: DataFrame, path: str, shards: int, row_bytes: int = 8) -> DataFrame:
+    """Write all rows and columns as Parquet to ``<path>/shard=<n>``, placed by :func:`assign_shards`.
+
+    Many tasks write each shard, and its files, taken by name, hold its rows by ``slot``. The path must not exist yet.
+
+    Returns:
+        Each ``shard`` that has any rows, with its ``rows`` and ``size`` as read back from the files.
+    """
+    placed = assign_shards(docs, shards, row_bytes, docs.columns).repartitionByRange("shard", "slot")
+    placed.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard", compression="zstd")
+    written = docs.sparkSession.read.schema(placed.schema).parquet(path)
+    return written.groupBy("shard").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
