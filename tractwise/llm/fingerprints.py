@@ -67,7 +67,7 @@ def _sections(paragraphs: Column) -> Column:
 
 
 def merkle_tree(text: Column) -> Column:
-    """The text's ``root`` hash and ``sections``, each with a ``hash``, ``first`` paragraph, ``leaves`` and ``clauses``.
+    """The text's ``root`` and ``sections``, each with a ``hash``, ``first`` paragraph, ``leaves`` and ``clauses``.
 
     A null text has the tree of the empty text, which is one empty paragraph. The cost is linear in the text's length.
     """
