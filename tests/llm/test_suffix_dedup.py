@@ -75,6 +75,17 @@ def test_levels_merge_like_a_binary_counter_and_batches_come_in_any_order(spark)
     assert found[3] - found[2] == {(5, 0, len(passage.encode()))}
 
 
+def test_a_saved_index_finds_the_passages_of_earlier_crawls(spark, tmp_path):
+    index, first, second = SuffixIndex(window=100, shards=3, hot_anchors=[-5, 7]), prose(3, 30), prose(4, 30)
+    for crawl, batch in enumerate([[(1, first)], [(2, second)], [(3, first), (4, second), (5, prose(5, 30))]]):
+        index.save(spark, f"{tmp_path}/{crawl}")
+        index = SuffixIndex.load(spark, f"{tmp_path}/{crawl}")
+        matches = index.add(keyed(documents(spark, batch)).withColumn("start", F.lit(0)))
+    covered = matches.groupBy("id").agg(F.min("start"), F.max("stop"))
+    assert_rows(covered, [(3, 0, len(first.encode())), (4, 0, len(second.encode()))])
+    assert sorted(index.levels) == [0, 1]
+
+
 def test_whole_characters_leave_valid_text(spark):
     # The second bytes of "é" and "©" agree, and so do the first bytes of "ñ" and "ö".
     docs = documents(spark, [(1, "é0123456789abñ"), (2, "<©0123456789abö>")])

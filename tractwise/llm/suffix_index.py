@@ -18,7 +18,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.llm import suffix_arrays as arrays
@@ -32,6 +32,8 @@ _SUFFIXES_PER_ROW = 32
 # Flipping it makes signed numbers sort as their bytes do.
 _SIGN = np.uint64(1 << 63)
 _ROWS_SCHEMA = "shard bigint, suffixes binary"
+_LEVELS_SCHEMA = f"{_ROWS_SCHEMA}, level int"
+_SETTINGS_SCHEMA = "window int, shards bigint, hot_anchors array<bigint>, levels array<int>"
 _RESULT_SCHEMA = f"{_ROWS_SCHEMA}, id bigint, tie bigint, start bigint, stop bigint"
 
 
@@ -146,14 +148,34 @@ class SuffixIndex:
         # In a fixed order, a task that is run again deals its suffixes to the same shards.
         ordered = passages.select(*KEY, F.col("start").cast("bigint"), "text").sortWithinPartitions(*KEY, "start")
         batch = ordered.mapInArrow(partial(_deal, window, self._shards, self._hot), _ROWS_SCHEMA)
-        none = literal_table(passages.sparkSession, [], f"{_ROWS_SCHEMA}, level int")
-        levels = reduce(DataFrame.union, (rows.withColumn("level", F.lit(n)) for n, rows in self.levels.items()), none)
 
         def add_to_shard(key: tuple[pa.Scalar], new: pa.Table, old: pa.Table) -> pa.Table:
             return _add_to_shard(window, rank, key[0].as_py(), new, old)
 
-        by_shard = batch.groupBy("shard").cogroup(levels.groupBy("shard"))
+        by_shard = batch.groupBy("shard").cogroup(self._all_levels(passages.sparkSession).groupBy("shard"))
         result = stored(by_shard.applyInArrow(add_to_shard, _RESULT_SCHEMA))
         self.levels = {level: rows for level, rows in self.levels.items() if level > rank}
         self.levels[rank] = result.filter(F.isnotnull("shard")).select("shard", "suffixes")
         return result.filter(F.isnull("shard")).select(*KEY, "start", "stop")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the index as Parquet, so that a later crawl can be held against this one without its texts.
+
+        The path must not hold an index yet. The settings are written last, so an unfinished copy cannot be loaded.
+        """
+        self._all_levels(spark).write.parquet(f"{path}/levels", partitionBy="level", compression="zstd")
+        settings = self._window, self._shards, self._hot.view(np.int64).tolist(), sorted(self.levels)
+        literal_table(spark, [settings], _SETTINGS_SCHEMA).write.parquet(f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SuffixIndex:
+        """Open a saved index, which goes on as if it had never stopped. Adding to it leaves its files as they are."""
+        window, shards, hot_anchors, levels = spark.read.schema(_SETTINGS_SCHEMA).parquet(f"{path}/settings").first()
+        rows = spark.read.schema(_LEVELS_SCHEMA).parquet(f"{path}/levels")
+        index = cls(window, shards, hot_anchors)
+        index.levels = {level: rows.filter(F.col("level") == level).drop("level") for level in levels}
+        return index
+
+    def _all_levels(self, spark: SparkSession) -> DataFrame:
+        numbered = (rows.withColumn("level", F.lit(level)) for level, rows in self.levels.items())
+        return reduce(DataFrame.union, numbered, literal_table(spark, [], _LEVELS_SCHEMA))
