@@ -66,6 +66,16 @@ def test_linked_sets_match_brute_force(percent):
         assert leaders.tolist() == brute_force_leaders(sets, percent)
 
 
+@pytest.mark.parametrize("percent", [1, 50, 80, 90, 100])
+def test_similar_sets_list_enough_shared_shingles_even_if_all_their_own_are_rarer(percent):
+    similarity = Similarity(3, percent)
+    one, other = (sizes.ravel() for sizes in np.meshgrid(np.arange(1, 700), np.arange(1, 700)))
+    overlap = -(-percent * (one + other) // (100 + percent))
+    listed_by_both = np.minimum(*(similarity.listed(sizes) - (sizes - overlap) for sizes in (one, other)))
+    possible = overlap <= np.minimum(one, other)
+    assert (listed_by_both >= similarity.needed(one))[possible].all() and similarity.needed(one).min() == 1
+
+
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity()])
 def test_groups_match_brute_force(spark, similarity):
     letters = "a b c d e f g h i j k l"
@@ -76,6 +86,18 @@ def test_groups_match_brute_force(spark, similarity):
     assert_rows(groups.select("doc_id", "n_shingles", "component_id"), brute_force(rows, similarity))
 
 
+def test_pairs_exactly_at_the_threshold_link_and_those_one_word_beyond_do_not(spark):
+    # The numbers of shared words, of the first text's own and of the second's.
+    shapes = [(9, 1, 0), (9, 2, 0), (63, 0, 7), (63, 0, 8), (1_152, 128, 0), (1_152, 64, 64), (1_152, 64, 65)]
+    rows = [
+        (2 * pair + side, " ".join(f"{pair}-{n}" if n < shared else f"{pair}-{n}-{side}" for n in range(shared + own)))
+        for pair, (shared, *owns) in enumerate(shapes)
+        for side, own in enumerate(owns)
+    ]
+    groups = near_duplicates(documents(spark, rows), Similarity(1, 90))
+    assert_rows(groups.filter("doc_id != component_id").select("doc_id"), [(1,), (5,), (9,), (11,)])
+
+
 def test_hot_blocks_are_split_without_losing_a_link(spark, configure, many_partitions):
     configure(HOT_KEY_SETTING, 20)
     rows = drifting_copies(2, 2, 150)

@@ -5,6 +5,10 @@ shares one. Two similar sets have a shingle in common among the rarest few of ea
 similar size. A block is therefore the texts of one size class that share such shingles with one leading text. Within a
 block, :mod:`count_tree` finds and verifies the links. It returns a spanning forest, never all pairs.
 
+In a large corpus most long texts share some rare shingle by accident. Each text therefore lists a margin of further
+shingles, and a similar pair then has as many in common as the margin is long (Wang et al., 2012). A text that shares
+fewer with the whole corpus has no partner and enters no block.
+
 Equal texts enter as one. A block too large for a task is cut into parts, each joined together with the block's most
 typical text. Whatever that connects is one component already; only the remaining texts must also visit the other parts.
 """
@@ -25,6 +29,7 @@ from tractwise.llm.documents import KEY, distinct_documents, key_columns, stored
 from tractwise.llm.shingles import Shingles, frequency_table, rarity_keys
 from tractwise.operators.graphs import connected_components
 from tractwise.operators.joins import join_salted
+from tractwise.runtime import broadcast_if_small
 
 _BLOCK = ["leader", "size_class"]
 # What a text weighs in a part besides its bytes, so that a part of tiny texts is bounded in number too.
@@ -42,21 +47,39 @@ class Similarity:
         if self.words < 1 or not 0 < self.percent <= 100:
             raise ValueError("Shingles need a word or more, and the similarity must be 1 to 100 percent.")
 
+    def spare(self, sizes: np.ndarray) -> np.ndarray:
+        """How many shingles of a set of each size a similar set may lack."""
+        return sizes * (100 - self.percent) // 100
+
+    def listed(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of its rarest shingles a set of each size lists."""
+        return np.minimum(sizes, self.spare(sizes) + _margin(sizes))
+
+    def needed(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of those are certain to be listed by any similar set too, even by the smallest possible one."""
+        smallest = sizes - self.spare(sizes)
+        return np.minimum(smallest, _margin(smallest))
+
+
+def _margin(sizes: np.ndarray) -> np.ndarray:
+    return sizes // 64 + 2
+
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every row's key, ``doc_id``, ``digest``, ``n_bytes`` and ``n_shingles``, and its ``rarest`` shingles in order."""
+    """Every row's identity and sizes, its ``rarest`` shingles in order, and how many are ``needed`` for a link."""
     table = docs.sparkSession.sparkContext.broadcast(frequency_table(docs, similarity.words))
 
     def profile(texts: Texts) -> dict:
         shingles = Shingles.of(texts, similarity.words)
-        sizes = list(map(len, shingles.distinct(shingles.hashes)))
+        sizes = np.array(list(map(len, shingles.distinct(shingles.hashes))))
         ordered = shingles.distinct(rarity_keys(shingles, table.value))
-        rarest = [keys[: size * (100 - similarity.percent) // 100 + 1] for keys, size in zip(ordered, sizes)]
+        rarest = [keys[:listed] for keys, listed in zip(ordered, similarity.listed(sizes))]
         prefixes = list_array(offsets_of(list(map(len, rarest))), np.concatenate(rarest))
-        return {"n_bytes": np.diff(texts.bounds), "n_shingles": sizes, "rarest": prefixes}
+        counts = {"n_bytes": np.diff(texts.bounds), "n_shingles": sizes, "needed": similarity.needed(sizes)}
+        return {**counts, "rarest": prefixes}
 
     identified = docs.select(*key_columns(), "doc_id", text_digest().alias("digest"), "text")
-    schema = "n_bytes bigint, n_shingles bigint, rarest array<bigint>"
+    schema = "n_bytes bigint, n_shingles bigint, needed bigint, rarest array<bigint>"
     return stored(map_texts(identified, profile, schema, [*KEY, "doc_id", "digest"]))
 
 
@@ -80,11 +103,18 @@ def _block_members(profiles: DataFrame, percent: int) -> DataFrame:
         return F.floor(F.log(shingles) / math.log(max((100 / percent) ** 2, 1.2)))
 
     reach = F.expr(f"{100 + percent} * (n_shingles - place) DIV {percent}") - size
-    meeting = join_salted(entries, shared.drop("count"), ["shingle"], shared).filter(reach >= F.col("smallest"))
-    classed = meeting.withColumn("size_class", F.explode(F.sequence(*map(size_class, (size, F.greatest(size, reach))))))
-    members = classed.groupBy(*_BLOCK, "handle").agg(F.min("place").alias("place"))
-    texts = profiles.select(handle, "digest", (F.col("n_bytes") + _TEXT_OVERHEAD).alias("weight")).distinct()
-    return stored(members.join(texts, "handle").drop("handle"))
+    can_be_first = (100 * F.col("place") <= (100 - percent) * size) & (reach >= F.col("smallest"))
+    met = join_salted(entries, shared.drop("count"), ["shingle"], shared).groupBy("handle", "n_shingles", "leader")
+    meetings = stored(met.agg(F.count("*").alias("found"), F.min(F.when(can_be_first, F.col("place"))).alias("place")))
+
+    # Equal texts are counted once per row, in what they need as in what they find.
+    weight = (F.col("n_bytes") + _TEXT_OVERHEAD).alias("weight")
+    texts = profiles.groupBy(handle, "digest", weight).agg(F.sum("needed").alias("needed"))
+    totals = meetings.groupBy("handle").agg(F.sum("found").alias("total"))
+    candidates = texts.join(totals, "handle").filter(F.col("total") >= F.col("needed"))
+    members = meetings.filter(F.isnotnull("place")).join(candidates, "handle")
+    classes = F.explode(F.sequence(size_class(size), size_class(F.greatest(size, reach))))
+    return stored(members.select("leader", classes.alias("size_class"), "digest", "weight", "place"))
 
 
 def _parts_needed(part_bytes: int) -> Column:
@@ -99,7 +129,14 @@ def _every(parts: str) -> Column:
     return F.sequence(F.lit(0), F.col(parts) - 1)
 
 
-def _join_tiles(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _member_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``text`` of each ``digest`` that is in a block, stored so that no later step moves the rest of the corpus."""
+    wanted = broadcast_if_small(stored(members.select("digest").distinct()))
+    rows = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
+    return stored(rows.groupBy("digest").agg(F.first("text").alias("text")).join(wanted, "digest", "left_semi"))
+
+
+def _join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Join the texts of each block, ``part`` and ``visit``.
 
     Returns:
@@ -115,7 +152,6 @@ def _join_tiles(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
         linked = tile.select([*_BLOCK, "digest"]).append_column("target", tile["digest"].take(leaders))
         return linked.append_column("settled", pa.array(settled))
 
-    texts = docs.groupBy(text_digest().alias("digest")).agg(F.first(whole_text()).alias("text"))
     filled = tiles.select(*_BLOCK, "part", "visit", "digest", "is_typical").join(texts, "digest")
     schema = "leader bigint, size_class bigint, digest string, target string, settled boolean"
     return stored(filled.groupBy(*_BLOCK, "part", "visit").applyInArrow(join_tile, schema))
@@ -132,7 +168,8 @@ def _links(docs: DataFrame, profiles: DataFrame, similarity: Similarity, part_by
     blocks = stored(blocks.filter(F.col("count") > 1))
     members = join_salted(members, blocks, _BLOCK, blocks).withColumn("is_typical", F.col("digest") == F.col("typical"))
     parts = F.when(F.col("is_typical"), _every("parts")).otherwise(_own("parts"))
-    links = _join_tiles(members.select("*", F.explode(parts).alias("part"), F.lit(0).alias("visit")), docs, similarity)
+    texts = _member_texts(docs, members)
+    links = _join_tiles(members.select("*", F.explode(parts).alias("part"), F.lit(0).alias("visit")), texts, similarity)
 
     if not blocks.filter(F.col("parts") > 1).isEmpty():
         split = members.filter(F.col("parts") > 1)
@@ -144,7 +181,7 @@ def _links(docs: DataFrame, profiles: DataFrame, similarity: Similarity, part_by
             return rows.withColumn("visit", F.explode(to_visits))
 
         hosts, guests = dealt(split, _own("parts"), _every("visits")), dealt(loose, _every("parts"), _own("visits"))
-        links = links.union(_join_tiles(hosts.unionByName(guests).distinct(), docs, similarity))
+        links = links.union(_join_tiles(hosts.unionByName(guests).distinct(), texts, similarity))
     return links.select(F.col("digest").alias("source"), "target")
 
 
