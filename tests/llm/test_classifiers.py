@@ -34,6 +34,17 @@ def test_toxicity_is_learnt_without_a_harmless_example(spark, table):
     assert {row.doc_id for row in scores if row.score >= 0.5} == set(range(0, 600, 5))
 
 
+def test_copies_of_a_toxic_text_change_no_score(spark, tmp_path):
+    long_text = " ".join(insulting(seed) for seed in range(1_000, 1_020))
+    rows = [(0, long_text), *((n, insulting(n) if n % 5 == 0 else prose(n, 60)) for n in range(1, 600))]
+    copies = [(n, long_text) for n in range(600, 900)]
+    labels = [(n, 1, int(n % 5 == 0 or n >= 600)) for n in range(0, 900, 2)]
+    alone = toxicity_scores(spark, write_corpus(spark, tmp_path / "alone", rows, labels)).collect()
+    copied = toxicity_scores(spark, write_corpus(spark, tmp_path / "copied", rows + copies, labels))
+    assert {row.doc_id for row in copied.collect() if row.predicted} == {*range(0, 600, 5), *range(600, 900)}
+    assert_rows(copied.filter("doc_id < 600"), alone)
+
+
 @pytest.mark.parametrize("confirmed_logit, sign", [(0.5, 1), (30.0, -1)])
 def test_risk_is_corrected_only_while_the_harmless_loss_is_negative(confirmed_logit, sign):
     logits, prior = np.array([confirmed_logit, -1.0, 2.0]), 0.3

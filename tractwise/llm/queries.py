@@ -18,7 +18,7 @@ from tractwise.llm.repetition import check_repetition
 from tractwise.llm.sharding import assign_shards
 from tractwise.llm.suffix_dedup import remove_repeats
 from tractwise.llm.tokens import token_pieces
-from tractwise.llm.toxicity import fit_toxicity, score_toxicity
+from tractwise.llm.toxicity import fit_toxicity, score_toxicity, toxic_share
 from tractwise.llm.training import known_labels
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -48,7 +48,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     docs, held_out = read_documents(spark, input_dir), _in_fold(5, 0)
     labels = stored(known_labels(docs, read_labels(spark, input_dir).filter(~held_out), "toxic"))
-    prior = labels.agg(F.avg("label")).first()[0] or 0.0
+    prior = toxic_share(docs, labels)
     model = fit_toxicity(docs, labels.filter(F.col("label") == 1), prior)
     return _verdicts(score_toxicity(docs, model), held_out, 0.5)
 

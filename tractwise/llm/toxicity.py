@@ -18,16 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.llm.blocks import Texts, cell_of, list_array, map_texts, mix, owners_of, text_blocks
-from tractwise.llm.documents import stored, whole_text
-from tractwise.llm.training import collect_examples, descend, sample_ids, sigmoid
+from tractwise.llm.documents import stored, text_digest, whole_text
+from tractwise.llm.training import descend, sigmoid
 
 _IN_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _TERM_BITS = 22
 _STEM_BYTES = 6
 # A term counts in full if it occurs once in so many words, so a stray word does not condemn a long text.
 _PASSAGE_WORDS = 300
-# A term becomes a feature if it is this many times as common in confirmed texts, with this likelihood-ratio statistic.
-_MIN_LIFT, _MIN_EVIDENCE = 2.0, 12.0
+# A term becomes a feature if it is more common in confirmed texts, with this likelihood-ratio statistic.
+_MIN_EVIDENCE = 12.0
 _FEATURES_SCHEMA = "features array<smallint>, strengths array<float>"
 _MAX_FEATURES = 2_048
 
@@ -66,10 +66,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"term": seen, "texts": in_all[seen], "confirmed": in_confirmed[seen]})
 
 
-def _telling_terms(docs: DataFrame, positives: DataFrame) -> np.ndarray:
-    """The terms that are most clearly more common in the confirmed texts than in the whole corpus."""
-    marked = docs.select("doc_id", "text").join(F.broadcast(positives.withColumn("mark", F.lit(1))), "doc_id", "left")
-    texts = marked.select(whole_text().alias("text"), F.isnotnull("mark").alias("confirmed"))
+def _telling_terms(sample: DataFrame) -> np.ndarray:
+    """The terms that are most clearly more common in the confirmed texts than in the whole sample."""
+    texts = sample.select("text", (F.col("positive") == 1).alias("confirmed"))
     by_task = texts.mapInArrow(_count_terms, "term bigint, texts int, confirmed int")
     sums = [F.sum(name).alias(name) for name in ("texts", "confirmed")]
     counts = stored(by_task.groupBy("term").agg(*sums))
@@ -78,7 +77,7 @@ def _telling_terms(docs: DataFrame, positives: DataFrame) -> np.ndarray:
         return np.empty(0, np.int64)
     found, expected = F.col("confirmed"), F.col("texts") * (total.confirmed / total.texts)
     evidence = 2 * (found * F.log(found / expected) - (found - expected))
-    telling = counts.filter((found >= _MIN_LIFT * expected) & (evidence >= _MIN_EVIDENCE))
+    telling = counts.filter((found > expected) & (evidence >= _MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "term").limit(_MAX_FEATURES)
     return np.array(sorted(row.term for row in best.collect()), np.int64)
 
@@ -131,6 +130,25 @@ def _minimise_risk(examples: pa.Table, terms: np.ndarray, prior: float, decay: f
     return ToxicityModel(terms, weights, float(bias))
 
 
+def _sample_texts(docs: DataFrame, confirmed: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
+    """A row per sampled text, however many copies it has: ``digest``, ``text``, ``positive`` and ``unlabelled``."""
+    texts = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text"))
+    digests = stored(texts.drop("text"))
+
+    def drawn(rows: DataFrame, limit: int, name: str) -> DataFrame:
+        return rows.select("digest").distinct().orderBy("digest").limit(limit).withColumn(name, F.lit(1))
+
+    positives = drawn(digests.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_positives, "positive")
+    sample = stored(positives.join(drawn(digests, max_unlabelled, "unlabelled"), "digest", "full").fillna(0))
+    return texts.drop("doc_id").join(F.broadcast(sample), "digest").dropDuplicates(["digest"])
+
+
+def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The prior for :func:`fit_toxicity`: the mean ``label`` of the labelled texts, each counted once."""
+    labelled = docs.select("doc_id", text_digest().alias("digest")).join(labels.select("doc_id", "label"), "doc_id")
+    return labelled.groupBy("digest").agg(F.avg("label").alias("label")).agg(F.avg("label")).first()[0] or 0.0
+
+
 def fit_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
@@ -142,25 +160,22 @@ def fit_toxicity(
     """Learn what the ``confirmed`` toxic documents have in common that the corpus ``docs`` as a whole has not.
 
     Args:
-        docs: The corpus. Only texts are features; terms are counted over all of them.
+        docs: The corpus. Only texts are features, and the copies of a text count as one.
         confirmed: The ``doc_id`` of documents known to be toxic. Null, repeated and unknown ids do no harm.
-        prior: The share of the corpus that is believed to be toxic.
-        max_positives: The most confirmed documents to fit on.
-        max_unlabelled: The most documents of the corpus to fit on.
+        prior: The share of the corpus's distinct texts that is believed to be toxic.
+        max_positives: The most confirmed texts to fit on.
+        max_unlabelled: The most texts of the corpus to fit on.
         decay: The weight of the squared weights, against the loss of one confirmed document.
 
     Without a confirmed text, or any term that sets them apart, the model scores every text with the prior.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    ids = docs.select("doc_id").distinct()
-    positives = stored(sample_ids(ids.join(confirmed.select("doc_id").distinct(), "doc_id"), max_positives, "positive"))
-    terms = _telling_terms(docs, positives)
+    sample = stored(_sample_texts(docs, confirmed, max_positives, max_unlabelled))
+    terms = _telling_terms(sample)
     if not len(terms):
         return ToxicityModel(terms, np.zeros(0), float(np.log(prior / (1 - prior))))
-    unlabelled = sample_ids(ids, max_unlabelled, "unlabelled").withColumn("unlabelled", F.lit(1))
-    sample = positives.withColumn("positive", F.lit(1)).join(unlabelled, "doc_id", "full").fillna(0)
-    examples = collect_examples(docs, sample, partial(_feature_lists, terms), _FEATURES_SCHEMA)
-    return _minimise_risk(examples, terms, prior, decay)
+    examples = map_texts(sample, partial(_feature_lists, terms), _FEATURES_SCHEMA, ["digest", "positive", "unlabelled"])
+    return _minimise_risk(examples.toArrow().sort_by("digest"), terms, prior, decay)
 
 
 def _score(model: ToxicityModel, texts: Texts) -> dict[str, np.ndarray]:
