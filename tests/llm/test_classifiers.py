@@ -45,6 +45,19 @@ def test_copies_of_a_toxic_text_change_no_score(spark, tmp_path):
     assert_rows(copied.filter("doc_id < 600"), alone)
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_a_long_and_much_copied_text_hides_no_other_toxic_one(spark, table, ending):
+    # Made-up words, none of which another toxic text has.
+    long_text = " ".join(f"w{n}" for n in range(3_000))
+    rows = [(n, insulting(n) if n % 10 == 0 else prose(n, 600)) for n in range(3_000)]
+    copies = [(n, long_text + ending.format(n)) for n in range(3_000, 3_200)]
+    docs, toxic = documents(spark, rows + copies), {*range(0, 3_000, 10), *range(3_000, 3_200)}
+    confirmed = table("doc_id bigint", [(n,) for n in toxic if n % 3 == 0])
+    prior = 500 / 3_200 if ending else 301 / 3_001
+    scores = score_toxicity(docs, fit_toxicity(docs, confirmed, prior)).collect()
+    assert {row.doc_id for row in scores if row.score >= 0.5} == toxic
+
+
 @pytest.mark.parametrize("confirmed_logit, sign", [(0.5, 1), (30.0, -1)])
 def test_risk_is_corrected_only_while_the_harmless_loss_is_negative(confirmed_logit, sign):
     logits, prior = np.array([confirmed_logit, -1.0, 2.0]), 0.3

@@ -3,13 +3,19 @@
 Moderators confirm toxic texts, but seldom confirm harmless ones. The classifier therefore learns from the confirmed
 examples and from the corpus as it is. The loss on harmless texts is estimated as the loss on the corpus less the toxic
 texts' share of it, and is kept from turning negative, which is how an overfitted model would show.
+
+Every term of the sampled texts takes part in the fit. Weights are never negative and their sum is penalised, so most
+are best left at zero. Spark takes the risk's gradient for all terms, the weights that it pulls up are fitted in one
+process, and the two steps alternate until no other weight would rise.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,32 +23,79 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.llm.blocks import Texts, cell_of, list_array, map_texts, mix, owners_of, text_blocks
+from tractwise.llm.blocks import Texts, cell_of, list_array, map_texts, mix, offsets_of, owners_of
 from tractwise.llm.documents import stored, text_digest, whole_text
 from tractwise.llm.training import descend, sigmoid
 
 _IN_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _TERM_BITS = 22
 _STEM_BYTES = 6
-# A term counts in full if it occurs once in so many words, so a stray word does not condemn a long text.
+# A term has strength 1 if it occurs once in so many words. Strength grows with the root of the frequency.
 _PASSAGE_WORDS = 300
-# A term becomes a feature if it is more common in confirmed texts, with this likelihood-ratio statistic.
-_MIN_EVIDENCE = 12.0
-_FEATURES_SCHEMA = "features array<smallint>, strengths array<float>"
-_MAX_FEATURES = 2_048
+_PASSAGES_SCHEMA = "sizes array<int>, terms array<int>, strengths array<float>"
+_EXAMPLE_COLUMNS = ["digest", "positive", "unlabelled"]
+_EXAMPLES_AT_ONCE = 1_000
+# A weight that its penalty holds at zero is looked at again after so many steps.
+_RESTING_STEPS = 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier with one weight for each of the hashed ``terms``, which are in ascending order."""
+    """A linear classifier with one weight for each of the hashed ``terms``, which ascend. All others weigh 0."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
 
 
-def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, term and strength of each distinct lower-cased word, and stem of a longer word, of each text."""
+@dataclass(frozen=True)
+class _Passages:
+    """The terms of several texts. Text ``i`` has the passages ``offsets[i]`` up to ``offsets[i + 1]``.
+
+    ``terms[j]`` occurs with ``strengths[j]`` in the passage ``owners[j]``.
+    """
+
+    offsets: np.ndarray
+    owners: np.ndarray
+    terms: np.ndarray
+    strengths: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> _Passages:
+        sizes, terms, strengths = (batch[name].flatten().to_numpy() for name in ("sizes", "terms", "strengths"))
+        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        return cls(offsets_of(batch["sizes"].value_lengths().to_numpy()), owners, terms, strengths)
+
+    def columns(self) -> dict[str, pa.Array]:
+        edges = np.searchsorted(self.owners, np.arange(self.offsets[-1] + 1))
+        return {
+            "sizes": list_array(self.offsets, np.diff(edges).astype(np.int32)),
+            "terms": list_array(edges[self.offsets], self.terms.astype(np.int32)),
+            "strengths": list_array(edges[self.offsets], self.strengths.astype(np.float32)),
+        }
+
+    def where(self, wanted: np.ndarray) -> _Passages:
+        return _Passages(self.offsets, self.owners[wanted], self.terms[wanted], self.strengths[wanted])
+
+    def among(self, chosen: np.ndarray) -> _Passages:
+        """With the ``chosen`` terms only, each given by its position in that list."""
+        found = self.where(np.isin(self.terms, chosen, kind="table"))
+        return _Passages(self.offsets, found.owners, np.searchsorted(chosen, found.terms), found.strengths)
+
+    def highest(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The highest weighted sum among each text's passages, and each passage's share in it. Ties share equally."""
+        sums = np.bincount(self.owners, weights.take(self.terms) * self.strengths, self.offsets[-1])
+        texts, highest = owners_of(self.offsets), np.maximum.reduceat(sums, self.offsets[:-1])
+        reached = sums == highest[texts]
+        return highest, reached / np.bincount(texts, reached)[texts]
+
+    def gradients(self, slopes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """What each of ``terms`` adds to its weight's gradient, given the texts' slopes and the passages' shares."""
+        return (np.repeat(slopes, np.diff(self.offsets)) * shares).take(self.owners) * self.strengths
+
+
+def _passages(texts: Texts) -> _Passages:
+    """The distinct lower-cased words, and stems of longer words, of each text as one passage."""
     pieces = (texts.content[start:stop] for start, stop in zip(texts.bounds, texts.bounds[1:]))
     texts = Texts.of(pa.array([piece.decode(errors="replace").lower() for piece in pieces], pa.string()))
     words = texts.runs(_IN_WORD)
@@ -51,51 +104,8 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     terms = cell_of(np.concatenate([texts.hashes(words.starts, words.stops), stems]), _TERM_BITS)
     pairs, counts = np.unique(np.concatenate([owners, owners[stemmed]]) << _TERM_BITS | terms, return_counts=True)
     owners = pairs >> _TERM_BITS
-    strengths = np.minimum(1, counts * _PASSAGE_WORDS / np.diff(words.offsets)[owners])
-    return owners, pairs & ((1 << _TERM_BITS) - 1), strengths
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's texts, and of its confirmed texts, each term occurs."""
-    in_all, in_confirmed = np.zeros((2, 1 << _TERM_BITS), np.int32)
-    for block, texts in text_blocks(batches):
-        owners, terms, _ = _terms(texts)
-        np.add.at(in_all, terms, np.int32(1))
-        np.add.at(in_confirmed, terms[block["confirmed"].to_numpy(zero_copy_only=False)[owners]], np.int32(1))
-    seen = np.flatnonzero(in_all)
-    yield pa.record_batch({"term": seen, "texts": in_all[seen], "confirmed": in_confirmed[seen]})
-
-
-def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """The terms that are most clearly more common in the confirmed texts than in the whole sample."""
-    texts = sample.select("text", (F.col("positive") == 1).alias("confirmed"))
-    by_task = texts.mapInArrow(_count_terms, "term bigint, texts int, confirmed int")
-    sums = [F.sum(name).alias(name) for name in ("texts", "confirmed")]
-    counts = stored(by_task.groupBy("term").agg(*sums))
-    total = counts.agg(*sums).first()
-    if not total.confirmed:
-        return np.empty(0, np.int64)
-    found, expected = F.col("confirmed"), F.col("texts") * (total.confirmed / total.texts)
-    evidence = 2 * (found * F.log(found / expected) - (found - expected))
-    telling = counts.filter((found > expected) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "term").limit(_MAX_FEATURES)
-    return np.array(sorted(row.term for row in best.collect()), np.int64)
-
-
-def _features(chosen: np.ndarray, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As :func:`_terms`, for the ``chosen`` terms only and with their positions in that list."""
-    owners, terms, strengths = _terms(texts)
-    wanted = np.isin(terms, chosen, kind="table")
-    return owners[wanted], np.searchsorted(chosen, terms[wanted]), strengths[wanted]
-
-
-def _feature_lists(chosen: np.ndarray, texts: Texts) -> dict[str, pa.Array]:
-    owners, features, strengths = _features(chosen, texts)
-    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return {
-        "features": list_array(offsets, features.astype(np.int16)),
-        "strengths": list_array(offsets, strengths.astype(np.float32)),
-    }
+    strengths = np.sqrt(counts * _PASSAGE_WORDS / np.diff(words.offsets)[owners])
+    return _Passages(np.arange(len(texts) + 1), owners, pairs & ((1 << _TERM_BITS) - 1), strengths)
 
 
 def risk_gradient(logits: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
@@ -110,24 +120,84 @@ def risk_gradient(logits: np.ndarray, positive: np.ndarray, unlabelled: np.ndarr
     return prior * positive * (scores - 1) + correction * harmless * scores
 
 
-def _minimise_risk(examples: pa.Table, terms: np.ndarray, prior: float, decay: float) -> ToxicityModel:
-    owners = pc.list_parent_indices(examples["features"].combine_chunks()).to_numpy()
-    features, strengths = (pc.list_flatten(examples[name]).to_numpy() for name in ("features", "strengths"))
-    positive, unlabelled = (examples[name].to_numpy().astype(float) for name in ("positive", "unlabelled"))
-    penalty = decay * prior / positive.sum()
-    positive, unlabelled = positive / positive.sum(), unlabelled / unlabelled.sum()
-    neutral = np.log(prior / (1 - prior))
-    weights, bias = np.zeros(len(terms)), np.array(neutral)
+def _pulls(examples: DataFrame, model: ToxicityModel, digests: pa.Array, slopes: np.ndarray) -> DataFrame:
+    """For every ``term``, the ``pull``: how fast the risk falls as its weight rises, given each example's slope."""
 
-    def gradients() -> tuple[np.ndarray, float]:
-        # Every term is a sign of toxicity, so a text without any is at most as likely to be toxic as the average one.
-        np.minimum(bias, neutral, out=bias)
-        logits = bias + np.bincount(owners, weights[features] * strengths, len(examples))
-        slopes = risk_gradient(logits, positive, unlabelled, prior)
-        return np.bincount(features, slopes[owners] * strengths, len(terms)) + penalty * weights, slopes.sum()
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gradient = np.zeros(1 << _TERM_BITS)
+        for batch in batches:
+            passages, own = _Passages.of(batch), pc.index_in(batch["digest"], digests).to_numpy()
+            _, shares = passages.among(model.terms).highest(model.weights)
+            np.add.at(gradient, passages.terms, passages.gradients(slopes[own], shares))
+        seen = np.flatnonzero(gradient)
+        yield pa.record_batch({"term": seen, "pull": -gradient[seen]})
 
-    descend([weights, bias], gradients, steps=600, rate=0.2)
-    return ToxicityModel(terms, weights, float(bias))
+    by_task = examples.mapInArrow(add_up, "term bigint, pull double")
+    return stored(by_task.groupBy("term").agg(F.sum("pull").alias("pull")))
+
+
+def _collect_passages(examples: DataFrame, terms: np.ndarray) -> list[_Passages]:
+    """Where the given terms occur in the examples, in blocks and in the order of the digests."""
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"digest": batch["digest"], **_Passages.of(batch).among(terms).columns()})
+
+    narrowed = stored(examples.mapInArrow(narrow, f"digest string, {_PASSAGES_SCHEMA}"))
+    return list(map(_Passages.of, narrowed.orderBy("digest").toArrow().to_batches(_EXAMPLES_AT_ONCE)))
+
+
+def _minimise_risk(examples: DataFrame, prior: float, decay: float, sparsity: float) -> ToxicityModel:
+    neutral = float(np.log(prior / (1 - prior)))
+    model = ToxicityModel(np.empty(0, np.int64), np.zeros(0), neutral)
+    marks = examples.select(_EXAMPLE_COLUMNS).toArrow().sort_by("digest")
+    positive, unlabelled = (marks[name].to_numpy().astype(float) for name in ("positive", "unlabelled"))
+    if not positive.any():
+        return model
+    one_text = prior / positive.sum()
+    positive, unlabelled = positive / positive.sum(), unlabelled / unlabelled.sum()
+    mean_slopes = risk_gradient(np.full(len(marks), neutral), positive, unlabelled, prior)
+
+    def refit(start: ToxicityModel, terms: np.ndarray) -> ToxicityModel:
+        blocks = _collect_passages(examples, terms)
+        cuts = np.cumsum([len(block.offsets) - 1 for block in blocks])
+        weights, bias = np.zeros(len(terms)), np.array(start.bias)
+        weights[np.searchsorted(terms, start.terms)] = start.weights
+        steps, moving = count(), []
+
+        def by_weight(passages: Sequence[_Passages], slopes: np.ndarray, shares: Sequence[np.ndarray]) -> np.ndarray:
+            gradient = one_text * (decay * weights + sparsity)
+            for block, own_slopes, own_shares in zip(passages, np.split(slopes, cuts), shares):
+                np.add.at(gradient, block.terms, block.gradients(own_slopes, own_shares))
+            return gradient
+
+        def gradients() -> tuple[np.ndarray, float]:
+            # Terms are signs of toxicity, so a text without any is at most as likely to be toxic as the average one.
+            np.maximum(weights, 0, out=weights)
+            np.minimum(bias, neutral, out=bias)
+            if next(steps) % _RESTING_STEPS == 0:
+                rising = by_weight(blocks, mean_slopes, [block.highest(weights)[1] for block in blocks]) < 0
+                awake = rising | (weights > 0)
+                moving.clear()
+                moving.extend(block.where(awake[block.terms]) for block in blocks)
+            sums, shares = zip(*(block.highest(weights) for block in moving))
+            slopes = risk_gradient(bias + np.concatenate(sums), positive, unlabelled, prior)
+            # Near the minimum the correction comes and goes, so only a running mean tells where the risk slopes.
+            mean_slopes[:] += 0.05 * (slopes - mean_slopes)
+            return by_weight(moving, slopes, shares), slopes.sum()
+
+        descend([weights, bias], gradients, steps=600, rate=0.2)
+        return ToxicityModel(terms[weights > 0], weights[weights > 0], min(float(bias), neutral))
+
+    terms, digests, cost = model.terms, marks["digest"].combine_chunks(), float(one_text * sparsity)
+    while True:
+        # Terms that nearly outweigh their penalty are fitted along with those that do, which saves passes.
+        pulled = _pulls(examples, model, digests, mean_slopes).filter(F.col("pull") > cost / 2).toArrow()
+        candidates = pulled["term"].to_numpy()
+        if np.isin(candidates[pulled["pull"].to_numpy() > cost], terms).all():
+            return model
+        terms = np.union1d(terms, candidates)
+        model = refit(model, terms)
 
 
 def _sample_texts(docs: DataFrame, confirmed: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
@@ -156,6 +226,7 @@ def fit_toxicity(
     max_positives: int = 10_000,
     max_unlabelled: int = 40_000,
     decay: float = 0.02,
+    sparsity: float = 3.0,
 ) -> ToxicityModel:
     """Learn what the ``confirmed`` toxic documents have in common that the corpus ``docs`` as a whole has not.
 
@@ -166,21 +237,22 @@ def fit_toxicity(
         max_positives: The most confirmed texts to fit on.
         max_unlabelled: The most texts of the corpus to fit on.
         decay: The weight of the squared weights, against the loss of one confirmed document.
+        sparsity: The weight of the sum of the weights, against the same loss.
 
-    Without a confirmed text, or any term that sets them apart, the model scores every text with the prior.
+    Without a confirmed text, or any term that sets them apart, the model scores all texts alike, and a warning says so.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    sample = stored(_sample_texts(docs, confirmed, max_positives, max_unlabelled))
-    terms = _telling_terms(sample)
-    if not len(terms):
-        return ToxicityModel(terms, np.zeros(0), float(np.log(prior / (1 - prior))))
-    examples = map_texts(sample, partial(_feature_lists, terms), _FEATURES_SCHEMA, ["digest", "positive", "unlabelled"])
-    return _minimise_risk(examples.toArrow().sort_by("digest"), terms, prior, decay)
+    sample = _sample_texts(docs, confirmed, max_positives, max_unlabelled)
+    examples = stored(map_texts(sample, lambda texts: _passages(texts).columns(), _PASSAGES_SCHEMA, _EXAMPLE_COLUMNS))
+    model = _minimise_risk(examples, prior, decay, sparsity)
+    if not len(model.terms):
+        warnings.warn("No term sets confirmed texts apart, so all texts get the same toxicity score.", stacklevel=2)
+    return model
 
 
 def _score(model: ToxicityModel, texts: Texts) -> dict[str, np.ndarray]:
-    owners, features, strengths = _features(model.terms, texts)
-    return {"score": sigmoid(model.bias + np.bincount(owners, model.weights[features] * strengths, len(texts)))}
+    highest, _ = _passages(texts).among(model.terms).highest(model.weights)
+    return {"score": sigmoid(model.bias + highest)}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
