@@ -58,6 +58,15 @@ def test_a_long_and_much_copied_text_hides_no_other_toxic_one(spark, table, endi
     assert {row.doc_id for row in scores if row.score >= 0.5} == toxic
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_text(spark, table):
+    docs = documents(spark, [(n, insulting(n) if n % 5 == 0 else prose(n, 60)) for n in range(600)])
+    model = fit_toxicity(docs, table("doc_id bigint", [(n,) for n in range(0, 600, 15)]), prior=0.2)
+    outburst = [f"{INSULTS[n % 4]} {prose(n, 5)}" for n in range(10)]
+    words, places = words_of(prose(1, 20_000)), {0, 270, 10_000, 20_000}
+    rows = [(-1, " ".join(words)), *((at, " ".join(words[:at] + outburst + words[at:])) for at in places)]
+    assert {row.doc_id for row in score_toxicity(documents(spark, rows), model).collect() if row.score >= 0.5} == places
+
+
 @pytest.mark.parametrize("confirmed_logit, sign", [(0.5, 1), (30.0, -1)])
 def test_risk_is_corrected_only_while_the_harmless_loss_is_negative(confirmed_logit, sign):
     logits, prior = np.array([confirmed_logit, -1.0, 2.0]), 0.3

@@ -7,12 +7,14 @@ texts' share of it, and is kept from turning negative, which is how an overfitte
 Every term of the sampled texts takes part in the fit. Weights are never negative and their sum is penalised, so most
 are best left at zero. Spark takes the risk's gradient for all terms, the weights that it pulls up are fitted in one
 process, and the two steps alternate until no other weight would rise.
+
+A text is as toxic as its worst passage, in fitting as in scoring, so harmless pages around an outburst do not hide it.
 """
 
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -23,15 +25,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.llm.blocks import Texts, cell_of, list_array, map_texts, mix, offsets_of, owners_of
+from tractwise.llm.blocks import Texts, cell_of, list_array, map_texts, mix, offsets_of, owners_of, ranges
 from tractwise.llm.documents import stored, text_digest, whole_text
 from tractwise.llm.training import descend, sigmoid
 
 _IN_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _TERM_BITS = 22
 _STEM_BYTES = 6
-# A term has strength 1 if it occurs once in so many words. Strength grows with the root of the frequency.
+# A term has strength 1 if it occurs once in a full passage. Strength grows with the root of the frequency.
 _PASSAGE_WORDS = 300
+_PASSAGE_STEP = _PASSAGE_WORDS // 2
 _PASSAGES_SCHEMA = "sizes array<int>, terms array<int>, strengths array<float>"
 _EXAMPLE_COLUMNS = ["digest", "positive", "unlabelled"]
 _EXAMPLES_AT_ONCE = 1_000
@@ -52,60 +55,75 @@ class ToxicityModel:
 class _Passages:
     """The terms of several texts. Text ``i`` has the passages ``offsets[i]`` up to ``offsets[i + 1]``.
 
-    ``terms[j]`` occurs with ``strengths[j]`` in the passage ``owners[j]``.
+    ``terms`` and ``strengths`` list the passages end to end, with ``sizes[j]`` entries for passage ``j``.
     """
 
     offsets: np.ndarray
-    owners: np.ndarray
+    sizes: np.ndarray
     terms: np.ndarray
     strengths: np.ndarray
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> _Passages:
         sizes, terms, strengths = (batch[name].flatten().to_numpy() for name in ("sizes", "terms", "strengths"))
-        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        return cls(offsets_of(batch["sizes"].value_lengths().to_numpy()), owners, terms, strengths)
+        return cls(offsets_of(batch["sizes"].value_lengths().to_numpy()), sizes, terms, strengths)
 
     def columns(self) -> dict[str, pa.Array]:
-        edges = np.searchsorted(self.owners, np.arange(self.offsets[-1] + 1))
+        edges = offsets_of(self.sizes)
         return {
-            "sizes": list_array(self.offsets, np.diff(edges).astype(np.int32)),
+            "sizes": list_array(self.offsets, self.sizes.astype(np.int32)),
             "terms": list_array(edges[self.offsets], self.terms.astype(np.int32)),
             "strengths": list_array(edges[self.offsets], self.strengths.astype(np.float32)),
         }
 
     def where(self, wanted: np.ndarray) -> _Passages:
-        return _Passages(self.offsets, self.owners[wanted], self.terms[wanted], self.strengths[wanted])
+        kept = np.flatnonzero(wanted)
+        sizes = np.diff(np.searchsorted(kept, offsets_of(self.sizes)))
+        return _Passages(self.offsets, sizes, self.terms[kept], self.strengths[kept])
 
     def among(self, chosen: np.ndarray) -> _Passages:
         """With the ``chosen`` terms only, each given by its position in that list."""
         found = self.where(np.isin(self.terms, chosen, kind="table"))
-        return _Passages(self.offsets, found.owners, np.searchsorted(chosen, found.terms), found.strengths)
+        return _Passages(self.offsets, found.sizes, np.searchsorted(chosen, found.terms), found.strengths)
 
     def highest(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The highest weighted sum among each text's passages, and each passage's share in it. Ties share equally."""
-        sums = np.bincount(self.owners, weights.take(self.terms) * self.strengths, self.offsets[-1])
+        sums, filled = np.zeros(len(self.sizes)), np.flatnonzero(self.sizes)
+        sums[filled] = np.add.reduceat(weights.take(self.terms) * self.strengths, offsets_of(self.sizes)[filled])
         texts, highest = owners_of(self.offsets), np.maximum.reduceat(sums, self.offsets[:-1])
         reached = sums == highest[texts]
         return highest, reached / np.bincount(texts, reached)[texts]
 
     def gradients(self, slopes: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """What each of ``terms`` adds to its weight's gradient, given the texts' slopes and the passages' shares."""
-        return (np.repeat(slopes, np.diff(self.offsets)) * shares).take(self.owners) * self.strengths
+        return np.repeat(np.repeat(slopes, np.diff(self.offsets)) * shares, self.sizes) * self.strengths
 
 
 def _passages(texts: Texts) -> _Passages:
-    """The distinct lower-cased words, and stems of longer words, of each text as one passage."""
+    """The distinct lower-cased words, and stems of longer words, of passages that overlap by half.
+
+    A text's last passage ends at its last word and reaches back as far as the others. A short text is one passage.
+    """
     pieces = (texts.content[start:stop] for start, stop in zip(texts.bounds, texts.bounds[1:]))
     texts = Texts.of(pa.array([piece.decode(errors="replace").lower() for piece in pieces], pa.string()))
     words = texts.runs(_IN_WORD)
-    owners, stemmed = owners_of(words.offsets), np.flatnonzero(words.stops - words.starts >= _STEM_BYTES)
-    stems = mix(texts.hashes(words.starts[stemmed], words.starts[stemmed] + _STEM_BYTES))
-    terms = cell_of(np.concatenate([texts.hashes(words.starts, words.stops), stems]), _TERM_BITS)
+    lengths = np.diff(words.offsets)
+    spans = np.minimum(lengths, _PASSAGE_WORDS)
+    per_text = 1 + -(-(lengths - spans) // _PASSAGE_STEP)
+    offsets = offsets_of(per_text)
+    text_of = owners_of(offsets)
+    firsts = words.offsets[text_of] + np.minimum(_PASSAGE_STEP * ranges(0, per_text), (lengths - spans)[text_of])
+    sizes = spans[text_of]
+    members, owners = ranges(firsts, sizes), owners_of(offsets_of(sizes))
+
+    wholes = texts.hashes(words.starts, words.stops)
+    stems = mix(texts.hashes(words.starts, np.minimum(words.starts + _STEM_BYTES, words.stops)))
+    stemmed = (words.stops - words.starts >= _STEM_BYTES)[members]
+    terms = cell_of(np.concatenate([wholes[members], stems[members[stemmed]]]), _TERM_BITS)
     pairs, counts = np.unique(np.concatenate([owners, owners[stemmed]]) << _TERM_BITS | terms, return_counts=True)
     owners = pairs >> _TERM_BITS
-    strengths = np.sqrt(counts * _PASSAGE_WORDS / np.diff(words.offsets)[owners])
-    return _Passages(np.arange(len(texts) + 1), owners, pairs & ((1 << _TERM_BITS) - 1), strengths)
+    strengths = np.sqrt(counts * _PASSAGE_WORDS / sizes[owners])
+    return _Passages(offsets, np.bincount(owners, minlength=len(sizes)), pairs & ((1 << _TERM_BITS) - 1), strengths)
 
 
 def risk_gradient(logits: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
@@ -136,15 +154,28 @@ def _pulls(examples: DataFrame, model: ToxicityModel, digests: pa.Array, slopes:
     return stored(by_task.groupBy("term").agg(F.sum("pull").alias("pull")))
 
 
-def _collect_passages(examples: DataFrame, terms: np.ndarray) -> list[_Passages]:
-    """Where the given terms occur in the examples, in blocks and in the order of the digests."""
+def _collect_passages(examples: DataFrame, terms: np.ndarray) -> pa.ChunkedArray:
+    """Where the given terms occur in the examples, in compressed blocks and in the order of the digests."""
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"digest": batch["digest"], **_Passages.of(batch).among(terms).columns()})
 
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _EXAMPLES_AT_ONCE):
+                sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                    stream.write_batch(batch.slice(first, _EXAMPLES_AT_ONCE))
+                yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
     narrowed = stored(examples.mapInArrow(narrow, f"digest string, {_PASSAGES_SCHEMA}"))
-    return list(map(_Passages.of, narrowed.orderBy("digest").toArrow().to_batches(_EXAMPLES_AT_ONCE)))
+    return narrowed.orderBy("digest").mapInArrow(compress, "block binary").toArrow()["block"]
+
+
+def _opened(blocks: pa.ChunkedArray) -> Iterator[_Passages]:
+    for block in blocks:
+        yield _Passages.of(pa.ipc.open_stream(block.as_buffer()).read_next_batch())
 
 
 def _minimise_risk(examples: DataFrame, prior: float, decay: float, sparsity: float) -> ToxicityModel:
@@ -160,14 +191,14 @@ def _minimise_risk(examples: DataFrame, prior: float, decay: float, sparsity: fl
 
     def refit(start: ToxicityModel, terms: np.ndarray) -> ToxicityModel:
         blocks = _collect_passages(examples, terms)
-        cuts = np.cumsum([len(block.offsets) - 1 for block in blocks])
+        cuts = np.cumsum([len(block.offsets) - 1 for block in _opened(blocks)])
         weights, bias = np.zeros(len(terms)), np.array(start.bias)
         weights[np.searchsorted(terms, start.terms)] = start.weights
         steps, moving = count(), []
 
-        def by_weight(passages: Sequence[_Passages], slopes: np.ndarray, shares: Sequence[np.ndarray]) -> np.ndarray:
+        def by_weight(shared: Iterable[tuple[_Passages, np.ndarray]], slopes: np.ndarray) -> np.ndarray:
             gradient = one_text * (decay * weights + sparsity)
-            for block, own_slopes, own_shares in zip(passages, np.split(slopes, cuts), shares):
+            for (block, own_shares), own_slopes in zip(shared, np.split(slopes, cuts)):
                 np.add.at(gradient, block.terms, block.gradients(own_slopes, own_shares))
             return gradient
 
@@ -176,15 +207,15 @@ def _minimise_risk(examples: DataFrame, prior: float, decay: float, sparsity: fl
             np.maximum(weights, 0, out=weights)
             np.minimum(bias, neutral, out=bias)
             if next(steps) % _RESTING_STEPS == 0:
-                rising = by_weight(blocks, mean_slopes, [block.highest(weights)[1] for block in blocks]) < 0
-                awake = rising | (weights > 0)
+                shared = ((block, block.highest(weights)[1]) for block in _opened(blocks))
+                awake = (by_weight(shared, mean_slopes) < 0) | (weights > 0)
                 moving.clear()
-                moving.extend(block.where(awake[block.terms]) for block in blocks)
+                moving.extend(block.where(awake.take(block.terms)) for block in _opened(blocks))
             sums, shares = zip(*(block.highest(weights) for block in moving))
             slopes = risk_gradient(bias + np.concatenate(sums), positive, unlabelled, prior)
             # Near the minimum the correction comes and goes, so only a running mean tells where the risk slopes.
             mean_slopes[:] += 0.05 * (slopes - mean_slopes)
-            return by_weight(moving, slopes, shares), slopes.sum()
+            return by_weight(zip(moving, shares), slopes), slopes.sum()
 
         descend([weights, bias], gradients, steps=600, rate=0.2)
         return ToxicityModel(terms[weights > 0], weights[weights > 0], min(float(bias), neutral))
@@ -256,7 +287,7 @@ def _score(model: ToxicityModel, texts: Texts) -> dict[str, np.ndarray]:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of every row, and ``score``: the estimated probability that its text is toxic.
+    """The ``keep`` columns of every row, and ``score``: the estimated probability that its worst passage is toxic.
 
     The score depends on the text alone. Null and empty texts score like any text without a telling term.
     """
