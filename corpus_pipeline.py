@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tractwise.llm.documents import read_documents, stored, whole_rows
 from tractwise.llm.jaccard import drop_near_duplicates
 from tractwise.llm.mixing import apply_mix, plan_mix
-from tractwise.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, packing_plan
+from tractwise.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, packed_tokens
 from tractwise.llm.repetition import check_repetition
 from tractwise.llm.suffix_dedup import remove_repeats
 
@@ -47,8 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, copies included, its place in a sequence of at most 2,048 tokens."""
-    return packing_plan(docs)
+    """Give every piece of every row, copies included, its place in a sequence of at most 2,048 tokens.
+
+    The pieces keep their token ``ids``, which :func:`tractwise.llm.packing.build_sequences` lays end to end.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -1,15 +1,19 @@
 """The corpus jobs and the pipeline, on odd and empty tables and on planted cases."""
 
+import zlib
 from collections import Counter
 from functools import partial
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, write_corpus
 from tractwise.llm import __main__ as command_line
 from tractwise.llm import queries
 from tractwise.llm.documents import stored
+from tractwise.llm.packing import build_sequences
 from tractwise.runtime import concurrently
 
 ROW_BY_ROW_JOBS = [
@@ -69,6 +73,21 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert ids["packing"] == ids["source_mix"]
 
 
+def test_the_last_stage_delivers_the_tokens_of_every_sequence(spark):
+    texts = {n: prose(n, 150 * n) for n in range(8)}
+    docs = documents(spark, [*texts.items(), (7, texts[7])])
+    packed = stored(corpus_pipeline.pack_sequences(spark, docs, ""))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in build_sequences(packed).collect()}
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    tokens = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in texts.items()}
+    places = packed.drop("ids").collect()
+    for row in places:
+        found = sequences[row.sequence_id][row.offset : row.offset + row.length]
+        assert found.tolist() == tokens[row.doc_id][row.start : row.start + row.length]
+        assert zlib.crc32(found) == row.ids_crc32
+    assert Counter(places) == Counter(queries.packing_plan(docs).collect())
+
+
 def test_the_command_line_stores_a_jobs_result(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(command_line, "build_session", lambda cores: spark)
     folder = write_corpus(spark, tmp_path, ODD_ROWS)

@@ -105,6 +105,13 @@ def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """As :func:`packing_plan`, but every piece brings its ``ids`` to its place, where their checksum is taken."""
+    packed = pack_pieces(token_pieces(docs, tokenizer_path or default_tokenizer(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+
+
 def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into as few training sequences as best fit can."""
     return packing_plan(read_documents(spark, input_dir), tokenizer_path)
