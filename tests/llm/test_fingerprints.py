@@ -44,6 +44,25 @@ def test_likeness_counts_what_is_left_of_an_edited_paragraph(table):
     assert [row.near_new for row in compared] == pytest.approx([14 / 28, 14 / 15, 0])
 
 
+@pytest.mark.parametrize(
+    "words", [[f"word{n} " for n in range(1_000, 1_600)], [chr(0x4E00 + n) for n in range(600)]], ids=["spaced", "han"]
+)
+def test_likeness_needs_no_punctuation(table, words):
+    # Made-up texts: half replaced, shifted by one word, and unrelated.
+    others = [words[:150] + words[300:450], words[-1:] + words[:300], words[300:]]
+    rows = [(n, "".join(words[:300]), "".join(other)) for n, other in enumerate(others)]
+    compared = compare_versions(table("doc_id int, text string, new string", rows), {"new": "new"})
+    half, shifted, unrelated = (row.near_new for row in compared.orderBy("doc_id").collect())
+    assert half == pytest.approx(0.5, abs=0.05) and 0.95 < shifted < 1 and unrelated == 0
+
+
+def test_likeness_sees_what_is_left_of_a_repetitive_line(table):
+    # Made-up spam, of which half is replaced.
+    rows = [(n, f"buy{n} now " * 40, f"buy{n} now " * 20 + "other words") for n in range(20)]
+    compared = compare_versions(table("doc_id int, text string, new string", rows), {"new": "new"})
+    assert all(0 < row.near_new < 1 for row in compared.collect())
+
+
 def test_an_insertion_changes_no_far_section(table):
     inserted = "\n".join([*PARAGRAPHS[:3], "new", *PARAGRAPHS[3:]])
     versions = table("doc_id int, text string, new string", [(1, "\n".join(PARAGRAPHS), inserted)])

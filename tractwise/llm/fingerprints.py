@@ -3,7 +3,8 @@
 The leaves are a text's paragraphs, which are its lines. A section ends after a blank paragraph or one whose hash has a
 certain form, so an edit moves no section boundary but its own. Equal roots mean equal texts. Where roots differ, only
 the sections with new hashes need opening to find the paragraphs that changed. A section also lists short hashes of its
-clauses, which tell how much of a changed paragraph is left, even in a text that is one long line.
+clauses, which tell how much of a changed paragraph is left, even in a text that is one long line. Clauses are
+cut further after each word that hashes no higher than its neighbours, so that this needs no punctuation either.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ _LEAF_DIGITS = 32
 _SECTION_END = "2"
 # A space that follows a punctuation mark.
 _CLAUSE_GAP = r" (?<=\p{Punct} )"
+# A word starts after white space, or after any character of Thai, Chinese or Japanese, which are written without it.
+_WORD_START = r"(?<=[\s\u0E00-\u0E7F\u2E80-\u9FFF\uFF00-\uFFEF])(?=\S)"
+# The mean length of a clause's pieces. A clause of fewer words stays whole.
+_PIECE_WORDS = 3
 _LENGTH_BITS = 24
 _LONGEST_CLAUSE = (1 << _LENGTH_BITS) - 1
 
@@ -42,8 +47,29 @@ def _clause(clause: Column) -> Column:
     return F.shiftleft(F.xxhash64(clause), _LENGTH_BITS) + F.least(F.length(clause), F.lit(_LONGEST_CLAUSE))
 
 
+def _pieces(words: Column) -> Column:
+    """The :func:`_clause` numbers of the pieces of one clause, given as its words with their trailing white space."""
+
+    def stops_of(hashes: Column) -> Column:
+        def ends_piece(count: Column) -> Column:
+            lowest = F.get(hashes, count - 1) <= F.least(F.get(hashes, count - 2), F.get(hashes, count))
+            return (count == F.size(hashes)) | ((F.size(hashes) >= _PIECE_WORDS) & lowest)
+
+        return F.filter(F.sequence(F.lit(1), F.size(hashes)), ends_piece)
+
+    def piece(first: Column, stop: Column) -> Column:
+        return F.rtrim(F.concat_ws("", F.slice(words, first + 1, stop - first)))
+
+    pieces = bind(
+        bind(F.transform(words, lambda word: F.xxhash64(word)), stops_of),
+        lambda stops: F.transform(stops, lambda stop, at: piece(F.zeroifnull(F.get(stops, at - 1)), stop)),
+    )
+    return F.transform(pieces, _clause)
+
+
 def _paragraph(text: Column) -> Column:
-    return F.struct(_leaf(text).alias("leaf"), F.transform(F.split(text, _CLAUSE_GAP), _clause).alias("clauses"))
+    clauses = F.transform(F.split(text, _CLAUSE_GAP), lambda clause: F.split(clause, _WORD_START))
+    return F.struct(_leaf(text).alias("leaf"), F.flatten(F.transform(clauses, _pieces)).alias("clauses"))
 
 
 def _sections(paragraphs: Column) -> Column:
