@@ -72,6 +72,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **AWKWARD_TABLES)
 
 
+@pytest.fixture(scope="session")
+def folder_of_files(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward ``export_files`` as real files."""
+    root = tmp_path_factory.mktemp("files")
+    for file in AWKWARD_TABLES["export_files"]:
+        path = root / "export_files" / file["dataset"] / f"table_no={file['table_no']}" / f"{file['export_id']}.txt"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes((file["content"] or "").encode())
+    return str(root)
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch: pytest.MonkeyPatch):
     """A context in which a job dies after writing its rows for the n-th time, just before committing them."""

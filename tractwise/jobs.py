@@ -139,6 +139,7 @@ from tractwise.plans.steps.reshaping import (
     rents_by_year,
     single_rent_figures,
 )
+from tractwise.plans.steps.scanning import export_header_profile, raw_census_files, raw_indicator_files
 from tractwise.streaming.atlas import stream_atlas_income
 from tractwise.streaming.landings import stream_landing_windows
 from tractwise.streaming.register import stream_register_totals
@@ -240,6 +241,9 @@ JOB_GROUPS = {
         rent_index_forecast,
     ],
     "steps": [
+        raw_census_files,
+        raw_indicator_files,
+        export_header_profile,
         fetched_section_codes,
         catalog_history,
         fetched_register_counts,

@@ -1,22 +1,19 @@
-"""Reading delimited exports by header, in one scan however many header layouts the files have."""
+"""Loading a dataset's exports by header, with line numbers, and setting aside what does not fit its format."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import once, text_array
-from tractwise.functions.delimited import field_count, first_line, has_open_quote, line_fault, split_fields
+from tractwise.functions.delimited import line_fault, split_fields
 from tractwise.functions.labels import non_empty
-from tractwise.runtime import broadcast_if_small, collect_bounded, materialize
-from tractwise.sources.text_files import TextFiles, raw_lines
+from tractwise.sources.text_files import TextFiles
 from tractwise.vocabulary import NAME_SEPARATOR
 
-MAX_HEADERS = 10_000
-
 
 class UnfitExportError(ValueError):
     """An export has a header that its dataset cannot accept, or nothing says which table or edition it is."""
@@ -165,40 +162,3 @@ def load_exports(files: TextFiles, export_format: ExportFormat) -> LoadedExports
     """
     lines = split_exports(files, export_format, ["export_id", "line_no", "table_no"])
     return LoadedExports(sound_lines(lines), refused_files(files, export_format), broken_lines(lines))
-
-
-def _scan(spark: SparkSession, paths: str | Sequence[str], separator: str) -> DataFrame:
-    """Find the headers in a first pass, then read the cells straight from the files. No text is copied."""
-    lines = raw_lines(spark, paths)
-    firsts = lines.filter(F.col("_split") == 0).groupBy("_uri").agg(F.min_by("line", "_id").alias("_first"))
-    headed = firsts.withColumn("header_line", first_line(F.col("_first")))
-    heads = materialize(headed.withColumn("header", split_fields(F.col("header_line"), separator)))
-
-    headers = heads.select(F.posexplode("header").alias("position", "name"))
-    leftmost = headers.filter(F.col("name") != "").groupBy("name").agg(F.min("position").alias("position"))
-    found = sorted(collect_bounded(leftmost.select("position", "name"), MAX_HEADERS, "different headers"))
-    export_format = ExportFormat({name: name for _, name in found}, separator=separator)
-    problems = heads.select("_uri", export_format.header_problem(F.col("header")).alias("problem"), "header")
-    if unfit := problems.filter(F.isnotnull("problem")).first():
-        raise UnfitExportError("Refused {}: {} in {}.".format(*unfit))
-
-    line = F.col("line")
-    layouts = broadcast_if_small(_locate_columns(heads, export_format).drop("header_line"))
-    body = lines.select("_uri", "line").join(layouts, "_uri").filter((line != "") & (line != F.col("_first")))
-    ambiguous = (field_count(line, separator) > F.size("header")) | has_open_quote(line, separator)
-    refusal = F.raise_error(F.format_string("The line '%s' of %s does not fit its header.", line, "_uri"))
-    return _read_cells(body.withColumn("line", F.when(ambiguous, refusal).otherwise(line)), export_format, ())
-
-
-def scan_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read tab-separated files into text columns named by header. Files may differ in their columns and order.
-
-    Empty lines and repeats of a file's header are skipped. A line with fewer fields, such as a footnote, has nulls in
-    its last columns; one with more fails the job. :func:`load_exports` sets both kinds aside instead.
-    """
-    return _scan(spark, paths, "\t")
-
-
-def scan_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read comma-separated files like :func:`scan_tsv`. Fields may stand in double quotes."""
-    return _scan(spark, paths, ",")

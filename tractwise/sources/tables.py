@@ -87,10 +87,17 @@ def has_files(spark: SparkSession, input_dir: str, dataset: str) -> bool:
     return any(Location(spark, path).exists() for path in paths)
 
 
+def locate_files(spark: SparkSession, input_dir: str, dataset: str | None = None) -> DataFrame | str:
+    """The whole files of one dataset or all: rows of the table ``export_files``, or else ``export_files/<dataset>``."""
+    if not Location(spark, table_path(input_dir, "export_files")).exists():
+        return f"{input_dir}/export_files/{dataset or ''}"
+    files = read_table(spark, input_dir, "export_files")
+    return files if dataset is None else files.filter(F.col("dataset") == dataset)
+
+
 def read_files(spark: SparkSession, input_dir: str, dataset: str | None = None) -> TextFiles:
-    """The whole files of one dataset or all: from the table ``export_files``, or else ``export_files/<dataset>/``."""
-    if Location(spark, table_path(input_dir, "export_files")).exists():
-        files = read_table(spark, input_dir, "export_files")
-        return LandedFiles(files if dataset is None else files.filter(F.col("dataset") == dataset))
-    dataset_folder = first_match(F.col("path"), ".*/export_files/([^/]+)/")
-    return FolderFiles(spark, f"{input_dir}/export_files/{dataset or ''}", {"dataset": dataset_folder})
+    """The files of :func:`locate_files`, with numbered lines."""
+    files = locate_files(spark, input_dir, dataset)
+    if isinstance(files, DataFrame):
+        return LandedFiles(files)
+    return FolderFiles(spark, files, {"dataset": first_match(F.col("path"), ".*/export_files/([^/]+)/")})

@@ -17,6 +17,7 @@ from tractwise.functions.columns import once
 from tractwise.functions.delimited import first_line, split_lines
 from tractwise.functions.labels import first_match
 from tractwise.functions.periods import wall_time_at
+from tractwise.operators.joins import join_lookup
 from tractwise.runtime import broadcast_if_small, literal_table, materialize, scratch_table
 from tractwise.vocabulary import FIRST_CENSUS_YEAR
 
@@ -61,24 +62,30 @@ def _comparable_path(uri: Column) -> Column:
     return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("path")
 
 
-def _path_list(paths: str | Sequence[str]) -> list[str]:
+def path_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The ``FILE_VERSION`` of every non-empty file below the paths. No content is read."""
-    files = spark.read.load(_path_list(paths), "binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(path_list(paths), "binaryFile", recursiveFileLookup=True)
     path = _comparable_path(F.col("_metadata.file_path"))
     return files.select(path, "length", "modificationTime").toDF(*FILE_VERSION)
 
 
-def raw_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Every ``line`` below the paths, with its file's ``_uri``, its ``_split`` and an ``_id`` that counts up in it."""
-    return spark.read.text(_path_list(paths), lineSep="\n", recursiveFileLookup=True).select(
+def raw_lines(
+    spark: SparkSession, paths: str | Sequence[str], where: Column | str = "true", *more: Column
+) -> DataFrame:
+    """Every ``line`` below the paths, with its file's ``_uri``, its ``_split`` and an ``_id`` that counts up in it.
+
+    ``where`` picks files by their ``_metadata``, from which ``more`` columns can be taken.
+    """
+    return spark.read.text(path_list(paths), lineSep="\n", recursiveFileLookup=True).filter(where).select(
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_id"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
+        *more,
     )
 
 
@@ -119,9 +126,9 @@ class FolderFiles:
         lines = raw_lines(spark, paths)
         files = _with_empty_files(list_files(spark, paths)).withColumn("export_id", _export_id())
         if only is not None:
-            wanted = broadcast_if_small(only.select("path"))
-            lines = lines.join(wanted, _comparable_path(F.col("_uri")) == F.col("path"), "semi")
-            files = files.join(wanted, "path", "semi")
+            located = lines.select("*", _comparable_path(F.col("_uri")))
+            lines = join_lookup(located, only.select("path"), ["path"], "semi").drop("path")
+            files = files.join(only.select("path"), "path", "semi")
         # Splits, and so the ids, change with the number of executors. The scan is stored to hold them still.
         self._lines = scratch_table(lines)
         described = {
