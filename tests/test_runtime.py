@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_rows, plan_of
 from tractwise import runtime
+from tractwise.sources.filesystem import Location
 
 
 def test_only_a_small_table_is_broadcast(spark, configure):
@@ -28,6 +29,20 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def exists(table) -> bool:
+        return Location(spark, table.inputFiles()[0]).exists()
+
+    before = runtime.scratch_table(spark.range(1))
+    with runtime.scratch_scope(spark):
+        outer = runtime.scratch_table(spark.range(1))
+        with pytest.raises(KeyError), runtime.scratch_scope(spark):
+            inner = runtime.scratch_table(spark.range(1))
+            raise KeyError
+        assert exists(outer) and not exists(inner)
+    assert exists(before) and not exists(outer) and exists(runtime.scratch_table(spark.range(1)))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

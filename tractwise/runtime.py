@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +24,8 @@ T = TypeVar("T")
 BROADCAST_LIMIT_SETTING = "spark.tractwise.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -39,7 +43,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return a path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for this thread's scratch paths, and remove it when the block ends.
+
+    A result that is to outlive the block must be written to a path taken before it.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, "scope"))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    outer = _scope_folder.set(folder.toString())
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        files.delete(folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
