@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,16 +20,21 @@ _SALTED_KEYS = 10_000
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame,
+    how: str = "inner",
+    fair_share: float = math.inf,
 ) -> DataFrame:
     """Inner, left, semi or anti join by shuffle, given the ``count`` of ``rows`` for each key that may be hot.
 
-    A key with more rows than the session's ``spark.tractwise.hotKeyRows`` is dealt out to several tasks, each of which
-    gets a copy of its ``lookup`` rows. The salt is a hash of the row and of the task that read it, so a key is split
-    whether its rows differ or are one row repeated all over the input.
+    A key with more rows than the session's ``spark.tractwise.hotKeyRows``, or than a task's ``fair_share`` of them, is
+    dealt out to several tasks, each of which gets a copy of its ``lookup`` rows. The salt is a hash of the row and of
+    the task that read it, so a key is split whether its rows differ or are one row repeated all over the input.
     """
     keys = list(keys)
-    task_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    task_rows = min(fair_share, int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS))))
     hottest = counts.filter(F.col("count") > task_rows).orderBy(F.desc("count")).limit(_SALTED_KEYS)
     hot = materialize(hottest.select(*map(quoted, keys), F.ceil(F.col("count") / task_rows).alias("_salts")))
     if hot.isEmpty():
