@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -54,3 +55,32 @@ def test_odd_rows_are_planned_and_the_mix_follows_the_plan(spark):
     assert mixed.columns == docs.columns
     planned = Counter((row.doc_id, row.size) for row in plan.collect() for _ in range(row.copies))
     assert Counter((row.doc_id, len(words_of(row.text))) for row in mixed.collect()) == planned
+
+
+@pytest.mark.parametrize("budget", [1, 1.5, 2])
+def test_rows_that_differ_only_in_other_columns_stay_as_they_are(table, budget):
+    others = [("en", None), ("fr", None), (None, "fr"), ("fr", None), (None, None), ("null", None)]
+    rows = [(1, "a b", "web", *own) for own in others]
+    docs = table("doc_id bigint, text string, source string, lang string, rows string", rows)
+    mixed = Counter(map(tuple, apply_mix(docs, plan_mix(docs, [1], budget)).collect()))
+    assert mixed.total() == budget * len(rows) and set(mixed) == set(rows)
+    assert all(abs(mixed[row] - budget * count) < 1 for row, count in Counter(rows).items())
+
+
+def brute_force_targets(sizes: list[int], weights: list[int], budget: Fraction) -> list[Fraction]:
+    targets = [budget * sum(sizes) * weight / sum(weights) for weight in weights]
+    while excess := sum(max(0, target - 2 * size) for target, size in zip(targets, sizes)):
+        targets = [min(target, 2 * size) for target, size in zip(targets, sizes)]
+        free = [weight * (target < 2 * size) for weight, target, size in zip(weights, targets, sizes)]
+        targets = [target + excess * weight / sum(free) for target, weight in zip(targets, free)]
+    return targets
+
+
+@pytest.mark.parametrize("sources", [1, 7, 40])
+def test_targets_match_resharing_in_exact_fractions(spark, sources):
+    chance = random.Random(sources)
+    sizes = [int(20 * chance.paretovariate(1)) - 19 for _ in range(sources)]
+    rows = [(n, "w " * size, f"s{n:02}" if n < sources - 1 else None) for n, size in enumerate(sizes)]
+    targets = brute_force_targets(sizes, [(3, 1, 2)[n % 3] for n in range(sources)], Fraction(3, 2))
+    plan = plan_mix(documents(spark, rows), [3, 1, 2], budget=1.5)
+    assert_rows(plan.select("doc_id", "target"), enumerate(map(float, targets)))

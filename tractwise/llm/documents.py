@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import quoted
-from tractwise.runtime import scratch_path
+from tractwise.runtime import scratch_path, scratch_scope
 
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS_SCHEMA = "doc_id bigint, quality int, toxic int"
@@ -54,6 +54,13 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct(*map(quoted, docs.columns)).alias("document"))
 
 
+def row_variant(docs: DataFrame) -> Column:
+    """A hash that tells rows of one key apart by their other columns. JSON covers maps and the places of nulls."""
+    others = [(quoted(name), dtype) for name, dtype in docs.dtypes if name != "text"]
+    spelt_out = F.to_json(F.struct(*(name for name, _ in others)))
+    return F.xxhash64(F.isnull("text"), spelt_out, *(name for name, dtype in others if "map<" not in dtype))
+
+
 def distinct_documents(docs: DataFrame, *also_by: Column) -> DataFrame:
     """One row per key, with all the columns of ``docs`` in the struct ``row``. Of several rows a hash picks one."""
     others = F.xxhash64(*(quoted(name) for name, dtype in docs.dtypes if name != "text" and "map<" not in dtype))
@@ -83,6 +90,12 @@ def _step_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with _step_settings(df.sparkSession):
+        df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into Parquet files in the shared folder, which survive the loss of executors.
 
@@ -90,8 +103,11 @@ def stored(df: DataFrame) -> DataFrame:
     collection. A job of many steps then needs the local disk of its largest step only. Texts reach Python in small
     batches, because both sides hold on to buffers of several times the largest batch that they have seen.
     """
-    spark = df.sparkSession
+    return _written(df, scratch_path(df.sparkSession, "corpus"))
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and free the tables that it stored on the way."""
     path = scratch_path(spark, "corpus")
-    with _step_settings(spark):
-        df.write.parquet(path, compression="zstd")
-    return spark.read.schema(df.schema).parquet(path)
+    with scratch_scope(spark):
+        return _written(build(), path)

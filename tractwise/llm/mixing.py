@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.columns import constant_array
 from tractwise.llm.blocks import NON_SPACE, Texts, map_texts
-from tractwise.llm.documents import KEY, distinct_documents, key_columns, stored
+from tractwise.llm.documents import KEY, distinct_documents, key_columns, row_variant, stored
 from tractwise.operators.joins import join_lookup
-from tractwise.operators.ordering import number_rows
+from tractwise.operators.ordering import number_rows, sum_before
 from tractwise.runtime import literal_table
 
 LANDING_UNITS = 12
@@ -186,6 +186,15 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed corpus: the rows of ``docs``, with all their columns, as often as their :func:`plan_mix` takes them."""
-    copies = plan.groupBy(*KEY, "stratum").agg(F.sum("copies").alias("copies"))
-    return _repeated(distinct_documents(docs, _stratum()).join(copies, [*KEY, "stratum"]), "copies").select("row.*")
+    """The mixed corpus: the rows of ``docs``, with all their columns, as often as their :func:`plan_mix` takes them.
+
+    Rows that agree in id, text and source but not in other columns stay as they are, and share their copies evenly.
+    """
+    document, variant = [*KEY, "stratum"], row_variant(docs).alias("variant")
+    variants = stored(docs.groupBy(*key_columns(), _stratum(), variant).agg(F.count("*").alias("rows")))
+    planned = plan.groupBy(document).agg(F.sum("copies").cast("decimal(19)").alias("planned"))
+    share = "planned * (before + rows) DIV total - planned * before DIV total AS copies"
+    shares = sum_before(variants, document, "variant", "rows").join(planned, document)
+    copies = shares.selectExpr(*document, "variant", share)
+    rows = distinct_documents(docs, _stratum(), variant)
+    return _repeated(rows.join(copies, [*document, "variant"]), "copies").select("row.*")
