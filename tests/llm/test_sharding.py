@@ -56,6 +56,11 @@ def test_largest_shard_is_the_least_possible(spark, many_partitions, rows, shard
     assert max(loads.values()) == least_capacity([groups[digest] for digest in sorted(groups)], shards)
 
 
+def test_the_last_shards_are_not_left_thin(spark):
+    placed = assign_shards(documents(spark, [(n, f"{n:02}") for n in range(49)]), 24)
+    assert Counter(count for _, count in placed.groupBy("shard").count().collect()) == {2: 23, 3: 1}
+
+
 def test_a_hot_group_leaves_the_other_shards_even(spark):
     rows = [(n, f"{n:04}") for n in range(2_000)] + [(n, "copy") for n in range(1_000)]
     loads = sorted(size for _, size in assign_shards(documents(spark, rows), 12).groupBy("shard").sum("size").collect())
@@ -70,6 +75,7 @@ def test_written_shards_hold_every_row_in_slot_order(spark, many_partitions, tmp
     shards = [[row for file in own for row in pq.ParquetFile(file).read().to_pylist()] for own in files]
     assert all(pq.read_metadata(file).num_rows < len(rows) / 5 for own in files for file in own)
     assert Counter((row["doc_id"], row["text"]) for own in shards for row in own) == Counter(rows)
+    assert all(row[f"{name} (2)"] == "other" for own in shards for row in own for name in ("size", "shard", "slot"))
     assert all([row["slot"] for row in own] == list(range(len(own))) for own in shards)
     assert_rows(summary, [(shard, len(own), sum(row["size"] for row in own)) for shard, own in enumerate(shards)])
     with pytest.raises(AnalysisException, match="already exists"):

@@ -2,7 +2,7 @@
 
 Equal texts form a group that must not be split. The groups stand in the order of their digests, which also shuffles
 the corpus. A binary search finds the smallest capacity at which filling the shards greedily, in that order, leaves
-nothing over, and the shards are cut where that filling cuts them.
+nothing over, and the shards are cut at that capacity, as evenly as it allows.
 
 The groups are never collected. The search sees stretches of groups whose digests share a prefix, and supposes that a
 stretch of several groups can be cut anywhere, which can only understate the capacity. Spark then splits the stretches
@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from tractwise.functions.columns import column, constant_array, count_at_most
 from tractwise.llm.documents import stored, text_digest, whole_text
 from tractwise.operators.ordering import number_rows
+from tractwise.operators.reshape import column_names
 
 # Finer stretches move the cuts a little, so this many on either side of a cut are split along with its own.
 _NEIGHBOURS = 16
+_PLACEMENT = ("size", "shard", "slot")
 
 
 class _Stretch(NamedTuple):
@@ -65,10 +67,27 @@ def _fill(stretches: Sequence[_Stretch], edges: Sequence[int], capacity: int, sh
     return stops
 
 
-def _tightest_fill(stretches: Sequence[_Stretch], edges: Sequence[int], shards: int) -> list[int]:
+def _least_capacity(stretches: Sequence[_Stretch], edges: Sequence[int], shards: int) -> int:
     capacities = range(1, edges[-1] + 1)
-    smallest = bisect_left(capacities, True, key=lambda size: _fill(stretches, edges, size, shards)[-1] == edges[-1])
-    return _fill(stretches, edges, capacities[smallest], shards)
+    return 1 + bisect_left(capacities, True, key=lambda size: _fill(stretches, edges, size, shards)[-1] == edges[-1])
+
+
+def _even_cuts(edges: Sequence[int], capacity: int, shards: int) -> list[int]:
+    """The first stretch of each shard. Greedy filling would leave little or nothing for the last shards.
+
+    Each therefore takes only its share of what remains, or as much more as is needed for the rest to fit.
+    """
+    count = len(edges) - 1
+    earliest = [count]
+    for _ in range(min(shards, count) - 1):
+        earliest.append(max(0, min(bisect_left(edges, edges[earliest[-1]] - capacity), earliest[-1] - 1)))
+    firsts = [0]
+    for later_shards in reversed(range(1, len(earliest))):
+        start = edges[firsts[-1]]
+        furthest = max(bisect_right(edges, start + capacity) - 1, firsts[-1] + 1)
+        fair = bisect_left(edges, start - (start - edges[-1]) // (later_shards + 1))
+        firsts.append(min(max(fair, earliest[later_shards]), furthest, count - later_shards))
+    return firsts
 
 
 def plan_shards(rows: DataFrame, shards: int) -> ShardPlan:
@@ -81,7 +100,8 @@ def plan_shards(rows: DataFrame, shards: int) -> ShardPlan:
         return ShardPlan([], [])
     while True:
         edges = list(accumulate((stretch.size for stretch in stretches), initial=0))
-        stops = _tightest_fill(stretches, edges, shards)
+        capacity = _least_capacity(stretches, edges, shards)
+        stops = _fill(stretches, edges, capacity, shards)
         cuts = [bisect_right(edges, stop) - 1 for stop in stops]
         if all(edges[cut] == stop for cut, stop in zip(cuts, stops)):
             break
@@ -89,9 +109,7 @@ def plan_shards(rows: DataFrame, shards: int) -> ShardPlan:
         coarse = {stretch for stretch in near if not stretch.atomic}
         stretches = sorted([*set(stretches) - coarse, *_split(rows, [stretch.prefix for stretch in coarse])])
 
-    # Greedy filling may finish early. The last stretches then go to the spare shards, one each.
-    used = min(shards, len(stretches))
-    firsts = [min(cut, len(stretches) - used + shard) for shard, cut in enumerate([0, *cuts][:used])]
+    firsts = _even_cuts(edges, capacity, shards)
     rows_before = list(accumulate((stretch.rows for stretch in stretches), initial=0))
     return ShardPlan([stretches[first].prefix for first in firsts], [rows_before[first] for first in firsts])
 
@@ -108,7 +126,7 @@ def assign_shards(docs: DataFrame, shards: int, row_bytes: int = 8, keep: Sequen
     """
     if shards < 1 or row_bytes < 1:
         raise ValueError("There must be at least one shard, and a row must take at least one byte.")
-    kept = F.struct(*(column(name) for name in keep if name.lower() not in ("size", "shard", "slot")))
+    kept = F.struct(*(column(name) for name in keep if name.lower() not in _PLACEMENT))
     size = F.octet_length(whole_text()).cast("bigint") + row_bytes
     rows = stored(docs.select(text_digest().alias("digest"), "doc_id", size.alias("size"), kept.alias("row")))
     plan = plan_shards(rows, shards)
@@ -122,10 +140,12 @@ def write_shards(docs: DataFrame, path: str, shards: int, row_bytes: int = 8) ->
     """Write all rows and columns as Parquet to ``<path>/shard=<n>``, placed by :func:`assign_shards`.
 
     Many tasks write each shard, and its files, taken by name, hold its rows by ``slot``. The path must not exist yet.
+    A column that is already named ``size``, ``shard`` or ``slot`` is written as ``size (2)`` and so on.
 
     Returns:
         Each ``shard`` that has any rows, with its ``rows`` and ``size`` as read back from the files.
     """
+    docs = docs.toDF(*column_names(docs.columns, _PLACEMENT).values())
     placed = assign_shards(docs, shards, row_bytes, docs.columns).repartitionByRange("shard", "slot")
     placed.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard", compression="zstd")
     written = docs.sparkSession.read.schema(placed.schema).parquet(path)
