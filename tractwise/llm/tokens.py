@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tractwise.llm.blocks import Texts, binary_array, offsets_of, ranges, text_blocks
 from tractwise.llm.documents import whole_text
@@ -54,6 +53,9 @@ class _Encoder:
     """Encodes blocks of texts, remembering a bounded number of fragments."""
 
     def __init__(self, definition: str, by_words: bool):
+        # No other operator needs this package.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
