@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-All of them take a DataFrame with ``doc_id`` (an integer) and ``text``, and agree on odd input:
+Those on embeddings are described in :mod:`tractwise.llm.vectors`. The others take a DataFrame with ``doc_id`` (an
+integer) and ``text``, and agree on odd input:
 
 - A null text is an empty text. Texts are read whole, however long.
 - A null ``doc_id`` is allowed and sorts after all others.

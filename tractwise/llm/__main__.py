@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from tractwise.llm import queries
+from tractwise.llm import embedding_queries, queries
 from tractwise.session import build_session
 from tractwise.sources.outputs import JobFolder
 
@@ -22,6 +22,9 @@ JOBS = {
         queries.source_mix,
         queries.balanced_shards,
         queries.packed_pieces,
+        embedding_queries.whitened_embeddings,
+        embedding_queries.best_matches,
+        embedding_queries.embedding_clusters,
     )
 }
 
@@ -29,7 +32,7 @@ JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tractwise.llm", description="Run a corpus job and print where it wrote.")
     parser.add_argument("job", choices=JOBS)
-    parser.add_argument("--input", required=True, help="folder with documents.parquet and any labels.parquet")
+    parser.add_argument("--input", required=True, help="folder with the tables documents, labels or embeddings")
     parser.add_argument("--output", required=True, help="folder in which each job gets a folder of its own")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     arguments = parser.parse_args(argv)

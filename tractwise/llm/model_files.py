@@ -1,4 +1,4 @@
-"""Fitted classifiers as files, so that one fit can score later crawls.
+"""Fitted models as files, so that one fit can serve later crawls.
 
 A model is a Parquet table with a row for each of its arrays. Nothing is pickled, so loading one runs no foreign code.
 """
@@ -15,9 +15,10 @@ from pyspark.sql import SparkSession
 
 from tractwise.llm.quality import QualityModel
 from tractwise.llm.toxicity import ToxicityModel
+from tractwise.llm.whitening import Whitening
 from tractwise.runtime import collect_bounded, literal_table
 
-Model = TypeVar("Model", QualityModel, ToxicityModel)
+Model = TypeVar("Model", QualityModel, ToxicityModel, Whitening)
 
 _SCHEMA = "name string, content binary"
 _MAX_ARRAYS = 100
@@ -42,7 +43,7 @@ def _assembled(name: str, kind: type, arrays: Mapping[str, bytes]) -> object:
     return array if kind is np.ndarray else kind(array)
 
 
-def save_model(spark: SparkSession, path: str, model: QualityModel | ToxicityModel) -> None:
+def save_model(spark: SparkSession, path: str, model: QualityModel | ToxicityModel | Whitening) -> None:
     """Write a model to any file system that Spark can reach. The path must not exist yet."""
     literal_table(spark, _arrays(type(model).__name__, model), _SCHEMA).write.parquet(path)
 
