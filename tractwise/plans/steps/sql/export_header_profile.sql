@@ -3,9 +3,9 @@ SELECT
     dataset, header,
     CASE dataset
         WHEN 'census' THEN header IN (
-            'Sección censal', 'Total Nacional', 'Provincias', 'Municipios', 'Secciones', 'Sexo',
+            'Sección censal', 'Total Nacional', 'Provincias', 'Municipios', 'Secciones', 'Total', 'Sexo',
             'Edad (grupos quinquenales)', 'Nacionalidad (española/extranjera)',
-            'Lugar de nacimiento (España/extranjero)', 'Relación entre lugar de nacimiento y lugar de residencia', 'Total'
+            'Lugar de nacimiento (España/extranjero)', 'Relación entre lugar de nacimiento y lugar de residencia'
         )
         WHEN 'indicators' THEN header IN (
             'cpro', 'cmun', 'dist', 'secc', 'nombre', 'personas', 'edad_media', 'pct_titulados', 'pct_paro',
