@@ -12,7 +12,7 @@ from tractwise.sources.outputs import JobFolder
 from tractwise.streaming.atlas import stream_atlas_income
 from tractwise.streaming.feeds import BATCH_BYTES_SETTING, ChangedInputError, table_stream
 from tractwise.streaming.register import stream_register_totals
-from tractwise.streaming.rents import follow_rent_means, stream_rent_means
+from tractwise.streaming.rents import follow_rent_means, stored_rent_means, stream_rent_means
 
 STREAMS = {
     "stream_atlas_income": ["atlas_rows"],
@@ -107,6 +107,19 @@ def test_a_batch_of_incomes_rewrites_only_its_own_province_and_year(spark, tmp_p
     assert {file.split("/")[-2] for file in before ^ after} == {"province_year=08_2021"} and len(before & after) == 3
 
 
+def test_a_revised_district_rewrites_only_its_own_province_and_year(spark, tmp_path):
+    def files_after(number: int, lines: list[dict]) -> set:
+        write_file(tmp_path / "rent_rows.parquet" / f"{number}.parquet", "rent_rows", lines)
+        stream_rent_means(spark, str(tmp_path), tmp_path / "out")
+        return set((tmp_path / "out").rglob("*.parquet"))
+
+    districts = ("0801901", "0801902", "0810101", "2807901")
+    before = files_after(1, [rent(district, "100", year) for district in districts for year in (2021, 2022)])
+    assert [file.parent.name for file in files_after(2, [rent("0801902", "120")]) - before] == ["province_year=08_2022"]
+    means = stored_rent_means(JobFolder(spark, "stream_rent_means", tmp_path / "out")).filter("year = 2022")
+    assert_rows(means.drop("year"), [("08019", 2, 2, 110.0), ("08101", 1, 1, 100.0), ("28079", 1, 1, 100.0)])
+
+
 def test_a_total_disappears_with_its_last_record(spark, tmp_path):
     def totals_after(doc_id: int, *items: dict):
         file = tmp_path / "resource_docs.parquet" / f"{doc_id}.parquet"
@@ -130,4 +143,4 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(folder.table.read(), [("08019", 2022, 2, 2, 105.0)])
+    assert_rows(stored_rent_means(folder), [("08019", 2022, 2, 2, 105.0)])

@@ -8,33 +8,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tractwise.functions.numbers import exact_mean
 from tractwise.functions.places import DISTRICT
-from tractwise.operators.joins import join_lookup
+from tractwise.operators.joins import upsert
 from tractwise.plans.datasets.rents import rent_lines
+from tractwise.plans.maintenance.atlas import PROVINCE_YEAR, with_province_year
 from tractwise.sources.outputs import JobFolder
-from tractwise.streaming.feeds import start_stream, table_stream, upsert_into
+from tractwise.streaming.feeds import start_stream, table_stream
 
 _DISTRICT_YEAR = (*DISTRICT, "year")
 _TOWN_YEAR = ("municipality_code", "year")
 
 
 def _municipal_means(districts: DataFrame) -> DataFrame:
-    return districts.groupBy(*_TOWN_YEAR).agg(
+    return with_province_year(districts).groupBy(PROVINCE_YEAR, *_TOWN_YEAR).agg(
         F.count("*").alias("districts"),
         F.count("rental_index").alias("reporting"),
         exact_mean(F.col("rental_index")).alias("rental_index"),
+        F.sort_array(F.collect_list(F.struct("district_code", "rental_index"))).alias("figures"),
     )
 
 
+def _revise(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    before, revised = (means.select(*_TOWN_YEAR, F.inline("figures")) for means in (stored, changed))
+    return _municipal_means(upsert(before, revised, _DISTRICT_YEAR))
+
+
+def stored_rent_means(folder: JobFolder) -> DataFrame:
+    """The means that :func:`follow_rent_means` has stored so far."""
+    return folder.table.read().drop(PROVINCE_YEAR, "figures")
+
+
 def follow_rent_means(rent_rows: DataFrame, folder: JobFolder, trigger: str | None = None) -> StreamingQuery:
-    """Start tracking each district-year's latest figure, and upserting the means that a batch changes."""
+    """Start tracking each district-year's latest figure, and upserting the means that a batch changes.
+
+    A mean is stored with the district ``figures`` behind it, so a batch is one write, of its provinces' years only.
+    """
     latest = F.max(F.struct("landed_at", "export_id", "line_no", "rental_index"))
     in_force = rent_lines(rent_rows).groupBy(*_DISTRICT_YEAR).agg(latest["rental_index"].alias("rental_index"))
-    districts = folder.side_table("districts")
 
     def apply_batch(changed: DataFrame) -> None:
-        years = upsert_into(districts, changed, _DISTRICT_YEAR, "year")
-        affected = join_lookup(districts.read(years), changed.select(*_TOWN_YEAR).distinct(), _TOWN_YEAR, "semi")
-        upsert_into(folder.table, _municipal_means(affected), _TOWN_YEAR, "year")
+        folder.table.merge(_municipal_means(changed), PROVINCE_YEAR, _revise)
 
     return start_stream(in_force, folder, apply_batch, trigger)
 
@@ -43,4 +55,4 @@ def stream_rent_means(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Keep each municipality's mean rent index up to date. A later figure replaces the earlier, even if withheld."""
     folder = JobFolder(spark, "stream_rent_means", output_dir)
     follow_rent_means(table_stream(folder, input_dir, "rent_rows"), folder).awaitTermination()
-    return folder.table.read()
+    return stored_rent_means(folder)
