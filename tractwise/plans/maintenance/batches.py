@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.runtime import collect_bounded
 from tractwise.sources.store import StoredTable
 
-_MAX_MONTHS = 10_000
-
 
 def pending_months(rows: DataFrame, time_col: str, table: StoredTable) -> dict[str, Column]:
     """The calendar months that ``table`` has not merged, oldest first, each with the test for its rows.
@@ -18,7 +15,7 @@ def pending_months(rows: DataFrame, time_col: str, table: StoredTable) -> dict[s
     are neither rows nor a table, one empty batch is due, to create the table.
     """
     month = F.trunc(F.col(time_col).cast("date"), "month")
-    months = sorted(collect_bounded(rows.groupBy(month).count(), _MAX_MONTHS, "months"))
+    months = sorted(rows.groupBy(month).count().collect())
     if not months and not table.is_complete():
         return {"no rows": F.lit(True)}
     batches = {}

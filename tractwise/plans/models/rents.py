@@ -16,11 +16,10 @@ from tractwise.functions.numbers import exact_mean
 from tractwise.functions.places import DISTRICT
 from tractwise.plans.analysis.figures import district_rents
 from tractwise.plans.models.evaluation import error_report
-from tractwise.runtime import collect_bounded, literal_table, materialize
+from tractwise.runtime import literal_table, materialize
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.tables import read_table
 
-_MAX_YEARS = 10_000
 _SMOOTHING_WEIGHTS = (0.2, 0.4, 0.6, 0.8, 1.0)
 # A district's lead is estimated as if it had this many more years, all in step with the country.
 _PRIOR_YEARS = 1
@@ -46,7 +45,8 @@ def forecast_rents(rents: DataFrame, year: int) -> DataFrame:
     history = rents.filter((F.col("year") < year) & (rent > 0)).withColumn("growth", F.log(rent / year_before))
 
     yearly = history.groupBy("year").agg(exact_mean(F.col("growth")).alias("national")).filter(F.isnotnull("national"))
-    national = sorted(collect_bounded(yearly, _MAX_YEARS, "years"))
+    # Years have four digits, which bounds what is collected and broadcast.
+    national = sorted(yearly.collect())
     expected = smoothed_next([row.national for row in national])
 
     compared = history.join(F.broadcast(literal_table(rents.sparkSession, national, yearly.schema)), "year", "left")

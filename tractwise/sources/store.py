@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tractwise.functions.columns import column, quoted
-from tractwise.runtime import collect_bounded, literal_table
+from tractwise.runtime import literal_table
 from tractwise.sources.filesystem import Location
 
-MAX_PARTITIONS = 100_000
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TEXT = {
     "header": True,
@@ -182,8 +180,8 @@ class StoredTable:
             first = self.stage(combine(updates.limit(0), updates), partition_by=[partition_column], rebalance=rebalance)
             self.commit(first.including(batch))
             return list(first.folders)
-        found = collect_bounded(updates.select(quoted(partition_column)).distinct(), MAX_PARTITIONS, "partitions")
-        touched = [_partition_key(row[0]) for row in found]
+        # A version lists its partitions anyway, so this collects no more than the commit will hold.
+        touched = [_partition_key(value) for (value,) in updates.select(quoted(partition_column)).distinct().collect()]
         merged = combine(self.read(touched), updates)
         self.replace_partitions(merged, partition_column, touched, batch, rebalance=rebalance)
         return touched
