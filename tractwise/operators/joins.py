@@ -99,12 +99,14 @@ def expand_to_provinces(df: DataFrame, dimension: DataFrame, key: str = "communi
     return with_rows.unionByName(without_rows, allowMissingColumns=True)
 
 
-def attach_neighborhoods(df: DataFrame, geography: DataFrame, keys: Sequence[str] = PLACE) -> DataFrame:
+def attach_neighborhoods(
+    df: DataFrame, geography: DataFrame, keys: Sequence[str] = PLACE, measured_small: bool = False
+) -> DataFrame:
     """Add the geography's columns to section rows, leaving out sections that either side lacks.
 
-    The geography is measured before it is joined, so it should be stored.
+    Unless it has been ``measured_small``, the geography is measured before it is joined, so it should be stored.
     """
-    return join_lookup(df, geography, keys)
+    return join_lookup(df, geography, keys, measured_small=measured_small)
 
 
 def decode_dimensions(

@@ -10,6 +10,7 @@ filling all columns and noting which tables were seen. The layout stays on the c
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,6 +67,12 @@ class TableSet:
         """The lines, from any table, of the ``wanted`` pairs of scope and ``name``, with that name."""
         return self._describe(self.layout.join(wanted, [self._scope, "name"], "semi").select("_kind", "name"))
 
+    def of_places(self, places: DataFrame, measured_small: bool = False) -> TableSet:
+        """With only the lines that agree with a row of the stored ``places``. The layout stays that of all lines."""
+        narrowed = copy(self)
+        narrowed._lines = join_lookup(self._lines, places, places.columns, "semi", measured_small)
+        return narrowed
+
     def outer_join(self, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         """One row per scope and ``keys`` (nulls match), with the sorted ``missing_tables`` that have no line for it.
 

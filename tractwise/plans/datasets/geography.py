@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.functions.columns import text_array
 from tractwise.functions.places import PLACE, is_section
 from tractwise.operators.joins import attach_neighborhoods
 from tractwise.operators.levels import drop_empty_columns
@@ -21,7 +24,7 @@ from tractwise.plans.discovery.portals import (
     geography_resources,
     parsed_catalogs,
 )
-from tractwise.runtime import concurrently, materialize
+from tractwise.runtime import concurrently, is_small, materialize
 from tractwise.sources.documents import ParsedPages, geography_fetches, invalid_fetches
 from tractwise.sources.outputs import JobFolder
 from tractwise.sources.tables import read_table
@@ -81,22 +84,41 @@ def section_geography(
     return _name_fields(records)
 
 
-def _atlas_sections(atlas_rows: DataFrame) -> DataFrame:
-    """The atlas's sections with the indicators that have a figure there. Names of other levels never become columns."""
-    of_sections = F.bool_or(is_section()).alias("of_sections")
-    tables = TableSet(usable_lines(atlas_rows), "province_code", DIMENSIONS, name_lines, [of_sections])
-    columns = column_names(tables.names(F.col("of_sections")), _DESCRIPTIVE)
-    wide = tables.inner_join(NAMED_PLACE_YEAR, columns).select(F.lit(COUNTRY_CODE).alias("country_code"), "*")
-    return drop_empty_columns(materialize(wide.filter(is_section())), keep=KEY_NAMES)
+def _empty_columns(wide: DataFrame, columns: Mapping[str, str]) -> dict[str, str]:
+    filled = drop_empty_columns(wide, keep=KEY_NAMES).columns
+    return {label: name for label, name in columns.items() if name not in filled}
+
+
+def _empty_in_all_sections(tables: TableSet, columns: Mapping[str, str]) -> dict[str, str]:
+    """Only the sections that have a figure under one of these names are pivoted, and only into these columns."""
+    if not columns:
+        return {}
+    lines = tables.named_lines(tables.layout.filter(F.array_contains(text_array(columns), F.col("name"))))
+    holders = materialize(lines.filter(is_section() & F.isnotnull("value")).select(*PLACE).distinct())
+    return _empty_columns(tables.of_places(holders).inner_join(NAMED_PLACE_YEAR, columns), columns)
 
 
 def sections_with_neighborhoods(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The sections of the income atlas, with all their indicator columns, joined to their city's geography."""
-    sections, geography = concurrently(
-        spark,
-        [lambda: _atlas_sections(read_table(spark, input_dir, "atlas_rows")), lambda: read_geography(spark, input_dir)],
-    )
-    return attach_neighborhoods(sections, geography)
+    """The sections of the income atlas joined to their city's geography. Only the cities' lines are pivoted.
+
+    There is a column for every indicator that has a figure in any section of the atlas. The rest of the country is
+    consulted only about those that have none in the cities. Names of other levels never become columns.
+    """
+
+    def atlas() -> tuple[TableSet, dict[str, str]]:
+        lines = usable_lines(read_table(spark, input_dir, "atlas_rows"))
+        tables = TableSet(lines, "province_code", DIMENSIONS, name_lines, [F.bool_or(is_section()).alias("wanted")])
+        return tables, column_names(tables.names(F.col("wanted")), _DESCRIPTIVE)
+
+    def cities() -> tuple[DataFrame, bool]:
+        stored = materialize(read_geography(spark, input_dir))
+        return stored, is_small(stored)
+
+    (tables, columns), (geography, small) = concurrently(spark, [atlas, cities])
+    wide = materialize(tables.of_places(geography.select(*PLACE), small).inner_join(NAMED_PLACE_YEAR, columns))
+    empty = _empty_in_all_sections(tables, _empty_columns(wide, columns))
+    sections = wide.select(F.lit(COUNTRY_CODE).alias("country_code"), "*").drop(*empty.values())
+    return attach_neighborhoods(sections, geography, measured_small=small)
 
 
 def atlas_neighborhoods(spark: SparkSession, input_dir: str) -> DataFrame:
