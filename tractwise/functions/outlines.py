@@ -34,10 +34,14 @@ def _ring_area(ring: Column) -> Column:
     return F.when(is_ring, bind(doubled, lambda area: F.when(area > noise, area / 2).otherwise(0.0)))
 
 
+def outline_ring(outline: Column) -> Column:
+    """The points in order, each as ``[x, y]``, or as null if it is not two plain decimals."""
+    return F.transform(F.split(F.regexp_extract(outline, r"(?s)\APOLYGON \(\((.*)\)\)\z", 1), ","), _coordinates)
+
+
 def outline_area(outline: Column) -> Column:
     """The planar area by the shoelace formula; null unless the outline is one closed ring of four or more points.
 
     An area within rounding error of nothing, as that of a line, is exactly 0.
     """
-    points = F.split(F.regexp_extract(outline, r"(?s)\APOLYGON \(\((.*)\)\)\z", 1), ",")
-    return bind(F.transform(points, _coordinates), _ring_area)
+    return bind(outline_ring(outline), _ring_area)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tractwise.plans.analysis.areas import low_income_areas, section_density
+from tractwise.plans.analysis.areas import low_income_areas, population_grid, section_density
 from tractwise.plans.analysis.correlations import indicator_correlations
 from tractwise.plans.analysis.income import (
     income_gap_fill,
@@ -62,9 +62,10 @@ from tractwise.plans.maintenance.atlas import (
 )
 from tractwise.plans.maintenance.census import census_add_edition
 from tractwise.plans.maintenance.register import register_page_merge
+from tractwise.plans.models.deprivation import section_deprivation_index
 from tractwise.plans.models.income import income_estimate_model
 from tractwise.plans.models.rents import rent_index_forecast
-from tractwise.plans.models.typology import section_typology
+from tractwise.plans.models.typology import section_typology, similar_sections
 from tractwise.plans.quality.atlas import (
     atlas_cell_conflicts,
     atlas_column_coverage,
@@ -225,6 +226,7 @@ JOB_GROUPS = {
         census_age_raking,
         low_income_areas,
         section_density,
+        population_grid,
         indicator_correlations,
         approx_indicator_quantiles,
         approx_section_counts,
@@ -238,6 +240,8 @@ JOB_GROUPS = {
     "models": [
         income_estimate_model,
         section_typology,
+        similar_sections,
+        section_deprivation_index,
         rent_index_forecast,
     ],
     "steps": [

@@ -1,19 +1,26 @@
-"""Analyses of the sections' outlines: contiguous areas of low income, and population density."""
+"""Analyses of the sections' outlines: contiguous areas of low income, population density and a population grid."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractwise.functions.outlines import outline_area, outline_points
+from tractwise.functions.columns import all_present, once
+from tractwise.functions.outlines import outline_area, outline_points, outline_ring
 from tractwise.functions.places import PLACE, is_municipality, is_section, section_id
 from tractwise.operators.graphs import connected_components
+from tractwise.operators.grids import square_overlaps
 from tractwise.operators.joins import join_lookup
 from tractwise.plans.analysis.figures import incomes, section_counts
 from tractwise.plans.datasets.geography import read_geography
 from tractwise.runtime import concurrently, materialize
 from tractwise.sources.tables import read_table
 
+# In square metres. Anything less is a border that grazes a square.
+_LEAST_OVERLAP = 0.01
+# Areas that differ by less than this share differ only by the rounding of their coordinates.
+_SAME_AREA = 1e-10
+
 
 def low_sections(atlas_rows: DataFrame) -> DataFrame:
     """The section-years whose income is below that of their municipality."""
@@ -65,3 +72,30 @@ def section_density(spark: SparkSession, input_dir: str) -> DataFrame:
     counts = section_counts(read_table(spark, input_dir, "census_rows"), "population").filter(F.isnotnull("population"))
     density = F.try_divide("population", "area_km2").alias("density")
     return counts.join(areas, list(PLACE)).select(section_id(), "year", "population", "area_km2", density)
+
+
+def largest_outlines(geography: DataFrame) -> DataFrame:
+    """Each section's outline of the greatest positive ``area``, as a ``ring``. Of equal ones the first text counts."""
+    outlines = geography.filter(all_present(PLACE)).select(*PLACE, F.col("geometry_etrs89").alias("outline")).distinct()
+    measured = outlines.withColumn("area", once(outline_area(F.col("outline")))).filter(F.col("area") > 0)
+    compared = measured.withColumn("greatest", F.max("area").over(Window.partitionBy(*PLACE)))
+    largest = compared.filter(F.col("area") >= (1 - _SAME_AREA) * F.col("greatest")).groupBy(*PLACE)
+    return largest.agg(outline_ring(F.min("outline")).alias("ring"), F.max("area").alias("area"))
+
+
+def population_grid(spark: SparkSession, input_dir: str, side: int = 100) -> DataFrame:
+    """Spread each city section's census population over squares of ``side`` metres, in proportion to the shared area.
+
+    All municipalities share the grid. Per year and square, ``sections`` counts the sections that cover a hundredth of a
+    square metre or more of it, and ``covered_m2`` sums what they cover, even where their outlines overlap.
+    """
+    counts = section_counts(read_table(spark, input_dir, "census_rows"), "population").filter(F.isnotnull("population"))
+    series = counts.groupBy(*PLACE).agg(F.sort_array(F.collect_list(F.struct("year", "population"))).alias("years"))
+    sections = largest_outlines(read_geography(spark, input_dir)).join(series, list(PLACE))
+    overlaps = square_overlaps(sections, "ring", side).filter(F.col("overlap") >= _LEAST_OVERLAP)
+    squares = overlaps.select("*", F.inline("years")).groupBy("year", "grid_x", "grid_y")
+    return squares.agg(
+        F.count("*").alias("sections"),
+        F.sum("overlap").alias("covered_m2"),
+        F.sum(F.col("population") * F.col("overlap") / F.col("area")).alias("population"),
+    )

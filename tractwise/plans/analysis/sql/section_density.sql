@@ -1,17 +1,7 @@
--- uses: known_populations, section_geography
-WITH outlines AS (
-    SELECT *, string_split(geometry_etrs89[11:-3], ',') AS texts FROM section_geography
-    WHERE regexp_full_match(
-        regexp_replace(geometry_etrs89, ' *-?[0-9]+(\.[0-9]+)? +-?[0-9]+(\.[0-9]+)? *', '0 0', 'g'),
-        'POLYGON \(\(0 0(,0 0){3,}\)\)'
-    )
-), rings AS (
-    SELECT *, [CAST(regexp_split_to_array(trim(point), ' +') AS DECIMAL(19, 6)[]) FOR point IN texts] AS p FROM outlines
-), areas AS (
-    SELECT
-        municipality_code, district_code, section_code,
-        max(abs(list_sum([p[i][1] * p[i + 1][2] - p[i + 1][1] * p[i][2] FOR i IN range(1, len(p))]))) / 2e6 AS area_km2
-    FROM rings WHERE p[1] = p[-1] GROUP BY ALL
+-- uses: known_populations, section_geography, section_outlines
+WITH areas AS (
+    SELECT municipality_code, district_code, section_code, max(area) / 1e6 AS area_km2
+    FROM section_outlines GROUP BY ALL
 )
 SELECT
     municipality_code || district_code || section_code AS section_id, year, population, area_km2,

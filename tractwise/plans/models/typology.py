@@ -1,4 +1,4 @@
-"""Socio-economic types of census sections."""
+"""Socio-economic types of census sections, and the sections that are most alike."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.columns import all_present
 from tractwise.functions.places import is_section, section_id
+from tractwise.operators.peers import nearest_peers
+from tractwise.operators.scaling import Spread, measure_spreads
 from tractwise.plans.analysis.figures import atlas_figures
 from tractwise.plans.datasets.atlas import NET_INCOME
 from tractwise.runtime import concurrently, materialize
@@ -32,19 +34,21 @@ _MIN_TASKS = 4
 _STARTS = 4
 
 
+def _section_features(spark: SparkSession, input_dir: str, year: int) -> DataFrame:
+    """The sections that have all four ``FEATURES`` in that year."""
+    that_year = read_table(spark, input_dir, "atlas_rows").filter(F.col("periodo") == f"{year:04d}")
+    complete = atlas_figures(that_year, FEATURES).filter(is_section() & all_present(FEATURES))
+    return materialize(complete.select(section_id(), "municipality_code", *FEATURES))
+
+
 def _standardise(sections: DataFrame) -> DataFrame:
     """Add each feature's standard score (0 for a constant feature), and all of them as the vector ``features``.
 
     K-means draws its first centres partition by partition. The rows are therefore laid out in a way that depends on
     nothing but themselves, which makes reruns agree on a cluster of any size.
     """
-    spreads = (F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES)
-    count, *statistics = sections.agg(F.count("*"), *spreads).first()
-    scores = {
-        score: (F.col(name) - mean) / deviation if varies else F.lit(0.0)
-        for score, name, (mean, deviation, varies) in zip(_SCORES, FEATURES, statistics)
-    }
-    partitions = max(_MIN_TASKS, math.ceil(count / _SECTIONS_PER_TASK))
+    scores = dict(zip(_SCORES, map(Spread.score, measure_spreads(sections, list(FEATURES)))))
+    partitions = max(_MIN_TASKS, math.ceil(sections.count() / _SECTIONS_PER_TASK))
     laid_out = sections.repartition(partitions, "section_id").sortWithinPartitions("section_id").withColumns(scores)
     return materialize(VectorAssembler(inputCols=_SCORES, outputCol="features").transform(laid_out))
 
@@ -63,9 +67,7 @@ def section_typology(
 
     The size of each cluster and its mean features, in their original units, are stored as the job's table.
     """
-    that_year = read_table(spark, input_dir, "atlas_rows").filter(F.col("periodo") == f"{year:04d}")
-    complete = atlas_figures(that_year, FEATURES).filter(is_section() & all_present(FEATURES))
-    scored = _standardise(materialize(complete.select(section_id(), *FEATURES)))
+    scored = _standardise(_section_features(spark, input_dir, year))
     # K-means needs at least two different points.
     if scored.filter(F.greatest(*map(F.abs, _SCORES)) > 0).isEmpty():
         members = scored.withColumn("cluster", F.lit(0))
@@ -80,3 +82,19 @@ def section_typology(
     squares = ((F.col(score) - F.col("centre")[position]) ** 2 for position, score in enumerate(_SCORES))
     distance = F.sqrt(sum(squares)).alias("distance")
     return members.join(F.broadcast(centres), "cluster").select("section_id", "cluster", distance)
+
+
+def similar_sections(spark: SparkSession, input_dir: str, peers: int = 5, year: int = 2023) -> DataFrame:
+    """Find for every section the most similar ones of other municipalities, to serve as its comparison areas.
+
+    Similar means near in the four standardised features of the typology. Ties go to the smaller section id.
+    """
+    sections = _section_features(spark, input_dir, year)
+    # The last digits of a sum depend on the order of the rows, and must not decide between equally distant peers.
+    spreads = (
+        Spread(name, *(float(f"{value or 0:.12g}") for value in values))
+        for name, *values in measure_spreads(sections, list(FEATURES))
+    )
+    points = sections.select("section_id", "municipality_code", F.array(*map(Spread.score, spreads)))
+    found = nearest_peers(points.toDF("id", "group", "point"), peers)
+    return found.toDF("section_id", "peer_rank", "peer_id", "distance")
