@@ -83,3 +83,12 @@ def test_sequences_hold_every_piece_once_without_gaps(spark, many_partitions):
 def test_pieces_that_cannot_be_packed_are_refused(table, length):
     with pytest.raises(ValueError, match="no length from 1 to 8"):
         pack_pieces(table("doc_id int, piece int, length int", [(1, 0, 8), (2, 0, length)]), 8)
+
+
+def test_sequences_are_built_from_odd_pieces_and_from_none(table):
+    schema = "sequence_id bigint, offset bigint, doc_id bigint, length bigint, ids binary, pieces string"
+    rows = [(0, 1, None, 1, b"b", "x"), (0, 0, 7, 1, b"a", "x"), (1, 0, 8, 1, None, "x")]
+    rows += [(2, 0, 9, 1, b"c", "x")] * 2
+    expected = [(0, b"ab", [7, None], [1, 1]), (1, None, [8], [1]), (2, b"cc", [9, 9], [1, 1])]
+    assert_rows(build_sequences(table(schema, rows)), expected)
+    assert_rows(build_sequences(table(schema, [])), [])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import constant_array, count_at_most, once, quoted
-from tractwise.llm.documents import stored
+from tractwise.llm.documents import stored, stored_result
 from tractwise.operators.ordering import number_rows
 
 
@@ -118,15 +118,8 @@ def _slots(patterns: list[Pattern]) -> tuple[list[int], list[list[int]]]:
     return [slot[0] for slot in slots], slots
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces with ``doc_id``, ``piece`` and ``length``.
-
-    All other columns are carried along, except those with the two new names. Pieces of one length are placed in the
-    order of their ids, nulls last; each repeated row gets a place of its own. A length that is null or outside 1 to
-    ``capacity`` is an error.
-    """
-    carried = [quoted(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    rows = stored(pieces.select("length", "doc_id", "piece", F.struct(*carried).alias("row")))
+def _places(rows: DataFrame, capacity: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``handle``."""
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -137,14 +130,32 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     numbered = number_rows(rows, ["length", "doc_id", "piece"], "number", start=0)
     slot = F.get(constant_array(slots, "array<bigint>"), count_at_most(firsts, "bigint", F.col("number")) - 1)
     return numbered.withColumn("slot", once(slot)).selectExpr(
-        "row.*",
+        "handle",
         "slot[1] + (number - slot[0]) DIV slot[2] AS sequence_id",
         "slot[3] + (number - slot[0]) % slot[2] * length AS offset",
     )
 
 
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces with ``doc_id``, ``piece`` and ``length``.
+
+    All other columns are carried along, except those with the two new names. They are stored once and shuffled once:
+    only the pieces' keys are sorted. Pieces of one length are placed in the order of their ids, nulls last; each
+    repeated row gets a place of its own. A length that is null or outside 1 to ``capacity`` is an error.
+    """
+    carried = F.struct(*(quoted(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")))
+    handle = F.monotonically_increasing_id().alias("handle")
+    rows = stored(pieces.select(handle, "length", "doc_id", "piece", carried.alias("row")))
+    places = stored_result(pieces.sparkSession, lambda: _places(rows.drop("row"), capacity))
+    return rows.select("handle", "row").join(places, "handle").select("row.*", "sequence_id", "offset")
+
+
 def build_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per sequence of packed pieces: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``lengths``.
+
+    A null ``doc_id`` is listed as null, and a piece with null ``ids`` makes those of its sequence null. A repeated row
+    is laid out as often as it comes. Other columns are not read, and no pieces give no sequences.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

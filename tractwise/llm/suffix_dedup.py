@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tractwise.llm.blocks import Texts, binary_array, gathered, list_array, mix, offsets_of, run_starts, text_blocks
-from tractwise.llm.documents import KEY, keyed, shuffle_partitions, stored
+from tractwise.llm.documents import KEY, keyed, shuffle_partitions, stored, stored_result
 from tractwise.llm.suffix_arrays import MAX_WINDOW, MIN_WINDOW, find_anchors
 from tractwise.llm.suffix_index import SuffixIndex
 
@@ -143,7 +143,7 @@ def _repeated_ranges(texts: DataFrame, window: int, batches: int, shard_suffixes
     candidates = _with_ranges(texts.drop("row"), shared, ["tie"]).filter(F.isnotnull("ranges"))
     passages = stored(candidates.mapInArrow(_cut_passages, "id bigint, tie bigint, start bigint, text binary"))
     matches = [index.add(passages.filter(F.pmod("tie", batches) == batch)) for batch in range(batches)]
-    return reduce(DataFrame.union, matches).withColumn("range", F.shiftleft("start", _HALF) + F.col("stop"))
+    return reduce(DataFrame.union, matches).select(*KEY, (F.shiftleft("start", _HALF) + F.col("stop")).alias("range"))
 
 
 def remove_repeats(
@@ -176,6 +176,7 @@ def remove_repeats(
         raise ValueError(f"The window must be {MIN_WINDOW} to {MAX_WINDOW} bytes long.")
     computed = StructType.fromDDL(_RESULT_SCHEMA)
     texts = keyed(docs, [name for name in keep if name.lower() not in computed.names])
-    marked = _with_ranges(texts, _repeated_ranges(texts, window, batches, shard_suffixes), KEY).drop(*KEY)
+    ranges = stored_result(docs.sparkSession, partial(_repeated_ranges, texts, window, batches, shard_suffixes))
+    marked = _with_ranges(texts, ranges, KEY).drop(*KEY)
     result = marked.mapInArrow(partial(_cut_out, whole_characters), StructType([texts.schema["row"], *computed]))
     return result.select("row.*", *computed.names)
