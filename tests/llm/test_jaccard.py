@@ -2,15 +2,19 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, duckdb_over_corpus, prose, words_of
 from tests.support import assert_matches_sql, assert_rows, data_dir
 from tractwise.duckdb_sql import statement
+from tractwise.llm import count_tree
+from tractwise.llm.blocks import Texts
 from tractwise.llm.count_tree import CountTree, link_sets
 from tractwise.llm.jaccard import Similarity, drop_near_duplicates, near_duplicates
 from tractwise.llm.queries import near_duplicate_groups
+from tractwise.llm.shingles import Shingles
 from tractwise.operators.joins import HOT_KEY_SETTING
 
 
@@ -106,6 +110,38 @@ def test_hot_blocks_are_split_without_losing_a_link(spark, configure, many_parti
     assert_rows(groups.select("doc_id", "n_shingles", "component_id"), brute_force(rows, Similarity(3, 90)))
 
 
+def templated(count: int, vocabulary: int = 10**9) -> list[tuple]:
+    """Pages of 200 words, each with four words of one template replaced, so that all pairs are near the threshold."""
+    chance, pages = random.Random(count), []
+    for doc_id in range(count):
+        replaced = {at: f"new{chance.randrange(vocabulary)}" for at in chance.sample(range(200), 4)}
+        pages.append((doc_id, " ".join(replaced.get(at, f"w{at}") for at in range(200))))
+    return pages
+
+
+@pytest.mark.parametrize("vocabulary, part_bytes", [(10**9, 4 << 20), (2, 300_000)], ids=["one part", "many parts"])
+def test_pages_from_one_template_match_brute_force(spark, vocabulary, part_bytes):
+    rows = templated(600, vocabulary)
+    expected = brute_force(rows, Similarity())
+    groups = near_duplicates(documents(spark, rows), part_bytes=part_bytes)
+    assert_rows(groups.select("doc_id", "n_shingles", "component_id"), expected)
+    assert 100 < len({component for _, _, component in expected}) < len(rows)
+
+
+@pytest.mark.parametrize("percent, share", [(80, 0.4), (50, 0.1)], ids=["loose", "crowd"])
+def test_the_tree_dismisses_most_pairs_of_pages_from_one_template(monkeypatch, percent, share):
+    shingles = Shingles.of(Texts.of(pa.array([text for _, text in templated(2_000)])), 5)
+    summed_minima, bounded = count_tree._summed_minima, []
+
+    def counting(points: np.ndarray, corners: np.ndarray) -> np.ndarray:
+        bounded.append(len(points))
+        return summed_minima(points, corners)
+
+    monkeypatch.setattr(count_tree, "_summed_minima", counting)
+    link_sets(shingles.distinct(shingles.hashes), percent)
+    assert sum(bounded) < share * 2_000**2 / 2
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     docs = documents(spark, [(3, text), (2, text + " more"), (2, text + " more"), (None, text), (4, None), (5, "")])

@@ -4,6 +4,9 @@ Tokens are hashed into groups, and a set becomes the point whose coordinates cou
 at most the sum of the coordinates' minima. The same holds between a point and the upper corner of a box of points, so
 a whole subtree is dismissed in one step (Zhang et al., "An Efficient Framework for Exact Set Similarity Search Using
 Tree Structure Indexes", 2017). The pairs that survive are verified on their tokens.
+
+Pages made from one template would all fill the same coordinates, and no box could be dismissed. The tokens that most
+sets have are therefore added to the bound apart, and a point counts those of them that its set *lacks*.
 """
 
 from __future__ import annotations
@@ -21,49 +24,75 @@ _GROUP_LIMITS = 16, 4_096
 _CELLS_AT_ONCE = 1 << 20
 
 
-def is_similar(overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, percent: int) -> np.ndarray:
-    return (overlap > 0) & (100 * overlap >= percent * (size + other_size - overlap))
+def _demands(sizes: np.ndarray, credits: np.ndarray | float, percent: int) -> np.ndarray:
+    """Two sets are similar if ``100 + percent`` times their counted overlap meets the sum of their demands."""
+    return percent * np.maximum(sizes, 1.0) - (100 + percent) * credits
+
+
+def _in_unary(points: np.ndarray) -> np.ndarray:
+    """Each count as so many set bits, in 64-bit words. Minima are then taken by AND, and maxima by OR."""
+    widths = points.max(axis=0).astype(np.int64)
+    groups, steps = np.repeat(np.arange(len(widths)), widths), ranges(0, widths)
+    packed = np.zeros((len(points), len(steps) // 64 * 8 + 8), np.uint8)
+    rows = max(1, _CELLS_AT_ONCE // (len(steps) + 1))
+    for first in range(0, len(points), rows):
+        bits = np.packbits(points[first : first + rows, groups] > steps, axis=1)
+        packed[first : first + rows, : bits.shape[1]] = bits
+    return packed.view(np.uint64)
+
 
+def _levels(values: np.ndarray, combine: np.ufunc) -> list[np.ndarray]:
+    """The points' values, then those of the nodes of each height, up to the root."""
+    levels = [values]
+    while len(levels[-1]) > 1:
+        levels.append(combine.reduceat(levels[-1], np.arange(0, len(levels[-1]), _FANOUT)))
+    return levels
 
-def _packing_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Order points so that each node's lie close together, by cutting them along their most spread coordinate."""
-    if len(members) <= _FANOUT:
-        return members
-    own, child = points[members], _FANOUT
-    while child * _FANOUT < len(members):
-        child *= _FANOUT
-    members = members[np.argsort(own[:, own.var(axis=0, dtype=np.float32).argmax()], kind="stable")]
-    slabs = np.split(members, range(child, len(members), child))
-    return np.concatenate([_packing_order(points, slab) for slab in slabs])
+
+def _summed_minima(points: np.ndarray, corners: np.ndarray) -> np.ndarray:
+    return np.einsum("ij->i", np.bitwise_count(points & corners), dtype=np.int64)
 
 
 class CountTree:
-    """A bulk-loaded R-tree. A node keeps its box's upper corner, all that the bound needs, and its least size."""
-
-    def __init__(self, points: np.ndarray, sizes: np.ndarray):
-        self._order = _packing_order(points, np.arange(len(points)))
-        self._levels = [(points[self._order], sizes[self._order])]
-        while len(self._levels[-1][0]) > 1:
-            corners, least = self._levels[-1]
-            firsts = np.arange(0, len(corners), _FANOUT)
-            self._levels.append((np.maximum.reduceat(corners, firsts), np.minimum.reduceat(least, firsts)))
-
-    def surviving_pairs(self, percent: int) -> Iterator[np.ndarray]:
-        """Two rows of points: each pair whose bound reaches the similarity, once, with each point's best pair first."""
-        points, sizes = self._levels[0]
-        step = max(1, _CELLS_AT_ONCE * _FANOUT // points.size)
-        for first in range(1, len(points), step):
+    """An R-tree, bulk-loaded in the order of the coordinates. A node keeps its box's upper corner and least demand.
+
+    Two sets overlap by what their points count plus the sum of their ``credits``.
+    """
+
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, credits: np.ndarray | float = 0.0):
+        codes = _in_unary(points)
+        order = np.argsort(codes.view(f"S{codes[0].nbytes}").ravel(), kind="stable")
+        typical = np.argmax(credits / np.maximum(sizes, 1))
+        self._order = np.append(typical, order[order != typical])
+        self._corners, self._sizes, self._credits = _levels(codes[self._order], np.bitwise_or), sizes, credits
+
+    def surviving_pairs(self, percent: int, leaders: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """Two rows of points: each pair whose bound reaches the similarity, once, with each point's best pair first.
+
+        The pairs of the most typical point come before all others. Points that have the same entry in ``leaders``,
+        which the caller may update meanwhile, are not paired, so a crowd that is connected is not searched again.
+        """
+        points, demands = self._corners[0], _demands(self._sizes, self._credits, percent)[self._order]
+        reached = (100 + percent) * _summed_minima(points[1:], points[0]) >= demands[1:] + demands[0]
+        yield self._order[np.stack([1 + np.flatnonzero(reached), np.zeros(reached.sum(), int)])]
+
+        demands[0] = np.inf
+        least_demands = _levels(demands, np.minimum)
+        step = max(1, _CELLS_AT_ONCE // max(points.size, 4 * len(points)))
+        for first in range(2, len(points), step):
+            groups = self._order if leaders is None else leaders[self._order]
+            lowest, highest = _levels(groups, np.minimum), _levels(groups, np.maximum)
             queries = np.arange(first, min(first + step, len(points)))
             nodes = bounds = np.zeros_like(queries)
-            for height in reversed(range(len(self._levels) - 1)):
-                corners, least = self._levels[height]
+            for height in reversed(range(len(self._corners) - 1)):
                 queries, nodes = np.repeat(queries, _FANOUT), (nodes[:, None] * _FANOUT + np.arange(_FANOUT)).ravel()
-                earlier = nodes * _FANOUT**height < queries
-                queries, nodes = queries[earlier], nodes[earlier]
-                bounds = np.minimum(points[queries], corners[nodes]).sum(axis=1, dtype=np.int64)
-                possible = is_similar(bounds, sizes[queries], least[nodes], percent)
+                sole_group = np.where(lowest[height] == highest[height], lowest[height], -1).take(nodes, mode="clip")
+                wanted = (nodes * _FANOUT**height < queries) & (sole_group != groups[queries])
+                queries, nodes = queries[wanted], nodes[wanted]
+                bounds = _summed_minima(points.take(queries, axis=0), self._corners[height].take(nodes, axis=0))
+                possible = (100 + percent) * bounds >= demands[queries] + least_demands[height][nodes]
                 queries, nodes, bounds = queries[possible], nodes[possible], bounds[possible]
-            best_first = np.lexsort((-bounds, queries))
+            best_first = np.lexsort((demands[nodes] - (100 + percent) * bounds, queries))
             turns = np.arange(len(queries)) - np.searchsorted(queries, queries)
             in_turns = best_first[np.argsort(turns, kind="stable")]
             yield self._order[np.stack([queries[in_turns], nodes[in_turns]])]
@@ -78,28 +107,42 @@ def _overlaps(entries: np.ndarray, offsets: np.ndarray, pairs: np.ndarray) -> np
     return np.bincount(owners[found], minlength=len(counts))
 
 
+def _departures(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted entries for the common tokens that each set lacks and the others that it has, and the sets' credits.
+
+    Two sets share the common tokens, less those that each lacks, plus the entries that both have. A token that only
+    one set has cannot be shared, so it needs no entry.
+    """
+    _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners, is_common = np.repeat(np.arange(len(sets)), sizes), 2 * counts > len(sets)
+    common, held = np.flatnonzero(is_common), is_common[numbers]
+    lacks = np.ones((len(sets), len(common)), bool)
+    lacks[owners[held], (np.cumsum(is_common) - 1)[numbers[held]]] = False
+    (lacking, lacked), others = np.nonzero(lacks), (~is_common & (counts > 1))[numbers]
+    entries = np.concatenate([lacking << 32 | common[lacked], owners[others] << 32 | numbers[others]])
+    return np.sort(entries), len(common) / 2 - lacks.sum(axis=1)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each sorted set of hashes, the first of the sets that a chain of similar pairs connects it to.
 
-    A token that only one set has cannot be shared, so it counts towards that set's size but not towards its point. A
-    surviving pair that is already connected needs no verification, which makes a crowd of near copies cheap.
+    A surviving pair that is already connected needs no verification, which makes a crowd of near copies cheap.
     """
-    sizes, tokens = np.array(list(map(len, sets))), np.concatenate(sets)
-    _, numbers, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    shared = counts[numbers] > 1
-    owners = np.repeat(np.arange(len(sets)), sizes)[shared]
-    entries, offsets = owners << 32 | numbers[shared], offsets_of(np.bincount(owners, minlength=len(sets)))
-
-    groups = int(np.clip(sizes.mean(), *_GROUP_LIMITS))
-    cells = owners * groups + (tokens[shared] % np.uint64(groups)).astype(np.int64)
-    points = np.bincount(cells, minlength=len(sets) * groups).reshape(len(sets), groups)
-    tree = CountTree(points.astype(np.min_scalar_type(points.max())), sizes)
-
-    leaders, most = np.arange(len(sets)), max(1, _CELLS_AT_ONCE // max(sizes.max(), 1))
-    for pairs in tree.surviving_pairs(percent):
+    sizes = np.array(list(map(len, sets)))
+    entries, credits = _departures(sets, sizes)
+    owners, (tokens, numbers) = entries >> 32, np.unique(entries & 0xFFFFFFFF, return_inverse=True)
+    offsets, demands = offsets_of(np.bincount(owners, minlength=len(sets))), _demands(sizes, credits, percent)
+
+    groups = int(np.clip(min(sizes.mean(), len(tokens)), *_GROUP_LIMITS))
+    points = np.bincount(owners * groups + numbers % groups, minlength=len(sets) * groups).reshape(len(sets), groups)
+    tree = CountTree(points.astype(np.min_scalar_type(points.max())), sizes, credits)
+
+    leaders, most = np.arange(len(sets)), max(1, _CELLS_AT_ONCE // max(np.diff(offsets).max(), 1))
+    for pairs in tree.surviving_pairs(percent, leaders):
         quota = len(np.unique(pairs[0]))
         while (pairs := pairs[:, leaders[pairs[0]] != leaders[pairs[1]]]).size:
             tried, pairs = np.hsplit(pairs, [min(quota, most)])
-            leaders = unite(leaders, tried[:, is_similar(_overlaps(entries, offsets, tried), *sizes[tried], percent)])
+            similar = (100 + percent) * _overlaps(entries, offsets, tried) >= demands[tried].sum(axis=0)
+            leaders[:] = unite(leaders, tried[:, similar])
             quota = min(2 * quota, most)
     return leaders

@@ -9,14 +9,15 @@ In a large corpus most long texts share some rare shingle by accident. Each text
 shingles, and a similar pair then has as many in common as the margin is long (Wang et al., 2012). A text that shares
 fewer with the whole corpus has no partner and enters no block.
 
-Equal texts enter as one. A block too large for a task is cut into parts, each joined together with the block's most
-typical text. Whatever that connects is one component already; only the remaining texts must also visit the other parts.
+Equal texts enter as one. A block beyond a task's fair share is cut into parts, each joined together with the block's
+most typical text. Whatever that connects is one component already; only the remaining texts must meet all the others.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,16 @@ from pyspark.sql import functions as F
 
 from tractwise.llm.blocks import Texts, list_array, map_texts, offsets_of, text_blocks
 from tractwise.llm.count_tree import link_sets
-from tractwise.llm.documents import KEY, distinct_documents, key_columns, stored, text_digest, whole_text
+from tractwise.llm.documents import (
+    KEY,
+    distinct_documents,
+    key_columns,
+    shuffle_partitions,
+    stored,
+    stored_result,
+    text_digest,
+    whole_text,
+)
 from tractwise.llm.shingles import Shingles, frequency_table, rarity_keys
 from tractwise.operators.graphs import connected_components
 from tractwise.operators.joins import join_salted
@@ -34,6 +44,9 @@ from tractwise.runtime import broadcast_if_small
 _BLOCK = ["leader", "size_class"]
 # What a text weighs in a part besides its bytes, so that a part of tiny texts is bounded in number too.
 _TEXT_OVERHEAD = 1_000
+# Below these, splitting a key costs more than it saves.
+_LEAST_PART_BYTES = 64 << 10
+_LEAST_TASK_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -117,16 +130,17 @@ def _block_members(profiles: DataFrame, percent: int) -> DataFrame:
     return stored(members.select("leader", classes.alias("size_class"), "digest", "weight", "place"))
 
 
-def _parts_needed(part_bytes: int) -> Column:
-    return F.least(F.ceil(F.sum("weight") / part_bytes), F.count("*"))
+def _parts_needed(weight: Column, fair_share: float, part_bytes: int) -> Column:
+    size = min(part_bytes, max(fair_share, _LEAST_PART_BYTES))
+    return F.least(F.ceil(F.sum(weight) / size), F.count(weight))
 
 
 def _own(parts: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("digest"), parts))
+    return F.pmod(F.xxhash64("digest"), parts)
 
 
-def _every(parts: str) -> Column:
-    return F.sequence(F.lit(0), F.col(parts) - 1)
+def _every(parts: Column) -> Column:
+    return F.sequence(F.lit(0), parts - 1)
 
 
 def _member_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -140,8 +154,8 @@ def _join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     """Join the texts of each block, ``part`` and ``visit``.
 
     Returns:
-        Each row's block and ``digest``, the ``target`` that stands for its component in that tile, and whether the
-        component is ``settled`` by having the typical text in it.
+        Each row's block, ``digest`` and ``weight``, the ``target`` that stands for its component in that tile, and
+        whether the component is ``settled`` by having the typical text in it.
     """
 
     def join_tile(tile: pa.Table) -> pa.Table:
@@ -149,40 +163,75 @@ def _join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         blocks = (Shingles.of(texts, similarity.words) for _, texts in text_blocks(tile.to_batches()))
         leaders = link_sets([own for block in blocks for own in block.distinct(block.hashes)], similarity.percent)
         settled = np.isin(leaders, leaders[tile["is_typical"].to_numpy()])
-        linked = tile.select([*_BLOCK, "digest"]).append_column("target", tile["digest"].take(leaders))
+        linked = tile.select([*_BLOCK, "digest", "weight"]).append_column("target", tile["digest"].take(leaders))
         return linked.append_column("settled", pa.array(settled))
 
-    filled = tiles.select(*_BLOCK, "part", "visit", "digest", "is_typical").join(texts, "digest")
-    schema = "leader bigint, size_class bigint, digest string, target string, settled boolean"
+    filled = tiles.select(*_BLOCK, "part", "visit", "digest", "weight", "is_typical").join(texts, "digest")
+    schema = "leader bigint, size_class bigint, digest string, weight bigint, target string, settled boolean"
     return stored(filled.groupBy(*_BLOCK, "part", "visit").applyInArrow(join_tile, schema))
 
 
+def _remaining_tiles(links: DataFrame, blocks: DataFrame, part_bytes: int) -> DataFrame | None:
+    """Tiles in which the unsettled texts of split blocks meet each other and the settled ones; None if there are none.
+
+    The unsettled texts are dealt into a block's first parts. Each of those forms a tile with every later part.
+    """
+    split = join_salted(links, blocks.filter(F.col("parts") > 1).select(_BLOCK), _BLOCK, blocks)
+    texts = stored(split.drop("target").distinct())
+    loose, settled = (F.when(F.col("settled") == state, F.col("weight")) for state in (False, True))
+    sizes = texts.groupBy(_BLOCK).agg(F.sum(loose).cast("double").alias("loose"), F.sum("weight").alias("whole"))
+    total, area = sizes.dropna().agg(F.sum("whole"), F.sum(F.col("loose") * F.col("whole"))).first()
+    if total is None:
+        return None
+    tasks = shuffle_partitions(links.sparkSession)
+    parts_for = partial(_parts_needed, fair_share=max(total / tasks, math.sqrt(area / tasks)), part_bytes=part_bytes)
+    parts = texts.groupBy(_BLOCK).agg(parts_for(loose).alias("loose_parts"), parts_for(settled).alias("settled_parts"))
+    dealt = join_salted(texts, stored(parts.filter(F.col("loose_parts") > 0)), _BLOCK, blocks)
+
+    own = F.when(F.col("settled"), F.col("loose_parts") + _own("settled_parts")).otherwise(_own("loose_parts"))
+    others = _every(F.col("loose_parts") + F.when(F.col("settled"), 0).otherwise(F.col("settled_parts")))
+    paired = dealt.select("*", own.alias("own"), F.explode(others).alias("other")).filter("own != other")
+    tile = {"part": F.greatest("own", "other"), "visit": F.least("own", "other"), "is_typical": F.lit(False)}
+    return paired.withColumns(tile)
+
+
 def _links(docs: DataFrame, profiles: DataFrame, similarity: Similarity, part_bytes: int) -> DataFrame:
     """Edges between digests that connect exactly what the similar pairs connect."""
     members = _block_members(profiles, similarity.percent)
+    fair_share = members.agg(F.zeroifnull(F.sum("weight"))).first()[0] / shuffle_partitions(docs.sparkSession)
     blocks = members.groupBy(_BLOCK).agg(
         F.count("*").alias("count"),
-        _parts_needed(part_bytes).alias("parts"),
+        _parts_needed(F.col("weight"), fair_share, part_bytes).alias("parts"),
         F.min(F.struct("place", "digest"))["digest"].alias("typical"),
     )
     blocks = stored(blocks.filter(F.col("count") > 1))
     members = join_salted(members, blocks, _BLOCK, blocks).withColumn("is_typical", F.col("digest") == F.col("typical"))
-    parts = F.when(F.col("is_typical"), _every("parts")).otherwise(_own("parts"))
+    parts = F.when(F.col("is_typical"), _every(F.col("parts"))).otherwise(F.array(_own("parts")))
     texts = _member_texts(docs, members)
     links = _join_tiles(members.select("*", F.explode(parts).alias("part"), F.lit(0).alias("visit")), texts, similarity)
 
     if not blocks.filter(F.col("parts") > 1).isEmpty():
-        split = members.filter(F.col("parts") > 1)
-        loose = stored(split.join(links.filter(~F.col("settled")), [*_BLOCK, "digest"], "left_semi"))
-        visits = stored(loose.groupBy(_BLOCK).agg(_parts_needed(part_bytes).alias("visits")))
+        if (tiles := _remaining_tiles(links, blocks, part_bytes)) is not None:
+            links = links.union(_join_tiles(tiles, texts, similarity))
+    return links.select(F.col("digest").alias("source"), "target")
 
-        def dealt(rows: DataFrame, to_parts: Column, to_visits: Column) -> DataFrame:
-            rows = join_salted(rows, visits, _BLOCK, blocks).withColumn("part", F.explode(to_parts))
-            return rows.withColumn("visit", F.explode(to_visits))
 
-        hosts, guests = dealt(split, _own("parts"), _every("visits")), dealt(loose, _every("parts"), _own("visits"))
-        links = links.union(_join_tiles(hosts.unionByName(guests).distinct(), texts, similarity))
-    return links.select(F.col("digest").alias("source"), "target")
+def _groups(docs: DataFrame, similarity: Similarity, part_bytes: int) -> DataFrame:
+    profiles = _profiles(docs, similarity)
+    components = connected_components(_links(docs, profiles, similarity, part_bytes)).toDF("digest", "component")
+
+    first = F.min(F.struct(*KEY, "doc_id")).alias("first")
+    texts = profiles.groupBy("digest").agg(first, F.count("*").alias("count")).join(components, "digest", "left")
+    texts = stored(texts.withColumn("component", F.coalesce("component", "digest")))
+    groups = stored(texts.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("count")))
+    fair_share = max(profiles.count() // shuffle_partitions(docs.sparkSession), _LEAST_TASK_ROWS)
+    join = partial(join_salted, fair_share=fair_share)
+    firsts = join(texts.select("digest", "component"), groups.drop("count"), ["component"], groups)
+    rows = join(profiles.drop("rarest"), firsts, ["digest"], texts)
+
+    first = F.when(F.col("n_shingles") == 0, F.struct(*KEY, "doc_id")).otherwise(F.col("first"))
+    is_first = (first["id"] == F.col("id")) & (first["tie"] == F.col("tie"))
+    return rows.select(*KEY, "doc_id", "n_shingles", first["doc_id"].alias("component_id"), is_first.alias("is_first"))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), part_bytes: int = 4 << 20) -> DataFrame:
@@ -194,25 +243,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), part
     Args:
         docs: The corpus.
         similarity: When two texts link.
-        part_bytes: About how much of a block's text one part holds. A task joins at most two parts at a time.
+        part_bytes: About the most text that one part of a block holds. A task joins at most two parts at a time.
 
     Returns:
         For every row, repeated or not: its key, ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest
         ``doc_id``; null only if it has none) and ``is_first`` (whether this is the group's document of smallest key).
     """
-    profiles = _profiles(docs, similarity)
-    components = connected_components(_links(docs, profiles, similarity, part_bytes)).toDF("digest", "component")
-
-    first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-    texts = profiles.groupBy("digest").agg(first, F.count("*").alias("count")).join(components, "digest", "left")
-    texts = stored(texts.withColumn("component", F.coalesce("component", "digest")))
-    groups = texts.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("count"))
-    firsts = join_salted(texts.select("digest", "component"), groups.drop("count"), ["component"], groups)
-    rows = join_salted(profiles.drop("rarest"), firsts, ["digest"], texts)
-
-    first = F.when(F.col("n_shingles") == 0, F.struct(*KEY, "doc_id")).otherwise(F.col("first"))
-    is_first = (first["id"] == F.col("id")) & (first["tie"] == F.col("tie"))
-    return rows.select(*KEY, "doc_id", "n_shingles", first["doc_id"].alias("component_id"), is_first.alias("is_first"))
+    return stored_result(docs.sparkSession, partial(_groups, docs, similarity, part_bytes))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
