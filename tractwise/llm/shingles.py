@@ -25,9 +25,11 @@ from tractwise.llm.blocks import (
 from tractwise.llm.documents import whole_text
 
 # The frequency table has a cell for each hashed word, followed by a cell for each hashed shingle.
-_WORD_BITS, _SHINGLE_BITS, _SLICE_BITS = 19, 22, 15
+_WORD_BITS, _SHINGLE_BITS = 19, 22
 _WORD_CELLS = 1 << _WORD_BITS
 _CELLS = _WORD_CELLS + (1 << _SHINGLE_BITS)
+# The cells are dealt to the slices in turn, because those of words are far fuller than the others.
+_SLICES = 256
 _SHINGLES_AT_ONCE = 2_000_000
 
 
@@ -85,10 +87,11 @@ def _count_frequent(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         if len(scores):
             rarer = np.sort(np.concatenate([block.hashes for block in some])[scores <= np.median(scores)])
             np.add.at(counts, _WORD_CELLS + cell_of(rarer[~run_starts(rarer)], _SHINGLE_BITS), np.int32(1))
-    cells = np.flatnonzero(counts).astype(np.int32)
-    offsets = np.append(np.flatnonzero(run_starts(cells >> _SLICE_BITS)), len(cells))
+    slices, places = np.nonzero(counts.reshape(-1, _SLICES).T)
+    cells, firsts = (places * _SLICES + slices).astype(np.int32), np.flatnonzero(run_starts(slices))
+    offsets = np.append(firsts, len(cells))
     lists = {"cells": list_array(offsets, cells), "counts": list_array(offsets, counts[cells])}
-    yield pa.record_batch({"slice": cells[offsets[:-1]] >> _SLICE_BITS, **lists})
+    yield pa.record_batch({"slice": slices[firsts].astype(np.int32), **lists})
 
 
 def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +100,7 @@ def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.add.at(counts, batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy().astype(np.int64))
         slices.update(batch["slice"].to_pylist())
     for number in slices:
-        own = counts[number << _SLICE_BITS : number + 1 << _SLICE_BITS]
+        own = counts[number::_SLICES]
         yield pa.record_batch({"slice": [number], "magnitudes": [_magnitudes(own).tobytes()]})
 
 
@@ -111,7 +114,7 @@ def frequency_table(docs: DataFrame, width: int) -> np.ndarray:
     table = np.zeros(_CELLS, np.uint8)
     slices = counted.repartition("slice").mapInArrow(_sum_slices, "slice bigint, magnitudes binary")
     for number, magnitudes in slices.collect():
-        table.reshape(-1, 1 << _SLICE_BITS)[number] = np.frombuffer(magnitudes, np.uint8)
+        table[number::_SLICES] = np.frombuffer(magnitudes, np.uint8)
     # What most cells have is the noise of hashing a large corpus into a small table.
     shingles = table[_WORD_CELLS:]
     shingles[:] = (shingles - np.minimum(shingles, int(np.median(shingles)))) // 4
