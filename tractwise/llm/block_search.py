@@ -232,7 +232,7 @@ def search(
         queries: Vectors of integers. Each row is answered by itself, even if it is repeated or has no id.
         k: The hits wanted per query.
         skip_own: Leave out the documents that have the query's id. A null id matches none.
-        group_entries: About the most entries, queries times width, that a task holds.
+        group_entries: About the most entries, queries times the greater of width and ``k``, that a task holds.
 
     Returns:
         ``query_id``, ``rank`` (from 1; ties go to the smaller id, nulls last), ``vec_id`` and the exact ``score``.
@@ -242,7 +242,7 @@ def search(
         raise ValueError("Ask for at least one hit.")
     rows = usable_integers(queries)
     count, width, magnitude = _measure(rows)
-    groups = max(1, -(-count * max(width, 1) // group_entries))
+    groups = max(1, -(-count * max(width, k) // group_entries))
     layout = index.width, index.block_size, _entry_type(index.magnitude)
     dtype = _score_type(index.width * index.magnitude * magnitude)
 
