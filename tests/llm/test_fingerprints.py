@@ -1,10 +1,15 @@
 import hashlib
+import re
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows, plan_of
 from tractwise.llm.fingerprints import compare_versions, fingerprint_documents, locate_edits
+from tractwise.llm.queries import edit_report
+from tractwise.llm.ring import in_ring, of_next
 
 PARAGRAPHS = [f"paragraph number {n}" for n in range(100, 200)]
 
@@ -21,6 +26,50 @@ def brute_force_root(text: str | None) -> str:
     return digest("root", ",".join(digest("section", ",".join(leaves)) for leaves in sections if leaves))
 
 
+def brute_force_pieces(text: str) -> set[str]:
+    """Clauses, cut after each word that hashes no higher than its neighbours. Spark's hashes are signed."""
+    pieces = set()
+    for clause in re.split(r"\n|(?<=[!-/:-@\[-`{-~]) ", text):
+        words = re.split(r"(?<=[\s\u0E00-\u0E7F\u2E80-\u9FFF\uFF00-\uFFEF])(?=\S)", clause, flags=re.ASCII)
+        hashes, first = [xxhash.xxh64_intdigest(word.encode(), 42) ^ 1 << 63 for word in words], 0
+        for at, own in enumerate(hashes):
+            if at == len(words) - 1 or len(words) >= 3 and own == min(hashes[max(at - 1, 0) : at + 2]):
+                pieces.add("".join(words[first : at + 1]).rstrip(" "))
+                first = at + 1
+    return pieces
+
+
+def brute_force_likeness(one: str, other: str) -> float:
+    left, right = brute_force_pieces(one), brute_force_pieces(other)
+    shared, *both = (sum(len(piece) + 1 for piece in pieces) for pieces in (left & right, left, right))
+    return 1.0 if one == other else 2 * shared / (sum(both) + 1)
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 120])
+def test_texts_are_compared_with_their_edits_and_neighbours_as_by_brute_force(spark, count):
+    unique = [*dict(ODD_ROWS[2:]).items(), (1, " a, \tb  c. "), *((3 * n, prose(n // 2, n // 2)) for n in range(108))]
+    rows = sorted(unique[:count], reverse=True)
+    texts, expected = [text or "" for _, text in rows], []
+    for (doc_id, _), text, following in zip(rows, texts, texts[1:] + texts[:1]):
+        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
+        checksum, roots = hashlib.sha256(edited.encode()).hexdigest(), map(brute_force_root, (text, edited))
+        nearness = (brute_force_likeness(text, other) for other in (edited, following))
+        expected.append((doc_id, len(text), checksum, *roots, *nearness))
+
+    ring = in_ring(documents(spark, rows)).withColumn("following", of_next(F.col("text")))
+    splice = F.expr("left(text, length(text) - length(text) DIV 2) || left(following, length(text) DIV 2)")
+    report = edit_report(ring.withColumn("edited", splice))
+    assert plan_of(report).count("hashpartitioning(slice") <= 1 and plan_of(report).count("regexp_extract_all") <= 2
+    assert_rows(report.drop("edited_changed_sections"), expected)
+
+
+def test_empty_tables_have_no_fingerprints_and_no_edits(spark):
+    none, one = (fingerprint_documents(documents(spark, rows)) for rows in ([], [(1, "abc")]))
+    assert_rows(none, [])
+    assert_rows(locate_edits(none, none), [])
+    assert_rows(locate_edits(none, one), [(1, True, 0, 0, 3)])
+
+
 def test_roots_match_brute_force_and_tell_all_texts_apart(spark):
     rows = [*enumerate(["a\nb", "b\na", "a\n\nb", "a\nb\n", "ab", "\n", "\n\n", prose(1, 500)]), *ODD_ROWS]
     fingerprints = fingerprint_documents(documents(spark, rows))

@@ -9,19 +9,24 @@ cut further after each word that hashes no higher than its neighbours, so that t
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.columns import bind, once
-from tractwise.llm.documents import stored
+from tractwise.functions.columns import bind, column, once
+from tractwise.llm.documents import stored, whole_text
+from tractwise.llm.ring import RING, of_next, own_rows
 
 _LEAF_DIGITS = 32
 # Leaves that sort before this end their section: one in eight.
 _SECTION_END = "2"
 # A space that follows a punctuation mark.
 _CLAUSE_GAP = r" (?<=\p{Punct} )"
-# A word starts after white space, or after any character of Thai, Chinese or Japanese, which are written without it.
-_WORD_START = r"(?<=[\s\u0E00-\u0E7F\u2E80-\u9FFF\uFF00-\uFFEF])(?=\S)"
+# Thai, Chinese and Japanese, which are written without spaces.
+_UNSPACED = r"\u0E00-\u0E7F\u2E80-\u9FFF\uFF00-\uFFEF"
+# A word ends after white space or after any such character. An empty clause is one empty word.
+_WORD = rf"(?!\z)[^\s{_UNSPACED}]*+\S?+\s*+|\A\z"
 # The mean length of a clause's pieces. A clause of fewer words stays whole.
 _PIECE_WORDS = 3
 _LENGTH_BITS = 24
@@ -68,7 +73,8 @@ def _pieces(words: Column) -> Column:
 
 
 def _paragraph(text: Column) -> Column:
-    clauses = F.transform(F.split(text, _CLAUSE_GAP), lambda clause: F.split(clause, _WORD_START))
+    # Unlike split, which would compile its pattern for every clause, this compiles it once.
+    clauses = F.transform(F.split(text, _CLAUSE_GAP), lambda clause: F.regexp_extract_all(clause, F.lit(_WORD), 0))
     return F.struct(_leaf(text).alias("leaf"), F.flatten(F.transform(clauses, _pieces)).alias("clauses"))
 
 
@@ -92,21 +98,19 @@ def _sections(paragraphs: Column) -> Column:
     )
 
 
+def _tree(paragraphs: Column) -> Column:
+    def rooted(sections: Column) -> Column:
+        return F.struct(_hash("root", F.array_join(sections["hash"], ",")).alias("root"), sections.alias("sections"))
+
+    return bind(_sections(paragraphs), rooted)
+
+
 def merkle_tree(text: Column) -> Column:
     """The text's ``root`` and ``sections``, each with a ``hash``, ``first`` paragraph, ``leaves`` and ``clauses``.
 
     A null text has the tree of the empty text, which is one empty paragraph. The cost is linear in the text's length.
     """
-
-    def tree(sections: Column) -> Column:
-        return F.struct(_hash("root", F.array_join(sections["hash"], ",")).alias("root"), sections.alias("sections"))
-
-    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
-    return bind(bind(paragraphs, _sections), tree)
-
-
-def _distinct_clauses(tree: Column) -> Column:
-    return F.array_distinct(F.flatten(tree["sections"]["clauses"]))
+    return bind(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph), _tree)
 
 
 def _weight(clauses: Column) -> Column:
@@ -115,19 +119,25 @@ def _weight(clauses: Column) -> Column:
     return F.aggregate(clauses, gaps, lambda total, clause: total + clause.bitwiseAND(_LONGEST_CLAUSE))
 
 
+def sketch(tree: Column) -> Column:
+    """What comparisons need of a tree: its ``root``, the hashes of its ``sections`` and its distinct ``clauses``."""
+    clauses = F.array_distinct(F.flatten(tree["sections"]["clauses"]))
+    return F.struct(tree["root"].alias("root"), tree["sections"]["hash"].alias("sections"), clauses.alias("clauses"))
+
+
 def likeness(left: Column, right: Column) -> Column:
-    """How alike two trees are: 1 if the roots agree, else the Dice coefficient of their distinct clauses by length.
+    """How alike two sketches are: 1 if the roots agree, else the Dice coefficient of their clauses by length.
 
     Differing roots count as one character that is not shared, so reordered paragraphs stay just below 1.
     """
-    shared = _weight(F.array_intersect(_distinct_clauses(left), _distinct_clauses(right)))
-    both = _weight(_distinct_clauses(left)) + _weight(_distinct_clauses(right))
+    shared = _weight(F.array_intersect(left["clauses"], right["clauses"]))
+    both = _weight(left["clauses"]) + _weight(right["clauses"])
     return F.when(left["root"] == right["root"], 1.0).otherwise(2 * shared / (both + 1))
 
 
 def changed_sections(before: Column, after: Column) -> Column:
-    """The number of distinct sections of the tree ``after`` that the tree ``before`` lacks."""
-    return F.size(F.array_except(after["sections"]["hash"], before["sections"]["hash"]))
+    """The number of distinct sections of the sketch ``after`` that the sketch ``before`` lacks."""
+    return F.size(F.array_except(after["sections"], before["sections"]))
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -136,24 +146,56 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 
 
-def compare_versions(docs: DataFrame, versions: dict[str, str], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Compare each row's ``text`` with other texts of the same row, given as version name to column.
+def _sketches(versions: Mapping[str, str]) -> Column:
+    """Those of ``text`` and of its versions. A paragraph that a version leaves in its place is hashed only once."""
 
-    Returns:
-        The ``keep`` columns and ``fingerprint``, then for each version ``<name>_fingerprint``, ``near_<name>`` (the
-        :func:`likeness`) and ``<name>_changed_sections``. Null texts are empty, and each row stands alone.
-    """
-    texts = F.array(*(F.col(name).cast("string") for name in ("text", *versions.values())))
-    trees = docs.select(F.struct(*keep).alias("row"), once(F.transform(texts, merkle_tree)).alias("trees"))
-    own = F.col("trees")[0]
+    def paragraphs_of_all(lines: Column) -> Column:
+        def of_version(own: Column, name: str) -> Column:
+            def reused(line: Column, at: Column) -> Column:
+                return F.when(line == F.get(lines, at), F.get(own, at)).otherwise(_paragraph(line))
+
+            return F.transform(F.split(whole_text(name), "\n"), reused)
+
+        hashed = F.transform(lines, _paragraph)
+        return bind(hashed, lambda own: F.array(own, *(of_version(own, name) for name in versions.values())))
+
+    return F.transform(F.transform(bind(F.split(whole_text(), "\n"), paragraphs_of_all), _tree), sketch)
+
+
+def _comparisons(sketched: DataFrame, others: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
+    own = F.col("sketches")[0]
     results = {"fingerprint": own["root"]}
-    for position, name in enumerate(versions, start=1):
-        other = F.col("trees")[position]
+    for name, other in others.items():
         results[f"{name}_fingerprint"] = other["root"]
         results[f"near_{name}"] = likeness(own, other)
         results[f"{name}_changed_sections"] = changed_sections(own, other)
     kept = [F.col("row")[name].alias(name) for name in keep if name.lower() not in results]
-    return trees.select(*kept, *(value.alias(name) for name, value in results.items()))
+    return sketched.select(*kept, *(value.alias(name) for name, value in results.items()))
+
+
+def _by_name(versions: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.col("sketches")[position] for position, name in enumerate(versions, start=1)}
+
+
+def compare_versions(docs: DataFrame, versions: Mapping[str, str], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Compare each row's ``text`` with other texts of the same row, given as version name to column.
+
+    Returns:
+        The ``keep`` columns and ``fingerprint``, then for each version ``<name>_fingerprint``, ``near_<name>`` (the
+        :func:`likeness`) and ``<name>_changed_sections``. Null texts are empty, and each row stands alone.
+    """
+    sketched = docs.select(F.struct(*map(column, keep)).alias("row"), once(_sketches(versions)).alias("sketches"))
+    return _comparisons(sketched, _by_name(versions), keep)
+
+
+def compare_neighbours(ring: DataFrame, versions: Mapping[str, str], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """As :func:`compare_versions` for rows of :func:`ring.in_ring`, with the next document as the version ``next``.
+
+    Each document's tree is built once, and its sketch handed on to its neighbour. No further shuffle is needed.
+    """
+    sketched = ring.select(*RING, F.struct(*map(column, keep)).alias("row"), _sketches(versions).alias("sketches"))
+    paired = own_rows(sketched.withColumn("next", of_next(F.col("sketches")[0])))
+    return _comparisons(paired, {**_by_name(versions), "next": F.col("next")}, keep)
 
 
 def _unmatched(nodes: DataFrame) -> DataFrame:
@@ -170,7 +212,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         A row per paragraph that one side has and the other side's changed sections lack: ``doc_id``, ``added`` (false
         if it was removed), and its ``section``, ``paragraph`` (both from 0, on its own side) and ``n_chars``.
         Paragraphs that only moved are not edits. A document that one side lacks, or that has no id, is listed whole;
-        repeated rows are listed once.
+        repeated rows are listed once, and empty tables have no edits.
     """
     sides = [
         side.select("doc_id", F.lit(added).alias("added"), F.col("tree.root").alias("hash"), "tree.sections")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.llm.documents import read_documents, read_labels, stored, whole_text
-from tractwise.llm.fingerprints import fingerprint_documents
+from tractwise.llm.fingerprints import compare_neighbours, fingerprint_documents
 from tractwise.llm.jaccard import Similarity, near_duplicates
 from tractwise.llm.licenses import scan_licenses
 from tractwise.llm.mixing import plan_mix
@@ -65,6 +65,15 @@ def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
     return fingerprint_documents(read_documents(spark, input_dir))
 
 
+def edit_report(ring: DataFrame) -> DataFrame:
+    """Say how near each text of a ring is to its ``edited`` version and to the next text, with the edit's checksum."""
+    described = {"n_chars": F.length("text").cast("bigint"), "edited_sha256": F.sha2(whole_text("edited"), 256)}
+    compared = compare_neighbours(ring.withColumns(described), {"edited": "edited"}, ["doc_id", *described])
+    return compared.select(
+        "doc_id", *described, "fingerprint", "edited_fingerprint", "near_edited", "near_next", "edited_changed_sections"
+    )
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Plan a mix of one and a half times the corpus, in which the sources weigh 3, 1 and 2 in turn."""
     plan = plan_mix(read_documents(spark, input_dir), SOURCE_WEIGHTS, MIX_BUDGET)
