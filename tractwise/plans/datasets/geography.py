@@ -98,26 +98,36 @@ def _empty_in_all_sections(tables: TableSet, columns: Mapping[str, str]) -> dict
     return _empty_columns(tables.of_places(holders).inner_join(NAMED_PLACE_YEAR, columns), columns)
 
 
-def sections_with_neighborhoods(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The sections of the income atlas joined to their city's geography. Only the cities' lines are pivoted.
+def _measured(df: DataFrame) -> tuple[DataFrame, bool]:
+    stored = materialize(df)
+    return stored, is_small(stored)
+
+
+def _city_sections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The atlas's sections in the cities that have a portal. Only their lines are pivoted.
 
     There is a column for every indicator that has a figure in any section of the atlas. The rest of the country is
     consulted only about those that have none in the cities. Names of other levels never become columns.
     """
 
-    def atlas() -> tuple[TableSet, dict[str, str]]:
+    def layout() -> tuple[TableSet, dict[str, str]]:
         lines = usable_lines(read_table(spark, input_dir, "atlas_rows"))
-        tables = TableSet(lines, "province_code", DIMENSIONS, name_lines, [F.bool_or(is_section()).alias("wanted")])
-        return tables, column_names(tables.names(F.col("wanted")), _DESCRIPTIVE)
-
-    def cities() -> tuple[DataFrame, bool]:
-        stored = materialize(read_geography(spark, input_dir))
-        return stored, is_small(stored)
+        may_be_filled = F.bool_or(is_section() & F.col("total").rlike("[0-9]")).alias("may_be_filled")
+        tables = TableSet(lines, "province_code", DIMENSIONS, name_lines, [may_be_filled])
+        return tables, column_names(tables.names(F.col("owns") & F.col("may_be_filled")), _DESCRIPTIVE)
 
-    (tables, columns), (geography, small) = concurrently(spark, [atlas, cities])
-    wide = materialize(tables.of_places(geography.select(*PLACE), small).inner_join(NAMED_PLACE_YEAR, columns))
+    portals = read_table(spark, input_dir, "catalog_docs").select("municipality_code").distinct()
+    (tables, columns), cities = concurrently(spark, [layout, lambda: _measured(portals)])
+    wide = materialize(tables.of_places(*cities).inner_join(NAMED_PLACE_YEAR, columns).filter(is_section()))
     empty = _empty_in_all_sections(tables, _empty_columns(wide, columns))
-    sections = wide.select(F.lit(COUNTRY_CODE).alias("country_code"), "*").drop(*empty.values())
+    return wide.select(F.lit(COUNTRY_CODE).alias("country_code"), "*").drop(*empty.values())
+
+
+def sections_with_neighborhoods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The sections of the income atlas, with all their indicator columns, joined to their city's geography."""
+    sections, (geography, small) = concurrently(
+        spark, [lambda: _city_sections(spark, input_dir), lambda: _measured(read_geography(spark, input_dir))]
+    )
     return attach_neighborhoods(sections, geography, measured_small=small)
 
 
