@@ -4,9 +4,10 @@ Moderators confirm toxic texts, but seldom confirm harmless ones. The classifier
 examples and from the corpus as it is. The loss on harmless texts is estimated as the loss on the corpus less the toxic
 texts' share of it, and is kept from turning negative, which is how an overfitted model would show.
 
-Every term of the sampled texts takes part in the fit. Weights are never negative and their sum is penalised, so most
-are best left at zero. Spark takes the risk's gradient for all terms, the weights that it pulls up are fitted in one
-process, and the two steps alternate until no other weight would rise.
+The risk covers every distinct text, and Spark sums it: only weights and their gradients pass through the driver.
+Weights are never negative and their sum is penalised, so most are best left at zero. One pass over the corpus finds the
+terms whose weights the risk pulls up, a second stores the texts as those terms alone, and the weights are fitted in
+some tens of passes over that small table. This repeats until no further term is worth adding.
 
 A text is as toxic as its worst passage, in fitting as in scoring, so harmless pages around an outburst do not hide it.
 """
@@ -14,32 +15,38 @@ A text is as toxic as its worst passage, in fitting as in scoring, so harmless p
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.llm.blocks import Texts, cell_of, list_array, map_texts, mix, offsets_of, owners_of, ranges
-from tractwise.llm.documents import stored, text_digest, whole_text
-from tractwise.llm.training import descend, sigmoid
-
-_IN_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
-_TERM_BITS = 22
-_STEM_BYTES = 6
-# A term has strength 1 if it occurs once in a full passage. Strength grows with the root of the frequency.
-_PASSAGE_WORDS = 300
-_PASSAGE_STEP = _PASSAGE_WORDS // 2
-_PASSAGES_SCHEMA = "sizes array<int>, terms array<int>, strengths array<float>"
-_EXAMPLE_COLUMNS = ["digest", "positive", "unlabelled"]
-_EXAMPLES_AT_ONCE = 1_000
-# A weight that its penalty holds at zero is looked at again after so many steps.
-_RESTING_STEPS = 20
+from tractwise.llm.blocks import Texts, map_texts, text_blocks
+from tractwise.llm.documents import stored, stored_result, text_digest, whole_text
+from tractwise.llm.passages import TERMS, Passages
+from tractwise.llm.passes import Passes
+from tractwise.llm.training import minimise_non_negative, sigmoid
+from tractwise.runtime import broadcast_if_small, scratch_scope
+
+# The correction turns its sign gradually, over this share of the prior, so that the risk has a gradient everywhere.
+_CORRECTION_WIDTH = 0.1
+# A term is fitted once its pull exceeds its penalty by so many standard deviations of what chance would give. That
+# keeps common words out of the examples. Rare terms cost little there, so a small deviation is not held against them.
+_SIGNIFICANCE, _FREE_DEVIATION = 3, 1.5
+# Once chosen, a term bears only this share of its penalty (Meinshausen, "Relaxed Lasso", 2007).
+_RELAXATION = 0.25
+# If a text's copies are confirmed at less than this share of the rate for toxic texts, those confirmations are slips.
+_LEAST_CREDIBLE_RATE = 0.25
+# So many terms are added per pass. Any others wait for the next.
+_TERMS_AT_ONCE = 20_000
+# A new weight starts here. At zero all of a text's passages would tie for the worst.
+_FIRST_WEIGHT = 1e-3
+# The shares of the risk that further steps, and further terms, must gain for the fit to go on.
+_STEP_TOLERANCE, _TERM_TOLERANCE = 0.005, 0.02
 
 
 @dataclass(frozen=True)
@@ -51,197 +58,200 @@ class ToxicityModel:
     bias: float
 
 
-@dataclass(frozen=True)
-class _Passages:
-    """The terms of several texts. Text ``i`` has the passages ``offsets[i]`` up to ``offsets[i + 1]``.
+class _Corpus(NamedTuple):
+    """The share of toxic texts, and the numbers of distinct texts that are confirmed and that there are in all."""
 
-    ``terms`` and ``strengths`` list the passages end to end, with ``sizes[j]`` entries for passage ``j``.
-    """
+    prior: float
+    positives: int
+    texts: int
 
-    offsets: np.ndarray
-    sizes: np.ndarray
-    terms: np.ndarray
-    strengths: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> _Passages:
-        sizes, terms, strengths = (batch[name].flatten().to_numpy() for name in ("sizes", "terms", "strengths"))
-        return cls(offsets_of(batch["sizes"].value_lengths().to_numpy()), sizes, terms, strengths)
-
-    def columns(self) -> dict[str, pa.Array]:
-        edges = offsets_of(self.sizes)
-        return {
-            "sizes": list_array(self.offsets, self.sizes.astype(np.int32)),
-            "terms": list_array(edges[self.offsets], self.terms.astype(np.int32)),
-            "strengths": list_array(edges[self.offsets], self.strengths.astype(np.float32)),
-        }
-
-    def where(self, wanted: np.ndarray) -> _Passages:
-        kept = np.flatnonzero(wanted)
-        sizes = np.diff(np.searchsorted(kept, offsets_of(self.sizes)))
-        return _Passages(self.offsets, sizes, self.terms[kept], self.strengths[kept])
-
-    def among(self, chosen: np.ndarray) -> _Passages:
-        """With the ``chosen`` terms only, each given by its position in that list."""
-        found = self.where(np.isin(self.terms, chosen, kind="table"))
-        return _Passages(self.offsets, found.sizes, np.searchsorted(chosen, found.terms), found.strengths)
-
-    def highest(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The highest weighted sum among each text's passages, and each passage's share in it. Ties share equally."""
-        sums, filled = np.zeros(len(self.sizes)), np.flatnonzero(self.sizes)
-        sums[filled] = np.add.reduceat(weights.take(self.terms) * self.strengths, offsets_of(self.sizes)[filled])
-        texts, highest = owners_of(self.offsets), np.maximum.reduceat(sums, self.offsets[:-1])
-        reached = sums == highest[texts]
-        return highest, reached / np.bincount(texts, reached)[texts]
-
-    def gradients(self, slopes: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """What each of ``terms`` adds to its weight's gradient, given the texts' slopes and the passages' shares."""
-        return np.repeat(np.repeat(slopes, np.diff(self.offsets)) * shares, self.sizes) * self.strengths
-
-
-def _passages(texts: Texts) -> _Passages:
-    """The distinct lower-cased words, and stems of longer words, of passages that overlap by half.
-
-    A text's last passage ends at its last word and reaches back as far as the others. A short text is one passage.
-    """
-    pieces = (texts.content[start:stop] for start, stop in zip(texts.bounds, texts.bounds[1:]))
-    texts = Texts.of(pa.array([piece.decode(errors="replace").lower() for piece in pieces], pa.string()))
-    words = texts.runs(_IN_WORD)
-    lengths = np.diff(words.offsets)
-    spans = np.minimum(lengths, _PASSAGE_WORDS)
-    per_text = 1 + -(-(lengths - spans) // _PASSAGE_STEP)
-    offsets = offsets_of(per_text)
-    text_of = owners_of(offsets)
-    firsts = words.offsets[text_of] + np.minimum(_PASSAGE_STEP * ranges(0, per_text), (lengths - spans)[text_of])
-    sizes = spans[text_of]
-    members, owners = ranges(firsts, sizes), owners_of(offsets_of(sizes))
-
-    wholes = texts.hashes(words.starts, words.stops)
-    stems = mix(texts.hashes(words.starts, np.minimum(words.starts + _STEM_BYTES, words.stops)))
-    stemmed = (words.stops - words.starts >= _STEM_BYTES)[members]
-    terms = cell_of(np.concatenate([wholes[members], stems[members[stemmed]]]), _TERM_BITS)
-    pairs, counts = np.unique(np.concatenate([owners, owners[stemmed]]) << _TERM_BITS | terms, return_counts=True)
-    owners = pairs >> _TERM_BITS
-    strengths = np.sqrt(counts * _PASSAGE_WORDS / sizes[owners])
-    return _Passages(offsets, np.bincount(owners, minlength=len(sizes)), pairs & ((1 << _TERM_BITS) - 1), strengths)
-
-
-def risk_gradient(logits: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    @property
+    def neutral_bias(self) -> float:
+        return float(np.log(self.prior / (1 - self.prior)))
+
+    @property
+    def one_text(self) -> float:
+        """The weight of one confirmed text in the risk, which is the unit of all sums and penalties."""
+        return self.prior / self.positives
+
+    def weights_of(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return batch["positive"].to_numpy() / self.positives, batch["unlabelled"].to_numpy() / self.texts
+
+
+class _Fit(NamedTuple):
+    model: ToxicityModel
+    risk: float
+    correction: float
+
+
+def _correction(harmless_loss: np.ndarray, prior: float) -> np.ndarray:
+    return np.tanh(harmless_loss / (_CORRECTION_WIDTH * prior))
+
+
+def risk_gradient(
+    logits: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float, correction: float | None = None
+) -> np.ndarray:
     """The direction, per example's logit, in which the non-negative risk under the logistic loss grows.
 
     ``positive`` and ``unlabelled`` weigh the examples of the two samples, and each sums to 1. While the estimated loss
-    on harmless texts is negative it counts with the opposite sign, so that descent leads it back to zero.
+    on harmless texts is negative it counts with the opposite sign, so that descent leads it back to zero. For a part
+    of the examples, that ``correction`` must be given.
     """
-    harmless = unlabelled - prior * positive
-    scores = sigmoid(logits)
-    correction = 1 if harmless @ np.logaddexp(0, logits) >= 0 else -1
+    harmless, scores = unlabelled - prior * positive, sigmoid(logits)
+    if correction is None:
+        correction = _correction(harmless @ np.logaddexp(0, logits), prior)
     return prior * positive * (scores - 1) + correction * harmless * scores
 
 
-def _pulls(examples: DataFrame, model: ToxicityModel, digests: pa.Array, slopes: np.ndarray) -> DataFrame:
-    """For every ``term``, the ``pull``: how fast the risk falls as its weight rises, given each example's slope."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gradient = np.zeros(1 << _TERM_BITS)
-        for batch in batches:
-            passages, own = _Passages.of(batch), pc.index_in(batch["digest"], digests).to_numpy()
-            _, shares = passages.among(model.terms).highest(model.weights)
-            np.add.at(gradient, passages.terms, passages.gradients(slopes[own], shares))
-        seen = np.flatnonzero(gradient)
-        yield pa.record_batch({"term": seen, "pull": -gradient[seen]})
-
-    by_task = examples.mapInArrow(add_up, "term bigint, pull double")
-    return stored(by_task.groupBy("term").agg(F.sum("pull").alias("pull")))
-
-
-def _collect_passages(examples: DataFrame, terms: np.ndarray) -> pa.ChunkedArray:
-    """Where the given terms occur in the examples, in compressed blocks and in the order of the digests."""
-
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"digest": batch["digest"], **_Passages.of(batch).among(terms).columns()})
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _EXAMPLES_AT_ONCE):
-                sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-                with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
-                    stream.write_batch(batch.slice(first, _EXAMPLES_AT_ONCE))
-                yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
-
-    narrowed = stored(examples.mapInArrow(narrow, f"digest string, {_PASSAGES_SCHEMA}"))
-    return narrowed.orderBy("digest").mapInArrow(compress, "block binary").toArrow()["block"]
-
-
-def _opened(blocks: pa.ChunkedArray) -> Iterator[_Passages]:
-    for block in blocks:
-        yield _Passages.of(pa.ipc.open_stream(block.as_buffer()).read_next_batch())
-
-
-def _minimise_risk(examples: DataFrame, prior: float, decay: float, sparsity: float) -> ToxicityModel:
-    neutral = float(np.log(prior / (1 - prior)))
-    model = ToxicityModel(np.empty(0, np.int64), np.zeros(0), neutral)
-    marks = examples.select(_EXAMPLE_COLUMNS).toArrow().sort_by("digest")
-    positive, unlabelled = (marks[name].to_numpy().astype(float) for name in ("positive", "unlabelled"))
-    if not positive.any():
-        return model
-    one_text = prior / positive.sum()
-    positive, unlabelled = positive / positive.sum(), unlabelled / unlabelled.sum()
-    mean_slopes = risk_gradient(np.full(len(marks), neutral), positive, unlabelled, prior)
-
-    def refit(start: ToxicityModel, terms: np.ndarray) -> ToxicityModel:
-        blocks = _collect_passages(examples, terms)
-        cuts = np.cumsum([len(block.offsets) - 1 for block in _opened(blocks)])
-        weights, bias = np.zeros(len(terms)), np.array(start.bias)
-        weights[np.searchsorted(terms, start.terms)] = start.weights
-        steps, moving = count(), []
-
-        def by_weight(shared: Iterable[tuple[_Passages, np.ndarray]], slopes: np.ndarray) -> np.ndarray:
-            gradient = one_text * (decay * weights + sparsity)
-            for (block, own_shares), own_slopes in zip(shared, np.split(slopes, cuts)):
-                np.add.at(gradient, block.terms, block.gradients(own_slopes, own_shares))
-            return gradient
-
-        def gradients() -> tuple[np.ndarray, float]:
-            # Terms are signs of toxicity, so a text without any is at most as likely to be toxic as the average one.
-            np.maximum(weights, 0, out=weights)
-            np.minimum(bias, neutral, out=bias)
-            if next(steps) % _RESTING_STEPS == 0:
-                shared = ((block, block.highest(weights)[1]) for block in _opened(blocks))
-                awake = (by_weight(shared, mean_slopes) < 0) | (weights > 0)
-                moving.clear()
-                moving.extend(block.where(awake.take(block.terms)) for block in _opened(blocks))
-            sums, shares = zip(*(block.highest(weights) for block in moving))
-            slopes = risk_gradient(bias + np.concatenate(sums), positive, unlabelled, prior)
-            # Near the minimum the correction comes and goes, so only a running mean tells where the risk slopes.
-            mean_slopes[:] += 0.05 * (slopes - mean_slopes)
-            return by_weight(zip(moving, shares), slopes), slopes.sum()
-
-        descend([weights, bias], gradients, steps=600, rate=0.2)
-        return ToxicityModel(terms[weights > 0], weights[weights > 0], min(float(bias), neutral))
-
-    terms, digests, cost = model.terms, marks["digest"].combine_chunks(), float(one_text * sparsity)
-    while True:
-        # Terms that nearly outweigh their penalty are fitted along with those that do, which saves passes.
-        pulled = _pulls(examples, model, digests, mean_slopes).filter(F.col("pull") > cost / 2).toArrow()
-        candidates = pulled["term"].to_numpy()
-        if np.isin(candidates[pulled["pull"].to_numpy() > cost], terms).all():
-            return model
-        terms = np.union1d(terms, candidates)
-        model = refit(model, terms)
-
-
-def _sample_texts(docs: DataFrame, confirmed: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
-    """A row per sampled text, however many copies it has: ``digest``, ``text``, ``positive`` and ``unlabelled``."""
-    texts = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text"))
-    digests = stored(texts.drop("text"))
-
-    def drawn(rows: DataFrame, limit: int, name: str) -> DataFrame:
-        return rows.select("digest").distinct().orderBy("digest").limit(limit).withColumn(name, F.lit(1))
-
-    positives = drawn(digests.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_positives, "positive")
-    sample = stored(positives.join(drawn(digests, max_unlabelled, "unlabelled"), "digest", "full").fillna(0))
-    return texts.drop("doc_id").join(F.broadcast(sample), "digest").dropDuplicates(["digest"])
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    """Rounded so that sums are exact, which makes the fit the same however the rows are partitioned."""
+    return np.round(values * 2.0**20) / 2.0**20
+
+
+def _risk_parts(corpus: _Corpus, points: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """At each point, for the loss on toxic and on harmless texts: its gradient, followed by its value.
+
+    A point is the weights, followed by how far the bias lies below the neutral one.
+    """
+    passages, (positive, unlabelled) = Passages.unpacked(batch["entries"]), corpus.weights_of(batch)
+    parts = np.zeros((len(points), 2, points.shape[1] + 1))
+    for point, own in zip(points, parts):
+        highest, is_worst = passages.worst(point)
+        texts, terms, strengths = passages.of_first(is_worst)
+        logits = corpus.neutral_bias - point[-1] + highest
+        toxic, both = (risk_gradient(logits, positive, unlabelled, corpus.prior, correction) for correction in (0, 1))
+        toxic_loss = corpus.prior * positive * np.logaddexp(0, -logits)
+        harmless_loss = (unlabelled - corpus.prior * positive) * np.logaddexp(0, logits)
+        for part, (slopes, losses) in zip(own, np.array([[toxic, toxic_loss], [both - toxic, harmless_loss]])):
+            part[:-2] = np.bincount(terms, _on_grid(slopes[texts] * strengths / corpus.one_text), len(point) - 1)
+            part[-2:] = _on_grid(np.array([-slopes, losses]) / corpus.one_text).sum(axis=1)
+    return parts
+
+
+def _confirmed_squares(count: int, batch: pa.RecordBatch) -> np.ndarray:
+    """Each term's squared strength summed over the confirmed texts, with which the risk's curvature grows."""
+    passages = Passages.unpacked(batch["entries"])
+    texts, terms, strengths = passages.strongest(np.ones(passages.offsets[-1], bool))
+    return np.bincount(terms, batch["positive"].to_numpy()[texts] * strengths**2, count)
+
+
+def _fit_weights(
+    texts: DataFrame, corpus: _Corpus, penalties: Mapping[int, float], decay: float, last: ToxicityModel
+) -> _Fit:
+    """Fit the terms that have ``penalties``. Texts that look alike in those terms are one weighted example."""
+    terms = np.array(sorted(penalties))
+    costs = _RELAXATION * np.array([penalties[term] for term in terms])
+
+    def narrow(block: Texts) -> dict[str, pa.Array]:
+        return {"entries": Passages.of(block, terms).packed()}
+
+    narrowed = map_texts(texts, narrow, "entries binary", ["positive", "unlabelled"]).groupBy("entries")
+    examples = Passes(stored(narrowed.agg(*(F.sum(name).alias(name) for name in ("positive", "unlabelled")))))
+
+    def evaluate(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        parts = examples.sum(partial(_risk_parts, corpus, points), (len(points), 2, len(terms) + 2))
+        (toxic, harmless), weights = parts.swapaxes(0, 1), points[:, :-1]
+        width, corrections = _CORRECTION_WIDTH * corpus.positives, _correction(harmless[:, -1], corpus.positives)
+        corrected = width * np.logaddexp(harmless[:, -1] / width, -harmless[:, -1] / width)
+        gradients = toxic[:, :-1] + corrections[:, None] * harmless[:, :-1]
+        gradients[:, :-1] += costs + decay * weights
+        return toxic[:, -1] + corrected + ((costs + decay / 2 * weights) * weights).sum(axis=1), gradients, corrections
+
+    # Terms are signs of toxicity, so a text without any is at most as likely to be toxic as the average one.
+    start = np.append(np.full(len(terms), _FIRST_WEIGHT), corpus.neutral_bias - last.bias)
+    start[np.searchsorted(terms, last.terms)] = last.weights
+    curvatures = np.append(examples.sum(partial(_confirmed_squares, len(terms)), len(terms)), corpus.positives)
+    best = minimise_non_negative(lambda points: evaluate(points)[:2], start, 1 / (1 + curvatures), _STEP_TOLERANCE)
+    (risk,), _, (correction,) = evaluate(best[None])
+    used = np.flatnonzero(best[:-1])
+    return _Fit(ToxicityModel(terms[used], best[used], float(corpus.neutral_bias - best[-1])), risk, correction)
+
+
+def _sum_pulls(corpus: _Corpus, fit: _Fit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pulls, variances = np.zeros((2, TERMS))
+    vouched, weights = np.zeros((2, TERMS), np.float32)
+    weights[fit.model.terms] = fit.model.weights
+    for block, texts in text_blocks(batches):
+        passages = Passages.of(texts)
+        highest, is_worst = passages.worst(weights)
+        owners, terms, strengths = passages.strongest(is_worst)
+        logits, (positive, unlabelled) = fit.model.bias + highest, corpus.weights_of(block)
+        slopes = risk_gradient(logits, positive, unlabelled, corpus.prior, max(fit.correction, 0))
+        np.add.at(pulls, terms, (-slopes / corpus.one_text)[owners] * strengths)
+        np.add.at(variances, terms, (unlabelled * sigmoid(logits) / corpus.one_text)[owners] * strengths**2)
+        if (missed := block["confirmations"].to_numpy() * (logits < 0)).any():
+            np.maximum.at(vouched, terms, missed.astype(np.float32)[owners])
+    seen = np.flatnonzero((pulls != 0) | (variances != 0))
+    yield pa.record_batch({"term": seen, "pull": pulls[seen], "variance": variances[seen], "vouched": vouched[seen]})
+
+
+def _new_terms(
+    texts: DataFrame, corpus: _Corpus, fit: _Fit, penalties: Mapping[int, float], sparsity: float
+) -> list[dict[int, float]]:
+    """The terms that the risk pulls up, with their penalties: under the usual one, and under the lowered one.
+
+    The usual penalty asks for several confirmations, so that a moderator's slip is not learnt. A text that the model
+    misses although many of its copies are confirmed is no slip, and its terms' penalty is shared among those copies.
+    """
+    sums = texts.mapInArrow(partial(_sum_pulls, corpus, fit), "term long, pull double, variance double, vouched float")
+    excess = F.sum("pull") - _SIGNIFICANCE * F.greatest(F.sqrt(F.abs(F.sum("variance"))) - _FREE_DEVIATION, F.lit(0))
+    lowered = sparsity / F.greatest(F.max("vouched"), F.lit(1))
+    pulls = sums.groupBy("term").agg(excess.alias("excess"), lowered.alias("lowered"), F.lit(sparsity).alias("usual"))
+    pulls = stored(pulls.filter(F.col("excess") > F.col("lowered")))
+
+    def pulled_up(penalty: str) -> dict[int, float]:
+        found = pulls.filter(F.col("excess") > F.col(penalty)).orderBy(F.desc("excess"), "term").select("term", penalty)
+        strongest = found.take(len(penalties) + _TERMS_AT_ONCE)
+        return {term: cost for term, cost in strongest if cost < penalties.get(term, np.inf)}
+
+    return [pulled_up("usual"), pulled_up("lowered")]
+
+
+def _minimise_risk(texts: DataFrame, corpus: _Corpus, decay: float, sparsity: float) -> ToxicityModel:
+    fit = _Fit(ToxicityModel(np.zeros(0, np.int64), np.zeros(0), corpus.neutral_bias), np.inf, 1.0)
+    penalties, gaining = {}, True
+    while corpus.positives:
+        with scratch_scope(texts.sparkSession):
+            usual, lowered = _new_terms(texts, corpus, fit, penalties, sparsity)
+            added = usual if usual and gaining else {term: cost for term, cost in lowered.items() if cost < sparsity}
+            if not added:
+                break
+            penalties |= added
+            before, fit = fit, _fit_weights(texts, corpus, penalties, decay, fit.model)
+            gaining = fit.risk < (1 - _TERM_TOLERANCE) * before.risk
+    return fit.model
+
+
+def _marked_texts(docs: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Each ``text`` that has several ``copies`` or any ``confirmations``, once."""
+    rows = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text"))
+    marks = confirmed.select("doc_id", F.lit(1).alias("confirmed")).distinct()
+    # Rows without an id are joined under made-up ones, which keeps them out of a single task.
+    ids = rows.groupBy("doc_id", "digest").count().withColumn("key", F.coalesce("doc_id", F.xxhash64("digest")))
+    joined = ids.join(marks.withColumnRenamed("doc_id", "key"), "key", "left")
+    confirmations = F.count_if(F.isnotnull("confirmed") & F.isnotnull("doc_id")).alias("confirmations")
+    texts = joined.groupBy("digest").agg(F.sum("count").alias("copies"), confirmations)
+    marked = stored(texts.filter((F.col("copies") > 1) | (F.col("confirmations") > 0)))
+    distinct = rows.groupBy("digest").agg(F.first("text").alias("text"))
+    return distinct.join(broadcast_if_small(marked.select("digest")), "digest", "left_semi").join(marked, "digest")
+
+
+def _weighted_texts(docs: DataFrame, confirmed: DataFrame, prior: float) -> tuple[DataFrame, _Corpus]:
+    """Rows whose ``positive`` and ``unlabelled`` weights add up to 1 per distinct text, with its ``confirmations``.
+
+    Every row counts once where it lies, and a further row takes back a text's repeats. No pass then needs a join.
+    """
+    marked = stored_result(docs.sparkSession, partial(_marked_texts, docs, confirmed))
+    confirmations, repeats = F.col("confirmations"), F.col("copies") - 1
+    claimed, repeated = marked.agg(F.count_if(confirmations > 0), F.zeroifnull(F.sum(repeats))).first()
+    distinct = docs.count() - repeated
+    usual_rate = claimed / max(prior * distinct, claimed, 1)
+    credible = F.when(confirmations >= _LEAST_CREDIBLE_RATE * usual_rate * F.col("copies"), confirmations).otherwise(0)
+
+    rows = docs.select(whole_text(), *(F.lit(weight).cast("bigint") for weight in (0, 1, 0)))
+    marks = marked.select("text", F.least(credible, F.lit(1)), -repeats, credible)
+    texts = rows.union(marks).toDF("text", "positive", "unlabelled", "confirmations")
+    return texts, _Corpus(prior, marked.filter(credible > 0).count(), distinct)
 
 
 def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
@@ -251,38 +261,29 @@ def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    confirmed: DataFrame,
-    prior: float,
-    max_positives: int = 10_000,
-    max_unlabelled: int = 40_000,
-    decay: float = 0.02,
-    sparsity: float = 3.0,
+    docs: DataFrame, confirmed: DataFrame, prior: float, decay: float = 0.5, sparsity: float = 3.0
 ) -> ToxicityModel:
     """Learn what the ``confirmed`` toxic documents have in common that the corpus ``docs`` as a whole has not.
 
     Args:
-        docs: The corpus. Only texts are features, and the copies of a text count as one.
-        confirmed: The ``doc_id`` of documents known to be toxic. Null, repeated and unknown ids do no harm.
+        docs: The corpus, all of which is used. Only texts are features, and the copies of a text count as one.
+        confirmed: The ``doc_id`` of a random part of the toxic documents. Null, repeated and unknown ids do no harm. A
+            much-copied text of which hardly any copy is among them counts as unlabelled.
         prior: The share of the corpus's distinct texts that is believed to be toxic.
-        max_positives: The most confirmed texts to fit on.
-        max_unlabelled: The most texts of the corpus to fit on.
-        decay: The weight of the squared weights, against the loss of one confirmed document.
-        sparsity: The weight of the sum of the weights, against the same loss.
+        decay: The weight of the squared weights, against the loss of one confirmed text.
+        sparsity: The weight of the sum of the weights, against the same loss: the confirmations that a term needs.
 
     Without a confirmed text, or any term that sets them apart, the model scores all texts alike, and a warning says so.
     """
-    prior = min(max(prior, 1e-6), 1 - 1e-6)
-    sample = _sample_texts(docs, confirmed, max_positives, max_unlabelled)
-    examples = stored(map_texts(sample, lambda texts: _passages(texts).columns(), _PASSAGES_SCHEMA, _EXAMPLE_COLUMNS))
-    model = _minimise_risk(examples, prior, decay, sparsity)
+    with scratch_scope(docs.sparkSession):
+        model = _minimise_risk(*_weighted_texts(docs, confirmed, min(max(prior, 1e-6), 1 - 1e-6)), decay, sparsity)
     if not len(model.terms):
         warnings.warn("No term sets confirmed texts apart, so all texts get the same toxicity score.", stacklevel=2)
     return model
 
 
 def _score(model: ToxicityModel, texts: Texts) -> dict[str, np.ndarray]:
-    highest, _ = _passages(texts).among(model.terms).highest(model.weights)
+    highest, _ = Passages.of(texts, model.terms).worst(model.weights)
     return {"score": sigmoid(model.bias + highest)}
 
 

@@ -1,7 +1,8 @@
-"""What the classifiers share: bounded training samples and an optimiser."""
+"""What the classifiers share: bounded training samples and optimisers."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tractwise.llm.blocks import Texts, map_texts
 
+_STEP_LENGTHS = 4.0 ** np.arange(1, -5, -1)
+_REMEMBERED_STEPS = 12
+
 
 def known_labels(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """One ``label`` per labelled ``doc_id`` of ``docs``. Values other than 0 and 1 are ignored; of both, 1 counts."""
@@ -45,3 +49,42 @@ def descend(parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence],
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             parameter -= size * mean / (np.sqrt(square) + 1e-8)
+
+
+def _quasi_newton_step(gradient: np.ndarray, scales: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
+    """The two-loop recursion of L-BFGS, among the parameters whose scale is not 0."""
+    pairs = [(move * (scales > 0), change * (scales > 0)) for move, change in history]
+    pairs = [(move, change) for move, change in pairs if move @ change > 0]
+    step, factors = -gradient, []
+    for move, change in reversed(pairs):
+        factors.append(move @ step / (move @ change))
+        step = step - factors[-1] * change
+    step = step * scales * (pairs[-1][0] @ pairs[-1][1] / (scales @ pairs[-1][1] ** 2) if pairs else 1)
+    for (move, change), factor in zip(pairs, reversed(factors)):
+        step = step + (factor - change @ step / (move @ change)) * move
+    return step
+
+
+def minimise_non_negative(
+    evaluate: Callable[[np.ndarray], tuple], start: np.ndarray, scales: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Minimise a positive function of non-negative parameters by projected L-BFGS, in few evaluations.
+
+    ``evaluate`` gives the values and gradients at several points at once, so a whole line search is one pass over the
+    data. ``scales`` are rough inverse curvatures. The search ends when three steps gain less than the share
+    ``tolerance``, or when even a short step down the gradient gains nothing.
+    """
+    (value,), (gradient,) = evaluate(start[None])
+    point, values, history, reach = start, [value], deque(maxlen=_REMEMBERED_STEPS), 1.0
+    while reach > 1e-9 and (len(values) < 4 or values[-4] - values[-1] > tolerance * values[-1]):
+        step = _quasi_newton_step(gradient, scales * ((point > 0) | (gradient < 0)), history)
+        trials = np.maximum(point + reach * np.outer(_STEP_LENGTHS, step), 0)
+        found, gradients = evaluate(trials)
+        if found[best := found.argmin()] < values[-1]:
+            history.append((trials[best] - point, gradients[best] - gradient))
+            point, gradient, reach = trials[best], gradients[best], 1.0
+            values.append(found[best])
+        else:
+            reach *= 1 if history else _STEP_LENGTHS[-1] / _STEP_LENGTHS[0]
+            history.clear()
+    return point
