@@ -1,8 +1,11 @@
 """The corpus jobs and the pipeline, on odd and empty tables and on planted cases."""
 
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -46,6 +49,32 @@ def test_every_job_answers_for_every_row(spark, tmp_path, rows, labels):
     concurrently(spark, [partial(check, job) for job in (corpus_pipeline.run, queries.packed_pieces, *ROW_BY_ROW_JOBS)])
 
 
+def test_each_stage_alone_takes_odd_rows_and_none(spark):
+    def run(stage, rows: list[tuple]) -> list:
+        docs = documents(spark, rows)
+        result = stage(spark, docs, "")
+        assert stage is corpus_pipeline.pack_sequences or result.dtypes == docs.dtypes
+        return result.collect()
+
+    runs = [partial(run, stage, rows) for rows in (ODD_ROWS, []) for _, stage in corpus_pipeline.STAGES]
+    ruled, unique, cut, mixed, packed, *of_nothing = concurrently(spark, runs)
+    ruled, unique, cut, mixed = (Counter(row[:2] for row in rows) for rows in (ruled, unique, cut, mixed))
+    given, blank = Counter(ODD_ROWS), {(None, None), (900, None), (901, "")}
+
+    assert of_nothing == [[]] * 5
+    assert ruled <= given and not blank & set(ruled) and ruled[ODD_ROWS[0]] == 1 and ruled[ODD_ROWS[6]] == 2
+    assert unique == Counter(set(given))
+    assert given - cut == Counter([(908, "x" * 70_000)]) and cut - given == Counter([(908, "x")])
+    assert given <= mixed <= given + given
+    assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+    assert [row.ids for row in packed if row.doc_id in (900, 901)] == [bytes(4)] * 2
+
+
+def test_only_packing_needs_the_tokenizer_package():
+    code = "import sys; sys.modules['tokenizers'] = None; import corpus_pipeline, tractwise.llm.__main__"
+    subprocess.run([sys.executable, "-c", code], cwd=Path(corpus_pipeline.__file__).parent, check=True)
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
     clean = [(n, f"Text{n} {prose(n, 120)} end{n}", f"source{n % 3}") for n in range(60)]
     planted = [
