@@ -37,6 +37,9 @@ _CORRECTION_WIDTH = 0.1
 # A term is fitted once its pull exceeds its penalty by so many standard deviations of what chance would give. That
 # keeps common words out of the examples. Rare terms cost little there, so a small deviation is not held against them.
 _SIGNIFICANCE, _FREE_DEVIATION = 3, 1.5
+# In a large corpus even a slight leaning is beyond chance. A term's pull therefore counts the loss on harmless texts so
+# many times, which takes nothing from a term that only toxic texts have, whatever their share.
+_CAUTION = 3
 # Once chosen, a term bears only this share of its penalty (Meinshausen, "Relaxed Lasso", 2007).
 _RELAXATION = 0.25
 # If a text's copies are confirmed at less than this share of the rate for toxic texts, those confirmations are slips.
@@ -176,7 +179,7 @@ def _sum_pulls(corpus: _Corpus, fit: _Fit, batches: Iterator[pa.RecordBatch]) ->
         highest, is_worst = passages.worst(weights)
         owners, terms, strengths = passages.strongest(is_worst)
         logits, (positive, unlabelled) = fit.model.bias + highest, corpus.weights_of(block)
-        slopes = risk_gradient(logits, positive, unlabelled, corpus.prior, max(fit.correction, 0))
+        slopes = risk_gradient(logits, positive, unlabelled, corpus.prior, _CAUTION * max(fit.correction, 0))
         np.add.at(pulls, terms, (-slopes / corpus.one_text)[owners] * strengths)
         np.add.at(variances, terms, (unlabelled * sigmoid(logits) / corpus.one_text)[owners] * strengths**2)
         if (missed := block["confirmations"].to_numpy() * (logits < 0)).any():
