@@ -10,6 +10,7 @@ cut further after each word that hashes no higher than its neighbours, so that t
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ _SECTION_END = "2"
 _CLAUSE_GAP = r" (?<=\p{Punct} )"
 # Thai, Chinese and Japanese, which are written without spaces.
 _UNSPACED = r"\u0E00-\u0E7F\u2E80-\u9FFF\uFF00-\uFFEF"
-# A word ends after white space or after any such character. An empty clause is one empty word.
-_WORD = rf"(?!\z)[^\s{_UNSPACED}]*+\S?+\s*+|\A\z"
+# A word ends after white space or after any such character. An empty clause is one empty word. The first alternative
+# only matches the usual word faster.
+_WORD = rf"\p{{Graph}}++ (?!\s)|(?!\z)[^\s{_UNSPACED}]*+\S?+\s*+|\A\z"
 # The mean length of a clause's pieces. A clause of fewer words stays whole.
 _PIECE_WORDS = 3
 _LENGTH_BITS = 24
@@ -52,30 +54,25 @@ def _clause(clause: Column) -> Column:
     return F.shiftleft(F.xxhash64(clause), _LENGTH_BITS) + F.least(F.length(clause), F.lit(_LONGEST_CLAUSE))
 
 
-def _pieces(words: Column) -> Column:
-    """The :func:`_clause` numbers of the pieces of one clause, given as its words with their trailing white space."""
+def _one_piece_per_line(clause: Column) -> Column:
+    """The clause with a line break after each word, other than the last, that hashes no higher than its neighbours."""
 
-    def stops_of(hashes: Column) -> Column:
-        def ends_piece(count: Column) -> Column:
-            lowest = F.get(hashes, count - 1) <= F.least(F.get(hashes, count - 2), F.get(hashes, count))
-            return (count == F.size(hashes)) | ((F.size(hashes) >= _PIECE_WORDS) & lowest)
+    def broken(words: Column, hashes: Column) -> Column:
+        def marked(own: Column, at: Column) -> Column:
+            lowest = (own <= F.get(hashes, at + 1)) & ((at == 0) | (own <= F.get(hashes, at - 1)))
+            return F.when(lowest, F.concat(F.get(words, at), F.lit("\n"))).otherwise(F.get(words, at))
 
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), ends_piece)
+        return F.when(F.size(words) < _PIECE_WORDS, clause).otherwise(F.array_join(F.transform(hashes, marked), ""))
 
-    def piece(first: Column, stop: Column) -> Column:
-        return F.rtrim(F.concat_ws("", F.slice(words, first + 1, stop - first)))
-
-    pieces = bind(
-        bind(F.transform(words, lambda word: F.xxhash64(word)), stops_of),
-        lambda stops: F.transform(stops, lambda stop, at: piece(F.zeroifnull(F.get(stops, at - 1)), stop)),
-    )
-    return F.transform(pieces, _clause)
+    # Unlike split, which would compile its pattern for every clause, this compiles it once.
+    found = F.regexp_extract_all(clause, F.lit(_WORD), 0)
+    return bind(found, lambda words: bind(F.transform(words, lambda word: F.xxhash64(word)), partial(broken, words)))
 
 
 def _paragraph(text: Column) -> Column:
-    # Unlike split, which would compile its pattern for every clause, this compiles it once.
-    clauses = F.transform(F.split(text, _CLAUSE_GAP), lambda clause: F.regexp_extract_all(clause, F.lit(_WORD), 0))
-    return F.struct(_leaf(text).alias("leaf"), F.flatten(F.transform(clauses, _pieces)).alias("clauses"))
+    pieces = F.split(F.array_join(F.transform(F.split(text, _CLAUSE_GAP), _one_piece_per_line), "\n"), "\n")
+    clauses = F.transform(pieces, lambda piece: _clause(F.rtrim(piece)))
+    return F.struct(_leaf(text).alias("leaf"), clauses.alias("clauses"))
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -83,8 +80,7 @@ def _sections(paragraphs: Column) -> Column:
         leaf = F.element_at(paragraphs, count)["leaf"]
         return (leaf < _SECTION_END) | (_length_of(leaf) == 0) | (count == F.size(paragraphs))
 
-    def section(first: Column, stop: Column) -> Column:
-        own = F.slice(paragraphs, first + 1, stop - first)
+    def node(first: Column, own: Column) -> Column:
         return F.struct(
             _hash("section", F.array_join(own["leaf"], ",")).alias("hash"),
             first.alias("first"),
@@ -92,6 +88,10 @@ def _sections(paragraphs: Column) -> Column:
             F.flatten(own["clauses"]).alias("clauses"),
         )
 
+    def section(first: Column, stop: Column) -> Column:
+        # A slice would copy all paragraphs for every section.
+        return bind(F.transform(F.sequence(first, stop - 1), lambda at: F.get(paragraphs, at)), partial(node, first))
+
     return bind(
         F.filter(F.sequence(F.lit(1), F.size(paragraphs)), ends_section),
         lambda stops: F.transform(stops, lambda stop, at: section(F.zeroifnull(F.get(stops, at - 1)), stop)),
