@@ -6,39 +6,19 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import BOM
 from tests.landed import write_export
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, plan_of
+from tests.support import assert_matches_sql, assert_rows, duckdb_over, plan_of, rows_per_task
 from tractwise.duckdb_sql import statement
 from tractwise.operators.joins import HOT_KEY_SETTING
 from tractwise.operators.reshape import MAX_COLUMNS
 from tractwise.plans.steps.scanning import export_header_profile, raw_census_files, raw_indicator_files
-from tractwise.runtime import BROADCAST_LIMIT_SETTING
 from tractwise.sources.scans import PART_BYTES_SETTING, scan_csv, scan_records, scan_tsv
 from tractwise.sources.text_files import FolderFiles, list_files
 
 
-@pytest.fixture
-def no_broadcasts(configure) -> None:
-    configure(BROADCAST_LIMIT_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-
-
-@pytest.fixture(params=["whole files", "broadcast headers", "joined headers"])
-def every_route(request, configure) -> None:
-    if request.param != "whole files":
-        configure(PART_BYTES_SETTING, 4)
-    if request.param == "joined headers":
-        request.getfixturevalue("no_broadcasts")
-
-
-def rows_per_task(df: DataFrame) -> list[int]:
-    return [count for _, count in df.groupBy(F.spark_partition_id()).count().collect()]
-
-
 def test_files_of_different_layouts_line_up_by_header(spark, tmp_path, every_route):
     write_export(tmp_path / "a file.tsv", "Code;Total", '008;"12.340', "", "009;")
     write_export(tmp_path / "deeper" / "b%41.tsv", f"{BOM}Total;Sex;Code\r", " 1,5 ;Mujer;010\r", "A footnote")

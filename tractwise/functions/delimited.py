@@ -1,12 +1,13 @@
-"""Splitting the text of tab- and comma-separated files."""
+"""Splitting the text of delimited files, whose separator is one ASCII character."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field runs to the next comma outside quotes; an unclosed quote takes the rest of the line with it.
-_COMMA_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 def first_line(content: Column) -> Column:
@@ -25,28 +26,55 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a line. Only comma-separated fields may stand in double quotes, with ``""`` for a quote."""
-    plain = F.split(line, separator)
-    if separator != ",":
+def has_quoting(separator: str, quoted: bool | None = None) -> bool:
+    """Whether fields may stand in double quotes. Unless ``quoted`` says so, all but tab-separated ones may."""
+    return separator != "\t" if quoted is None else quoted
+
+
+def split_fields(line: Column, separator: str, quoted: bool | None = None) -> Column:
+    """The fields of a line. Within double quotes, ``""`` stands for a quote."""
+    mark = re.escape(separator)
+    plain = F.split(line, mark)
+    if not has_quoting(separator, quoted):
         return plain
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_FIELD), 1)
+    # A field runs to the next separator outside quotes; an unclosed quote takes the rest of the line with it.
+    field = f'{mark}((?:[^"{mark}]++|"[^"]*+"?)*+)'
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(plain)
 
 
-def _outside_quotes(line: Column, separator: str) -> Column:
-    return F.regexp_replace(line, '"[^"]*+"', "") if separator == "," else line
+def _outside_quotes(line: Column) -> Column:
+    return F.regexp_replace(line, '"[^"]*+"', "")
 
 
-def field_count(line: Column, separator: str) -> Column:
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
+def field_count(line: Column, separator: str, quoted: bool | None = None) -> Column:
     """The number of fields in a line, found without splitting it."""
-    bare = _outside_quotes(line, separator)
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(separator))) + 1
+    return _occurrences(_outside_quotes(line) if has_quoting(separator, quoted) else line, separator) + 1
+
+
+def has_open_quote(line: Column, separator: str, quoted: bool | None = None) -> Column:
+    """True for a line that leaves a quote unclosed, if its fields may be quoted."""
+    return _occurrences(line, '"') % 2 == 1 if has_quoting(separator, quoted) else F.lit(False)
+
+
+def _whole_field(mark: str) -> str:
+    return f'(?:"{_QUOTED_TEXT}"|[^"{mark}]*+)'
+
+
+def opens_field(line: Column, separator: str) -> Column:
+    """True for a line that can start a record and breaks off within a quoted field."""
+    mark = re.escape(separator)
+    return line.rlike(rf'\A(?:{_whole_field(mark)}{mark})*+"{_QUOTED_TEXT}\z')
 
 
-def has_open_quote(line: Column, separator: str) -> Column:
-    """True for a comma-separated line that leaves a quote unclosed."""
-    return _outside_quotes(line, separator).contains('"') if separator == "," else F.lit(False)
+def closes_field(line: Column, separator: str) -> Column:
+    """True for a line that can go on with a quoted field and end the record."""
+    mark = re.escape(separator)
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:{mark}{_whole_field(mark)})*+\z')
 
 
 def line_fault(line: Column, separator: str, header_fields: Column) -> Column:

@@ -7,11 +7,13 @@ Spark's CSV reader lines the columns of many files up by position. Here each lin
 - A larger or compressed file is read line by line, after a first pass has found its header. These headers are broadcast
   if they measure small. Otherwise a file's lines are dealt out in parts of that size, never all to one task.
 - Files that landed whole in a table are dealt out in blocks of lines.
+- If records may span lines, the lines are numbered and stored first, and :mod:`multiline` puts the records together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,12 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import once, text_array
-from tractwise.functions.delimited import field_count, first_line, has_open_quote, split_fields, split_lines
+from tractwise.functions.delimited import first_line, has_open_quote, has_quoting, split_fields, split_lines
+from tractwise.functions.encodings import decoded
 from tractwise.functions.labels import non_empty
+from tractwise.operators.joins import join_lookup
 from tractwise.operators.reshape import MAX_COLUMNS, column_names
-from tractwise.runtime import collect_bounded, is_small, materialize
+from tractwise.runtime import collect_bounded, is_small, materialize, scratch_table
 from tractwise.sources.exports import ExportFormat
-from tractwise.sources.text_files import LandedFiles, path_list, raw_lines
+from tractwise.sources.multiline import join_quoted_lines
+from tractwise.sources.text_files import FolderFiles, LandedFiles, path_list, raw_lines
 
 # One or more paths, or a table of whole files with ``export_id`` and ``content``.
 Files = str | Sequence[str] | DataFrame
@@ -38,6 +43,43 @@ _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 _ANY_HEADERS = ExportFormat({}, allow_unknown=True)
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How delimited files are written.
+
+    Attributes:
+        separator: The ASCII character between fields, such as a tab, a comma or a semicolon.
+        quoted: Whether fields may stand in double quotes. By default all but tab-separated ones may.
+        encoding: UTF-8, or one of a byte per character, such as ``iso-8859-15``. A table's files are text already.
+        null_values: Cells that stand for a missing value, such as ``..``, besides the empty one.
+        record_lines: The most lines that a record spans, if quoted fields hold line breaks. These are read as LF. A
+            quote that stays open for longer counts as unclosed, and the lines after it are read by themselves.
+    """
+
+    separator: str
+    quoted: bool | None = None
+    encoding: str = "utf-8"
+    null_values: Sequence[str] = ()
+    record_lines: int = 1
+
+    def __post_init__(self) -> None:
+        if len(self.separator.encode()) != 1 or self.separator in '"\r\n':
+            raise ValueError("The separator must be one ASCII character, and neither a quote nor a line break.")
+        if isinstance(self.null_values, str):
+            raise ValueError("Give null_values as a list of texts.")
+        if self.record_lines < 1 or (self.record_lines > 1 and not has_quoting(self.separator, self.quoted)):
+            raise ValueError("A record has one line, or more if its fields may be quoted.")
+
+    def fields(self, line: Column) -> Column:
+        return split_fields(line, self.separator, self.quoted)
+
+    def cells(self, line: Column) -> Column:
+        """The fields of a line below the header, with every missing value as the empty text."""
+        if not self.null_values:
+            return self.fields(line)
+        return F.transform(self.fields(line), lambda field: F.when(field.isin(*self.null_values), "").otherwise(field))
+
+
 class _Source(NamedTuple):
     """A row per ``file`` with its ``header_line``, and a function that repeats such rows for each ``line``."""
 
@@ -57,16 +99,16 @@ def _joined_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
     return dealt.join(copies, ["file", "_part"])
 
 
-def _folder_sources(spark: SparkSession, paths: str | Sequence[str]) -> list[_Source]:
+def _folder_sources(spark: SparkSession, paths: str | Sequence[str], encoding: str) -> list[_Source]:
     """The small files and the others. Spark tests a file's size and name in its listing, so each is read by one."""
     part_bytes = int(spark.conf.get(PART_BYTES_SETTING, str(_DEFAULT_PART_BYTES)))
     size = F.col("_metadata.file_size")
     is_short = (size <= part_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
 
     wholes = spark.read.text(path_list(paths), wholetext=True, recursiveFileLookup=True).filter(is_short)
-    wholes = wholes.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
+    wholes = wholes.select("_metadata.file_path", decoded(F.col("value"), encoding)).toDF("file", "content")
 
-    lines = raw_lines(spark, paths, ~is_short, F.ceil(size / part_bytes).alias("_parts"))
+    lines = raw_lines(spark, paths, ~is_short, F.ceil(size / part_bytes).alias("_parts"), encoding=encoding)
     lines = lines.withColumnRenamed("_uri", "file")
     openings = lines.filter(F.col("_split") == 0).groupBy("file", "_parts")
     heads = materialize(openings.agg(first_line(F.min_by("line", "_id")).alias("header_line")))
@@ -76,25 +118,41 @@ def _folder_sources(spark: SparkSession, paths: str | Sequence[str]) -> list[_So
     ]
 
 
-def _sources(spark: SparkSession, files: Files) -> list[_Source]:
+def _multiline_source(spark: SparkSession, files: Files, dialect: Dialect) -> _Source:
+    """Its lines are whole records. A table's files get new ids, so that even two with the same stay apart."""
+    if isinstance(files, DataFrame):
+        named = files.selectExpr("string(export_id) AS file", "monotonically_increasing_id() AS export_id", "content")
+        texts = LandedFiles(materialize(named))
+    else:
+        texts = FolderFiles(spark, files, {"file": F.col("path")}, encoding=dialect.encoding)
+    line = F.when(F.col("line_no") == 1, F.col("header_line")).otherwise(F.col("line")).alias("line")
+    lines = texts.lines(texts.heads).select("export_id", "line_no", "file", line)
+    records = scratch_table(join_quoted_lines(lines, dialect.separator, dialect.record_lines))
+    heads = materialize(records.filter("line_no = 1").selectExpr("export_id", "file", "line AS header_line"))
+    return _Source(heads, partial(join_lookup, records.select("export_id", "line"), keys=["export_id"]))
+
+
+def _sources(spark: SparkSession, files: Files, dialect: Dialect) -> list[_Source]:
+    if dialect.record_lines > 1:
+        return [_multiline_source(spark, files, dialect)]
     if not isinstance(files, DataFrame):
-        return _folder_sources(spark, files)
+        return _folder_sources(spark, files, dialect.encoding)
     landed = LandedFiles(files.select("export_id", "content", F.col("export_id").cast("string").alias("file")))
     return [_Source(landed.heads, landed.lines)]
 
 
-def _find_headers(sources: Sequence[_Source], separator: str) -> list[str]:
+def _find_headers(sources: Sequence[_Source], dialect: Dialect) -> list[str]:
     """All headers, by the leftmost place at which a file has them."""
     header_lines = reduce(DataFrame.union, (source.heads.select("header_line") for source in sources))
-    headers = header_lines.select(F.posexplode(split_fields(F.col("header_line"), separator)).alias("place", "name"))
+    headers = header_lines.select(F.posexplode(dialect.fields(F.col("header_line"))).alias("place", "name"))
     leftmost = headers.filter(F.col("name") != "").groupBy("name").agg(F.min("place").alias("place"))
     too_many = "headers, which is more than a table can have; name the columns to read, or use scan_records"
     return [name for _, name in sorted(collect_bounded(leftmost.select("place", "name"), MAX_COLUMNS, too_many))]
 
 
-def _body_lines(source: _Source, separator: str, headers: Sequence[str]) -> DataFrame:
+def _body_lines(source: _Source, dialect: Dialect, headers: Sequence[str]) -> DataFrame:
     """Each line's ``file``, its ``header``, any ``problem`` with that, and the ``places`` of the wanted headers."""
-    heads = source.heads.withColumn("header", once(split_fields(F.col("header_line"), separator)))
+    heads = source.heads.withColumn("header", once(dialect.fields(F.col("header_line"))))
     places = F.transform(text_array(headers), lambda name: F.array_position("header", name).cast("int") - 1)
     lines = source.lines(heads.withColumns({"problem": _ANY_HEADERS.header_problem(F.col("header")), "places": places}))
     skipped = F.col("line").isin(F.lit(""), F.col("header_line"), F.concat(F.lit("\ufeff"), "header_line"))
@@ -103,36 +161,41 @@ def _body_lines(source: _Source, separator: str, headers: Sequence[str]) -> Data
 
 def _read(
     sources: Sequence[_Source],
-    separator: str,
+    dialect: Dialect,
     headers: Sequence[str],
     cells: Sequence[Column],
     file_column: str | None,
     broken_column: str | None,
 ) -> DataFrame:
     """Select ``cells`` from each line's ``header``, ``places`` and ``fields``. A broken line has no fields."""
-    lines = reduce(DataFrame.union, (_body_lines(source, separator, headers) for source in sources))
+    lines = reduce(DataFrame.union, (_body_lines(source, dialect, headers) for source in sources))
     line, reason = F.col("line"), F.col("reason")
-    overlong = field_count(line, separator) > F.size("header")
-    fault = F.when(has_open_quote(line, separator), "unclosed_quote").when(overlong, "too_many_fields")
+    fault = F.when(has_open_quote(line, dialect.separator, dialect.quoted), "unclosed_quote")
+    fault = fault.when(F.size("fields") > F.size("header"), "too_many_fields")
     refusal = F.raise_error(F.format_string("The line '%s' of %s cannot be read: %s.", line, "file", reason))
-    fields = F.when(F.isnull(reason), split_fields(line, separator)).otherwise(None if broken_column else refusal)
-    split = lines.withColumn("reason", F.coalesce("problem", fault)).withColumn("fields", once(fields))
+    fields = F.when(F.isnull(reason), F.col("fields")).otherwise(None if broken_column else refusal)
+    judged = lines.withColumn("fields", once(dialect.cells(line))).withColumn("reason", F.coalesce("problem", fault))
+    split = judged.withColumn("fields", once(fields))
 
     origin = [F.col("file").alias(file_column)] if file_column else []
     broken = [F.when(F.isnotnull(reason), F.struct(line, reason)).alias(broken_column)] if broken_column else []
     return split.select(*origin, *cells, *broken)
 
 
+def _as_dialect(dialect: Dialect | str) -> Dialect:
+    return Dialect(dialect) if isinstance(dialect, str) else dialect
+
+
 def scan_delimited(
     spark: SparkSession,
     files: Files,
-    separator: str,
+    dialect: Dialect | str,
     columns: Headers | None = None,
     *,
     file_column: str | None = None,
     broken_column: str | None = None,
 ) -> DataFrame:
-    """Read UTF-8 files into text columns named by header. Files may differ in their columns and order.
+    """Read files into text columns named by header. Files may differ in their columns and order.
 
     An empty cell is null, as is one that its file has no column for. Empty lines and repeats of a file's header are
     skipped. A line with fewer fields, such as a footnote, has nulls in its last columns. A line is *broken* if it has
@@ -141,7 +204,7 @@ def scan_delimited(
     Args:
         spark: The session.
         files: Paths of files or folders, or a table of whole files with ``export_id`` and ``content``.
-        separator: A tab or a comma. Only comma-separated fields may stand in double quotes.
+        dialect: How the files are written, or just their separator.
         columns: The headers to read, or a mapping from them to column names. This saves a pass over the small files.
             By default every header gets a column, up to ``MAX_COLUMNS``; :func:`scan_records` takes any number. Headers
             that differ only in case are told apart by a number.
@@ -149,12 +212,13 @@ def scan_delimited(
         broken_column: The name of a last column with the ``line`` and ``reason`` of a broken line, whose cells are
             null. Without it, a broken line fails the job.
     """
-    sources = _sources(spark, files)
+    dialect = _as_dialect(dialect)
+    sources = _sources(spark, files, dialect)
     if not isinstance(columns, Mapping):
-        headers = _find_headers(sources, separator) if columns is None else columns
+        headers = _find_headers(sources, dialect) if columns is None else columns
         columns = column_names(headers, filter(None, [file_column, broken_column]))
     cells = [F.expr(f"nullif(get(fields, places[{at}]), '')").alias(name) for at, name in enumerate(columns.values())]
-    return _read(sources, separator, list(columns), cells, file_column, broken_column)
+    return _read(sources, dialect, list(columns), cells, file_column, broken_column)
 
 
 def scan_tsv(spark: SparkSession, files: Files, columns: Headers | None = None, **options: str) -> DataFrame:
@@ -167,11 +231,14 @@ def scan_csv(spark: SparkSession, files: Files, columns: Headers | None = None,
     return scan_delimited(spark, files, ",", columns, **options)
 
 
-def scan_records(spark: SparkSession, files: Files, separator: str, broken_column: str | None = None) -> DataFrame:
+def scan_records(
+    spark: SparkSession, files: Files, dialect: Dialect | str, broken_column: str | None = None
+) -> DataFrame:
     """Read files like :func:`scan_delimited`, but give each line its ``file`` and a ``record`` of cells by header.
 
     A record has the named headers of its own file. Nothing is collected, so there may be any number of different ones.
     """
     cells = F.zip_with("header", "fields", lambda name, field: F.struct(name.alias("name"), non_empty(field)))
     record = F.map_from_entries(F.filter(cells, lambda cell: cell["name"] != "")).alias("record")
-    return _read(_sources(spark, files), separator, [], [record], "file", broken_column)
+    dialect = _as_dialect(dialect)
+    return _read(_sources(spark, files, dialect), dialect, [], [record], "file", broken_column)

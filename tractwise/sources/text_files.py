@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.columns import once
 from tractwise.functions.delimited import first_line, split_lines
+from tractwise.functions.encodings import decoded
 from tractwise.functions.labels import first_match
 from tractwise.functions.periods import wall_time_at
 from tractwise.operators.joins import join_lookup
@@ -74,7 +75,11 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def raw_lines(
-    spark: SparkSession, paths: str | Sequence[str], where: Column | str = "true", *more: Column
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    where: Column | str = "true",
+    *more: Column,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Every ``line`` below the paths, with its file's ``_uri``, its ``_split`` and an ``_id`` that counts up in it.
 
@@ -84,7 +89,7 @@ def raw_lines(
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_id"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.regexp_replace(decoded(F.col("value"), encoding), r"\r\z", "").alias("line"),
         *more,
     )
 
@@ -108,7 +113,7 @@ def _export_id() -> Column:
 
 
 class FolderFiles:
-    """UTF-8 files below one or more paths. Large files are read in splits, by many tasks.
+    """Files in one ``encoding`` below one or more paths. Large files are read in splits, by many tasks.
 
     Folders named ``table_no=<n>``, and ``edition=<n>`` or ``year=<n>``, give their files those numbers; otherwise they
     are null. A file named by digits, such as ``30824.tsv``, has them as its ``export_id``, unless another file has the
@@ -122,8 +127,9 @@ class FolderFiles:
         paths: str | Sequence[str],
         extra: Mapping[str, Column] | None = None,
         only: DataFrame | None = None,
+        encoding: str = "utf-8",
     ):
-        lines = raw_lines(spark, paths)
+        lines = raw_lines(spark, paths, encoding=encoding)
         files = _with_empty_files(list_files(spark, paths)).withColumn("export_id", _export_id())
         if only is not None:
             located = lines.select("*", _comparable_path(F.col("_uri")))
