@@ -9,6 +9,7 @@ from tractwise.duckdb_sql import statement
 from tractwise.llm.license_templates import NOTICES, Template
 from tractwise.llm.licenses import find_license_spans, scan_licenses
 from tractwise.llm.queries import license_labels
+from tractwise.runtime import BROADCAST_LIMIT_SETTING
 
 BASE = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
 PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
@@ -76,3 +77,15 @@ def test_a_template_of_one_word_is_refused(spark):
 def test_job_matches_its_statement(spark):
     labels = license_labels(spark, data_dir("sf0.01")).select(BASE)
     assert_matches_sql(labels, duckdb_over_corpus(data_dir("sf0.01")), statement("license_phrases"))
+
+
+def test_templates_beyond_one_broadcast_are_searched_in_batches(spark, configure):
+    rows = [(1, "MIT license or Apache license"), (2, "the General Public License, the MIT License"), (3, None)]
+    docs = documents(spark, rows)
+    assert "Union" not in plan_of(scan_licenses(docs))
+    configure(BROADCAST_LIMIT_SETTING, 1_000)
+    scanned = scan_licenses(docs, others=[])
+    assert "Union" in plan_of(scanned)
+    assert_rows(scanned.select(BASE), [brute_force(*row) for row in rows])
+    with pytest.raises(ValueError, match="too long for a broadcast"):
+        scan_licenses(docs)

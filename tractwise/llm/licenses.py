@@ -9,8 +9,9 @@ with enough votes is verified by the edit distance between its words and the tem
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 from tractwise.functions.columns import constant_array
 from tractwise.llm.documents import KEY, keyed
 from tractwise.llm.license_templates import BASE_PHRASES, NOTICES, TEMPLATES, Template
+from tractwise.runtime import broadcast_limit
 
 # Digits, letters and everything beyond ASCII. Java tests named classes several times faster than a list of ranges.
 _WORD = r"[\p{Alnum}\P{ASCII}]+"
 # Words per k-gram: exact phrases can be as short as two, whereas pairs from a notice would be common in any prose.
 _PHRASE_GRAM, _NOTICE_GRAM = 2, 3
+# The most that a byte of a template adds to a broadcast, since two bytes can make a word and so a row of k-gram places.
+_BROADCAST_GROWTH = 32
 
 
 def _words(text: Column) -> Column:
@@ -39,8 +43,22 @@ def _grams(df: DataFrame) -> DataFrame:
     return whole.withColumn("gram", F.xxhash64("word", *within))
 
 
-def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    rows = [{"template": number, **asdict(template)} for number, template in enumerate(templates)]
+def _batches(templates: Sequence[Template], limit: int) -> list[dict[int, Template]]:
+    """The templates by their numbers, in batches that each fit a broadcast of ``limit`` bytes."""
+    batches, room = [{}], limit
+    for number, template in enumerate(templates):
+        size = _BROADCAST_GROWTH * len(f"{template.label} {template.text}".encode())
+        if size > limit:
+            raise ValueError(f"The template of '{template.label}' alone is too long for a broadcast of {limit:,} bytes.")
+        if size > room:
+            batches.append({})
+            room = limit
+        batches[-1][number], room = template, room - size
+    return batches
+
+
+def _template_table(spark: SparkSession, templates: Mapping[int, Template]) -> DataFrame:
+    rows = [{"template": number, **asdict(template)} for number, template in templates.items()]
     constants = constant_array(rows, "struct<template: int, label: string, text: string, exact: boolean>")
     table = spark.range(0, 1, 1, 1).select(F.inline(constants)).withColumn("words", _words(F.col("text")))
     length = F.size("words")
@@ -74,7 +92,7 @@ def _diagonals(docs: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _spans(
-    docs: DataFrame, templates: Sequence[Template], max_drift: int, min_vote_share: float, min_score: float
+    docs: DataFrame, templates: Mapping[int, Template], max_drift: int, min_vote_share: float, min_score: float
 ) -> DataFrame:
     table = _template_table(docs.sparkSession, templates)
     wordings = table.withColumn("wording", F.array_join("words", " ")).drop("words")
@@ -116,7 +134,8 @@ def find_license_spans(
 
     Args:
         docs: The corpus.
-        templates: What to look for. They are broadcast, and each needs two words or more.
+        templates: What to look for, each of two words or more. They are broadcast in batches that fit
+            ``spark.tractwise.maxBroadcastBytes``, by default 2 MB of text. Each further batch reads the texts again.
         max_drift: How many words may be inserted or dropped in one place of a template that is not exact.
         min_vote_share: How many of such a template's k-grams must be found for a span to be verified.
         min_score: The least score of such a span: 1 less its edit distance to the template, per character.
@@ -125,7 +144,9 @@ def find_license_spans(
         The document's key and ``doc_id``, ``template`` (its position in the list), ``label``, ``start`` and ``stop``
         (in words, from 0), ``votes`` and ``score``.
     """
-    return _spans(keyed(docs), templates, max_drift, min_vote_share, min_score)
+    batches = _batches(templates, broadcast_limit(docs.sparkSession))
+    spans = (_spans(keyed(docs), batch, max_drift, min_vote_share, min_score) for batch in batches)
+    return reduce(DataFrame.union, spans)
 
 
 def scan_licenses(
