@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql.types import DoubleType, FloatType, LongType
 
 from tests.llm.embeddings import odd_rows, quantised_rows, vectors, write_embeddings
 from tests.support import assert_rows, data_dir, plan_of
@@ -7,7 +8,7 @@ from tractwise.llm.eigenpairs import largest_eigenpairs, minres
 from tractwise.llm.embedding_queries import whitened_embeddings
 from tractwise.llm.model_files import load_model, save_model
 from tractwise.llm.passes import Passes
-from tractwise.llm.whitening import Whitening, fit_whitening, identity_error, whiten
+from tractwise.llm.whitening import Whitening, fit_whitening, identity_error, narrowest_form, whiten
 
 SPECTRA = {
     "flat": np.linspace(1.1, 1, 300),
@@ -84,6 +85,29 @@ def test_vectors_without_variance_have_no_components(spark, tmp_path, rows):
     assert_rows(whitened_embeddings(spark, write_embeddings(spark, tmp_path, rows)), [])
 
 
+def test_entries_are_packed_in_the_smallest_exact_type():
+    assert narrowest_form(LongType(), 99_000, 101_000) == (99_000, np.uint16)
+    assert narrowest_form(LongType(), -128, 127) == (-128, np.uint8)
+    assert narrowest_form(LongType(), 0, 2**32) == narrowest_form(LongType(), 2**60, 2**60 + 1) == (0, np.float64)
+    assert narrowest_form(FloatType(), -1.0, 1.0) == (0, np.float32)
+    assert narrowest_form(DoubleType(), -1.0, 1.0) == (0, np.float64)
+
+
+@pytest.mark.parametrize(
+    "entry_type, rows",
+    [
+        ("tinyint", [[-128, 127], [127, 3], [5, -128]]),
+        ("int", [[70_000, 70_001], [70_009], [70_004, 70_002]]),
+        ("float", [[0.5, -0.25], [2.0**20, 1.0], [3.0, 2.0**19]]),
+    ],
+)
+def test_packing_changes_no_variance(spark, entry_type, rows):
+    model = fit_whitening(vectors(spark, enumerate(rows), entry_type), 1)
+    filled = np.array([[*row, 0][:2] for row in rows], float)
+    assert model.mean == pytest.approx(filled.mean(axis=0), rel=1e-14)
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(filled.T, bias=True))[-1:], rel=1e-14)
+
+
 def test_a_saved_model_whitens_other_vectors_of_any_length(spark, tmp_path):
     fitted = vectors(spark, enumerate([[1e9 + 2], [1e9 - 2], [1e9, 1.0], [1e9, -1.0]]), "double")
     save_model(spark, str(tmp_path / "model"), fit_whitening(fitted, 5))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tractwise.llm.blocks import list_array, run_starts
 from tractwise.llm.documents import shuffle_partitions, stored, stored_result
-from tractwise.llm.vectors import matrix_of, packed, unpacked, usable_integers
+from tractwise.llm.vectors import extent, matrix_of, packed, unpacked, usable_integers
 
 _BLOCKS_SCHEMA = "shard bigint, ids array<bigint>, forward binary, maxima binary"
 _HITS_SCHEMA = "query bigint, query_id bigint, vec_id bigint, score bigint"
@@ -81,8 +81,7 @@ def _score_type(largest_score: int) -> type:
 
 def _measure(rows: DataFrame) -> tuple[int, int, int]:
     """The number of vectors, their greatest length and their largest absolute entry."""
-    extremes = F.max(F.size("embedding")), F.max(F.array_max("embedding")), F.min(F.array_min("embedding"))
-    count, width, highest, lowest = rows.agg(F.count("*"), *map(F.zeroifnull, extremes)).first()
+    count, width, lowest, highest = extent(rows)
     return count, width, max(highest, -lowest)
 
 

@@ -22,9 +22,11 @@ def _deviation(vectors: DataFrame, count: int) -> Column:
     """A vector's squared distance from the mean, times ``count`` squared, which makes it an integer."""
     dimensions = vectors.select(F.posexplode("embedding").alias("dimension", "entry")).groupBy("dimension")
     sums = constant_array((total for _, total in sorted(dimensions.agg(F.try_sum("entry")).collect())), "bigint")
-    scaled = F.transform("embedding", lambda entry: F.try_multiply(entry, F.lit(count)))
-    padded = F.concat(scaled, F.array_repeat(F.lit(0), F.size(sums) - F.size("embedding")))
-    gaps = F.zip_with(padded, sums, lambda entry, total: F.try_subtract(entry, total))
+
+    def scaled_gap(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.coalesce(entry, F.lit(0)), F.lit(count)), total)
+
+    gaps = F.zip_with("embedding", sums, scaled_gap)
     return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
 
 

@@ -32,8 +32,13 @@ def read_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _all_below(bound: float) -> Column:
-    """Whether every entry's magnitude is below the bound. Spark holds NaN to be above all numbers."""
-    return F.forall("embedding", lambda entry: F.abs(entry.cast("double")) < bound)
+    """Whether every entry's magnitude is below the bound. The search for NaN gives null where an entry is null.
+
+    Spark compiles these functions, whereas it would interpret a lambda entry by entry.
+    """
+    entries = F.col("embedding").cast("array<double>")
+    magnitude = F.greatest(F.array_max("embedding").cast("double"), -F.array_min("embedding").cast("double"))
+    return ~F.array_contains(entries, np.nan) & (F.zeroifnull(magnitude) < bound)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -57,9 +62,12 @@ def quantised(vectors: DataFrame, scale: float, offset: int = 0) -> DataFrame:
     return vectors.filter(_all_below(_LARGEST_ENTRY / scale)).select("vec_id", integers.alias("embedding"))
 
 
-def extent(rows: DataFrame) -> tuple[int, int]:
-    """The number of vectors and the length of the longest."""
-    return tuple(rows.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first())
+def extent(rows: DataFrame) -> tuple[int, int, float, float]:
+    """The number of vectors, their greatest length, and their lowest and highest entry once filled to that length."""
+    length = F.size("embedding")
+    extremes = F.min(length), F.max(length), F.min(F.array_min("embedding")), F.max(F.array_max("embedding"))
+    count, shortest, width, lowest, highest = rows.agg(F.count("*"), *map(F.zeroifnull, extremes)).first()
+    return (count, width, lowest, highest) if shortest == width else (count, width, min(lowest, 0), max(highest, 0))
 
 
 def matrix_of(vectors: pa.Array, width: int) -> np.ndarray:

@@ -7,13 +7,13 @@ vector is shuffled or collected, and memory grows with the width times the compo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, IntegralType, StructField, StructType
 
 from tractwise.llm.documents import stored
 from tractwise.llm.eigenpairs import largest_eigenpairs
@@ -21,6 +21,9 @@ from tractwise.llm.passes import Passes
 from tractwise.llm.vectors import extent, matrices, matrix_of, packed, unpacked, usable, vector_array
 from tractwise.runtime import scratch_scope
 
+# A task centres so many entries at a time, which then stay in the processor's cache for both multiplications.
+_ENTRIES_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -41,35 +44,49 @@ class Whitening:
     residuals: np.ndarray
 
 
+def narrowest_form(entry_type: DataType, lowest: float, highest: float) -> tuple[float, np.dtype]:
+    """An origin, and the smallest type that holds every entry's distance from it as exactly as a double would."""
+    if isinstance(entry_type, IntegralType) and highest - lowest < 1 << 32 and max(highest, -lowest) < 1 << 53:
+        return float(lowest), np.min_scalar_type(highest - lowest)
+    return 0.0, np.dtype(np.float32 if isinstance(entry_type, FloatType) else float)
+
+
 class _Covariance:
-    """The covariance of usable rows, as a packed copy of their vectors."""
+    """The covariance of usable rows, as a copy of their vectors that is packed tightly, since every pass reads it."""
 
     def __init__(self, rows: DataFrame):
-        count, width = extent(rows)
+        count, width, lowest, highest = extent(rows)
+        origin, dtype = narrowest_form(rows.schema["embedding"].dataType.elementType, lowest, highest)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, matrix in matrices(batches, width):
-                yield pa.record_batch({"vector": packed(matrix.astype(float))})
+                yield pa.record_batch({"vector": packed((matrix.astype(float) - origin).astype(dtype))})
 
-        self._passes, self._count = Passes(stored(rows.mapInArrow(pack, "vector binary"))), max(count, 1)
-        rough_mean = self._passes.sum(lambda batch: unpacked(batch["vector"], float).sum(axis=0), width) / self._count
-
-        def moments(batch: pa.RecordBatch) -> np.ndarray:
-            centred = unpacked(batch["vector"], float) - rough_mean
+        def moments(centred: np.ndarray) -> np.ndarray:
             return np.stack([centred.sum(axis=0), np.square(centred).sum(axis=0)])
 
+        self._passes = Passes(stored(rows.mapInArrow(pack, "vector binary")))
+        self._count, self._dtype = max(count, 1), dtype
+        rough_centre = self._average(lambda entries: entries.sum(axis=0), np.zeros(width), width)
         # Without this correction, rounding in the mean would pass for variance where there is none.
-        miss, squares = self._passes.sum(moments, (2, width)) / self._count
-        self.mean, self.trace = rough_mean + miss, max(0.0, float((squares - miss**2).sum()))
+        miss, squares = self._average(moments, rough_centre, (2, width))
+        self._centre = rough_centre + miss
+        self.mean, self.trace = origin + self._centre, max(0.0, float((squares - miss**2).sum()))
 
     def times(self, vectors: np.ndarray) -> np.ndarray:
-        mean = self.mean
+        return self._average(lambda centred: centred.T @ (centred @ vectors), self._centre, vectors.shape)
+
+    def _average(
+        self, total: Callable[[np.ndarray], np.ndarray], centre: np.ndarray, shape: int | tuple[int, ...]
+    ) -> np.ndarray:
+        """One pass: the ``total`` of all rows less the ``centre``, divided by their number."""
+        dtype, step = self._dtype, max(1, _ENTRIES_AT_ONCE // max(len(centre), 1))
 
-        def product(batch: pa.RecordBatch) -> np.ndarray:
-            centred = unpacked(batch["vector"], float) - mean
-            return centred.T @ (centred @ vectors)
+        def kernel(batch: pa.RecordBatch) -> np.ndarray:
+            matrix = unpacked(batch["vector"], dtype)
+            return sum(total(matrix[first : first + step] - centre) for first in range(0, len(matrix), step))
 
-        return self._passes.sum(product, vectors.shape) / self._count
+        return self._passes.sum(kernel, shape) / self._count
 
 
 def fit_whitening(vectors: DataFrame, components: int) -> Whitening:
