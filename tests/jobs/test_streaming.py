@@ -8,9 +8,10 @@ from tests.landed import atlas, fetch, record, records, rent, write_export, writ
 from tests.support import assert_matches_sql, assert_rows, duckdb_over
 from tractwise.duckdb_sql import statement
 from tractwise.jobs import JOBS
+from tractwise.operators.joins import HOT_KEY_SETTING
 from tractwise.sources.outputs import JobFolder
 from tractwise.streaming.atlas import stream_atlas_income
-from tractwise.streaming.feeds import BATCH_BYTES_SETTING, ChangedInputError, table_stream
+from tractwise.streaming.feeds import BATCH_BYTES_SETTING, ChangedInputError, table_stream, upsert_into
 from tractwise.streaming.register import stream_register_totals
 from tractwise.streaming.rents import follow_rent_means, stored_rent_means, stream_rent_means
 
@@ -120,6 +121,18 @@ def test_a_revised_district_rewrites_only_its_own_province_and_year(spark, tmp_p
     assert_rows(means.drop("year"), [("08019", 2, 2, 110.0), ("08101", 1, 1, 100.0), ("28079", 1, 1, 100.0)])
 
 
+def test_a_batch_shares_small_partitions_among_tasks_and_splits_a_hot_one(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 6)
+    configure(HOT_KEY_SETTING, 50)
+    table = JobFolder(spark, "figures", tmp_path).table
+    batch = spark.range(1_200).selectExpr("id", "string(IF(id < 600, 0, id % 30)) AS part")
+    upsert_into(table, batch, ["id"], "part")
+    assert_rows(table.read(), batch.collect())
+    writers = [(folder, name.split("-")[1]) for *_, folder, name in (f.split("/") for f in table.read().inputFiles())]
+    assert len({task for folder, task in writers if folder == "part=0"}) >= 3
+    assert len({task for folder, task in writers if folder != "part=0"}) >= 3 and len(writers) < 30 + 6
+
+
 def test_a_total_disappears_with_its_last_record(spark, tmp_path):
     def totals_after(doc_id: int, *items: dict):
         file = tmp_path / "resource_docs.parquet" / f"{doc_id}.parquet"

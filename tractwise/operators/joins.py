@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.columns import column, quoted
@@ -19,6 +19,11 @@ _DEFAULT_HOT_KEY_ROWS = 500_000
 _SALTED_KEYS = 10_000
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The session's ``spark.tractwise.hotKeyRows``: the most rows of one key that a task should get."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
@@ -34,7 +39,7 @@ def join_salted(
     the task that read it, so a key is split whether its rows differ or are one row repeated all over the input.
     """
     keys = list(keys)
-    task_rows = min(fair_share, int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS))))
+    task_rows = min(fair_share, hot_key_rows(rows.sparkSession))
     hottest = counts.filter(F.col("count") > task_rows).orderBy(F.desc("count")).limit(_SALTED_KEYS)
     hot = materialize(hottest.select(*map(quoted, keys), F.ceil(F.col("count") / task_rows).alias("_salts")))
     if hot.isEmpty():

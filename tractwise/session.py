@@ -31,6 +31,8 @@ _LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
+    # Listing local folders takes less time than scheduling a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tractwise.operators.joins import upsert
+from tractwise.functions.columns import column
+from tractwise.operators.joins import hot_key_rows, join_null_safe, upsert
 from tractwise.runtime import materialize, scratch_table
 from tractwise.sources.exports import broken_lines
 from tractwise.sources.filesystem import Location
@@ -117,6 +118,27 @@ def start_stream(
     return writer.foreachBatch(process).trigger(**timing).start()
 
 
-def upsert_into(table: StoredTable, updates: DataFrame, keys: Sequence[str], partition_column: str) -> list[str]:
-    """Insert or replace rows by key, and return the partitions that were rewritten."""
-    return table.merge(updates, partition_column, lambda stored, new: upsert(stored, new, keys))
+def upsert_into(
+    table: StoredTable,
+    updates: DataFrame,
+    keys: Sequence[str],
+    partition_column: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> list[str]:
+    """Insert or replace rows by key, or ``combine`` them with the stored ones. Returns the partitions rewritten.
+
+    A batch touches many small partitions, whose cost is in their files. Spark's rebalancing goes by bytes, and would
+    leave them all to one task. Here they are dealt out to all tasks, and only a hot one is split, by its keys.
+    """
+    partition, file_rows = column(partition_column), hot_key_rows(table.spark)
+    tasks = int(table.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt_out(stored: DataFrame, new: DataFrame) -> DataFrame:
+        merged = combine(stored, new) if combine else upsert(stored, new, keys)
+        sizes = stored.unionByName(new).groupBy(partition).agg(F.count("*").alias("_rows"))
+        # At most a row per partition, so no more than the table's version lists.
+        hot = F.broadcast(sizes.filter(F.col("_rows") > file_rows))
+        file = F.pmod(F.xxhash64(*map(column, keys)), F.ceil(F.col("_rows") / file_rows))
+        return join_null_safe(merged, hot, [partition_column], "left").repartition(tasks, partition, file).drop("_rows")
+
+    return table.merge(updates, partition_column, dealt_out, rebalance=False)

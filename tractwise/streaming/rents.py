@@ -12,7 +12,7 @@ from tractwise.operators.joins import upsert
 from tractwise.plans.datasets.rents import rent_lines
 from tractwise.plans.maintenance.atlas import PROVINCE_YEAR, with_province_year
 from tractwise.sources.outputs import JobFolder
-from tractwise.streaming.feeds import start_stream, table_stream
+from tractwise.streaming.feeds import start_stream, table_stream, upsert_into
 
 _DISTRICT_YEAR = (*DISTRICT, "year")
 _TOWN_YEAR = ("municipality_code", "year")
@@ -46,7 +46,7 @@ def follow_rent_means(rent_rows: DataFrame, folder: JobFolder, trigger: str | No
     in_force = rent_lines(rent_rows).groupBy(*_DISTRICT_YEAR).agg(latest["rental_index"].alias("rental_index"))
 
     def apply_batch(changed: DataFrame) -> None:
-        folder.table.merge(_municipal_means(changed), PROVINCE_YEAR, _revise)
+        upsert_into(folder.table, _municipal_means(changed), _TOWN_YEAR, PROVINCE_YEAR, _revise)
 
     return start_stream(in_force, folder, apply_batch, trigger)
 
