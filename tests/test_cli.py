@@ -40,6 +40,15 @@ def test_options_reach_the_job_and_findings_are_mentioned(spark, awkward_dir, tm
     assert f"4 rows in {tmp_path}/datastore_records/quarantine/invalid_fetches" in printed.err
 
 
+@pytest.mark.parametrize("job", ["atlas_neighborhoods", "atlas_sorted_values"])
+def test_a_run_frees_its_scratch_tables_and_keeps_its_result(spark, awkward_dir, tmp_path, capsys, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    cli.main(["run", job, "--input", awkward_dir, "--output", str(tmp_path)])
+    assert set(shared.rglob("*.parquet")) == before
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() > 0
+
+
 @pytest.mark.parametrize("setting", ["nope=1", "strict=perhaps", "strict"])
 def test_a_bad_option_is_refused_before_anything_runs(setting):
     with pytest.raises(SystemExit, match="Cannot set"):
