@@ -69,9 +69,10 @@ def test_landed_files_stay_apart_whatever_their_ids(spark, table):
 def test_a_stray_quote_spoils_only_its_own_line(spark, table):
     lines = ["a,b", '1,5" pipe', '2,"cut off', '3,"three', "", 'lines"', '4,"too', "", "", 'long"', '5,"at the end']
     files = table(LANDED, [(1, "\n".join(lines))])
-    found = scan_records(spark, files, Dialect(",", record_lines=3), "broken").select("record.a", "record.b", "broken.*")
+    found = scan_records(spark, files, Dialect(",", record_lines=3), "broken")
     strays = ['1,5" pipe', '2,"cut off', '4,"too', 'long"', '5,"at the end']
-    assert_rows(found, [("3", "three\n\nlines", None, None), *((None, None, line, "unclosed_quote") for line in strays)])
+    expected = [("3", "three\n\nlines", None, None), *((None, None, line, "unclosed_quote") for line in strays)]
+    assert_rows(found.select("record.a", "record.b", "broken.*"), expected)
 
 
 def test_no_files_give_no_records(spark, table):
