@@ -49,7 +49,7 @@ def _batches(templates: Sequence[Template], limit: int) -> list[dict[int, Templa
     for number, template in enumerate(templates):
         size = _BROADCAST_GROWTH * len(f"{template.label} {template.text}".encode())
         if size > limit:
-            raise ValueError(f"The template of '{template.label}' alone is too long for a broadcast of {limit:,} bytes.")
+            raise ValueError(f"The template of '{template.label}' is too long for a broadcast of {limit:,} bytes.")
         if size > room:
             batches.append({})
             room = limit
