@@ -2,11 +2,22 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.embeddings import clustered, odd_rows, quantised_rows, vectors, write_embeddings
 from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of
 from tractwise.duckdb_sql import statement
-from tractwise.llm.block_search import build_index, cut_blocks, open_shard, search, search_shard
+from tractwise.llm.block_search import (
+    BlockIndex,
+    Floors,
+    Shard,
+    build_index,
+    cut_blocks,
+    open_shard,
+    search,
+    search_shard,
+    sweeps,
+)
 from tractwise.llm.embedding_queries import best_matches
 
 
@@ -20,11 +31,15 @@ def brute_force(documents: list[tuple], queries: list[tuple], k: int, skip_own:
     return expected
 
 
-def share_of_blocks_scored(matrix: np.ndarray, queries: np.ndarray, k: int, block_size: int) -> float:
-    """Search one shard and hold the hits against a full sort."""
+def shard_of(matrix: np.ndarray, block_size: int) -> Shard:
     rows = pa.table({"shard": [0] * len(matrix), "vec_id": np.arange(len(matrix)), "embedding": matrix.tolist()})
     layout = matrix.shape[1], block_size, np.int16
-    shard, _ = open_shard(cut_blocks(rows, *layout), *layout)
+    return open_shard(cut_blocks(rows, *layout), *layout)[0]
+
+
+def share_of_blocks_scored(matrix: np.ndarray, queries: np.ndarray, k: int, block_size: int) -> float:
+    """Search one shard and hold the hits against a full sort."""
+    shard = shard_of(matrix, block_size)
     hits, scored = search_shard(shard, queries.astype(float), k, np.zeros((len(queries), 2), int))
     assert hits.ranks.tolist() == np.argsort(-queries @ matrix.T, axis=1, kind="stable")[:, :k].ravel().tolist()
     return scored / (len(queries) * len(shard.ranks))
@@ -46,6 +61,43 @@ def test_copies_of_the_best_vector_are_not_all_scored():
     assert share_of_blocks_scored(np.ones((3_200, 4), int), np.ones((1, 4), int), 20, 32) == 0.01
 
 
+def test_floors_from_other_shards_save_blocks_and_hits_but_lose_none():
+    matrix = clustered(16_000, 8, centres=20, spread=20)
+    shard, queries, nobody = shard_of(matrix[:1_000], 8), matrix[:100], np.zeros((100, 2), int)
+    tenth_elsewhere = np.sort(queries @ matrix[1_000:].T)[:, -10]
+    alone, scored_alone = search_shard(shard, queries, 10, nobody)
+    hits, scored = search_shard(shard, queries, 10, nobody, Floors(tenth_elsewhere, np.zeros(100)))
+    better = np.argwhere(queries @ matrix[:1_000].T > tenth_elsewhere[:, None])
+    assert sorted(np.column_stack([hits.queries, hits.ranks]).tolist()) == better.tolist()
+    assert 0 < len(hits.ranks) < len(alone.ranks) / 8 and scored < scored_alone
+
+
+@pytest.mark.parametrize("shards, first, count", [(1, 5, 1), (5, 5, 1), (6, 5, 2), (1_000_000, 1, 8)])
+def test_a_few_sweeps_cover_every_shard_once(shards, first, count):
+    found = list(sweeps(shards, first))
+    assert len(found) == count and [shard for sweep in found for shard in sweep] == list(range(shards))
+
+
+@pytest.mark.parametrize("k", [1, 4, 60, 400])
+def test_sweeps_keep_ties_null_ids_and_repeats_in_order(spark, k):
+    chance = np.random.default_rng(k)
+    ids = [None if n % 3 == 0 else int(chance.integers(-40, 40)) for n in range(300)]
+    rows = [*zip(ids, chance.integers(-1, 2, (300, 2)).tolist()), (-(2**63), [1, 1]), (2**63 - 1, [1, 1])]
+    index, queries = build_index(vectors(spark, rows), block_size=2, shard_entries=30), [*rows[:20], (99, [0, 0])]
+    assert len(list(sweeps(index.shards, 2))) == 3
+    assert_rows(search(index, vectors(spark, queries), k, skip_own=True), brute_force(rows, queries, k, skip_own=True))
+
+
+@pytest.mark.parametrize("rows", [[(1, [300, -2]), (None, [5]), (2, [0, 7]), (2, [0, 7])], []], ids=len)
+def test_a_saved_index_answers_later_queries_and_is_never_overwritten(spark, tmp_path, rows):
+    path, queries = str(tmp_path / "index"), [(8, [1, 1]), (9, [-1, 3])]
+    index = build_index(vectors(spark, rows), block_size=2, shard_entries=4)
+    index.save(spark, path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(spark, path)
+    assert_rows(search(BlockIndex.load(spark, path), vectors(spark, queries), 3), brute_force(rows, queries, 3, False))
+
+
 @pytest.mark.parametrize("scale, skip_own", [(1, True), (10**5 + 1, False), (10**8 + 1, True)])
 def test_many_shards_and_groups_match_brute_force(spark, many_partitions, scale, skip_own):
     chance = np.random.default_rng(3)

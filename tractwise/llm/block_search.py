@@ -5,8 +5,10 @@ block keeps its vectors together as a forward index, and the maximum of every te
 dimension is two terms: itself, and its negative. Weighted by a query and summed, the maxima bound all of the block's
 scores. Each query scores its blocks from the highest bound down, until a bound falls below its k-th best score.
 
-Spark pairs every shard with every group of queries. Both are of bounded size, and such a tile yields only k hits per
-query. The less the vectors cluster, the fewer blocks are pruned; the result is exact either way.
+Spark pairs every shard with every group of queries. Both are of bounded size, and such a tile yields at most k hits per
+query. The shards are searched in sweeps of growing length, each starting from the k-th scores that the earlier ones
+reached. So later shards prune from their first block on, and the hits that are shuffled grow only with the logarithm of
+the number of shards. The less the vectors cluster, the fewer blocks are pruned; the result is exact either way.
 """
 
 from __future__ import annotations
@@ -24,13 +26,18 @@ from pyspark.sql import functions as F
 from tractwise.llm.blocks import list_array, run_starts
 from tractwise.llm.documents import shuffle_partitions, stored, stored_result
 from tractwise.llm.vectors import extent, matrix_of, packed, unpacked, usable_integers
+from tractwise.runtime import literal_table
 
 _BLOCKS_SCHEMA = "shard bigint, ids array<bigint>, forward binary, maxima binary"
+_LAYOUT_SCHEMA = "shards bigint, width bigint, block_size bigint, magnitude bigint"
 _HITS_SCHEMA = "query bigint, query_id bigint, vec_id bigint, score bigint"
 # A shard is not made smaller than this just to keep more tasks busy.
 _LEAST_SHARD_VECTORS = 1_024
 # Bounds the working arrays of a task.
 _CELLS_AT_ONCE = 1 << 21
+# Each sweep multiplies the shards searched by this. They are dealt at random, so a query gains about so many k hits.
+_SWEEP_GROWTH = 8
+_NO_FLOOR = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -46,6 +53,17 @@ class BlockIndex:
     block_size: int
     magnitude: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the index for later queries, at a path that does not exist yet. Only a finished copy can be loaded."""
+        self.blocks.write.parquet(f"{path}/blocks", compression="zstd")
+        layout = self.shards, self.width, self.block_size, self.magnitude
+        literal_table(spark, [layout], _LAYOUT_SCHEMA).write.parquet(f"{path}/layout")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BlockIndex:
+        layout = spark.read.schema(_LAYOUT_SCHEMA).parquet(f"{path}/layout").first()
+        return cls(spark.read.schema(_BLOCKS_SCHEMA).parquet(f"{path}/blocks"), *layout)
+
 
 class Shard(NamedTuple):
     """The blocks that one task holds, as arrays of ``forward[block, slot, dimension]`` and ``maxima[block, term]``.
@@ -67,6 +85,13 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Floors(NamedTuple):
+    """For each query, the score that a further hit must beat, or equal with less than the rank."""
+
+    scores: np.ndarray
+    ranks: np.ndarray
+
+
 def _entry_type(magnitude: int) -> np.dtype:
     return np.min_scalar_type(-magnitude - 1)
 
@@ -132,9 +157,9 @@ def open_shard(blocks: pa.Table, width: int, block_size: int, dtype: np.dtype) -
 class _Leaderboard:
     """Each query's best ``k`` hits so far, and the score and rank that a further one must beat."""
 
-    def __init__(self, queries: int, k: int, dtype: np.dtype):
+    def __init__(self, floors: Floors, k: int, dtype: np.dtype):
         self.hits, self._k = Hits(np.zeros(0, int), np.zeros(0, int), np.zeros(0, dtype)), k
-        self.floors, self._floor_ranks = np.full(queries, -(2**63), dtype), np.zeros(queries, int)
+        self.floors, self._floor_ranks = floors.scores.astype(dtype), floors.ranks.astype(int)
 
     def admits(self, queries: np.ndarray, ranks: np.ndarray, scores: np.ndarray) -> np.ndarray:
         floors = self.floors[queries]
@@ -161,15 +186,18 @@ def _score_blocks(
         yield Hits(own[rows], shard.ranks[block, slots], scores[rows, slots])
 
 
-def search_shard(shard: Shard, vectors: np.ndarray, k: int, own_ranks: np.ndarray) -> tuple[Hits, int]:
-    """The best ``k`` hits of each query vector, and how many blocks were scored for them.
+def search_shard(
+    shard: Shard, vectors: np.ndarray, k: int, own_ranks: np.ndarray, floors: Floors | None = None
+) -> tuple[Hits, int]:
+    """The best ``k`` hits of each query vector above any ``floors``, and how many blocks were scored for them.
 
     All queries advance together, in waves of blocks that double in length. A query skips the documents from the first
     up to the second of its ``own_ranks``.
     """
     bounds = np.maximum(np.hstack([vectors, -vectors]), 0) @ shard.maxima.T.astype(vectors.dtype)
     by_bound, first_ranks = np.argsort(-bounds, axis=1, kind="stable"), shard.ranks.min(axis=1)
-    board, active = _Leaderboard(len(vectors), k, vectors.dtype), np.arange(len(vectors))
+    floors = floors or Floors(np.full(len(vectors), _NO_FLOOR), np.zeros(len(vectors)))
+    board, active = _Leaderboard(floors, k, vectors.dtype), np.arange(len(vectors))
     done, wave, scored = 0, 1, 0
     while True:
         due = by_bound[active, done : done + wave]
@@ -185,18 +213,39 @@ def search_shard(shard: Shard, vectors: np.ndarray, k: int, own_ranks: np.ndarra
         wave = max(1, min(2 * wave, _CELLS_AT_ONCE // (shard.ranks.shape[1] * len(vectors))))
 
 
+def _floors(queries: pa.RecordBatch, known_ids: np.ndarray) -> Floors:
+    """Each query's k-th hit from other shards, with the rank that its id would have among the ``known_ids``."""
+    ranks = np.searchsorted(known_ids, queries["floor_id"].fill_null(0).to_numpy())
+    ranks[queries["floor_id"].is_null().to_numpy(zero_copy_only=False)] = len(known_ids)
+    return Floors(queries["floor"].fill_null(_NO_FLOOR).to_numpy(), ranks)
+
+
 def _search_tile(shard: Shard, ids: pa.Array, queries: pa.Table, k: int, skip_own: bool, dtype: type) -> pa.Table:
     known_ids, step, results = ids.drop_null().to_numpy(), max(1, _CELLS_AT_ONCE // max(len(shard.ranks), 16 * k)), []
     for batch in queries.combine_chunks().to_batches(step):
         own = batch["vec_id"].fill_null(0).to_numpy()
         own_ranks = np.column_stack([np.searchsorted(known_ids, own, side) for side in ("left", "right")])
         own_ranks[batch["vec_id"].is_null().to_numpy(zero_copy_only=False) | (not skip_own)] = 0
-        hits, _ = search_shard(shard, matrix_of(batch["embedding"], shard.forward.shape[2]).astype(dtype), k, own_ranks)
+        vectors = matrix_of(batch["embedding"], shard.forward.shape[2]).astype(dtype)
+        hits, _ = search_shard(shard, vectors, k, own_ranks, _floors(batch, known_ids))
         asked = {"query": batch["serial"].take(hits.queries), "query_id": batch["vec_id"].take(hits.queries)}
         results.append(pa.table({**asked, "vec_id": ids.take(hits.ranks), "score": hits.scores.astype(np.int64)}))
     return pa.concat_tables(results)
 
 
+def sweeps(shards: int, first: int) -> Iterator[range]:
+    """All shard numbers, in ranges that start with the ``first`` few and grow geometrically."""
+    start, stop = 0, first
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * _SWEEP_GROWTH
+
+
+def _leaders(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
+    return hits.withColumn("rank", rank).filter(F.col("rank") <= k)
+
+
 def build_index(vectors: DataFrame, block_size: int = 32, shard_entries: int = 1 << 22) -> BlockIndex:
     """Index every usable vector of integers; see :mod:`vectors` for odd rows.
 
@@ -239,7 +288,7 @@ def search(
     """
     if k < 1:
         raise ValueError("Ask for at least one hit.")
-    rows = usable_integers(queries)
+    spark, rows = queries.sparkSession, usable_integers(queries)
     count, width, magnitude = _measure(rows)
     groups = max(1, -(-count * max(width, k) // group_entries))
     layout = index.width, index.block_size, _entry_type(index.magnitude)
@@ -250,10 +299,19 @@ def search(
             return pa.table(dict.fromkeys(["query", "query_id", "vec_id", "score"], pa.array([], pa.int64())))
         return _search_tile(*open_shard(blocks, *layout), group, k, skip_own, dtype)
 
-    def in_tiles(df: DataFrame, name: str, parts: int):
-        return df.withColumn(name, F.expr(f"explode(sequence(0L, {parts - 1}L))")).groupBy("shard", "group")
-
-    asked = in_tiles(_dealt(rows, groups, "group"), "shard", index.shards)
-    hits = in_tiles(index.blocks, "group", groups).cogroup(asked).applyInArrow(search_tile, _HITS_SCHEMA)
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+    def in_tiles(df: DataFrame, name: str, parts: range):
+        return df.withColumn(name, F.expr(f"explode(sequence({parts[0]}L, {parts[-1]}L))")).groupBy("shard", "group")
+
+    def sweep(shards: range, asked: DataFrame) -> DataFrame:
+        blocks = in_tiles(index.blocks.filter(F.col("shard").between(shards[0], shards[-1])), "group", range(groups))
+        return blocks.cogroup(in_tiles(asked, "shard", shards)).applyInArrow(search_tile, _HITS_SCHEMA)
+
+    # The first sweep has just enough tiles to keep all tasks busy.
+    first, *later = sweeps(index.shards, -(-shuffle_partitions(spark) // groups))
+    asked = _dealt(rows, groups, "group")
+    best = _leaders(sweep(first, asked.selectExpr("*", "bigint(NULL) AS floor", "bigint(NULL) AS floor_id")), k)
+    for shards in later:
+        best = stored(best)
+        floors = best.filter(F.col("rank") == k).selectExpr("query AS serial", "score AS floor", "vec_id AS floor_id")
+        best = _leaders(best.drop("rank").unionByName(sweep(shards, stored(asked.join(floors, "serial", "left")))), k)
+    return best.select("query_id", "rank", "vec_id", "score")
