@@ -140,8 +140,15 @@ from tractwise.plans.steps.reshaping import (
     rents_by_year,
     single_rent_figures,
 )
-from tractwise.plans.steps.scanning import export_header_profile, raw_census_files, raw_indicator_files
+from tractwise.plans.steps.scanning import (
+    export_column_kinds,
+    export_header_profile,
+    raw_census_files,
+    raw_indicator_files,
+    typed_indicator_files,
+)
 from tractwise.streaming.atlas import stream_atlas_income
+from tractwise.streaming.files import stream_census_files
 from tractwise.streaming.landings import stream_landing_windows
 from tractwise.streaming.register import stream_register_totals
 from tractwise.streaming.rents import stream_rent_means
@@ -236,6 +243,7 @@ JOB_GROUPS = {
         stream_rent_means,
         stream_register_totals,
         stream_landing_windows,
+        stream_census_files,
     ],
     "models": [
         income_estimate_model,
@@ -247,7 +255,9 @@ JOB_GROUPS = {
     "steps": [
         raw_census_files,
         raw_indicator_files,
+        typed_indicator_files,
         export_header_profile,
+        export_column_kinds,
         fetched_section_codes,
         catalog_history,
         fetched_register_counts,

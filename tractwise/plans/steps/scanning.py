@@ -1,15 +1,18 @@
-"""Jobs that show the landed files as they are, before any is refused or any cell is typed."""
+"""Jobs that show the landed files as they are, before any is refused, and what their columns hold."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.functions.cell_kinds import TEXT
 from tractwise.functions.labels import first_match
+from tractwise.operators.column_kinds import profile_kinds
 from tractwise.operators.stacking import union_tagged
 from tractwise.sources import formats
-from tractwise.sources.scans import scan_csv, scan_records, scan_tsv
+from tractwise.sources.scans import Files, scan_csv, scan_records, scan_tsv
 from tractwise.sources.tables import has_files, locate_files
+from tractwise.sources.typed_scans import scan_typed
 
 _TRACED = {"file_column": "file", "broken_column": "broken"}
 
@@ -20,9 +23,26 @@ def _by_export(lines: DataFrame) -> DataFrame:
     return lines.select(export, "*", F.col("broken.line").alias("broken_line"), "broken.reason").drop("file", "broken")
 
 
+def _landed_cells(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """For each dataset, the ``file``, ``header`` and ``cell`` of all lines that are not broken."""
+
+    def cells(dataset: str) -> DataFrame:
+        separator = formats.FILE_FORMATS[dataset].separator
+        records = scan_records(spark, locate_files(spark, input_dir, dataset), separator, "broken")
+        return records.select("file", F.explode("record").alias("header", "cell"))
+
+    landed = [dataset for dataset in formats.FILE_FORMATS if has_files(spark, input_dir, dataset)]
+    return {dataset: cells(dataset) for dataset in landed or formats.FILE_FORMATS}
+
+
+def scan_census_files(spark: SparkSession, files: Files) -> DataFrame:
+    """The rows of :func:`raw_census_files` for some files."""
+    return _by_export(scan_tsv(spark, files, formats.CENSUS.columns, **_TRACED))
+
+
 def raw_census_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Line up the tab-separated census files by header as text, cut-off lines included, and show the broken lines."""
-    return _by_export(scan_tsv(spark, locate_files(spark, input_dir, "census"), formats.CENSUS.columns, **_TRACED))
+    return scan_census_files(spark, locate_files(spark, input_dir, "census"))
 
 
 def raw_indicator_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -31,23 +51,45 @@ def raw_indicator_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return _by_export(scan_csv(spark, files, formats.INDICATORS.columns, **_TRACED))
 
 
+def typed_indicator_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Read the indicator files with their measures as numbers, keeping the text of every cell that is none.
+
+    ``misfits`` lists such cells as ``measure=text``. The kinds are stated, so the columns never depend on the data.
+    """
+    columns = formats.INDICATORS.columns
+    kinds = dict.fromkeys(columns, TEXT) | dict.fromkeys(formats.INDICATOR_MEASURES, "decimal_point")
+    files = locate_files(spark, input_dir, "indicators")
+    lines = scan_typed(spark, files, ",", columns, kinds=kinds, misfit_column="misfits", **_TRACED)
+    listed = F.transform(F.map_entries("misfits"), lambda misfit: F.concat_ws("=", misfit["key"], misfit["value"]))
+    return _by_export(lines.withColumn("misfits", F.array_join(listed, "; ")))
+
+
 def export_header_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the files and cells under every header that has landed, to see what data the loaders do not know yet.
 
     Broken lines are left out. ``example`` is the header's smallest cell.
     """
-
-    def cells(dataset: str) -> DataFrame:
-        export_format = formats.FILE_FORMATS[dataset]
-        records = scan_records(spark, locate_files(spark, input_dir, dataset), export_format.separator, "broken")
-        listed = records.select("file", F.explode("record").alias("header", "cell"))
-        return listed.withColumn("known", F.col("header").isin(*export_format.columns))
-
-    landed = [dataset for dataset in formats.FILE_FORMATS if has_files(spark, input_dir, dataset)]
-    stacked = union_tagged({dataset: cells(dataset) for dataset in landed or formats.FILE_FORMATS}, "dataset")
-    return stacked.groupBy("dataset", "header", "known").agg(
+    marked = {
+        dataset: cells.withColumn("known", F.col("header").isin(*formats.FILE_FORMATS[dataset].columns))
+        for dataset, cells in _landed_cells(spark, input_dir).items()
+    }
+    return union_tagged(marked, "dataset").groupBy("dataset", "header", "known").agg(
         F.count_distinct("file").alias("files"),
         F.count("*").alias("cells"),
         F.count("cell").alias("filled"),
         F.min("cell").alias("example"),
     )
+
+
+def export_column_kinds(spark: SparkSession, input_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Infer from all landed cells what each header holds, and count the cells that would not convert.
+
+    Where its cells leave it open, a comma-separated file is taken to write a decimal point, and any other a comma.
+    """
+
+    def kinds(dataset: str, cells: DataFrame) -> DataFrame:
+        decimal = "." if formats.FILE_FORMATS[dataset].separator == "," else ","
+        return profile_kinds(cells, ["header"], "cell", decimal, tolerance)
+
+    landed = _landed_cells(spark, input_dir)
+    return union_tagged({dataset: kinds(dataset, cells) for dataset, cells in landed.items()}, "dataset")
