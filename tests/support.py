@@ -81,3 +81,10 @@ def plan_of(df: DataFrame) -> str:
 
 def rows_per_task(df: DataFrame) -> list[int]:
     return [count for _, count in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def groups_while_scanning(df: DataFrame) -> bool:
+    """Whether the tasks that read the plan's first file scan also aggregate, and so hold, all that they read."""
+    above_scan, scan, _ = plan_of(df).partition("FileScan")
+    assert scan, "The plan reads no files."
+    return "Aggregate" in above_scan.rpartition("Exchange hashpartitioning")[2]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.places import province_code
 from tractwise.operators.aggregation import dedupe_observations, fingerprint
+from tractwise.operators.grouping import reduce_groups
 from tractwise.operators.joins import join_lookup, join_null_safe
 from tractwise.operators.ordering import number_rows
 from tractwise.plans.datasets.atlas import CELL, cell_hash, usable_lines
@@ -99,9 +100,10 @@ def atlas_revision_upsert(spark: SparkSession, input_dir: str, output_dir: str |
 
 def atlas_as_of(spark: SparkSession, input_dir: str, cutoff: str = "2024-11-01") -> DataFrame:
     """Reproduce the atlas as it was known before a UTC date or time, beside today's figure for each of its cells."""
-    lines = usable_lines(read_table(spark, input_dir, "atlas_rows"))
+    lines = usable_lines(read_table(spark, input_dir, "atlas_rows")).select(*_VERSIONED_CELL)
     known_then = F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")
-    cells = lines.groupBy(*CELL).agg(F.max(F.when(known_then, _version())).alias("old"), F.max(_version()).alias("new"))
+    versions = [F.max(F.when(known_then, _version())).alias("old"), F.max(_version()).alias("new")]
+    cells = reduce_groups(lines, CELL, lambda rows: rows.groupBy(*CELL).agg(*versions))
     figures = ["old.value AS value", "new.value AS current_value", "NOT old.value <=> new.value AS revised"]
     return cells.filter(F.isnotnull("old")).selectExpr(*CELL, *figures)
 
