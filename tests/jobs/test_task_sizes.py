@@ -6,8 +6,10 @@ from tests.landed import atlas, write_tables
 from tests.support import assert_matches_sql, duckdb_over, groups_while_scanning, rows_per_task
 from tractwise.duckdb_sql import statement
 from tractwise.jobs import JOBS
+from tractwise.operators.aggregation import dedupe_observations
 from tractwise.operators.grouping import TASK_ROWS_SETTING
-from tractwise.sources.tables import SCHEMAS
+from tractwise.plans.datasets.atlas import CELL, NAMED_PLACE_YEAR, atlas_tables, usable_lines
+from tractwise.sources.tables import SCHEMAS, read_table
 
 SECTIONS, INDICATORS, TASK_ROWS = 400, 3, 100
 
@@ -34,10 +36,24 @@ def test_a_past_atlas_is_grouped_in_small_tasks(spark, many_cells):
     assert_in_small_tasks(JOBS["atlas_as_of"](spark, many_cells), SECTIONS * INDICATORS)
 
 
+def test_repeated_figures_are_removed_in_small_tasks(spark, many_cells):
+    lines = usable_lines(read_table(spark, many_cells, "atlas_rows")).select(*CELL, "value")
+    assert_in_small_tasks(dedupe_observations(lines, "value"), SECTIONS * INDICATORS)
+
+
+def test_correlations_gather_their_sections_in_small_tasks(spark, many_cells):
+    sections = atlas_tables(read_table(spark, many_cells, "atlas_rows")).entries(NAMED_PLACE_YEAR)
+    assert_in_small_tasks(sections, SECTIONS, INDICATORS)
+    assert not groups_while_scanning(JOBS["indicator_correlations"](spark, many_cells))
+
+
 @pytest.mark.parametrize(
     ("job", "task_rows"),
     [
         ("atlas_as_of", 6),
+        ("indicator_correlations", 16),
+        ("atlas_value_history", 6),
+        ("census_reconciliation", 6),
     ],
 )
 def test_results_do_not_change_when_some_groups_are_hot(spark, awkward_dir, configure, job, task_rows):

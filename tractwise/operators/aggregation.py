@@ -1,4 +1,4 @@
-"""Operators that collapse repeated figures or append totals. All combine rows on the map side first."""
+"""Operators that collapse repeated figures or append totals. All combine a hot key's rows on the map side first."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.columns import all_present, column, quoted
 from tractwise.functions.numbers import exact_mean
+from tractwise.operators.grouping import reduce_groups
 from tractwise.operators.projection import project_columns, require_columns
 from tractwise.operators.stacking import union_all_columns
 
@@ -36,10 +37,16 @@ class Aggregate:
             raise ValueError(f"Unknown aggregates {unknown}; name one or more of {sorted(AGGREGATE_FUNCTIONS)}.")
 
 
-def dedupe_observations(df: DataFrame, value: str) -> DataFrame:
-    """Keep one row per combination of all other columns, with the smallest non-null ``value`` if there is any."""
-    others = [quoted(name) for name in df.columns if name != value]
-    return df.groupBy(*others).agg(F.min(quoted(value)).alias(value)).selectExpr(*map(quoted, df.columns))
+def dedupe_observations(df: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per combination of all other columns, with the smallest non-null ``value`` if there is any.
+
+    A caller that goes on to group by some of those columns names them as ``within``, so that one shuffle serves both
+    steps. ``df`` is read once beforehand, to size the tasks.
+    """
+    others = [name for name in df.columns if name != value]
+    smallest = F.min(quoted(value)).alias(value)
+    figures = reduce_groups(df, within or others, lambda rows: rows.groupBy(*map(quoted, others)).agg(smallest))
+    return figures.selectExpr(*map(quoted, df.columns))
 
 
 def repeated_figures(lines: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -128,7 +128,7 @@ def spread_slots(
 
     # Once repeats are gone, a row's map has at most one entry per column.
     entries = F.expr(f"map_from_entries(collect_list(struct(_slot, {figure})) FILTER (WHERE _slot IS NOT NULL))")
-    sparse = dedupe_observations(df, value).groupBy(key_columns).agg(*summaries, entries.alias("_cells"))
+    sparse = dedupe_observations(df, value, within=keys).groupBy(key_columns).agg(*summaries, entries.alias("_cells"))
     return sparse.select("*", *cells(lambda slot: f"_cells[{slot}]")).drop("_cells")
 
 

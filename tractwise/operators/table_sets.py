@@ -103,7 +103,7 @@ class TableSet:
         """
         place = [self._scope, *keys]
         named = self._describe(self.layout.select("_kind", F.when(F.col("owns"), F.col("name")).alias("_name")))
-        figures = dedupe_observations(named.select(*place, "table_no", "_name", "value"), "value")
+        figures = dedupe_observations(named.select(*place, "table_no", "_name", "value"), "value", within=place)
         entry = F.when(F.isnotnull("_name") & F.isnotnull("value"), F.struct(F.col("_name").alias("name"), "value"))
         places = figures.groupBy(place).agg(
             F.size(F.collect_set("table_no")).alias("_seen"), F.sort_array(F.collect_list(entry)).alias("entries")

@@ -147,7 +147,8 @@ def value_history(lines: DataFrame, max_window_rows: int = _MAX_WINDOW_ROWS) ->
     A cell's landings are compared in a window, which runs in one task, unless there may be more than
     ``max_window_rows`` of them.
     """
-    landings = dedupe_observations(lines.select(*CELL, F.col("landed_at").alias("valid_from"), "value"), "value")
+    figures = lines.select(*CELL, F.col("landed_at").alias("valid_from"), "value")
+    landings = dedupe_observations(figures, "value", within=CELL)
     crowded = _crowded_cells(lines, max_window_rows)
     if crowded is None:
         return _history_by_window(landings)
