@@ -1,5 +1,7 @@
 """Jobs that group nearly every line on its own do so in tasks of a bounded size, made tiny here."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.landed import atlas, write_tables
@@ -9,6 +11,7 @@ from tractwise.jobs import JOBS
 from tractwise.operators.aggregation import dedupe_observations
 from tractwise.operators.grouping import TASK_ROWS_SETTING
 from tractwise.plans.datasets.atlas import CELL, NAMED_PLACE_YEAR, atlas_tables, usable_lines
+from tractwise.plans.quality import atlas as atlas_reports
 from tractwise.sources.tables import SCHEMAS, read_table
 
 SECTIONS, INDICATORS, TASK_ROWS = 400, 3, 100
@@ -47,6 +50,13 @@ def test_correlations_gather_their_sections_in_small_tasks(spark, many_cells):
     assert not groups_while_scanning(JOBS["indicator_correlations"](spark, many_cells))
 
 
+def test_column_coverage_holds_no_lines_while_scanning(spark, many_cells):
+    with patch.object(atlas_reports, "materialize", wraps=atlas_reports.materialize) as materialize:
+        coverage = atlas_reports.atlas_column_coverage(spark, many_cells)
+    assert not groups_while_scanning(materialize.call_args.args[0])
+    assert_matches_sql(coverage, duckdb_over(many_cells), statement("atlas_column_coverage"))
+
+
 @pytest.mark.parametrize(
     ("job", "task_rows"),
     [
@@ -54,6 +64,7 @@ def test_correlations_gather_their_sections_in_small_tasks(spark, many_cells):
         ("indicator_correlations", 16),
         ("atlas_value_history", 6),
         ("census_reconciliation", 6),
+        ("atlas_column_coverage", 16),
     ],
 )
 def test_results_do_not_change_when_some_groups_are_hot(spark, awkward_dir, configure, job, task_rows):
