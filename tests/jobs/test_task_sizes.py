@@ -11,7 +11,9 @@ from tractwise.jobs import JOBS
 from tractwise.operators.aggregation import dedupe_observations
 from tractwise.operators.grouping import TASK_ROWS_SETTING
 from tractwise.plans.datasets.atlas import CELL, NAMED_PLACE_YEAR, atlas_tables, usable_lines
+from tractwise.plans.maintenance.atlas import newest_figures
 from tractwise.plans.quality import atlas as atlas_reports
+from tractwise.sources.store import StoredTable
 from tractwise.sources.tables import SCHEMAS, read_table
 
 SECTIONS, INDICATORS, TASK_ROWS = 400, 3, 100
@@ -57,6 +59,14 @@ def test_column_coverage_holds_no_lines_while_scanning(spark, many_cells):
     assert_matches_sql(coverage, duckdb_over(many_cells), statement("atlas_column_coverage"))
 
 
+def test_a_merge_picks_the_newest_figures_in_small_tasks(spark, many_cells, tmp_path):
+    lines = usable_lines(read_table(spark, many_cells, "atlas_rows"))
+    assert_in_small_tasks(newest_figures(lines), SECTIONS * INDICATORS)
+    with patch.object(StoredTable, "stage", autospec=True, side_effect=StoredTable.stage) as stage:
+        JOBS["atlas_revision_upsert"](spark, many_cells, tmp_path)
+    assert not groups_while_scanning(stage.call_args.args[1])
+
+
 @pytest.mark.parametrize(
     ("job", "task_rows"),
     [
@@ -65,6 +75,7 @@ def test_column_coverage_holds_no_lines_while_scanning(spark, many_cells):
         ("atlas_value_history", 6),
         ("census_reconciliation", 6),
         ("atlas_column_coverage", 16),
+        ("atlas_revision_upsert", 6),
     ],
 )
 def test_results_do_not_change_when_some_groups_are_hot(spark, awkward_dir, configure, job, task_rows):

@@ -59,7 +59,7 @@ def _version() -> Column:
 
 def newest_figures(lines: DataFrame) -> DataFrame:
     """Per cell, the figure in force with its ``export_id`` and ``landed_at``. It is null after a withdrawal."""
-    newest = lines.groupBy(*CELL).agg(F.max(_version()).alias("newest"))
+    newest = reduce_groups(lines, CELL, lambda rows: rows.groupBy(*CELL).agg(F.max(_version()).alias("newest")))
     return newest.select("*", "newest.*").select(*_VERSIONED_CELL)
 
 
