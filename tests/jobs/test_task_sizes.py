@@ -8,6 +8,7 @@ from tests.landed import atlas, write_tables
 from tests.support import assert_matches_sql, duckdb_over, groups_while_scanning, rows_per_task
 from tractwise.duckdb_sql import statement
 from tractwise.jobs import JOBS
+from tractwise.operators import aggregation
 from tractwise.operators.aggregation import dedupe_observations
 from tractwise.operators.grouping import TASK_ROWS_SETTING
 from tractwise.plans.datasets.atlas import CELL, NAMED_PLACE_YEAR, atlas_tables, usable_lines
@@ -59,6 +60,13 @@ def test_column_coverage_holds_no_lines_while_scanning(spark, many_cells):
     assert_matches_sql(coverage, duckdb_over(many_cells), statement("atlas_column_coverage"))
 
 
+def test_column_coverage_holds_one_group_for_the_lines_of_a_place_and_table(spark, many_cells):
+    with patch.object(aggregation, "reduce_groups", wraps=aggregation.reduce_groups) as reduce_groups:
+        atlas_reports.atlas_column_coverage(spark, many_cells)
+    lines, _, reduce = reduce_groups.call_args.args
+    assert (lines.count(), reduce(lines).count()) == (SECTIONS * INDICATORS, SECTIONS)
+
+
 def test_a_merge_picks_the_newest_figures_in_small_tasks(spark, many_cells, tmp_path):
     lines = usable_lines(read_table(spark, many_cells, "atlas_rows"))
     assert_in_small_tasks(newest_figures(lines), SECTIONS * INDICATORS)

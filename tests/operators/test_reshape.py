@@ -9,6 +9,7 @@ from tractwise.operators import reshape
 from tractwise.operators.joins import merge_indicators
 from tractwise.operators.stacking import union_all_columns
 from tractwise.operators.table_sets import TableSet
+from tractwise.runtime import BROADCAST_LIMIT_SETTING
 
 
 def test_only_whole_totals_of_the_given_subgroups_are_elided(table):
@@ -71,6 +72,23 @@ def test_a_scope_may_have_more_tables_than_a_word_has_bits(table):
     assert_rows(tables.entries(["place"]), [("P", "a", [("n", 0)])])
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_entries_keep_each_of_many_names_with_its_smallest_figure(table, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    rows = [("P", 1, "a", f"n{number}", number + copy) for number in range(40) for copy in (1, 0)]
+    rows += [("P", 2, "a", "n7", -1), ("P", 2, "a", "n70", 70), ("P", 2, "a", None, 3)]
+    rows += [("P", 1, "b", "n9", 9), ("P", 1, "b", "n7", None), ("P", 2, "b", "n7", -1)]
+    rows += [("P", 1, "c", "n0", None), ("P", 2, "c", "n70", None), ("P", 1, "d", "n0", 1), ("Q", 2, "a", "n7", 5)]
+    lines = table("scope string, table_no int, place string, name string, value int", rows)
+    expected = [
+        ("P", "a", sorted((f"n{number}", number) for number in [*range(40), 70])),
+        ("P", "b", [("n9", 9)]),
+        ("P", "c", []),
+        ("Q", "a", [("n7", 5)]),
+    ]
+    assert_rows(TableSet(lines, "scope", ["name"], lambda df: df).entries(["place"]), expected)
+
+
 LINES = st.tuples(
     st.sampled_from("PQ"),
     st.integers(1, 3),

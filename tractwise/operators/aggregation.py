@@ -37,16 +37,21 @@ class Aggregate:
             raise ValueError(f"Unknown aggregates {unknown}; name one or more of {sorted(AGGREGATE_FUNCTIONS)}.")
 
 
-def dedupe_observations(df: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+def dedupe_observations(df: DataFrame, value: str, within: Sequence[str] = (), slots: int = 0) -> DataFrame:
     """Keep one row per combination of all other columns, with the smallest non-null ``value`` if there is any.
 
     A caller that goes on to group by some of those columns names them as ``within``, so that one shuffle serves both
     steps. ``df`` is read once beforehand, to size the tasks.
+
+    With ``slots``, the rows that differ only in ``_slot`` are packed into one, which takes far less memory. Its
+    ``value`` is an array of that length, whose n-th entry is the smallest value of the rows with ``_slot`` n.
     """
-    others = [name for name in df.columns if name != value]
-    smallest = F.min(quoted(value)).alias(value)
+    kept = [name for name in df.columns if not slots or name != "_slot"]
+    others = [name for name in kept if name != value]
+    by_slot = (F.expr(f"min({quoted(value)}) FILTER (WHERE _slot = {slot})") for slot in range(slots))
+    smallest = (F.array(*by_slot) if slots else F.min(quoted(value))).alias(value)
     figures = reduce_groups(df, within or others, lambda rows: rows.groupBy(*map(quoted, others)).agg(smallest))
-    return figures.selectExpr(*map(quoted, df.columns))
+    return figures.selectExpr(*map(quoted, kept))
 
 
 def repeated_figures(lines: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

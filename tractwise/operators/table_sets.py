@@ -21,6 +21,9 @@ from tractwise.operators.joins import join_lookup
 from tractwise.operators.reshape import find_labels, spread_slots, with_slots
 from tractwise.runtime import concurrently, is_small, materialize
 
+# So many figures take about as much room as the place that they share, so a nearly empty pack wastes little.
+_PACK_SLOTS = 16
+
 
 class TableSet:
     """The lines of a publication together with its layout.
@@ -100,16 +103,32 @@ class TableSet:
         """The rows of :meth:`inner_join` in long form, for any number of names.
 
         In place of columns each row has ``entries``: the ``name`` and ``value`` of its non-null figures, by name.
+        A place's figures from one table are grouped in packs and named afterwards, so no task holds a row per line.
         """
-        place = [self._scope, *keys]
-        named = self._describe(self.layout.select("_kind", F.when(F.col("owns"), F.col("name")).alias("_name")))
-        figures = dedupe_observations(named.select(*place, "table_no", "_name", "value"), "value", within=place)
-        entry = F.when(F.isnotnull("_name") & F.isnotnull("value"), F.struct(F.col("_name").alias("name"), "value"))
-        places = figures.groupBy(place).agg(
-            F.size(F.collect_set("table_no")).alias("_seen"), F.sort_array(F.collect_list(entry)).alias("entries")
+        place, pack = [self._scope, *keys], ["table_no", "_pack"]
+        kinds = self._packed_layout()
+        slotted = self._describe(kinds.select("_kind", "_pack", "_slot")).select(*place, *pack, "_slot", "value")
+        packs = dedupe_observations(slotted, "value", within=place, slots=_PACK_SLOTS)
+        names = kinds.groupBy(self._scope, *pack).agg(F.sort_array(F.collect_set("_name")).alias("_names"))
+        named = join_lookup(packs, names, [self._scope, *pack], "left", self._is_small)
+        figures = F.arrays_zip(F.col("_names").alias("name"), "value")
+        filled = F.collect_list(F.filter(figures, lambda figure: F.isnotnull(figure["value"])))
+        places = named.groupBy(place).agg(
+            F.size(F.collect_set("table_no")).alias("_seen"), F.sort_array(F.flatten(filled)).alias("entries")
         )
         return self._with_tables(places).filter(F.col("_seen") == F.size("_tables")).drop("_seen", "_tables")
 
+    def _packed_layout(self) -> DataFrame:
+        """The layout with the ``_pack`` and ``_slot`` of each ``_name`` that a table owns, in the order of the names.
+
+        A table's other lines get no slot. They join its first pack, to show that the table was seen.
+        """
+        owned = self.layout.withColumn("_name", F.when(F.col("owns"), F.col("name")))
+        by_name = Window.partitionBy(self._scope, "table_no").orderBy(F.asc_nulls_last("_name"))
+        position = F.when(F.isnotnull("_name"), F.dense_rank().over(by_name) - 1)
+        pack = F.zeroifnull(F.floor(position / _PACK_SLOTS))
+        return materialize(owned.withColumns({"_pack": pack, "_slot": position % _PACK_SLOTS}))
+
     def _with_tables(self, rows: DataFrame) -> DataFrame:
         return join_lookup(rows, self._tables, [self._scope], measured_small=self._is_small)
 
